@@ -13,29 +13,34 @@ from pyspark.sql import functions as F
 
 _CHILDREN = ("client", "address", "rows")
 
-# Text that means itself in XML: no markup, entities, control or forbidden characters.
-_PLAIN_TEXT = r"[^<>&\x00-\x1f￾￿]*+"
-_PLAIN_DOCUMENT = (
+_PLAIN_LAYOUT = (
     r"\A<details>"
-    + "".join(f"(?:<{name}>({_PLAIN_TEXT})</{name}>)?" for name in _CHILDREN)
+    + "".join(f"(?:<{name}>([^<]*+)</{name}>)?" for name in _CHILDREN)
     + r"</details>\z"
 )
 
+# What does not stand for itself in XML text, or is not allowed there.
+_CONTROL_CHARACTER = r"[\x00-\x1f]"
+_SPECIAL_TEXT = ("&", "]]>", "\ufffe", "\uffff")
+
 
 def parse_details(document: Column) -> Column:
     """A struct of ``well_formed`` and the text of the first ``client``, ``address`` and ``rows``.
 
     The text is empty where the child is absent, the root is not ``details`` or the XML is damaged.
     """
-    is_plain = document.rlike(_PLAIN_DOCUMENT)
+    is_plain = document.rlike(_PLAIN_LAYOUT) & ~document.rlike(_CONTROL_CHARACTER)
+    for special in _SPECIAL_TEXT:
+        is_plain &= ~document.contains(special)
     by_pattern = F.struct(
         F.lit(True).alias("well_formed"),
         *(
-            F.regexp_extract(document, _PLAIN_DOCUMENT, group).alias(name)
+            F.regexp_extract(document, _PLAIN_LAYOUT, group).alias(name)
             for group, name in enumerate(_CHILDREN, start=1)
         ),
     )
-    return F.when(is_plain, by_pattern).otherwise(_by_parser(F.when(~is_plain, document)))
+    by_parser = _by_parser(F.when(~is_plain, document))
+    return F.coalesce(by_parser, F.when(document.isNotNull(), by_pattern))
 
 
 def _by_parser(document: Column) -> Column:

@@ -32,6 +32,8 @@ _PRIOR_SESSIONS = 5
 _MIN_VARIANCE = 0.1
 
 _PRINCIPAL = "server_principal_id"
+_FIRST_USES = "first_uses"
+_HABITS = "habits"
 
 
 def _measures() -> dict[str, Column]:
@@ -53,6 +55,12 @@ def _measured_sessions(records: DataFrame, first_uses: DataFrame) -> DataFrame:
     return sum_by_session(lookup(whole_events(records), first_uses, ACCESS), _measures())
 
 
+def _usual_names(records: DataFrame) -> DataFrame:
+    """The most common spelling of each principal's login."""
+    spellings = records.groupBy(_PRINCIPAL, LOGIN).agg(F.count(LOGIN).alias("count"))
+    return spellings.groupBy(_PRINCIPAL).agg(F.max(F.struct("count", LOGIN))[LOGIN].alias(LOGIN))
+
+
 @dataclass(frozen=True)
 class SessionBaseline:
     """What each login has used, and the moments of its sessions' measures, kept in a store."""
@@ -64,18 +72,17 @@ class SessionBaseline:
         """Learn normal behaviour from the archive and save it."""
         uses = whole_events(archive).where("succeeded")
         first_uses = uses.groupBy(*ACCESS).agg(F.min("event_time").alias("first_used"))
+        measures = list(_measures())
         habits = (
             _measured_sessions(archive, first_uses)
             .groupBy(_PRINCIPAL)
             .agg(
                 F.count("*").alias("known_sessions"),
-                *(F.sum(F.log1p(name)).alias(f"{name}_sum") for name in _measures()),
-                *(F.sum(F.log1p(name) ** 2).alias(f"{name}_squares") for name in _measures()),
+                *(F.sum(F.log1p(name)).alias(f"{name}_sum") for name in measures),
+                *(F.sum(F.log1p(name) ** 2).alias(f"{name}_squares") for name in measures),
             )
         )
-        spellings = archive.dropna(subset=LOGIN).groupBy(_PRINCIPAL, LOGIN).count()
-        names = spellings.groupBy(_PRINCIPAL).agg(F.max(F.struct("count", LOGIN))[LOGIN].alias(LOGIN))
-        store.commit(Replace("first_uses", first_uses), Replace("habits", habits), Replace("names", names))
+        store.commit(Replace(_FIRST_USES, first_uses), Replace(_HABITS, habits))
         return cls(store)
 
     def rank(self, records: DataFrame) -> DataFrame:
@@ -83,23 +90,27 @@ class SessionBaseline:
 
         The score is the length of the vector of standard deviations above normal.
         """
-        sessions = _measured_sessions(records.dropna(subset="event_time"), self.store.read("first_uses"))
-        habits = self.store.read("habits")
-        totals = F.struct(*(F.sum(name).alias(name) for name in habits.columns if name != _PRINCIPAL))
+        timed = records.dropna(subset="event_time")
+        sessions = _measured_sessions(timed, self.store.read(_FIRST_USES))
+        habits, measures = self.store.read(_HABITS), list(_measures())
+        moments = [name for name in habits.columns if name != _PRINCIPAL]
+        everyone = habits.agg(F.struct(*(F.sum(name).alias(name) for name in moments))).scalar()
+        principals = _usual_names(timed).join(habits, _PRINCIPAL, "left")
         compared = (
-            lookup(sessions, habits.join(self.store.read("names"), _PRINCIPAL, "left"), [_PRINCIPAL])
-            .fillna(0, [name for name in habits.columns if name != _PRINCIPAL])
-            .withColumn("everyone", habits.agg(totals).scalar())
-            .withColumns({f"{name}_excess": _excess(name) for name in _measures()})
+            lookup(sessions, principals, [_PRINCIPAL])
+            .fillna(0, moments)
+            .withColumn("everyone", everyone)
+            .withColumns({f"{name}_excess": _excess(name) for name in measures})
         )
-        excess = {name: F.col(f"{name}_excess") for name in _measures()}
-        strongest = F.greatest(*(F.struct(z.alias("z"), F.lit(n).alias("name")) for n, z in excess.items()))
+        excesses = [F.col(f"{name}_excess") for name in measures]
+        strongest = F.nullif(F.greatest(*excesses), F.lit(0.0))
+        signals = (F.when(excess == strongest, name) for name, excess in zip(measures, excesses))
         return compared.select(
             LOGIN,
             *sessions.columns,
             "known_sessions",
-            F.round(F.sqrt(sum(z * z for z in excess.values())), 4).alias("score"),
-            F.when(strongest["z"] > 0, strongest["name"]).alias("main_signal"),
+            F.round(F.sqrt(sum(excess * excess for excess in excesses)), 4).alias("score"),
+            F.coalesce(*signals).alias("main_signal"),
         ).orderBy(F.desc("score"), "session_start")
 
 

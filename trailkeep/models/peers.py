@@ -14,7 +14,7 @@ from trailkeep.sources.folders import checkpointed, written
 # The most common schemas get an axis each for clustering; any others share these axes by hash.
 _MAX_AXES = 512
 _LOGINS_PER_TASK = 100_000
-_MIN_TASKS = 4
+_MIN_TASKS = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -25,7 +25,9 @@ class PeerGroups:
     mean_profiles: DataFrame
 
 
-def find_peer_groups(archive: DataFrame, means_path: str, groups: int = 12, seed: int = 1) -> PeerGroups:
+def find_peer_groups(
+    archive: DataFrame, means_path: str, groups: int = 12, seed: int = 1
+) -> PeerGroups:
     """Cluster logins by their shares of events per schema, and save the groups' mean profiles.
 
     Means and distances are exact over all schemas.
@@ -56,12 +58,13 @@ def _cluster(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
     if len(common) < 2 or groups < 2:
         return profiles.select(LOGIN, F.lit(0).alias("peer_group")).distinct()
     own_axis = F.array_position(F.lit([row["schema_name"] for row in common]), F.col("schema_name"))
-    axis = F.when(own_axis > 0, own_axis).otherwise(F.pmod(F.xxhash64("schema_name"), _MAX_AXES) + 1)
+    shared_axis = F.pmod(F.xxhash64("schema_name"), _MAX_AXES) + 1
+    axis = F.when(own_axis > 0, own_axis).otherwise(shared_axis)
     shares = F.map_from_entries(F.collect_list(F.struct("axis", "share")))
     point = F.array(*(F.coalesce(F.col("shares")[n + 1], F.lit(0.0)) for n in range(len(common))))
     # Seeding samples each partition in row order, so both are made a function of the data alone.
     tasks = max(_MIN_TASKS, sum(row["count"] for row in common) // _LOGINS_PER_TASK)
-    points = checkpointed(
+    points = (
         profiles.groupBy(LOGIN, axis.cast("int").alias("axis"))
         .agg(F.sum("share").alias("share"))
         .repartition(tasks, LOGIN)
@@ -69,6 +72,7 @@ def _cluster(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
         .agg(shares.alias("shares"))
         .sortWithinPartitions(LOGIN)
         .select(LOGIN, array_to_vector(point).alias("features"))
+        .checkpoint()
     )
     model = KMeans(k=groups, seed=seed, predictionCol="peer_group", tol=1e-3).fit(points)
     return model.transform(points).select(LOGIN, "peer_group")

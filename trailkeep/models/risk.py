@@ -26,8 +26,10 @@ _RISK_DIGITS = 5
 
 
 def _tokens(features: Features) -> Column:
-    named = (F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in features.items())
-    return F.array(*named).alias("tokens")
+    """Each feature as ``name=value``, or just its name where it is null."""
+    return F.array(
+        *(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in features.items())
+    ).alias("tokens")
 
 
 def _hashed(rows: DataFrame, slots: int) -> DataFrame:
@@ -42,18 +44,21 @@ class RiskModel:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, label: Column, features: Features, slots: int = 2**16, passes: int = 25
+        cls,
+        rows: DataFrame,
+        label: Column,
+        features: Features,
+        slots: int = 2**16,
+        passes: int = 20,
     ) -> "RiskModel":
         """Learn the chance that ``label`` is true from the rows where it is known."""
-        labelled = rows.where(label.isNotNull()).select(_tokens(features), label.cast("int").alias("label"))
+        labelled = rows.where(label.isNotNull())
         # One featureless example of each class keeps the fit defined if a class never occurs.
-        smoothing = rows.sparkSession.range(2, numPartitions=1).select(F.array(), "id", F.lit(1))
-        examples = labelled.groupBy("tokens", "label").count().union(smoothing)
+        smoothing = rows.sparkSession.range(2, numPartitions=1).select(F.array(), "id")
+        examples = labelled.select(_tokens(features), label.cast("int").alias("label"))
+        examples = examples.union(smoothing)
         regression = LogisticRegression(
-            weightCol="count",
-            regParam=_PRIOR_STRENGTH / (labelled.count() + 2),
-            standardization=False,
-            maxIter=passes,
+            regParam=_PRIOR_STRENGTH / examples.count(), standardization=False, maxIter=passes
         )
         return cls(regression.fit(_hashed(examples, slots)))
 
@@ -97,7 +102,9 @@ def score_requests(model: RiskModel, records: DataFrame) -> DataFrame:
     return model.score(records, _request_features())
 
 
-def _with_row_before(changes: DataFrame, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Features]:
+def _with_row_before(
+    changes: DataFrame, rows: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, Features]:
     """The changes beside the table row that each concerns, and the features of such a pair."""
     columns = [name for name in rows.columns if name not in keys]
     before = F.col("before")

@@ -54,47 +54,58 @@ class RoleProposal:
         ``new_users`` still need an account, ``owner_events`` ran with owner rights until now, and
         ``unused_share`` is the part of what the role allows its members that they did not use.
         """
-        accounts = members.where(is_user()).select("database_id", "principal", "principal_type")
-        per_member = lookup(self.members().drop("principal_type"), accounts.distinct(), accounts.columns[:2])
-        staffing = per_member.groupBy(*_ROLE).agg(
-            F.count("*").alias("members"),
-            F.count_if(F.col("principal_type").isNull()).alias("new_users"),
+        unused = 1 - F.col("used") / (F.col("members").cast("double") * F.col("grants"))
+        roles = self._content(grants).join(self._staffing(members), list(_ROLE))
+        return roles.withColumn("unused_share", unused).drop("used")
+
+    def _staffing(self, members: DataFrame) -> DataFrame:
+        user = ["database_id", "principal"]
+        accounts = members.where(is_user()).select(*user, F.lit(True).alias("has_account"))
+        return (
+            lookup(self.members(), accounts.distinct(), user)
+            .groupBy(*_ROLE)
+            .agg(
+                F.count("*").alias("members"),
+                F.count_if(F.col("has_account").isNull()).alias("new_users"),
+            )
         )
-        public = grants.where(is_public_object_grant()).select("database_id", *_PERMISSION)
+
+    def _content(self, grants: DataFrame) -> DataFrame:
+        grant = ["database_id", *_PERMISSION]
+        public = grants.where(is_public_object_grant()).select(*grant, F.lit(True).alias("public"))
         per_grant = self.needs.groupBy(*_ROLE, "database_name", *_PERMISSION).agg(
             F.count("*").alias("users"),
             F.sum("events").alias("events"),
             F.sum("owner_events").alias("owner_events"),
         )
-        content = (
-            lookup(per_grant, public.distinct().withColumn("is_public", F.lit(True)), public.columns)
-            .groupBy(*_ROLE, "database_name")
+        return (
+            lookup(per_grant, public.distinct(), grant)
+            .groupBy("database_id", "database_name", "role_name")
             .agg(
                 F.count("*").alias("grants"),
-                F.count("is_public").alias("public_grants_replaced"),
+                F.count("public").alias("public_grants_replaced"),
                 F.sum("events").alias("covered_events"),
                 F.sum("owner_events").alias("owner_events"),
                 F.sum("users").alias("used"),
             )
         )
-        unused = 1 - F.col("used") / (F.col("members").cast("double") * F.col("grants"))
-        return content.join(staffing, list(_ROLE)).withColumn("unused_share", unused).drop("used")
 
 
 def propose_roles(archive: DataFrame, databases: DataFrame) -> RoleProposal:
     """Mine roles for the listed databases. A login that works as the owner gets its own user."""
     needs = checkpointed(_needs(archive, databases))
+    candidate, member_set = ["database_id", "candidate"], ["database_id", "member_set"]
     # Two sums of hashes identify a set of members without gathering it in one place.
-    fingerprint = (F.sum(F.xxhash64(F.lit(salt), "principal").cast("decimal(38,0)")) for salt in (1, 2))
+    hashes = (F.xxhash64(F.lit(salt), "principal").cast("decimal(38,0)") for salt in (1, 2))
     candidates = (
-        needs.select("database_id", "candidate", "principal")
+        needs.select(*candidate, "principal")
         .distinct()
-        .groupBy("database_id", "candidate")
-        .agg(F.struct(*fingerprint).alias("member_set"))
+        .groupBy(*candidate)
+        .agg(F.struct(*map(F.sum, hashes)).alias("member_set"))
     )
-    names = candidates.groupBy("database_id", "member_set").agg(F.min("candidate").alias("role_name"))
-    roles = lookup(candidates, names, ["database_id", "member_set"]).drop("member_set")
-    return RoleProposal(checkpointed(lookup(needs, roles, ["database_id", "candidate"]).drop("candidate")))
+    names = candidates.groupBy(*member_set).agg(F.min("candidate").alias("role_name"))
+    roles = lookup(candidates, names, member_set).drop("member_set")
+    return RoleProposal(checkpointed(lookup(needs, roles, candidate).drop("candidate")))
 
 
 def _needs(archive: DataFrame, databases: DataFrame) -> DataFrame:

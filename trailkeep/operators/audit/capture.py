@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trailkeep.functions.text import matches_wildcard
 from trailkeep.operators.audit.events import SERVER, SYSTEM_SCHEMA, exclude_schema
 from trailkeep.operators.joins import lookup
-from trailkeep.sources.log_files import AUDIT_FILES
+from trailkeep.sources.log_files import AUDIT_FILES, AUDIT_NAME, MAX_FILE_BYTES, write_bounded_log
 
 # How many log files each server keeps before the oldest is rolled over.
 ROLLOVER_FILES = 4
@@ -24,6 +24,13 @@ def capture(events: DataFrame, specs: DataFrame, ignored_schema: str = SYSTEM_SC
     return with_enabled_spec(exclude_schema(events, ignored_schema), specs)
 
 
+def capture_to_log(
+    events: DataFrame, specs: DataFrame, log_folder: str, max_file_bytes: int = MAX_FILE_BYTES
+) -> None:
+    """Append the events that the audit records to its own files in a log folder."""
+    write_bounded_log(capture(events, specs), f"{log_folder}/{AUDIT_NAME}", max_file_bytes)
+
+
 def in_audit_files(file_pattern: str = AUDIT_FILES) -> Column:
     """Whether a record came from the audit's own files and not from a trace beside them."""
     return matches_wildcard(F.col("file_name"), file_pattern)

@@ -6,7 +6,7 @@ Their event times have seven fractional digits and Spark's have six. The seventh
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, ByteType, IntegerType, StructField, StructType
 
 from trailkeep.functions.times import time_text
 from trailkeep.operators.audit.archive import Archive
@@ -15,7 +15,9 @@ from trailkeep.operators.audit.validation import reject_struct, too_long_values
 from trailkeep.schemas import ARCHIVE_COLUMNS, AUDIT_ARCHIVE, LOAD_KEY, REQUIRED_COLUMNS
 from trailkeep.sources.folders import computed_once
 
-EXPORT_ARCHIVE = StructType(list(AUDIT_ARCHIVE)).add("event_tick", "byte").add("export_no", "integer")
+EXPORT_ARCHIVE = StructType(
+    [*AUDIT_ARCHIVE, StructField("event_tick", ByteType()), StructField("export_no", IntegerType())]
+)
 EXPORT_LOAD_KEY = (*LOAD_KEY, "event_tick")
 LINE_ID = ("file_name", "line_no")
 
@@ -35,7 +37,8 @@ def _parsed_line() -> Column:
     fields = (f"{c}: {'variant' if c in _TYPED_FIELDS else 'string'}" for c in ARCHIVE_COLUMNS)
     marker = F.concat(F.lit('{"_line_hash":"'), _line_hash(), F.lit('"}'))
     wrapped = F.concat(F.lit("["), "line", F.lit(","), marker, F.lit("]"))
-    return F.from_json(wrapped, f"array<struct<{','.join(fields)}, _line_hash: string>>", _STRICT_JSON)
+    schema = f"array<struct<{', '.join(fields)}, _line_hash: string>>"
+    return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
 def _line_hash() -> Column:
@@ -54,10 +57,11 @@ def _text_like(value: Column, pattern: str) -> Column:
 def _decoded_fields(record: Column) -> dict[str, Column]:
     """Each field in its archive type; null if it is absent or not a proper value."""
     time = _text_like(record["event_time"], _EVENT_TIME)
+    sid = _text_like(record["server_principal_sid"], _HEX_PAIRS)
     decoded = {name: record[name] for name in ARCHIVE_COLUMNS if name not in _TYPED_FIELDS}
     decoded["event_time"] = F.substring(time, 1, 26).try_cast("timestamp_ntz")
     decoded["event_tick"] = F.substring(time, 27, 1).try_cast("tinyint")
-    decoded["server_principal_sid"] = F.unhex(_text_like(record["server_principal_sid"], _HEX_PAIRS))
+    decoded["server_principal_sid"] = F.unhex(sid)
     for field in AUDIT_ARCHIVE:
         if field.name not in decoded:
             value = record[field.name]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trailkeep.errors import LoadFailed
 from trailkeep.operators.audit.archive import Archive
-from trailkeep.operators.audit.capture import capture, in_audit_files
+from trailkeep.operators.audit.capture import capture_to_log, in_audit_files
 from trailkeep.operators.audit.events import event_date
 from trailkeep.operators.audit.validation import (
     check_records,
@@ -23,19 +23,16 @@ from trailkeep.operators.audit.validation import (
     valid_records,
 )
 from trailkeep.operators.joins import lookup
-from trailkeep.schemas import ARCHIVE_COLUMNS, AUDIT_LOG, LOAD_KEY, RECORD_ID
-from trailkeep.sources.log_files import (
-    AUDIT_FILES,
-    AUDIT_NAME,
-    MAX_FILE_BYTES,
-    scan_log,
-    write_bounded_log,
-)
+from trailkeep.schemas import ARCHIVE_COLUMNS, LOAD_KEY, RECORD_ID
+from trailkeep.sources.log_files import AUDIT_FILES, MAX_FILE_BYTES, read_log, scan_log
 from trailkeep.sources.store import Append, Change, Store
 
 QUARANTINE = "quarantine"
 DROPPED = "dropped"
 
+# The event times of a stage with at most this many rows are broadcast: a few tens of megabytes.
+SMALL_STAGE_ROWS = 1_000_000
+
 
 def new_records(stage: DataFrame, archived: DataFrame, keys: Sequence[str] = LOAD_KEY) -> DataFrame:
     """The staged rows whose key is not archived, whatever their other values."""
@@ -146,7 +143,7 @@ def load_checked(
         stage = archive.store.stage(checked)
         is_valid = F.col("reject.reasons").isNull()
         staged, rejected, dates = stage.agg(
-            F.count_if(is_valid), F.count_if(~is_valid), F.collect_set(F.when(is_valid, event_date()))
+            F.count_if(is_valid), F.count_if(~is_valid), F.collect_set(event_date())
         ).first()
     if options.strict and rejected:
         require_valid(rejected_records(stage))
@@ -154,6 +151,10 @@ def load_checked(
         tiers = [archive, *options.other_tiers]
         archived = reduce(DataFrame.unionByName, (tier.rows(dates) for tier in tiers))
         valid = valid_records(stage)
+        if staged <= SMALL_STAGE_ROWS:
+            # A routine load then shuffles only the archived keys at its own times, not whole days.
+            times = F.broadcast(valid.select("event_time"))
+            archived = archived.join(times, "event_time", "left_semi")
         alongside = options.rule.notes(valid, archived)
         if rejected:
             alongside.append(quarantined(archive.store, rejected_records(stage), record_id))
@@ -175,10 +176,11 @@ def load_log(
     log_location: str,
     archive_location: str,
     file_pattern: str = AUDIT_FILES,
+    file_format: str = "parquet",
     options: LoadOptions = LoadOptions(),
 ) -> LoadReport:
-    """Load the records of a Parquet log whose ``file_name`` matches, creating the archive."""
-    log = spark.read.schema(AUDIT_LOG).parquet(log_location, recursiveFileLookup=True)
+    """Load the records of a log whose ``file_name`` matches, creating the archive if need be."""
+    log = read_log(spark, log_location, file_format).drop("source_file")
     archive = Archive.open_or_create(spark, archive_location)
     return load_records(archive, log.where(in_audit_files(file_pattern)), options)
 
@@ -192,6 +194,6 @@ def capture_and_load(
     options: LoadOptions = LoadOptions(),
 ) -> LoadReport:
     """Run the whole trail: write the audited events to log files, then load those files."""
-    write_bounded_log(capture(events, specs), f"{log_folder}/{AUDIT_NAME}", max_file_bytes)
+    capture_to_log(events, specs, log_folder, max_file_bytes)
     records = scan_log(events.sparkSession, log_folder).drop("source_file")
     return load_records(archive, records, options)

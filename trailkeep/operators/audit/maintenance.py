@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trailkeep.errors import StoreError
 from trailkeep.operators.audit.archive import Archive
-from trailkeep.operators.audit.load import new_records
+from trailkeep.operators.copies import surplus_rows
 
 
 def compact(archive: Archive, dates: Collection | None = None) -> list[str]:
@@ -29,7 +29,8 @@ def copy_to_cold(hot: Archive, cold: Archive, before: date) -> list[str]:
     if old_dates:
         missing, load_no = _only_in_hot(hot, cold, old_dates), cold.load_no
         cold.append(missing)
-        if _fingerprint(cold.rows_since(load_no), hot.columns) != _fingerprint(missing, hot.columns):
+        copied = cold.rows_since(load_no)
+        if _fingerprint(copied, hot.columns) != _fingerprint(missing, hot.columns):
             raise StoreError(f"the copy in {cold.store.location} differs from its source")
     return old_dates
 
@@ -53,7 +54,7 @@ def whole_trail(hot: Archive, cold: Archive) -> DataFrame:
 def _only_in_hot(hot: Archive, cold: Archive, dates: Collection[str]) -> DataFrame:
     """The hot rows of some dates that were not copied; only dates in both tiers are compared."""
     in_both = set(dates) & set(cold.dates())
-    uncopied = new_records(hot.rows(in_both), cold.rows(in_both), hot.columns)
+    uncopied = surplus_rows(hot.rows(in_both), cold.rows(in_both))
     return hot.rows(set(dates) - in_both).unionByName(uncopied)
 
 

@@ -71,7 +71,8 @@ def day_spikes(archive: DataFrame, min_days: int = 5, spreads: float = 5.0) -> D
         archive.dropna(subset=ACCESS)
         .groupBy(LOGIN, event_date())
         .agg(F.count_distinct(*OBJECT).alias("object_count"))
-        .withColumns({"days": F.count("*").over(per_login), "usual": F.median(count).over(per_login)})
+        .withColumn("days", F.count("*").over(per_login))
+        .withColumn("usual", F.median(count).over(per_login))
         .where(F.col("days") >= min_days)
         .withColumn("spread", F.median(F.abs(count - usual)).over(per_login))
         .where(count > usual + spreads * F.greatest("spread", F.lit(1.0)))

@@ -56,8 +56,9 @@ def encrypt_columns(rows: DataFrame, columns: Sequence[str], key: DataKey) -> Da
             raise ValueError(f"{name!r} is encrypted already")
 
     def sealed(name: str) -> Column:
-        plain = F.col(name) if types[name] == "binary" else F.col(name).cast("string").cast("binary")
-        return F.aes_encrypt(plain, secret, F.lit("GCM")).alias(name, metadata={_PLAIN_TYPE: types[name]})
+        plain = F.col(name) if types[name] == "binary" else F.col(name).cast("string")
+        stored = F.aes_encrypt(plain.cast("binary"), secret, F.lit("GCM"))
+        return stored.alias(name, metadata={_PLAIN_TYPE: types[name]})
 
     return rows.select(*(sealed(name) if name in columns else name for name in rows.columns))
 

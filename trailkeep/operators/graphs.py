@@ -66,7 +66,10 @@ def walk_to_top(nodes: DataFrame) -> DataFrame:
     while under_way not in (0, before):
         onward = walks.select(F.col("node").alias("top"), F.struct(*walks.columns).alias("next"))
         moved = lookup(walks.where(~F.col("arrived")), onward, ["top"], "inner").select(
-            "node", "next.top", (F.col("depth") + F.col("next.depth")).alias("depth"), "next.arrived"
+            "node",
+            "next.top",
+            (F.col("depth") + F.col("next.depth")).alias("depth"),
+            "next.arrived",
         )
         walks = checkpointed(walks.where("arrived").unionByName(moved))
         under_way, before = walks.where(~F.col("arrived")).count(), under_way

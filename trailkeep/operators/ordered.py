@@ -49,18 +49,20 @@ class GroupOrder:
         if total < 2 * slice_rows:
             return cls(keys, order)
         step = min(_SAMPLES_PER_SLICE, slice_rows)
+        along_group = Window.partitionBy("_group").orderBy("position")
         cuts = (
             rows.select(F.xxhash64(*keys).alias("_group"), F.struct(*order).alias("position"))
             .sample(fraction=step / slice_rows, seed=0)
-            .withColumn("nth", F.row_number().over(Window.partitionBy("_group").orderBy("position")))
+            .withColumn("nth", F.row_number().over(along_group))
             .where(F.col("nth") % step == 0)
             .groupBy("_group")
             .agg(F.sort_array(F.collect_set("position")).alias("_cuts"))
-            .toArrow()
         )
-        if cuts.num_rows == 0:
+        found = cuts.toArrow()
+        if found.num_rows == 0:
             return cls(keys, order)
-        return cls(keys, order, spark.createDataFrame(cuts), max(map(len, cuts["_cuts"])))
+        most_cuts = max(map(len, found["_cuts"]))
+        return cls(keys, order, spark.createDataFrame(found, cuts.schema), most_cuts)
 
     def max_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the greatest ``value`` among the group's earlier rows, or null."""
@@ -101,8 +103,9 @@ class GroupOrder:
         carried = (
             sliced.where(F.col("_group").isNotNull())
             .groupBy(*slice_key)
-            .agg(aggregate(value).alias("_carried"))
-            .withColumn("_carried", aggregate(F.col("_carried")).over(passed(self.keys, ["_slice"])))
+            .agg(aggregate(value).alias("_total"))
+            .withColumn("_carried", aggregate(F.col("_total")).over(passed(self.keys, ["_slice"])))
+            .drop("_total")
         )
         local = sliced.withColumn(name, aggregate(value).over(passed(slice_key, self.order)))
         return (
@@ -114,8 +117,8 @@ class GroupOrder:
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice`` by binary search among the cut points; ``_group`` is null without any."""
         position, cuts, found = F.struct(*self.order), F.col("_cuts"), F.col("_slice")
-        sliced = rows.join(F.broadcast(self.cuts), F.xxhash64(*self.keys) == F.col("_group"), "left")
-        sliced = sliced.withColumn("_slice", F.lit(0))
+        in_group = F.xxhash64(*self.keys) == F.col("_group")
+        sliced = rows.join(F.broadcast(self.cuts), in_group, "left").withColumn("_slice", F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = found + 2**bit
             is_passed = F.get(cuts, further - 1) <= position

@@ -41,7 +41,8 @@ def covering_rights(wanted: DataFrame, rights: DataFrame) -> DataFrame:
 
     A right includes another if each of its levels is null or equal. Comparing all rights of a
     user with each other would be quadratic. Instead a wanted right is blanked to each of the at
-    most eight null patterns among the user's rights, and then matched exactly.
+    most eight null patterns among the user's rights, and then matched exactly. The levels of the
+    including right are returned in the struct ``securable``.
     """
     holder = [*_USER, "permission"]
     pattern = F.struct(*(F.col(level).isNotNull().alias(level) for level in SECURABLE))
@@ -50,7 +51,7 @@ def covering_rights(wanted: DataFrame, rights: DataFrame) -> DataFrame:
     probes = lookup(wanted, patterns, holder, "inner").withColumn("pattern", F.explode("patterns"))
     probes = probes.select(*wanted.columns, blanked.alias("securable"))
     offered = rights.withColumn("securable", F.struct(*SECURABLE)).drop(*SECURABLE)
-    return probes.join(offered, [*holder, "securable"]).drop("securable")
+    return probes.join(offered, [*holder, "securable"])
 
 
 def effective_permissions(members: DataFrame, grants: DataFrame) -> DataFrame:

@@ -88,19 +88,29 @@ def scan_totals(states: Sequence[Inventory]) -> DataFrame:
     """Scan successive inventories; count the databases failing each rule and those failing none."""
 
     def scan(scan_no: int, inventory: Inventory) -> DataFrame:
-        listed = inventory.databases.agg(F.count("*").alias("listed"))
+        """A row for each finding, and one without a rule for each database."""
         failing = assess(inventory).select("database_id", "rule_id")
-        rows = failing.unionByName(listed, allowMissingColumns=True)
-        return rows.withColumn("scan_no", F.lit(scan_no))
+        listed = inventory.databases.select("database_id", F.lit(None))
+        return failing.union(listed).withColumn("scan_no", F.lit(scan_no))
 
-    per_database = (
-        reduce(DataFrame.unionByName, (scan(*numbered) for numbered in enumerate(states)))
+    totals = (
+        reduce(DataFrame.union, (scan(*numbered) for numbered in enumerate(states)))
         .groupBy("scan_no", "database_id")
-        .agg(F.max("listed").alias("listed"), *(F.max(F.col("rule_id") == r).alias(r) for r in RULES))
+        .agg(
+            F.count("rule_id").alias("findings"),
+            *(F.max(F.col("rule_id") == rule_id).alias(rule_id) for rule_id in RULES),
+        )
+        .groupBy("scan_no")
+        .agg(
+            F.count_if(F.col("findings") == 0).alias("clean_databases"),
+            *(F.count_if(rule_id).alias(rule_id) for rule_id in RULES),
+        )
     )
-    per_scan = per_database.groupBy("scan_no").agg(
-        (F.max("listed") - F.count("database_id")).alias("clean_databases"),
-        *(F.count_if(rule_id).alias(rule_id) for rule_id in RULES),
+    # An empty estate has no totals, but its scans are reported all the same.
+    scans = totals.sparkSession.range(len(states)).select(F.col("id").cast("int").alias("scan_no"))
+    return (
+        scans.join(totals, "scan_no", "left")
+        .fillna(0)
+        .unpivot(["scan_no", "clean_databases"], list(RULES), "rule_id", "failing_databases")
+        .select("scan_no", "rule_id", "failing_databases", "clean_databases")
     )
-    totals = per_scan.unpivot(["scan_no", "clean_databases"], list(RULES), "rule_id", "failing_databases")
-    return totals.select("scan_no", "rule_id", "failing_databases", "clean_databases")

@@ -17,14 +17,21 @@ from trailkeep.operators.audit.events import (
     whole_events,
 )
 from trailkeep.operators.joins import lookup
+from trailkeep.operators.security.access import covering_rights, effective_permissions
 from trailkeep.operators.security.inventory import (
     OWNER_USER,
+    PERMISSION_OF_ACTION,
+    RIGHT,
     is_ordinary_user,
     is_public_object_grant,
     needed_permission,
+    with_database_id,
     with_database_name,
 )
 
+# An audit record names a user, an object and an action, but never a column.
+_USE = ("database_id", "principal", "schema_name", "object_name", "permission")
+
 
 def audit_coverage(
     databases: DataFrame,
@@ -38,12 +45,13 @@ def audit_coverage(
         F.count("*").alias("archive_rows"), F.max("event_time").alias("last_event")
     )
     is_recent = trails.agg(F.max("last_event")).scalar() - F.col("last_event") <= max_silence
-    status = F.when(F.col("enabled").isNull(), "unaudited").when(is_recent, "ok").otherwise("silent")
+    status = F.when(F.col("enabled").isNull(), "unaudited").when(is_recent, "ok")
     return (
         databases.join(trails, "database_name", "left")
         .join(audited.select("database_name", "enabled").distinct(), "database_name", "left")
         .fillna(0, ["archive_rows"])
-        .select("database_id", "database_name", status.alias("status"), "archive_rows", "last_event")
+        .withColumn("status", status.otherwise("silent"))
+        .select("database_id", "database_name", "status", "archive_rows", "last_event")
     )
 
 
@@ -130,3 +138,53 @@ def dormant_users(
         .fillna(0, ["grant_count"])
         .select(*user, "last_seen", "role_count", "grant_count")
     )
+
+
+def access_basis(
+    databases: DataFrame, members: DataFrame, grants: DataFrame, archive: DataFrame
+) -> DataFrame:
+    """What entitles each user to each object permission that they have used.
+
+    The ``basis`` is 'granted', or 'public' if revoking the object grants of PUBLIC would end that
+    use, or 'none' if the inventory does not explain how it could succeed.
+    """
+    uses = _uses(databases, archive)
+    hangs_on_public = F.col("only_public") & F.col("securable.object_name").isNotNull()
+    entitled = (
+        _rights_behind(uses, effective_permissions(members, grants))
+        .groupBy(*_USE)
+        .agg(F.when(F.min(hangs_on_public), "public").otherwise("granted").alias("basis"))
+    )
+    return lookup(uses, entitled, _USE).fillna("none", ["basis"])
+
+
+def unused_permissions(
+    databases: DataFrame, members: DataFrame, grants: DataFrame, archive: DataFrame
+) -> DataFrame:
+    """The effective permissions of ordinary users behind which the archive has no use at all.
+
+    Permissions whose use leaves no audit record are not judged.
+    """
+    rights = effective_permissions(members, grants).where(F.col("principal") != OWNER_USER)
+    rights = rights.where(F.col("permission").isin(*PERMISSION_OF_ACTION.values()))
+    used = _rights_behind(_uses(databases, archive), rights).select(
+        "database_id", "principal", "securable.schema_name", "securable.object_name", "permission"
+    )
+    unused = with_database_name(lookup(rights, used.distinct(), _USE, "left_anti"), databases)
+    return unused.select("database_id", "principal", *RIGHT, "only_public")
+
+
+def _uses(databases: DataFrame, archive: DataFrame) -> DataFrame:
+    totals = (
+        ordinary_uses(archive)
+        .groupBy(*OBJECT, F.col("database_principal_name").alias("principal"), "permission")
+        .agg(F.count("*").alias("use_count"), F.max("event_time").alias("last_used"))
+    )
+    return with_database_id(totals, databases).select(*_USE, "use_count", "last_used")
+
+
+def _rights_behind(uses: DataFrame, rights: DataFrame) -> DataFrame:
+    """Pair uses with the rights that include them; a column grant counts for its object."""
+    no_column = F.lit(None).cast("string").alias("column_name")
+    per_object = rights.groupBy(*_USE).agg(F.min("only_public").alias("only_public"))
+    return covering_rights(uses.select(*_USE, no_column), per_object.select("*", no_column))

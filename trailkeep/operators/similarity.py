@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trailkeep.operators.joins import lookup
 from trailkeep.operators.ordered import GroupOrder
-from trailkeep.sources.folders import scratch_folder, written
+from trailkeep.sources.folders import checkpointed
 
 
 def similar_sets(
@@ -64,7 +64,7 @@ def _members(rows: DataFrame, item: Sequence[str], min_size: int) -> DataFrame:
     frequencies = distinct.groupBy(*item).agg(F.count("*").alias("frequency"))
     members = lookup(distinct, sizes.where(F.col("size") >= min_size), ["owner"], "inner")
     members = lookup(members, frequencies.where(F.col("frequency") > 1), item, "inner")
-    return written(members, f"{scratch_folder(rows.sparkSession, 'similar-sets')}/members")
+    return checkpointed(members)
 
 
 def _candidates(members: DataFrame, item: Sequence[str], threshold: Fraction) -> DataFrame:

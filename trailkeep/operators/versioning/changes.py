@@ -20,8 +20,10 @@ def change_log(table: VersionedTable) -> DataFrame:
     """One row per column that differs between a version and one that starts when it ends."""
     values = F.struct(*(F.col(name).cast("string").alias(name) for name in table.data_columns))
     versions = table.all_versions().where(has_duration()).select(*table.columns).distinct()
-    ending = versions.select(*table.keys, F.col("sys_end").alias("changed_at"), values.alias("old"))
-    starting = versions.select(*table.keys, F.col("sys_start").alias("changed_at"), values.alias("new"))
+    ending, starting = (
+        versions.select(*table.keys, F.col(bound).alias("changed_at"), values.alias(side))
+        for bound, side in (("sys_end", "old"), ("sys_start", "new"))
+    )
     per_column = (
         F.struct(
             F.lit(name).alias("column_name"),

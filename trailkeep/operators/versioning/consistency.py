@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailkeep.errors import InconsistentTable
-from trailkeep.operators.joins import lookup
+from trailkeep.operators.copies import repeat_rows
 from trailkeep.operators.ordered import GroupOrder
 from trailkeep.operators.versioning.table import PERIOD, VersionedTable, has_duration
 
-# Copies of one offending row are written out again in chunks of this many.
-_COPIES_PER_CHUNK = 10_000
-
 
 def violation_counts(table: VersionedTable) -> DataFrame:
     """The periods that are 'inverted' or 'overlap', with the number of ``offenders`` for each.
@@ -19,10 +16,10 @@ def violation_counts(table: VersionedTable) -> DataFrame:
     running maximum: the previous version alone would miss a long one that covers several.
     """
     start, end, copies = F.col("sys_start"), F.col("sys_end"), F.col("copies")
-    versions = table.all_versions()
+    versions = table.all_versions().where(start != end)
     periods = versions.groupBy(*table.keys, *PERIOD).agg(F.count("*").alias("copies"))
     in_order = GroupOrder.fit(versions, table.keys, PERIOD)
-    covered = in_order.max_before(periods.where(start != end), "covered", F.when(has_duration(), end))
+    covered = in_order.max_before(periods, "covered", F.when(has_duration(), end))
     all_offend = ~has_duration() | (start < F.col("covered"))
     return covered.select(
         *table.keys,
@@ -34,16 +31,7 @@ def violation_counts(table: VersionedTable) -> DataFrame:
 
 def offending_versions(counts: DataFrame) -> DataFrame:
     """Expand ``violation_counts`` to one row per offending version."""
-    offenders, done = F.col("offenders"), F.col("done")
-    chunk_starts = F.sequence(F.lit(0), offenders - 1, F.lit(_COPIES_PER_CHUNK))
-    chunk_size = F.least(offenders - done, F.lit(_COPIES_PER_CHUNK)).cast("int")
-    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = counts.withColumn("done", F.explode(chunk_starts))
-    return (
-        chunks.repartition(tasks, *chunks.columns)
-        .withColumn("violation", F.explode(F.array_repeat("violation", chunk_size)))
-        .drop("offenders", "done")
-    )
+    return repeat_rows(counts, "offenders")
 
 
 def require_sound_keys(table: VersionedTable) -> None:
@@ -58,8 +46,8 @@ def require_sound_keys(table: VersionedTable) -> None:
 
 def require_no_violations(table: VersionedTable, counts: DataFrame) -> None:
     """Refuse a history if ``violation_counts`` found anything among the keys that it holds."""
-    with_history = table.history.select(*table.keys).distinct()
-    at_fault = lookup(counts, with_history, table.keys, "left_semi")
+    per_key = counts.groupBy(*table.keys).agg(F.sum("offenders").alias("offenders"))
+    at_fault = per_key.join(table.history.select(*table.keys).distinct(), list(table.keys))
     if offenders := at_fault.agg(F.sum("offenders")).first()[0]:
         raise InconsistentTable(f"{offenders} versions are inverted or overlap")
 

@@ -33,7 +33,8 @@ def monthly_value_counts(table: VersionedTable, column: str, first: date, last:
 
     changes = (
         table.all_versions()
-        .withColumns({"enters": first_month_from("sys_start"), "leaves": first_month_from("sys_end")})
+        .withColumn("enters", first_month_from("sys_start"))
+        .withColumn("leaves", first_month_from("sys_end"))
         .where(F.col("enters") < F.col("leaves"))
         .select(column, F.inline(F.array(step("enters", 1), step("leaves", -1))))
         .groupBy(column, "month")

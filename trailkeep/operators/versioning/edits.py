@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trailkeep.errors import VersioningError
 from trailkeep.functions.times import OPEN_END, Instant, instant
+from trailkeep.operators.versioning.merge import recorded_until
 from trailkeep.operators.versioning.table import VersionedTable, has_duration
 
 
@@ -77,10 +78,15 @@ def rollback_actions(table: VersionedTable, as_of: Instant) -> DataFrame:
 
 
 def rollback(table: VersionedTable, actions: DataFrame, at: Instant) -> DataFrame:
-    """Carry out ``rollback_actions``, leaving the conflicts alone."""
-    restored = F.when(F.col("action") != "delete", F.struct(*table.data_columns))
-    wanted = actions.where(F.col("action") != "conflict").select(*table.keys, restored.alias("next"))
-    return _supersede(table, wanted.join(table.current, list(table.keys), "left"), F.col("next"), at)
+    """Carry out ``rollback_actions``, leaving the conflicts alone.
+
+    A key whose last change is later than ``at`` is rolled back at the time of that change.
+    """
+    successor = F.when(F.col("action") != "delete", F.struct(*table.data_columns)).alias("next")
+    wanted = actions.where(F.col("action") != "conflict").select(*table.keys, successor)
+    rows = wanted.join(recorded_until(table), list(table.keys))
+    rows = rows.join(table.current, list(table.keys), "left")
+    return _supersede(table, rows, F.col("next"), F.greatest("recorded_until", instant(at)))
 
 
 def undo_outcomes(table: VersionedTable, column: str, changed_at: Instant) -> DataFrame:
@@ -95,7 +101,9 @@ def undo_outcomes(table: VersionedTable, column: str, changed_at: Instant) -> Da
         table.all_versions()
         .where(has_duration() & (ends | starts))
         .groupBy(*table.keys)
-        .agg(F.min(F.when(ends, value)).alias("before"), F.min(F.when(starts, value)).alias("after"))
+        .agg(
+            F.min(F.when(ends, value)).alias("before"), F.min(F.when(starts, value)).alias("after")
+        )
         .where(F.col("before") != F.col("after"))
     )
     is_untouched = value == F.col("after")
@@ -110,7 +118,8 @@ def undo_outcomes(table: VersionedTable, column: str, changed_at: Instant) -> Da
 def undo(table: VersionedTable, column: str, outcomes: DataFrame, at: Instant) -> DataFrame:
     """Carry out ``undo_outcomes``, keeping the other columns as they are now."""
     restored = outcomes.where(F.col("outcome") == "restored").select(*table.keys, "final")
-    return _assign(table, table.current.join(restored, list(table.keys)), {column: F.col("final")}, at)
+    rows = table.current.join(restored, list(table.keys))
+    return _assign(table, rows, {column: F.col("final")}, at)
 
 
 def changed_column_counts(table: VersionedTable, edit: DataFrame) -> DataFrame:
@@ -153,15 +162,14 @@ def _assign(
         values.get(name, F.col(name)).cast(schema[name].dataType).alias(name)
         for name in table.data_columns
     )
-    return _supersede(table, rows, F.struct(*assigned), at)
-
+    # A version that starts after ``at`` ends at its own start, so that no period is inverted.
+    return _supersede(table, rows, F.struct(*assigned), F.greatest("sys_start", instant(at)))
 
-def _supersede(table: VersionedTable, rows: DataFrame, successor: Column, at: Instant) -> DataFrame:
-    """End each row's version, if it has one, and start its successor, if that is not null.
 
-    A version that starts after ``at`` ends at its own start, so that no period is inverted.
-    """
-    time = F.greatest("sys_start", instant(at))
+def _supersede(
+    table: VersionedTable, rows: DataFrame, successor: Column, time: Column
+) -> DataFrame:
+    """End each row's version, if it has one, and start its successor, if that is not null."""
     new_end = instant(OPEN_END) if table.versioning else F.coalesce("sys_end", instant(OPEN_END))
 
     def version(values: Column, start: Column, end: Column, is_current: bool) -> Column:

@@ -39,25 +39,38 @@ def mend(table: VersionedTable) -> DataFrame:
     'after_current'. A row that stays is cut back to the next start, and then is ``trimmed``.
     ``copies`` says how often the row occurred.
     """
-    keys, start, end = list(table.keys), F.col("sys_start"), F.col("sys_end")
+    start, end = F.col("sys_start"), F.col("sys_end")
     rows = table.history.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-    starts = rows.where(has_duration()).groupBy(*keys, start).agg(F.count("*").alias("rivals"))
-    contested = lookup(rows, starts.where(F.col("rivals") > 1), [*keys, "sys_start"])
-    reason = (
-        F.when(end < start, "inverted")
-        .when(end == start, "zero_length")
-        .when(F.col("rivals").isNotNull(), "rival")
-        .when(start >= F.col("current_start"), "after_current")
+    reason = F.when(end < start, "inverted").when(end == start, "zero_length")
+    is_cut = F.col("reason").isNull() & (F.least("next_start", end) < end)
+    return (
+        lookup(rows, _troubled_starts(table), [*table.keys, "sys_start"])
+        .withColumn("reason", reason.otherwise(F.col("reason")))
+        .withColumn("trimmed", is_cut)
+        .withColumn("sys_end", F.when(F.col("trimmed"), F.col("next_start")).otherwise(end))
+        .select(*table.columns, "trimmed", "reason", "copies")
     )
+
+
+def _troubled_starts(table: VersionedTable) -> DataFrame:
+    """The starts whose rows must go for a ``reason``, or outlast the ``next_start``."""
+    keys, start = list(table.keys), F.col("sys_start")
+    lasting = table.history.where(has_duration())
+    content = F.struct("sys_end", *table.data_columns)
+    starts = lasting.groupBy(*keys, start).agg(
+        (F.min(content) != F.max(content)).alias("has_rivals"), F.max("sys_end").alias("sys_end")
+    )
+    reason = F.when(F.col("has_rivals"), "rival")
+    reason = reason.when(start >= F.col("current_start"), "after_current")
     current_starts = table.current.select(*keys, start.alias("current_start"))
-    judged = lookup(contested, current_starts, keys).withColumn("reason", reason)
+    judged = lookup(starts, current_starts, keys).withColumn("reason", reason)
     stays = F.col("reason").isNull()
-    in_order = GroupOrder.fit(table.history, keys, [*PERIOD, *table.data_columns])
-    limit = F.least("next_start", "current_start", end)
     return (
-        in_order.min_after(judged, "next_start", F.when(stays, start))
-        .withColumns({"trimmed": stays & (limit < end), "sys_end": F.when(stays, limit).otherwise(end)})
-        .select(*table.columns, "trimmed", "reason", "copies")
+        GroupOrder.fit(lasting, keys, ["sys_start"])
+        .min_after(judged, "next_start", F.when(stays, start))
+        .withColumn("next_start", F.least("next_start", "current_start"))
+        .where(~stays | (F.col("next_start") < F.col("sys_end")))
+        .select(*keys, start, "reason", "next_start")
     )
 
 

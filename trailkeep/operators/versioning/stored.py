@@ -125,7 +125,7 @@ class StoredTable:
         return empty_table(self.store.spark, StructType().add("change_id", "long"))
 
     def merge(self, feed: DataFrame) -> None:
-        """Apply a feed of changes (see ``merge``), each at most once, and quarantine the rejects."""
+        """Apply a feed of changes (see ``merge``), each at most once, and quarantine rejects."""
         table = self.table
         judged = judge_changes(feed, self.keys, recorded_until(table), self.known_change_ids())
         with computed_once(judged) as changes:
@@ -173,6 +173,18 @@ class StoredTable:
         self.store.commit(*changes)
         return self.store.sweep()
 
+    def expire_history(self, cutoff: Instant | None = None) -> list[str]:
+        """Detach the history, purge it and reattach it; returns what ``purge_history`` does.
+
+        With a ``cutoff``, the versions that existing keys had from then on are kept.
+        """
+        self.disable_versioning()
+        keep = None if cutoff is None else upkeep.retained_history(self.table, cutoff)
+        leftovers = self.purge_history(keep)
+        # What is kept was attached before, and deleting other versions cannot have damaged it.
+        self.enable_versioning(check=keep is None)
+        return leftovers
+
     def _require_detached(self) -> None:
         if self.versioning:
             raise VersioningError("the history can only be changed while versioning is off")

@@ -62,7 +62,8 @@ def audit_persist_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive.open_or_create(spark, scratch_folder(spark, "archive"))
     created = archive.load_no
     load_rolling(archive, audit_records(spark, data_dir))
-    return archive_listing(archive.rows_since(created), (F.col("load_no") - created).alias("run_no"))
+    run_no = (F.col("load_no") - created).alias("run_no")
+    return archive_listing(archive.rows_since(created), run_no)
 
 
 def audit_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +74,18 @@ def audit_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_listing(rows.withColumn("event_time", exports.exact_event_time()), "export_no")
 
 
-def audit_archive_compact(spark: SparkSession, data_dir: str, codec: str = DEFAULT_CODEC) -> DataFrame:
+def audit_archive_compact(
+    spark: SparkSession, data_dir: str, codec: str = DEFAULT_CODEC
+) -> DataFrame:
     """Rewrite the archive compressed, divided by date and ordered by the load key."""
     rows = read_table(spark, data_dir, "audit_archive")
     compacted = Archive.create(rows, scratch_folder(spark, "archive"), clustered=True, codec=codec)
     return archive_listing(compacted.rows(), "event_date")
 
 
-def audit_archive_tiering(spark: SparkSession, data_dir: str, before: str = "2017-10-01") -> DataFrame:
+def audit_archive_tiering(
+    spark: SparkSession, data_dir: str, before: str = "2017-10-01"
+) -> DataFrame:
     """Move the dates before a day to a cold archive, and summarise both tiers per date."""
     hot = archive_copy(spark, data_dir)
     cold = Archive.open_or_create(spark, scratch_folder(spark, "cold-archive"))

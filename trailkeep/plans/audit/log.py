@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailkeep.operators.audit import exports, validation
-from trailkeep.operators.audit.capture import ROLLOVER_FILES, capture, in_audit_files, roll_over
+from trailkeep.operators.audit import capture, exports, validation
+from trailkeep.operators.audit.capture import ROLLOVER_FILES, in_audit_files
 from trailkeep.plans.common import CAPTURED_COLUMNS, binary_as_hex, saved
 from trailkeep.schemas import LOAD_KEY, RECORD_ID
 from trailkeep.session import side_by_side
@@ -34,7 +34,7 @@ def audit_capture(
     """Write the events that pass the audit's rules to log files of bounded size."""
     events, specs = read_tables(spark, data_dir, "audit_log", "audit_specs")
     folder = scratch_folder(spark, "log")
-    log_files.write_bounded_log(capture(events, specs), f"{folder}/{log_files.AUDIT_NAME}", max_file_bytes)
+    capture.capture_to_log(events, specs, folder, max_file_bytes)
     return log_files.scan_log(spark, folder).select(*CAPTURED_COLUMNS)
 
 
@@ -72,5 +72,5 @@ def audit_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_log_retain(spark: SparkSession, data_dir: str, files: int = ROLLOVER_FILES) -> DataFrame:
     """Store the log with only each server's newest files."""
-    remaining = saved(roll_over(read_table(spark, data_dir, "audit_log"), files), "log")
+    remaining = saved(capture.roll_over(read_table(spark, data_dir, "audit_log"), files), "log")
     return remaining.select("server_instance_name", "segment", *RECORD_ID, *LOAD_KEY)

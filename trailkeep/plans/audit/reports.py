@@ -68,7 +68,9 @@ def audit_statement_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.statement_shapes(_archive(spark, data_dir))
 
 
-def audit_denied_then_allowed(spark: SparkSession, data_dir: str, min_denials: int = 3) -> DataFrame:
+def audit_denied_then_allowed(
+    spark: SparkSession, data_dir: str, min_denials: int = 3
+) -> DataFrame:
     """Find logins that got through after repeated denials, a sign of privilege escalation."""
     return signals.denied_then_allowed(_archive(spark, data_dir), min_denials)
 
@@ -109,10 +111,13 @@ def heavy_hitters_approx(spark: SparkSession, data_dir: str, min_share: float =
     return statistics.heavy_hitters(_archive(spark, data_dir), columns, min_share)
 
 
-def audit_review_sample(spark: SparkSession, data_dir: str, size: int = 10, seed: int = 1) -> DataFrame:
+def audit_review_sample(
+    spark: SparkSession, data_dir: str, size: int = 10, seed: int = 1
+) -> DataFrame:
     """Draw a repeatable sample of each database's allowed and denied events for an auditor."""
     strata = ("database_name", "succeeded")
-    sample = statistics.stratified_sample(whole_events(_archive(spark, data_dir)), strata, size, seed)
+    events = whole_events(_archive(spark, data_dir))
+    sample = statistics.stratified_sample(events, strata, size, seed)
     shown = ("event_time", LOGIN, "action_id", "schema_name", "object_name", "statement")
     return sample.select(*strata, "draw_no", "stratum_rows", *shown)
 

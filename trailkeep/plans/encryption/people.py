@@ -16,11 +16,11 @@ def person_encrypt(spark: SparkSession, data_dir: str, key: DataKey = EXAMPLE_KE
     """Store the table and its history with all personal columns encrypted, and list the result."""
     encrypted = encrypt_table(person_table(spark, data_dir), key)
     table = StoredTable.create(encrypted, scratch_folder(spark, "encrypted-people")).table
-    stored_bytes = sum(F.coalesce(F.length(name), F.lit(0)).cast("bigint") for name in table.data_columns)
+    lengths = (F.coalesce(F.length(name), F.lit(0)).cast("bigint") for name in table.data_columns)
     return table.all_versions().select(
         *table.keys,
         "sys_start",
         "is_current",
         *(F.hex(name).alias(f"{name}_enc") for name in table.data_columns),
-        stored_bytes.alias("stored_bytes"),
+        sum(lengths).alias("stored_bytes"),
     )

@@ -17,7 +17,9 @@ from trailkeep.sources.store import Replace, Store
 from trailkeep.sources.tables import read_table, read_tables
 
 
-def denial_risk_model(spark: SparkSession, data_dir: str, cutoff: Instant = "2017-11-05") -> DataFrame:
+def denial_risk_model(
+    spark: SparkSession, data_dir: str, cutoff: Instant = "2017-11-05"
+) -> DataFrame:
     """Learn from the archive before a cutoff which requests get denied; score the log after it."""
     archive, log = read_tables(spark, data_dir, "audit_archive", "audit_log")
     is_new = F.col("event_time") >= instant(cutoff)
@@ -27,7 +29,9 @@ def denial_risk_model(spark: SparkSession, data_dir: str, cutoff: Instant = "201
     return scored.select(*RECORD_ID, "succeeded", "risk").distinct()
 
 
-def tampered_change_model(spark: SparkSession, data_dir: str, cutoff: Instant = "2017-11-12") -> DataFrame:
+def tampered_change_model(
+    spark: SparkSession, data_dir: str, cutoff: Instant = "2017-11-12"
+) -> DataFrame:
     """Learn from the changes labelled before a cutoff which are malicious; score those after it."""
     feed, persons = read_tables(spark, data_dir, "person_changes", "persons")
     changes, people = feed.distinct(), persons.drop(*PERIOD)
@@ -49,7 +53,8 @@ def access_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_peer_groups(spark: SparkSession, data_dir: str, groups: int = 12) -> DataFrame:
     """Group logins by the schemas they work in, and measure how far each strays from its peers."""
     means_path = f"{scratch_folder(spark, 'peer-groups')}/mean-profiles"
-    return find_peer_groups(read_table(spark, data_dir, "audit_archive"), means_path, groups).members
+    archive = read_table(spark, data_dir, "audit_archive")
+    return find_peer_groups(archive, means_path, groups).members
 
 
 def role_mining(spark: SparkSession, data_dir: str) -> DataFrame:

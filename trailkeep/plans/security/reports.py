@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trailkeep.operators.security import access, keys, usage
 from trailkeep.sources.tables import read_table, read_tables
 
+_RIGHTS_AND_USE = ("db_inventory", "db_members", "db_grants", "audit_archive")
+
 
 def encryption_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the state, progress, algorithm and length of each database's data key."""
@@ -56,5 +58,14 @@ def public_grant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dormant_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the users who have not used their access for 30 days, with what they still hold."""
-    tables = read_tables(spark, data_dir, "db_inventory", "db_members", "db_grants", "audit_archive")
-    return usage.dormant_users(*tables)
+    return usage.dormant_users(*read_tables(spark, data_dir, *_RIGHTS_AND_USE))
+
+
+def access_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whose work would stop if public grants were revoked, and which use no grant explains."""
+    return usage.access_basis(*read_tables(spark, data_dir, *_RIGHTS_AND_USE))
+
+
+def unused_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what each user may do but never did, as candidates for withdrawal."""
+    return usage.unused_permissions(*read_tables(spark, data_dir, *_RIGHTS_AND_USE))

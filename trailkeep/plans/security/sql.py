@@ -182,3 +182,34 @@ SELECT * FROM (
 WHERE last_seen IS NULL
    OR last_seen + INTERVAL 720 HOUR < (SELECT max(event_time) FROM audit_archive)
 """
+
+_USES_AND_RIGHTS = f"""
+rights AS MATERIALIZED ({EFFECTIVE_PERMISSIONS}),
+uses AS (
+    SELECT database_id, database_principal_name AS principal, schema_name, object_name,
+           {_NEEDED_PERMISSION} AS permission, count(*) AS use_count, max(event_time) AS last_used
+    FROM audit_archive JOIN db_inventory USING (database_name)
+    WHERE succeeded AND sequence_number = 1 AND principal <> 'dbo' AND object_name IS NOT NULL
+      AND permission IS NOT NULL
+    GROUP BY ALL)
+"""
+_RIGHT_INCLUDES_USE = """
+    r.database_id = u.database_id AND r.principal = u.principal AND r.permission = u.permission
+    AND (r.schema_name IS NULL OR r.schema_name = u.schema_name)
+    AND (r.object_name IS NULL OR r.object_name = u.object_name)
+"""
+
+ACCESS_BASIS = f"""
+WITH {_USES_AND_RIGHTS}
+SELECT u.*, CASE WHEN count(r.principal) = 0 THEN 'none'
+                 WHEN bool_and(only_public AND r.object_name IS NOT NULL) THEN 'public'
+                 ELSE 'granted' END AS basis
+FROM uses u LEFT JOIN rights r ON {_RIGHT_INCLUDES_USE} GROUP BY ALL
+"""
+
+UNUSED_PERMISSIONS = f"""
+WITH {_USES_AND_RIGHTS}
+SELECT * FROM rights r ANTI JOIN uses u ON {_RIGHT_INCLUDES_USE}
+WHERE principal <> 'dbo' AND permission IN ('SELECT', 'INSERT', 'UPDATE', 'DELETE', 'EXECUTE')
+  AND database_id IN (SELECT database_id FROM db_inventory)
+"""

@@ -62,7 +62,9 @@ def unaudited_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the changes to people with the log, and report those that left no audit record."""
     changes, log = map(Inbox, read_tables(spark, data_dir, "person_changes", "audit_log"))
     records, location = log.stream().where(is_on_person_table()), scratch_folder(spark, "unaudited")
-    start = partial(monitors.start_unaudited_changes, changes.stream(), PERSON_KEY, records, location)
+    start = partial(
+        monitors.start_unaudited_changes, changes.stream(), PERSON_KEY, records, location
+    )
     replay([changes, log], start)
     return monitors.read_findings(spark, location)
 

@@ -9,8 +9,15 @@ from trailkeep.operators.versioning import backups, edits
 from trailkeep.operators.versioning.stored import CURRENT, StoredTable
 from trailkeep.operators.versioning.table import VersionedTable
 from trailkeep.plans.common import PERSON_KEY, period_as_text, person_table, saved, version_listing
-from trailkeep.plans.versioning import incident
-from trailkeep.plans.versioning.incident import LAST_GOOD_BACKUP, LAST_GOOD_INSTANT
+from trailkeep.plans.versioning.incident import (
+    LAST_GOOD_BACKUP,
+    LAST_GOOD_INSTANT,
+    NEW_NAME,
+    NOTICED_AT,
+    OLD_NAME,
+    RENAMED_AT,
+    rename,
+)
 from trailkeep.sources.folders import scratch_folder
 from trailkeep.sources.store import Replace, Store
 from trailkeep.sources.tables import read_table
@@ -25,7 +32,9 @@ def _restore_and_version(spark: SparkSession, data_dir: str, set_number: int) ->
     return StoredTable.convert(plain, PERSON_KEY)
 
 
-def backup_restore(spark: SparkSession, data_dir: str, set_number: int = LAST_GOOD_BACKUP) -> DataFrame:
+def backup_restore(
+    spark: SparkSession, data_dir: str, set_number: int = LAST_GOOD_BACKUP
+) -> DataFrame:
     """Replace a copy of the table of people with a backup set, and return the restored rows."""
     target = Store(spark, scratch_folder(spark, "people"))
     target.commit(Replace(CURRENT, read_table(spark, data_dir, "persons")))
@@ -44,11 +53,14 @@ def history_from_backups(spark: SparkSession, data_dir: str) -> DataFrame:
         versions.where(F.col("is_current") == flag).drop("is_current", "first_set")
         for flag in (True, False)
     )
-    StoredTable.create(VersionedTable(current, history, PERSON_KEY), scratch_folder(spark, "people"))
+    table = VersionedTable(current, history, PERSON_KEY)
+    StoredTable.create(table, scratch_folder(spark, "people"))
     return period_as_text(versions)
 
 
-def versioning_enable(spark: SparkSession, data_dir: str, set_number: int = LAST_GOOD_BACKUP) -> DataFrame:
+def versioning_enable(
+    spark: SparkSession, data_dir: str, set_number: int = LAST_GOOD_BACKUP
+) -> DataFrame:
     """Turn a restored plain table into a versioned one, and return its versions."""
     return version_listing(_restore_and_version(spark, data_dir, set_number))
 
@@ -61,9 +73,9 @@ def versioning_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored = _restore_and_version(spark, data_dir, LAST_GOOD_BACKUP)
     baseline = stored.table
-    stored.apply(incident.rename(baseline, incident.OLD_NAME, incident.NEW_NAME, incident.RENAMED_AT))
+    stored.apply(rename(baseline, OLD_NAME, NEW_NAME, RENAMED_AT))
     updated = stored.table
-    stored.apply(edits.repair_columns(updated, ["first_name"], LAST_GOOD_INSTANT, incident.NOTICED_AT))
+    stored.apply(edits.repair_columns(updated, ["first_name"], LAST_GOOD_INSTANT, NOTICED_AT))
     repaired = stored.table
     # These counts are saved first because the purge deletes the files they come from.
     counts = _names_per_stage(
@@ -74,12 +86,12 @@ def versioning_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
         history=repaired.history,
     )
     before_purge = saved(counts, "name-counts")
-    stored.disable_versioning()
-    stored.purge_history()
-    stored.enable_versioning()
-    return before_purge.union(_names_per_stage(look_back_purged=stored.table.as_of(LAST_GOOD_INSTANT)))
+    stored.expire_history()
+    after_purge = _names_per_stage(look_back_purged=stored.table.as_of(LAST_GOOD_INSTANT))
+    return before_purge.union(after_purge)
 
 
 def _names_per_stage(**stages: DataFrame) -> DataFrame:
-    names = (rows.select(F.lit(stage).alias("stage"), "first_name") for stage, rows in stages.items())
-    return reduce(DataFrame.union, names).groupBy("stage", "first_name").agg(F.count("*").alias("row_count"))
+    labelled = (rows.select(F.lit(stage), "first_name") for stage, rows in stages.items())
+    names = reduce(DataFrame.union, labelled).toDF("stage", "first_name")
+    return names.groupBy("stage", "first_name").agg(F.count("*").alias("row_count"))

@@ -42,7 +42,9 @@ def name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.value_counts(person_table(spark, data_dir).read(), "first_name")
 
 
-def name_counts_as_of(spark: SparkSession, data_dir: str, at: Instant = LAST_GOOD_INSTANT) -> DataFrame:
+def name_counts_as_of(
+    spark: SparkSession, data_dir: str, at: Instant = LAST_GOOD_INSTANT
+) -> DataFrame:
     """Count the people per first name as of an instant, most frequent first."""
     return counts.value_counts(person_table(spark, data_dir).as_of(at), "first_name")
 

@@ -18,16 +18,21 @@ from trailkeep.plans.versioning.incident import (
     is_named,
     rename,
 )
+from trailkeep.sources.store import Replace
 from trailkeep.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# The dataset, beside the table, of the matching rows that an update could not change.
+SKIPPED_ROWS = "skipped_rows"
+
 
 def _rename_stored(stored: StoredTable, old_name: str, new_name: str, at: Instant) -> DataFrame:
     table = stored.table
-    if skipped := edits.started_later(table, is_named(old_name), at).count():
-        log.warning("%d matching rows start after %s and are left as they are", skipped, at)
-    stored.apply(rename(table, old_name, new_name, at))
+    too_new = edits.started_later(table, is_named(old_name), at)
+    stored.apply(rename(table, old_name, new_name, at), Replace(SKIPPED_ROWS, too_new))
+    if skipped := stored.store.read(SKIPPED_ROWS).count():
+        log.warning("%d matching rows start after %s; %r lists them", skipped, at, SKIPPED_ROWS)
     return version_listing(stored)
 
 
@@ -76,20 +81,27 @@ def repair_from_history(
 
 
 def repair_all_columns(
-    spark: SparkSession, data_dir: str, as_of: Instant = LAST_GOOD_INSTANT, at: Instant = CHANGE_TIME
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Instant = LAST_GOOD_INSTANT,
+    at: Instant = CHANGE_TIME,
 ) -> DataFrame:
     """Restore whole rows, nulls included; return the current rows and how much of each changed."""
     stored = person_table_copy(spark, data_dir)
     table = stored.table
     edit = saved(edits.repair_rows(table, as_of, at), "repairs")
     stored.apply(edit)
-    counted = stored.table.current.join(edits.changed_column_counts(table, edit), "person_id", "left")
+    counts = edits.changed_column_counts(table, edit)
+    counted = stored.table.current.join(counts, stored.keys, "left")
     restored = F.coalesce("changed_columns", F.lit(0)).alias("columns_restored")
     return counted.select(*table.keys, *table.data_columns, restored, "sys_start")
 
 
 def table_rollback(
-    spark: SparkSession, data_dir: str, as_of: Instant = LAST_GOOD_INSTANT, at: Instant = CHANGE_TIME
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Instant = LAST_GOOD_INSTANT,
+    at: Instant = CHANGE_TIME,
 ) -> DataFrame:
     """Take the whole table back to an instant by versioned changes; return the actions."""
     stored = person_table_copy(spark, data_dir)

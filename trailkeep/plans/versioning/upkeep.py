@@ -49,21 +49,20 @@ def history_coalesce(spark: SparkSession, data_dir: str) -> DataFrame:
     return period_as_text(saved(merged, "merged-history"))
 
 
-def history_purge(spark: SparkSession, data_dir: str, look_back: Instant = LAST_GOOD_INSTANT) -> DataFrame:
+def history_purge(
+    spark: SparkSession, data_dir: str, look_back: Instant = LAST_GOOD_INSTANT
+) -> DataFrame:
     """Delete all history for good; return what is left, and whether a look back still sees it."""
     stored = person_table_copy(spark, data_dir)
-    stored.disable_versioning()
-    stored.purge_history()
-    stored.enable_versioning()
+    stored.expire_history()
     versions = stored.table.all_versions()
     return period_as_text(versions.withColumn("in_look_back", in_force(instant(look_back))))
 
 
-def history_retention(spark: SparkSession, data_dir: str, cutoff: Instant = "2017-01-01") -> DataFrame:
+def history_retention(
+    spark: SparkSession, data_dir: str, cutoff: Instant = "2017-01-01"
+) -> DataFrame:
     """Delete the versions that ended by a cutoff and those of deleted people; return the rest."""
     stored = person_table_copy(spark, data_dir)
-    stored.disable_versioning()
-    stored.purge_history(keep=history.retained_history(stored.table, cutoff))
-    # Deleting versions cannot make a history less consistent than it was.
-    stored.enable_versioning(check=False)
+    stored.expire_history(cutoff)
     return version_listing(stored)

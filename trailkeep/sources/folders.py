@@ -17,7 +17,7 @@ _made_in_this_run: set[str] = set()
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -115,11 +115,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session without that setting falls back to a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
+    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if not (in_use or "").startswith(f"{qualified(spark, configured).rstrip('/')}/"):
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="trailkeep-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="trailkeep-"))
     return context.getCheckpointDir()
 
 
@@ -130,18 +133,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage, in a way that survives lost executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows as plain Parquet to a path that does not exist yet, and read them back."""
     rows.write.parquet(path, partitionBy=partition_by, compression=DEFAULT_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage, in a way that survives lost executors.
+
+    Unlike ``DataFrame.checkpoint``, a Parquet table tells later joins its true size.
+    """
+    return written(rows, f"{shared_folder(rows.sparkSession)}/{unique_name('checkpoint')}")
+
+
 @contextmanager
 def computed_once(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Hold the rows in the shared folder for several uses, leaving no copy behind afterwards."""

@@ -30,6 +30,7 @@ _OPTIONS = {
         **_TEXT_OPTIONS,
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -85,28 +86,27 @@ def _record_bytes(schema: StructType) -> Column:
     return reduce(add, lengths, F.lit(8 * len(schema)).cast("bigint"))
 
 
-def scan_log(
-    spark: SparkSession,
-    folder: str,
-    pattern: str = AUDIT_FILES,
-    file_format: str = "parquet",
-    schema: StructType = AUDIT_LOG,
-) -> DataFrame:
-    """Read the files and subfolders that match a wildcard as one table.
+def read_log(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
+    """Read a log file, or all files under a folder, adding each row's ``source_file``.
 
-    ``source_file`` is added with each row's path. No match gives no rows. A line that does not
-    fit the schema fails the read, because a record lost in silence would be a hole in the trail.
+    A line that does not fit the schema fails the read, because a record lost in silence would be
+    a hole in the trail.
     """
     reader = spark.read.options(**_options(file_format), recursiveFileLookup=True, mode="FAILFAST")
-    if not folders.names_in(spark, folder, pattern):
-        return empty_table(spark, schema).withColumn("source_file", F.lit(""))
     if file_format == "csv":
         # With a null marker that no file holds, only an unquoted empty field reads as null.
         reader = reader.option("nullValue", uuid.uuid4().hex)
-    as_hex = _hex_columns(schema, file_format)
-    stored = [StructField(f.name, StringType()) if f.name in as_hex else f for f in schema]
-    rows = reader.load(f"{folder}/{pattern}", file_format, StructType(stored))
-    return rows.select(
-        *(F.unhex(name).alias(name) if name in as_hex else name for name in schema.names),
-        F.col("_metadata.file_path").alias("source_file"),
-    )
+    as_hex = _hex_columns(AUDIT_LOG, file_format)
+    stored = [StructField(f.name, StringType()) if f.name in as_hex else f for f in AUDIT_LOG]
+    rows = reader.load(location, file_format, StructType(stored))
+    decoded = {name: F.unhex(name) for name in as_hex}
+    return rows.withColumns({**decoded, "source_file": F.col("_metadata.file_path")})
+
+
+def scan_log(
+    spark: SparkSession, folder: str, pattern: str = AUDIT_FILES, file_format: str = "parquet"
+) -> DataFrame:
+    """Read the files and subfolders that match a wildcard as one table; none gives no rows."""
+    if folders.names_in(spark, folder, pattern):
+        return read_log(spark, f"{folder}/{pattern}", file_format)
+    return empty_table(spark, StructType([*AUDIT_LOG, StructField("source_file", StringType())]))

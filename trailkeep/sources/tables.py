@@ -1,7 +1,6 @@
 """Input tables, always read with their declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailkeep.schemas import TABLES
@@ -24,5 +23,4 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed frame that the optimizer knows to be empty, so joins and unions with it vanish."""
-    columns = (F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema)
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(0).select().to(schema.toNullable()).limit(0)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -126,28 +126,30 @@ def start_unaudited_changes(
         with computed_once(arrivals.distinct()) as batch:
             new_changes = batch.dropna(subset="change_id").select(*finding)
             new_writes = batch.dropna(subset="event_time").select(*writes.columns)
-            stored_writes = store.read(_AUDITED_WRITES, _dates_within_lead(new_changes, lead))
-            doubtful = new_changes.withColumn("is_reported", F.lit(False)).unionByName(
-                store.read(FINDINGS).withColumn("is_reported", F.lit(True))
-            )
-            doubtful = doubtful.withColumns({"action_id": _action(), LOGIN: F.col("changed_by")})
-            judged = latest_event_before(
-                doubtful, new_writes.union(stored_writes), ["action_id", LOGIN], "changed_at", lead
-            )
-            is_audited = F.col("event").isNotNull()
-            store.commit(
-                Upsert(FINDINGS, judged.where(F.col("is_reported") == is_audited), ["change_id"], is_audited),
-                Append(_AUDITED_WRITES, new_writes.hint("rebalance", "event_date"), "event_date"),
-            )
-
-    no_writes = Replace(_AUDITED_WRITES, empty_table(writes.sparkSession, writes.schema), "event_date")
+            _revise_unaudited(store, new_changes, new_writes, lead)
+
+    no_writes = empty_table(writes.sparkSession, writes.schema)
+    initial = [_no_findings(considered), Replace(_AUDITED_WRITES, no_writes, "event_date")]
     both = considered.unionByName(writes, allowMissingColumns=True)
-    initial = [_no_findings(considered), no_writes]
     return start_updating(both, location, initial, revise, run)
 
 
-def _action() -> Column:
-    return F.coalesce(*(F.when(F.col("op") == op, action) for op, action in _ACTION_OF_OP.items()))
+def _revise_unaudited(store: Store, changes: DataFrame, writes: DataFrame, lead: timedelta) -> None:
+    """Add the new changes that no write accounts for, and withdraw the findings that one does."""
+    actions = (F.when(F.col("op") == op, action) for op, action in _ACTION_OF_OP.items())
+    doubtful = (
+        changes.withColumn("is_reported", F.lit(False))
+        .unionByName(store.read(FINDINGS).withColumn("is_reported", F.lit(True)))
+        .withColumns({"action_id": F.coalesce(*actions), LOGIN: F.col("changed_by")})
+    )
+    evidence = writes.unionByName(store.read(_AUDITED_WRITES, _dates_within_lead(changes, lead)))
+    judged = latest_event_before(doubtful, evidence, ["action_id", LOGIN], "changed_at", lead)
+    is_audited = F.col("event").isNotNull()
+    revised = judged.where(F.col("is_reported") == is_audited)
+    store.commit(
+        Upsert(FINDINGS, revised, ["change_id"], delete_where=is_audited),
+        Append(_AUDITED_WRITES, writes.hint("rebalance", "event_date"), "event_date"),
+    )
 
 
 def _dates_within_lead(changes: DataFrame, lead: timedelta) -> list:

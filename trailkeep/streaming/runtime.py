@@ -44,7 +44,9 @@ class StreamRun:
     interval: str | None = None
     until_caught_up: bool = False
 
-    def start(self, writer: DataStreamWriter, usual_interval: str = LOAD_INTERVAL) -> StreamingQuery:
+    def start(
+        self, writer: DataStreamWriter, usual_interval: str = LOAD_INTERVAL
+    ) -> StreamingQuery:
         """Start the query."""
         if self.until_caught_up:
             writer = writer.trigger(availableNow=True)
@@ -60,7 +62,7 @@ def start_updating(
     update: Callable[[Store, DataFrame], None],
     run: StreamRun,
 ) -> StreamingQuery:
-    """Start a query that maintains a store: ``initial`` fills a new one, ``update`` gets each batch.
+    """Start a query that fills a new store with ``initial`` and has ``update`` apply each batch.
 
     Spark repeats a batch that was not confirmed, so applying one twice must change nothing.
     """

@@ -72,9 +72,9 @@ def _merge_batch(store: Store, feed: DataFrame) -> None:
         old_steps = lookup(store.read(FEED_STEPS), touched, keys, "left_semi")
         first_touched = touched.join(old_steps.where("is_current"), keys, "left_anti")
         ending = F.struct("sys_end", "is_current")
-        steps = new_steps.unionByName(merge.current_steps(table, first_touched)).unionByName(
-            old_steps.withColumn("stored_ending", ending).drop("is_current"), allowMissingColumns=True
-        )
+        unstored = new_steps.unionByName(merge.current_steps(table, first_touched))
+        revisable = old_steps.withColumn("stored_ending", ending).drop("is_current")
+        steps = unstored.unionByName(revisable, allowMissingColumns=True)
         with computed_once(steps) as lines:
             linked = merge.link_steps(lines, GroupOrder.fit(lines, keys, merge.STEP_ORDER))
             revised = linked.where(~ending.eqNullSafe(F.col("stored_ending")))
@@ -98,10 +98,14 @@ def start_value_counts(
     Each key remembers the latest change it has seen. A later one moves the key from one count
     to another, so a batch writes only the keys and values that it affects.
     """
-    value = F.col(column).alias("value")
-    no_change = F.lit(None).cast("bigint").alias("change_id")
-    as_given = F.struct(F.col("sys_start").alias("changed_at"), no_change, F.lit("I").alias("op"), value)
-    counts = current.groupBy(column).agg(F.count("*").alias("start_count"), F.count("*").alias("row_count"))
+    state = F.struct("changed_at", "change_id", "op", F.col(column).alias("value")).alias("state")
+    # A given row counts as an insert at its start, ahead of any change at that time.
+    inserts = current.withColumns(
+        {"changed_at": F.col("sys_start"), "change_id": F.lit(None).cast("long"), "op": F.lit("I")}
+    )
+    counts = current.groupBy(column).agg(
+        F.count("*").alias("start_count"), F.count("*").alias("row_count")
+    )
 
     def recount(store: Store, feed: DataFrame) -> None:
         latest = feed.groupBy(*keys).agg(F.max("state").alias("state"))
@@ -113,9 +117,8 @@ def start_value_counts(
                 Upsert(_COUNTS, _moved_counts(store.read(_COUNTS), moves, column), [column]),
             )
 
-    usable = changes.where(merge.malformation(keys).isNull())
-    states = usable.select(*keys, F.struct("changed_at", "change_id", "op", value).alias("state"))
-    initial = [Replace(_HOLDERS, current.select(*keys, as_given.alias("state"))), Replace(_COUNTS, counts)]
+    states = changes.where(merge.malformation(keys).isNull()).select(*keys, state)
+    initial = [Replace(_HOLDERS, inserts.select(*keys, state)), Replace(_COUNTS, counts)]
     return start_updating(states, location, initial, recount, run)
 
 
@@ -126,9 +129,10 @@ def read_value_counts(spark: SparkSession, location: str) -> DataFrame:
 
 def _moved_counts(counts: DataFrame, moves: DataFrame, column: str) -> DataFrame:
     """The new counts of the values that keys moved away from (``before``) or to (``state``)."""
-    sides = (F.struct(f"{side}.*", F.lit(step).alias("step")) for side, step in (("before", -1), ("state", 1)))
+    leaving = F.struct("before.*", F.lit(-1).alias("step"))
+    arriving = F.struct("state.*", F.lit(1).alias("step"))
     shifts = (
-        moves.select(F.inline(F.array(*sides)))
+        moves.select(F.inline(F.array(leaving, arriving)))
         .where(F.col("op") != "D")
         .groupBy(F.col("value").alias(column))
         .agg(F.sum("step").alias("shift"))
