@@ -45,12 +45,12 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
     got, wanted = Counter(map(exact_part, actual)), Counter(map(exact_part, expected))
     surplus, missing = list(got - wanted), list(wanted - got)
-    assert not surplus and not missing, (
-        f"{len(surplus)} surplus, such as {surplus[:2]}; {len(missing)} missing, such as {missing[:2]}"
-    )
+    assert not surplus, f"{len(surplus)} rows such as {surplus[:2]} in place of {missing[:2]}"
+    assert not missing, f"{len(missing)} rows are missing, such as {missing[:2]}"
     if any(isinstance(value, float) for row in expected for value in row):
-        ordered = (sorted(rows, key=lambda row: repr(exact_part(row))) for rows in (actual, expected))
-        for row, other in zip(*ordered):
+        counterparts = {exact_part(row): row for row in expected}
+        for row in actual:
+            other = counterparts[exact_part(row)]
             floats = [(a, b) for a, b in zip(row, other) if isinstance(b, float)]
             assert all(math.isclose(a, b, abs_tol=1e-7) for a, b in floats), f"{row} != {other}"
 
