@@ -2,9 +2,10 @@ import shutil
 
 import pytest
 
-from tests.builders import change, day, deliver, record, values_on_disk
-from trailkeep import Archive
+from tests.builders import change, day, deliver, people, record, table, values_on_disk, version
+from trailkeep import Archive, DataKey, StoredTable
 from trailkeep.cli import FOLDERS_LEFT, REFUSED, main
+from trailkeep.operators.encryption import encrypt_with_version
 from trailkeep.plans.catalog import all_plans
 
 
@@ -29,19 +30,19 @@ def test_a_table_from_restore_to_purge(run, tmp_path):
     row = {"person_id": 1, "first_name": "Richard", "backup_set": 2, "taken_at": day(1)}
     backups = deliver(tmp_path / "backups", "person_backups", [row])
     feed = deliver(tmp_path / "feed", "person_changes", [change(1, 1, "U", day(5), "Ricky")])
-    people = tmp_path / "people"
-    assert run("restore", backups, people, "--set-number", 1) == REFUSED
-    assert run("restore", backups, people, "--set-number", 2) == 0
-    assert run("start-versioning", people, "--key", "person_id") == 0
-    assert run("merge", people, feed) == 0
-    assert run("repair", people, "--column", "first_name", "--as-of", "2020-01-04") == 0
-    assert run("read", people, "--as-of", "2020-01-06", "--output", tmp_path / "then") == 0
+    stored = tmp_path / "stored"
+    assert run("restore", backups, stored, "--set-number", 1) == REFUSED
+    assert run("restore", backups, stored, "--set-number", 2) == 0
+    assert run("start-versioning", stored, "--key", "person_id") == 0
+    assert run("merge", stored, feed) == 0
+    assert run("repair", stored, "--column", "first_name", "--as-of", "2020-01-04") == 0
+    assert run("read", stored, "--as-of", "2020-01-06", "--output", tmp_path / "then") == 0
     assert values_on_disk(tmp_path / "then", "first_name") == ["Ricky"]
 
-    shutil.copytree(people, tmp_path / "inherited")
+    shutil.copytree(stored, tmp_path / "inherited")
     assert run("purge-history", tmp_path / "inherited") == FOLDERS_LEFT
-    assert run("purge-history", people) == 0
-    assert values_on_disk(people, "first_name") == ["Richard"]
+    assert run("purge-history", stored) == 0
+    assert values_on_disk(stored, "first_name") == ["Richard"]
 
 
 def test_an_archive_from_load_to_cold_storage(run, spark, tmp_path):
@@ -56,3 +57,20 @@ def test_an_archive_from_load_to_cold_storage(run, spark, tmp_path):
     assert run("load-audit", log, hot, "--cold", cold) == 0
     dates = [Archive.open(spark, str(tier)).dates() for tier in (cold, hot)]
     assert dates == [["2020-01-01"], ["2020-01-03"]]
+
+
+def test_encrypting_decrypting_and_rotating(run, spark, tmp_path):
+    # These keys are made up for the test.
+    old, new = tmp_path / "old.bin", tmp_path / "new.bin"
+    old.write_bytes(b"1" * 16)
+    new.write_bytes(b"2" * 16)
+    plain, sealed, opened, archive = (tmp_path / name for name in "abcd")
+    StoredTable.create(people(spark, [version(1, "Ann", day(1))]), str(plain))
+    assert run("encrypt-table", plain, sealed, old) == 0
+    assert run("decrypt-table", sealed, opened, old) == 0
+    assert values_on_disk(sealed, "first_name") != values_on_disk(opened, "first_name") == ["Ann"]
+
+    rows = table(spark, "audit_archive", [record(day(1))])
+    Archive.create(encrypt_with_version(rows, ["statement"], DataKey(b"1" * 16)), str(archive))
+    assert run("rotate-key", archive, old, new, "--new-version", 2) == 0
+    assert values_on_disk(archive, "key_version") == [2]

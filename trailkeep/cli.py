@@ -5,10 +5,12 @@ import ast
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trailkeep.errors import LoadFailed, TrailkeepError
+from trailkeep.operators import encryption
 from trailkeep.operators.audit import exports, load, maintenance
 from trailkeep.operators.audit.archive import Archive
 from trailkeep.operators.versioning import backups, edits
@@ -108,6 +110,30 @@ def _purge_history(spark: SparkSession, args: Arguments) -> list[str]:
     return StoredTable.open(spark, args.table).expire_history(args.cutoff)
 
 
+def _encrypt_table(spark: SparkSession, args: Arguments) -> None:
+    """Copy a versioned table to a new location with its data columns encrypted."""
+    table = StoredTable.open(spark, args.table).table
+    StoredTable.create(encryption.encrypt_table(table, _key(args.key_file)), args.target)
+
+
+def _decrypt_table(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite an encrypted table as plain data."""
+    source, target = Store(spark, args.table), Store(spark, args.target)
+    encryption.decrypt_store(source, target, _key(args.key_file))
+
+
+def _rotate_key(spark: SparkSession, args: Arguments) -> list[str]:
+    """Re-encrypt an encrypted archive under the next key version, or resume doing so."""
+    old = _key(args.old_key_file, args.new_version - 1)
+    new = _key(args.new_key_file, args.new_version)
+    return encryption.rotate_key(Archive.open(spark, args.archive), old, new)
+
+
+def _key(path: str, version: int = 1) -> encryption.DataKey:
+    """A key from a local file of raw bytes; an argument would show in process listings."""
+    return encryption.DataKey(Path(path).read_bytes(), version)
+
+
 def _parameter(text: str) -> tuple[str, object]:
     """``name=value``, where the value is a Python literal or else plain text."""
     name, value = text.split("=", 1)
@@ -162,6 +188,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--as-of", **time, required=True)
     add("--at", **time, help="the time of the repair; now, in UTC, by default")
     command(_purge_history, "table")("--cutoff", **time)
+
+    command(_encrypt_table, "table", "target", "key_file")
+    command(_decrypt_table, "table", "target", "key_file")
+    add = command(_rotate_key, "archive", "old_key_file", "new_key_file")
+    add("--new-version", type=int, required=True)
     return parser
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trailkeep.functions.text import matches_wildcard
 from trailkeep.operators.audit.events import SERVER, SYSTEM_SCHEMA, exclude_schema
 from trailkeep.operators.joins import lookup
+from trailkeep.sources.folders import checkpointed
 from trailkeep.sources.log_files import AUDIT_FILES, AUDIT_NAME, MAX_FILE_BYTES, write_bounded_log
 
 # How many log files each server keeps before the oldest is rolled over.
@@ -51,5 +52,7 @@ def roll_over(
     """The log without each server's older audit files; other traces are left alone."""
     is_own = in_audit_files(file_pattern)
     own = log.where(is_own)
-    kept = lookup(own, newest_segments(own, files), [SERVER, "segment"], "left_semi")
+    # Once its size is known, a short list of segments is broadcast and the log is not shuffled.
+    newest = checkpointed(newest_segments(own, files))
+    kept = lookup(own, newest, [SERVER, "segment"], "left_semi")
     return kept.unionByName(log.where(~is_own))

@@ -9,7 +9,7 @@ from trailkeep.operators.audit.events import SERVER
 from trailkeep.operators.audit.load import LoadOptions, LoadReport, load_checked
 from trailkeep.operators.audit.validation import check_records
 from trailkeep.operators.joins import lookup
-from trailkeep.sources.folders import computed_once
+from trailkeep.sources.folders import checkpointed, computed_once
 
 
 def load_rolling(
@@ -28,7 +28,7 @@ def load_rolling(
     position = F.row_number().over(Window.partitionBy(SERVER).orderBy("segment"))
     segments = records.select(SERVER, "segment").distinct().withColumn("position", position)
     checked = check_records(records, [*options.rule.staged_columns, "segment"])
-    numbered = lookup(checked, segments, [SERVER, "segment"], "inner").drop("segment")
+    numbered = lookup(checked, checkpointed(segments), [SERVER, "segment"], "inner").drop("segment")
     with computed_once(numbered, partition_by="position") as backlog:
         last = backlog.agg(F.max("position")).first()[0] or 0
         reports = []

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailkeep.errors import VersioningError
 from trailkeep.operators.audit.archive import Archive
-from trailkeep.operators.versioning.stored import CURRENT, HISTORY
+from trailkeep.operators.versioning.stored import CURRENT, FEED_IS_OPEN, HISTORY
 from trailkeep.operators.versioning.table import VersionedTable
 from trailkeep.sources.store import Replace, Store
 
@@ -99,6 +100,8 @@ def decrypt_store(source: Store, target: Store, key: DataKey) -> None:
 
     The target shows nothing new unless every value decrypts.
     """
+    if source.properties.get(FEED_IS_OPEN):
+        raise VersioningError("a stream feeds this table; close the feed first")
     names = [CURRENT, HISTORY] if HISTORY in source else [CURRENT]
     plain = (Replace(name, decrypt_columns(source.read(name), key)) for name in names)
     target.commit(*plain, properties=source.properties)

@@ -22,6 +22,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in a batch.
+
+    The left side of an outer or anti join cannot be broadcast, so looking a small batch up in a
+    large table would shuffle the table. Narrowed first, the table is only scanned, as long as
+    Spark finds the batch's keys small enough to broadcast.
+    """
+    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def latest_event_before(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, reach: timedelta
 ) -> DataFrame:

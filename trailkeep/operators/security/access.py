@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trailkeep.operators.graphs import shortest_paths
 from trailkeep.operators.joins import lookup
 from trailkeep.operators.security.inventory import RIGHT, SECURABLE, is_public, is_user
+from trailkeep.sources.folders import checkpointed
 
 _USER = ("database_id", "principal")
 
@@ -56,7 +57,7 @@ def covering_rights(wanted: DataFrame, rights: DataFrame) -> DataFrame:
 
 def effective_permissions(members: DataFrame, grants: DataFrame) -> DataFrame:
     """The grants that each user holds and that no denial of theirs includes."""
-    held = held_rights(members, grants)
+    held = checkpointed(held_rights(members, grants))
     granted = held.where(~F.col("is_deny")).drop("is_deny")
     denied = held.where("is_deny").select(*_USER, *RIGHT)
     cancelled = covering_rights(granted, denied).select(*_USER, *RIGHT)

@@ -28,6 +28,7 @@ from trailkeep.operators.security.inventory import (
     with_database_id,
     with_database_name,
 )
+from trailkeep.sources.folders import checkpointed
 
 # An audit record names a user, an object and an action, but never a column.
 _USE = ("database_id", "principal", "schema_name", "object_name", "permission")
@@ -148,10 +149,11 @@ def access_basis(
     The ``basis`` is 'granted', or 'public' if revoking the object grants of PUBLIC would end that
     use, or 'none' if the inventory does not explain how it could succeed.
     """
-    uses = _uses(databases, archive)
+    uses = checkpointed(_uses(databases, archive))
+    rights = checkpointed(effective_permissions(members, grants))
     hangs_on_public = F.col("only_public") & F.col("securable.object_name").isNotNull()
     entitled = (
-        _rights_behind(uses, effective_permissions(members, grants))
+        _rights_behind(uses, rights)
         .groupBy(*_USE)
         .agg(F.when(F.min(hangs_on_public), "public").otherwise("granted").alias("basis"))
     )
@@ -166,7 +168,7 @@ def unused_permissions(
     Permissions whose use leaves no audit record are not judged.
     """
     rights = effective_permissions(members, grants).where(F.col("principal") != OWNER_USER)
-    rights = rights.where(F.col("permission").isin(*PERMISSION_OF_ACTION.values()))
+    rights = checkpointed(rights.where(F.col("permission").isin(*PERMISSION_OF_ACTION.values())))
     used = _rights_behind(_uses(databases, archive), rights).select(
         "database_id", "principal", "securable.schema_name", "securable.object_name", "permission"
     )

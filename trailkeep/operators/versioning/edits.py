@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trailkeep.errors import VersioningError
 from trailkeep.functions.times import OPEN_END, Instant, instant
 from trailkeep.operators.versioning.merge import recorded_until
-from trailkeep.operators.versioning.table import VersionedTable, has_duration
+from trailkeep.operators.versioning.table import VersionedTable, has_duration, in_force
 
 
 def update(
@@ -32,7 +32,7 @@ def started_later(table: VersionedTable, where: Column, at: Instant) -> DataFram
 
 def differences(table: VersionedTable, column: str, as_of: Instant) -> DataFrame:
     """Current rows with each ``past_value`` of theirs that differs, neither being null."""
-    past = table.as_of(as_of).select(*table.keys, F.col(column).alias("past_value"))
+    past = table.superseded_since(as_of).select(*table.keys, F.col(column).alias("past_value"))
     return table.current.join(past, list(table.keys)).where(F.col(column) != F.col("past_value"))
 
 
@@ -45,10 +45,13 @@ def repair_columns(
     """
     _require_data_columns(table, columns)
     smallest = F.struct(*(F.min(name).alias(name) for name in columns))
-    past = table.as_of(as_of).groupBy(*table.keys).agg(smallest.alias("past"))
-    restored = {
-        name: F.when(F.col(name) != F.col("past")[name], F.col("past")[name]) for name in columns
-    }
+    past = table.superseded_since(as_of).groupBy(*table.keys).agg(smallest.alias("past"))
+
+    def differing_past_value(name: str) -> Column:
+        value = F.least(F.col("past")[name], F.when(in_force(instant(as_of)), F.col(name)))
+        return F.when(value != F.col(name), value)
+
+    restored = {name: differing_past_value(name) for name in columns}
     differs = F.coalesce(*(F.when(value.isNotNull(), True) for value in restored.values()))
     damaged = table.current.join(past, list(table.keys)).where(differs & _has_started(at))
     return _assign(table, damaged, {n: F.coalesce(v, n) for n, v in restored.items()}, at)
@@ -56,7 +59,7 @@ def repair_columns(
 
 def repair_rows(table: VersionedTable, as_of: Instant, at: Instant) -> DataFrame:
     """Restore all data columns, nulls included, of the rows with one clear past state."""
-    compared = table.current.join(_past_states(table, as_of), list(table.keys))
+    compared = _with_past(table, as_of, "inner")
     damaged = compared.where(F.col("is_clear") & _differs_from_past(table) & _has_started(at))
     return _assign(table, damaged, {name: F.col("past")[name] for name in table.data_columns}, at)
 
@@ -73,7 +76,7 @@ def rollback_actions(table: VersionedTable, as_of: Instant) -> DataFrame:
         .when(_differs_from_past(table), "update")
     )
     values = (F.when(F.col("is_clear"), F.col("past")[n]).alias(n) for n in table.data_columns)
-    compared = table.current.join(_past_states(table, as_of), list(table.keys), "full")
+    compared = _with_past(table, as_of, "full")
     return compared.select(*table.keys, action.alias("action"), *values).dropna(subset="action")
 
 
@@ -136,11 +139,18 @@ def _has_started(at: Instant) -> Column:
     return F.col("sys_start") <= instant(at)
 
 
-def _past_states(table: VersionedTable, as_of: Instant) -> DataFrame:
-    """Each key's ``past`` values, and whether all its versions then agree (``is_clear``)."""
+def _with_past(table: VersionedTable, as_of: Instant, how: str) -> DataFrame:
+    """Join the current rows to the keys changed since an instant.
+
+    Adds the ``past`` values, and whether all versions then in force agree on them (``is_clear``).
+    """
     state = F.struct(*table.data_columns)
-    per_key = table.as_of(as_of).groupBy(*table.keys)
-    return per_key.agg(F.min(state).alias("past"), (F.min(state) == F.max(state)).alias("is_clear"))
+    superseded = table.superseded_since(as_of).groupBy(*table.keys)
+    extremes = superseded.agg(F.min(state).alias("lowest"), F.max(state).alias("highest"))
+    own = F.when(in_force(instant(as_of)), state)
+    lowest, highest = F.least("lowest", own), F.greatest("highest", own)
+    joined = table.current.join(extremes, list(table.keys), how)
+    return joined.withColumns({"past": lowest, "is_clear": lowest == highest})
 
 
 def _differs_from_past(table: VersionedTable) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkeep.functions.times import OPEN_END, instant
-from trailkeep.operators.joins import lookup
+from trailkeep.operators.joins import lookup, narrowed_to
 from trailkeep.operators.ordered import GroupOrder
 from trailkeep.operators.versioning.table import VersionedTable
 
@@ -44,10 +44,12 @@ def judge_changes(
 
     ``recorded`` is ``recorded_until``; a change before that time would rewrite the past.
     """
-    unseen = feed.distinct().join(known_ids, "change_id", "left_anti")
+    seen = narrowed_to(known_ids, feed, ["change_id"])
+    unseen = feed.distinct().join(seen, "change_id", "left_anti")
     is_stale = F.col("changed_at") < F.col("recorded_until")
     reason = F.coalesce(malformation(keys), F.when(is_stale, "stale"))
-    return lookup(unseen, recorded, keys).select(*feed.columns, reason.alias("reason"))
+    judged = lookup(unseen, narrowed_to(recorded, feed, keys), keys)
+    return judged.select(*feed.columns, reason.alias("reason"))
 
 
 def change_steps(table: VersionedTable, changes: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def change_steps(table: VersionedTable, changes: DataFrame) -> DataFrame:
 
 def current_steps(table: VersionedTable, touched: DataFrame) -> DataFrame:
     """The current rows of the ``touched`` keys, as the first steps of their lines."""
-    rows = table.current.join(touched, list(table.keys), "left_semi")
+    rows = narrowed_to(table.current, touched, table.keys)
     return rows.withColumns({"change_id": F.lit(None).cast("bigint"), "is_deletion": F.lit(False)})
 
 
@@ -84,6 +86,6 @@ def ended_versions(steps: DataFrame) -> DataFrame:
 def merge_edit(table: VersionedTable, changes: DataFrame) -> DataFrame:
     """The edit that applies accepted changes and keeps every version in between."""
     new_steps = change_steps(table, changes)
-    steps = new_steps.unionByName(current_steps(table, changes.select(*table.keys).distinct()))
+    steps = new_steps.unionByName(current_steps(table, changes))
     linked = link_steps(steps, GroupOrder.fit(new_steps, table.keys, STEP_ORDER))
     return linked.where(~F.col("is_deletion")).select(*table.columns, "is_current")

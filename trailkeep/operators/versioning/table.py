@@ -91,10 +91,14 @@ class VersionedTable:
 
     def as_of(self, at: Instant, include_hidden: bool = False) -> DataFrame:
         """The table as it was at an instant."""
+        versions = self.current.where(in_force(instant(at))).unionByName(self.superseded_since(at))
+        return versions if include_hidden else versions.drop(*PERIOD)
+
+    def superseded_since(self, at: Instant) -> DataFrame:
+        """The history rows in force at an instant: all that sets that past apart from today."""
         if not self.versioning:
             raise VersioningError("the past cannot be read while the history is detached")
-        versions = self.all_versions().where(in_force(instant(at))).drop("is_current")
-        return versions if include_hidden else versions.drop(*PERIOD)
+        return self.history.where(in_force(instant(at)))
 
     def apply(self, edit: DataFrame) -> "VersionedTable":
         """The table after an edit. While versioning is off, old versions are recorded nowhere."""

@@ -15,7 +15,7 @@ from trailkeep.operators.audit.events import (
     object_uses,
     whole_events,
 )
-from trailkeep.operators.joins import latest_event_before
+from trailkeep.operators.joins import latest_event_before, narrowed_to
 from trailkeep.operators.versioning.changes import AUDIT_LEAD
 from trailkeep.schemas import RECORD_ID
 from trailkeep.sources.folders import computed_once
@@ -87,18 +87,20 @@ def start_first_accesses(
         return uses.groupBy(*ACCESS).agg(F.min("event_time").alias("first_seen"))
 
     def revise(store: Store, uses: DataFrame) -> None:
-        reported = store.read(FINDINGS).withColumnRenamed("first_seen", "reported")
-        news = (
-            earliest(uses)
-            .join(store.read(_KNOWN_ACCESSES), list(ACCESS), "left_anti")
-            .join(reported, list(ACCESS), "left")
-            .where(F.col("reported").isNull() | (F.col("first_seen") < F.col("reported")))
-        )
-        store.commit(Upsert(FINDINGS, news, ACCESS))
+        with computed_once(earliest(uses)) as batch:
+            known, reported = (
+                narrowed_to(store.read(name), batch, ACCESS) for name in (_KNOWN_ACCESSES, FINDINGS)
+            )
+            news = (
+                batch.join(known, list(ACCESS), "left_anti")
+                .join(reported.withColumnRenamed("first_seen", "reported"), list(ACCESS), "left")
+                .where(F.col("reported").isNull() | (F.col("first_seen") < F.col("reported")))
+            )
+            store.commit(Upsert(FINDINGS, news, ACCESS))
 
     uses = object_uses(log).select(*ACCESS, "event_time").dropna()
-    known = object_uses(archive).select(*ACCESS).distinct()
-    initial = [_no_findings(earliest(uses)), Replace(_KNOWN_ACCESSES, known)]
+    archived = object_uses(archive).select(*ACCESS).distinct()
+    initial = [_no_findings(earliest(uses)), Replace(_KNOWN_ACCESSES, archived)]
     return start_updating(uses, location, initial, revise, run)
 
 

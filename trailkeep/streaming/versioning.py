@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailkeep.errors import VersioningError
-from trailkeep.operators.joins import lookup
+from trailkeep.operators.joins import lookup, narrowed_to
 from trailkeep.operators.ordered import GroupOrder
 from trailkeep.operators.versioning import merge
 from trailkeep.operators.versioning.stored import (
@@ -109,7 +109,7 @@ def start_value_counts(
 
     def recount(store: Store, feed: DataFrame) -> None:
         latest = feed.groupBy(*keys).agg(F.max("state").alias("state"))
-        held = store.read(_HOLDERS).withColumnRenamed("state", "before")
+        held = narrowed_to(store.read(_HOLDERS), feed, keys).withColumnRenamed("state", "before")
         is_later = F.col("before").isNull() | (F.col("state") > F.col("before"))
         with computed_once(latest.join(held, list(keys), "left").where(is_later)) as moves:
             store.commit(
