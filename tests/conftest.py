@@ -1,11 +1,11 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 from hypothesis import HealthCheck, settings
 
 from tests.awkward import awkward_tables, write_tables
-from trailkeep.session import build_session
+from trailkeep.session import build_session, overridden
 
 settings.register_profile(
     "spark",
@@ -40,22 +40,7 @@ def spark():
 @pytest.fixture(scope="session")
 def with_settings(spark):
     """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def changed(values: dict):
-        before = {name: spark.conf.get(name, None) for name in values}
-        try:
-            for name, value in values.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return changed
+    return partial(overridden, spark)
 
 
 @pytest.fixture(scope="session")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import OPEN, day, frame
 from tests.compare import bag, rows_of
+from trailkeep.operators import joins
 from trailkeep.operators.graphs import shortest_paths, walk_to_top
 from trailkeep.operators.joins import latest_event_before, within_periods
 from trailkeep.operators.ordered import MIN_SLICE_ROWS_SETTING, GroupOrder
@@ -44,6 +45,20 @@ def test_running_aggregates_do_not_depend_on_slicing(spark, with_settings, min_s
     assert bag(result) == Counter(map(expected, range(len(rows))))
 
 
+@pytest.mark.parametrize("pairs_per_lane", [5, 100_000])
+def test_a_many_to_many_join_does_not_depend_on_its_lanes(spark, monkeypatch, pairs_per_lane):
+    monkeypatch.setattr(joins, "PAIRS_PER_LANE", pairs_per_lane)
+    sizes = {None: (60, 40), -1: (1, 30), -2: (5, 0), **{key: (3, 3) for key in range(12)}}
+    left, right = ([(k, n // 2) for k in sizes for n in range(sizes[k][side])] for side in (0, 1))
+    joined = joins.join_many_to_many(
+        frame(spark, "k int, a int", left), frame(spark, "k int, b int", right), ["k"]
+    )
+    assert bag(joined) == Counter((k, a, b) for k, a in left for other, b in right if k == other)
+    if pairs_per_lane == 5:
+        placed = bag(joined.select("k", F.spark_partition_id()))
+        assert sum(key is None for key, _ in placed) > 2
+
+
 @pytest.mark.parametrize("seconds", [0, 2.5, 5])
 def test_latest_event_before(spark, seconds):
     draw, reach = random.Random(2), timedelta(seconds=seconds)

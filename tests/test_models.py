@@ -147,3 +147,22 @@ def test_duties_with_the_same_members_become_one_role(spark):
     databases = table(spark, "db_inventory", [{"database_id": 1, "database_name": "shop"}])
     members = propose_roles(table(spark, "audit_archive", rows), databases).members()
     assert sorted(bag(members.select("role_name")).values()) == [1, 2]
+
+
+def test_a_role_is_split_only_where_that_is_worth_its_cost(spark):
+    uses = [(f"clerk {n}", "app", "orders") for n in range(10)]
+    uses += [("admin", schema, f"t{n}") for schema in ("app", "vault") for n in range(5)]
+    rows = [
+        record(day(1), database_principal_name=who, schema_name=schema, object_name=name)
+        for who, schema, name in uses
+    ]
+    archive = table(spark, "audit_archive", rows)
+    databases = table(spark, "db_inventory", [{"database_id": 1, "database_name": "shop"}])
+
+    def objects_open_to_a_clerk(role_cost: int) -> int:
+        proposal = propose_roles(archive, databases, role_cost)
+        roles = proposal.members().where("principal = 'clerk 0'").select("role_name")
+        return proposal.grants().join(roles, F.col("grantee") == F.col("role_name")).count()
+
+    assert objects_open_to_a_clerk(role_cost=50) == 1
+    assert objects_open_to_a_clerk(role_cost=500) == 11

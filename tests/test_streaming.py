@@ -95,6 +95,7 @@ def test_a_late_denial_revises_its_alert(rig):
     rig.send("audit_log", denials[1], denials[5])
     rig.catch_up_with_replay(start)
     assert rig.findings("denials", "first_denied") == [(2, day(1, 0, 1)), (3, day(1, 0, 1))]
+    assert any(rig.folder.rglob("*.changelog")), "the state should be RocksDB's"
 
 
 def test_a_late_record_moves_a_first_access_back(spark, rig):

@@ -1,9 +1,9 @@
 """Ranking new sessions by how far they exceed what their login normally does.
 
-A session is measured by the signs of theft or misuse: volume, rows read, objects new to the
-login, denials, writes, work at night, and work as the owner or under another identity. Each
-measure is compared, on a log scale, with the login's archived sessions. A login with few of
-those is mostly compared with everyone's.
+A session is measured by the signs of theft or misuse: its volume, rows read, denials and objects
+new to the login, and how much of it was writing, at night, as the owner or under another
+identity. Each measure is compared with the login's archived sessions. A login with few of those
+is mostly compared with everyone's.
 """
 
 from dataclasses import dataclass
@@ -31,6 +31,7 @@ _PRIOR_SESSIONS = 5
 # Keeps a first small step away from a perfectly regular habit from scoring without bound.
 _MIN_VARIANCE = 0.1
 
+_CIRCUMSTANCES = ("writes", "at_night", "as_owner", "impersonated")
 _PRINCIPAL = "server_principal_id"
 _FIRST_USES = "first_uses"
 _HABITS = "habits"
@@ -51,6 +52,11 @@ def _measures() -> dict[str, Column]:
     }
 
 
+def _scaled(measure: str) -> Column:
+    """Amounts on a log scale; circumstances as shares, or a long session would count many times."""
+    return F.col(measure) / F.col("event_count") if measure in _CIRCUMSTANCES else F.log1p(measure)
+
+
 def _measured_sessions(records: DataFrame, first_uses: DataFrame) -> DataFrame:
     return sum_by_session(lookup(whole_events(records), first_uses, ACCESS), _measures())
 
@@ -78,8 +84,8 @@ class SessionBaseline:
             .groupBy(_PRINCIPAL)
             .agg(
                 F.count("*").alias("known_sessions"),
-                *(F.sum(F.log1p(name)).alias(f"{name}_sum") for name in measures),
-                *(F.sum(F.log1p(name) ** 2).alias(f"{name}_squares") for name in measures),
+                *(F.sum(_scaled(name)).alias(f"{name}_sum") for name in measures),
+                *(F.sum(_scaled(name) ** 2).alias(f"{name}_squares") for name in measures),
             )
         )
         store.commit(Replace(_FIRST_USES, first_uses), Replace(_HABITS, habits))
@@ -88,7 +94,8 @@ class SessionBaseline:
     def rank(self, records: DataFrame) -> DataFrame:
         """The sessions in new records, most unusual first, with a ``score`` and a ``main_signal``.
 
-        The score is the length of the vector of standard deviations above normal.
+        The score adds up each measure's surprise under a heavy-tailed distribution, so several
+        signs together outrank a single extreme one.
         """
         timed = records.dropna(subset="event_time")
         sessions = _measured_sessions(timed, self.store.read(_FIRST_USES))
@@ -109,7 +116,7 @@ class SessionBaseline:
             LOGIN,
             *sessions.columns,
             "known_sessions",
-            F.round(F.sqrt(sum(excess * excess for excess in excesses)), 4).alias("score"),
+            F.round(sum(F.log1p(excess * excess) for excess in excesses), 4).alias("score"),
             F.coalesce(*signals).alias("main_signal"),
         ).orderBy(F.desc("score"), "session_start")
 
@@ -124,4 +131,4 @@ def _excess(measure: str) -> Column:
 
     mean = blended(f"{measure}_sum")
     variance = blended(f"{measure}_squares") - mean * mean + _MIN_VARIANCE
-    return F.greatest((F.log1p(measure) - mean) / F.sqrt(variance), F.lit(0.0))
+    return F.greatest((_scaled(measure) - mean) / F.sqrt(variance), F.lit(0.0))

@@ -1,13 +1,15 @@
 """Proposing low-privilege roles that cover the use on record.
 
-Use is split by schema and duty (reading, writing, executing). Each such part is a candidate role
-that holds only the object permissions its members were seen to need. Candidates with the very
-same members are then merged, which saves roles and gives nobody more.
+Few roles are easy to manage but allow users much that they do not need; many roles do the
+opposite. So every database starts with one role per duty (reading, writing, executing), and a
+schema, or the main object of a role, is split off only if that takes enough unneeded permissions
+from users to be worth a role. Roles with the very same members are then merged, which gives
+nobody more. A role holds only object permissions that some member was seen to need.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkeep.operators.audit.events import LOGIN, OBJECT, whole_events
@@ -91,21 +93,64 @@ class RoleProposal:
         )
 
 
-def propose_roles(archive: DataFrame, databases: DataFrame) -> RoleProposal:
-    """Mine roles for the listed databases. A login that works as the owner gets its own user."""
-    needs = checkpointed(_needs(archive, databases))
-    candidate, member_set = ["database_id", "candidate"], ["database_id", "member_set"]
+def propose_roles(archive: DataFrame, databases: DataFrame, role_cost: int = 50) -> RoleProposal:
+    """Mine roles for the listed databases. A login that works as the owner gets its own user.
+
+    A further role must save at least ``role_cost`` pairs of a user and an unneeded permission.
+    """
+    by_duty = checkpointed(_needs(archive, databases))
+    by_schema = _split(by_duty, F.col("schema_name"), role_cost, only_best=False)
+    full_name = F.concat_ws(".", "schema_name", "object_name")
+    return RoleProposal(_merge_alike(_split(by_schema, full_name, role_cost, only_best=True)))
+
+
+def _split(needs: DataFrame, part: Column, role_cost: int, only_best: bool) -> DataFrame:
+    """Give the worthwhile parts of each role, or only its best one, a role of their own."""
+    parted = needs.withColumn("part", part)
+    chosen = _savings(parted).where(F.col("saving") >= role_cost)
+    if only_best:
+        best = F.max_by("part", F.struct("saving", "part"))
+        chosen = chosen.groupBy(*_ROLE).agg(best.alias("part"))
+    chosen = chosen.select(*_ROLE, "part", F.lit(True).alias("splits"))
+    name = F.when(F.col("splits"), F.concat_ws("_", "duty", "part")).otherwise(F.col("role_name"))
+    renamed = lookup(parted, chosen, [*_ROLE, "part"]).withColumn("role_name", name)
+    return checkpointed(renamed.select(*needs.columns))
+
+
+def _savings(parted: DataFrame) -> DataFrame:
+    """The ``saving`` from splitting each part off its role.
+
+    Members who do not use the part lose it, and those who use nothing else lose the rest.
+    """
+    only_part = F.when(F.min("part") == F.max("part"), F.min("part")).alias("part")
+    members = parted.groupBy(*_ROLE, "principal").agg(only_part)
+    parts = parted.groupBy(*_ROLE, "part").agg(
+        F.count_distinct("principal").alias("users"), F.count_distinct(*_PERMISSION).alias("grants")
+    )
+    confined = members.groupBy(*_ROLE, "part").agg(F.count("*").alias("confined"))
+    roles = confined.groupBy(*_ROLE).agg(F.sum("confined").alias("all_users"))
+    roles = roles.join(parts.groupBy(*_ROLE).agg(F.sum("grants").alias("all_grants")), list(_ROLE))
+    outsiders, rest = F.col("all_users") - F.col("users"), F.col("all_grants") - F.col("grants")
+    saving = outsiders * F.col("grants") + F.coalesce("confined", F.lit(0)) * rest
+    counted = lookup(parts.join(confined, [*_ROLE, "part"], "left"), roles, _ROLE)
+    return counted.select(*_ROLE, "part", saving.alias("saving"))
+
+
+def _merge_alike(needs: DataFrame) -> DataFrame:
+    """Merge the roles of a database that have the same members, under a name with ``_plus``."""
+    member_set = ["database_id", "member_set"]
     # Two sums of hashes identify a set of members without gathering it in one place.
     hashes = (F.xxhash64(F.lit(salt), "principal").cast("decimal(38,0)") for salt in (1, 2))
-    candidates = (
-        needs.select(*candidate, "principal")
+    roles = (
+        needs.select(*_ROLE, "principal")
         .distinct()
-        .groupBy(*candidate)
+        .groupBy(*_ROLE)
         .agg(F.struct(*map(F.sum, hashes)).alias("member_set"))
     )
-    names = candidates.groupBy(*member_set).agg(F.min("candidate").alias("role_name"))
-    roles = lookup(candidates, names, member_set).drop("member_set")
-    return RoleProposal(checkpointed(lookup(needs, roles, candidate).drop("candidate")))
+    name = F.concat_ws("_", F.max("role_name"), F.when(F.count("*") > 1, "plus"))
+    merged = lookup(roles, roles.groupBy(*member_set).agg(name.alias("merged_name")), member_set)
+    renamed = lookup(needs, merged, _ROLE).withColumn("role_name", F.col("merged_name"))
+    return checkpointed(renamed.select(*needs.columns))
 
 
 def _needs(archive: DataFrame, databases: DataFrame) -> DataFrame:
@@ -119,5 +164,5 @@ def _needs(archive: DataFrame, databases: DataFrame) -> DataFrame:
         .dropna()
     )
     duty = F.when(permission == "SELECT", "reader").when(permission == "EXECUTE", "executor")
-    candidate = F.concat_ws("_", F.lit("mined"), "schema_name", duty.otherwise("writer"))
-    return with_database_id(used, databases).withColumn("candidate", candidate)
+    name = F.concat(F.lit("mined_"), duty.otherwise("writer"))
+    return with_database_id(used, databases).withColumns({"duty": name, "role_name": name})

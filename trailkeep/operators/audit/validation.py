@@ -16,8 +16,11 @@ from trailkeep.schemas import AUDIT_ARCHIVE, MAX_LENGTHS, RECORD_ID, REQUIRED_CO
 
 
 def too_long_values() -> dict[str, Column]:
-    """For each column with a limit, whether the value exceeds it."""
-    return {name: F.length(name) > limit for name, limit in MAX_LENGTHS.items()}
+    """For each column with a limit, whether the value exceeds it; bytes are quicker to count."""
+    return {
+        name: (F.octet_length(name) > limit) & (F.length(name) > limit)
+        for name, limit in MAX_LENGTHS.items()
+    }
 
 
 def reject_struct(original: Sequence[str], faults: dict[str, dict[str, Column]]) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailkeep.session import shuffle_tasks
+
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -13,9 +15,8 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     chunk_size = F.least(total - done, F.lit(_COPIES_PER_CHUNK))
     chunks = rows.where(total > 0).withColumn("_done", F.explode(chunk_starts))
     # The number of tasks is given because by their size the few chunk rows would all go to one.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        chunks.repartition(tasks, *chunks.columns)
+        chunks.repartition(shuffle_tasks(rows.sparkSession), *chunks.columns)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
         .drop(count, "_done", "_copy")
     )

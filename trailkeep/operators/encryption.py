@@ -98,13 +98,16 @@ def encrypt_table(table: VersionedTable, key: DataKey) -> VersionedTable:
 def decrypt_store(source: Store, target: Store, key: DataKey) -> None:
     """Rewrite a stored table, and its history if it has one, as plain data.
 
-    The target shows nothing new unless every value decrypts.
+    Unless every value decrypts, nothing is published and no plain text stays behind.
     """
     if source.properties.get(FEED_IS_OPEN):
         raise VersioningError("a stream feeds this table; close the feed first")
     names = [CURRENT, HISTORY] if HISTORY in source else [CURRENT]
     plain = (Replace(name, decrypt_columns(source.read(name), key)) for name in names)
-    target.commit(*plain, properties=source.properties)
+    try:
+        target.commit(*plain, properties=source.properties)
+    finally:
+        target.sweep()
 
 
 def encrypt_with_version(rows: DataFrame, columns: Sequence[str], key: DataKey) -> DataFrame:

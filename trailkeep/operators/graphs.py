@@ -1,16 +1,12 @@
 """Walks of unlimited depth over links between rows, as a short series of joins."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailkeep.operators.joins import lookup
-from trailkeep.sources.folders import checkpointed
-
-# The pairs found so far are merged into one checkpoint when they lie in more pieces than this.
-_MAX_PIECES = 8
+from trailkeep.operators.joins import join_many_to_many, lookup
+from trailkeep.sources.folders import checkpointed, scratch_folder
 
 
 def shortest_paths(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -21,29 +17,34 @@ def shortest_paths(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     the depth. Once it fans out it extends them by single links, because long steps would then
     find the same pair over and over.
     """
-    pair = [*scope, "source", "target"]
-    direct = links.where(F.col("source") != F.col("target")).select(*pair).distinct()
-    direct = checkpointed(direct.withColumn("hops", F.lit(1)))
-    link_count = pair_count = direct.count()
-    pieces, depth, deepest = [direct], 1, min(link_count, 1)
+    spark, pair = links.sparkSession, [*scope, "source", "target"]
+    folder, hops = scratch_folder(spark, "paths"), F.col("hops")
+
+    def add_paths(paths: DataFrame) -> DataFrame:
+        """Store new paths and return all that are known."""
+        paths.write.parquet(folder, mode="append")
+        return spark.read.schema(paths.schema).parquet(folder)
+
+    leads_away = F.col("source") != F.col("target")
+    known = add_paths(links.where(leads_away).select(*pair).distinct().withColumn("hops", F.lit(1)))
+    link_count = pair_count = known.count()
+    depth, deepest = 1, min(link_count, 1)
     while deepest == depth:
-        known = reduce(DataFrame.unionByName, pieces)
-        chain_like = pair_count <= 2 * depth * link_count
-        longest = pieces[-1].where(F.col("hops") == depth)
-        steps = (known if chain_like else direct).withColumnRenamed("source", "via")
-        extended = (
-            longest.select(*scope, "source", F.col("target").alias("via"))
-            .join(steps, [*scope, "via"])
-            .where(F.col("source") != F.col("target"))
-            .select(*pair, (F.col("hops") + depth).alias("hops"))
+        stride = depth if pair_count <= 2 * depth * link_count else 1
+        ends = known.where(hops == depth).select(*scope, "source", F.col("target").alias("via"))
+        steps = known.where(hops <= stride).withColumnRenamed("source", "via")
+        known = add_paths(
+            join_many_to_many(ends, steps, [*scope, "via"])
+            .where(leads_away)
+            .select(*pair, (hops + depth).alias("hops"))
+            .unionByName(known)
+            .groupBy(*pair)
+            .agg(F.min(hops).alias("hops"))
+            .where(hops > depth)
         )
-        shortest = extended.unionByName(known).groupBy(*pair).agg(F.min("hops").alias("hops"))
-        found = checkpointed(shortest.where(F.col("hops") > depth))
-        found_count, deepest = found.agg(F.count("*"), F.max("hops")).first()
-        pair_count += found_count
-        depth += depth if chain_like else 1
-        pieces = [*pieces, found] if len(pieces) < _MAX_PIECES else [checkpointed(known), found]
-    return reduce(DataFrame.unionByName, pieces)
+        pair_count, deepest = known.agg(F.count("*"), F.max(hops)).first()
+        depth += stride
+    return known
 
 
 def walk_to_top(nodes: DataFrame) -> DataFrame:

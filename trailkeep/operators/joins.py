@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailkeep.functions.times import second_number, time_bucket
+from trailkeep.session import shuffle_tasks
+
+# A key of a many-to-many join gets a further lane for this many pairs.
+PAIRS_PER_LANE = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -22,6 +26,48 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join, null matching null, that shares out the keys with very many pairs.
+
+    Adaptive execution looks at a join's input, so it misses a small key with a huge output. The
+    sides are counted first. For a crowded key, the larger side is dealt into lanes and the smaller
+    one is repeated in each. Only as many keys as there are tasks can exceed a task's share, so no
+    more than that are collected and broadcast.
+    """
+    spark, tasks = left.sparkSession, shuffle_tasks(left.sparkSession)
+    key, lefts, rights = F.xxhash64(*keys), F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    sides = left.select(key, F.lit(True)).union(right.select(key, F.lit(False)))
+    crowded = (
+        sides.toDF("_key", "is_left")
+        .groupBy("_key")
+        .agg(
+            F.ceil(lefts / PAIRS_PER_LANE * rights).alias("_lanes"),
+            (lefts >= rights).alias("_deals_left"),
+        )
+        .where(F.col("_lanes") > 1)
+        .orderBy(F.desc("_lanes"))
+        .limit(tasks)
+        .toArrow()
+    )
+    if crowded.num_rows == 0:
+        return lookup(left, right, keys, "inner")
+
+    def in_lanes(rows: DataFrame, is_dealt: Column) -> DataFrame:
+        lanes = F.least(F.coalesce("_lanes", F.lit(1)), F.lit(tasks))
+        own_lane = F.array(F.pmod(F.xxhash64(*rows.columns), lanes))
+        its_lanes = F.when(is_dealt, own_lane).otherwise(F.sequence(F.lit(0), lanes - 1))
+        return (
+            rows.join(F.broadcast(spark.createDataFrame(crowded)), key == F.col("_key"), "left")
+            .withColumn("_lane", F.explode(its_lanes))
+            .select(*rows.columns, F.struct(*keys, "_lane").alias("_place"))
+            .repartition(tasks, "_place")
+        )
+
+    deals_left = F.col("_deals_left")
+    partners = in_lanes(right, ~deals_left).drop(*keys)
+    return in_lanes(left, deals_left).join(partners, "_place").drop("_place")
+
+
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table whose keys occur in a batch.
 

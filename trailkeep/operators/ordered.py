@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trailkeep.operators.joins import lookup
+from trailkeep.session import shuffle_tasks
 
 # Session setting: groups with fewer rows than this are not worth slicing.
 MIN_SLICE_ROWS_SETTING = "spark.trailkeep.minSliceRows"
@@ -43,7 +44,7 @@ class GroupOrder:
         spark = rows.sparkSession
         total = rows.count()
         slice_rows = max(
-            total // int(spark.conf.get("spark.sql.shuffle.partitions")),
+            total // shuffle_tasks(spark),
             int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
         )
         if total < 2 * slice_rows:

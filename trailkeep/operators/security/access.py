@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailkeep.operators.graphs import shortest_paths
-from trailkeep.operators.joins import lookup
+from trailkeep.operators.joins import join_many_to_many, lookup
 from trailkeep.operators.security.inventory import RIGHT, SECURABLE, is_public, is_user
 from trailkeep.sources.folders import checkpointed
 
@@ -31,7 +31,7 @@ def held_rights(members: DataFrame, grants: DataFrame) -> DataFrame:
     identities = identities.unionByName(roles.select(*_USER, F.col("role_name").alias("grantee")))
     entries = grants.withColumn("grantee", F.when(~is_public(), F.col("grantee"))).distinct()
     return (
-        lookup(identities, entries, ["database_id", "grantee"], "inner")
+        join_many_to_many(identities, entries, ["database_id", "grantee"])
         .groupBy(*_USER, *RIGHT, "is_deny")
         .agg(F.min(F.col("grantee").isNull()).alias("only_public"))
     )

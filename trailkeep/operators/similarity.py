@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailkeep.operators.joins import lookup
+from trailkeep.operators.joins import join_many_to_many, lookup
 from trailkeep.operators.ordered import GroupOrder
 from trailkeep.sources.folders import checkpointed
 
@@ -37,8 +37,7 @@ def similar_sets(
     of_large = members.select(F.col("owner").alias("large"), *item)
     shared, sizes = F.col("shared"), F.col("sizes")
     return (
-        _candidates(members, item, threshold)
-        .join(of_small, "small")
+        join_many_to_many(checkpointed(_candidates(members, item, threshold)), of_small, ["small"])
         .join(of_large, ["large", *item], "left_semi")
         .groupBy("small", "large", "sizes")
         .agg(F.count("*").alias("shared"))
@@ -75,15 +74,17 @@ def _candidates(members: DataFrame, item: Sequence[str], threshold: Fraction) ->
     by_rarity = GroupOrder.fit(members, ["owner"], ["frequency", *item])
     ranked = by_rarity.count_after(members, "later").withColumn("rest", F.col("later") + 1)
     rest, size = F.col("rest"), F.col("size")
+    # As the larger of two, a set might find all its rest in a partner of just that size.
+    early = checkpointed(ranked.where(_is_enough(rest, size + rest, threshold)))
+    # As the smaller, it meets partners of at least its own size, so fewer items are early enough.
+    earliest = early.where(_is_enough(rest, size + size, threshold))
 
-    def side(name: str, smallest_partner: Column) -> DataFrame:
-        early = ranked.where(_is_enough(rest, size + smallest_partner, threshold))
-        return early.select(*item, F.struct(size, "owner").alias(name), rest.alias(f"{name}_rest"))
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(*item, F.struct(size, "owner").alias(name), rest.alias(f"{name}_rest"))
 
     sizes = F.col("small.size") + F.col("large.size")
     return (
-        side("small", smallest_partner=size)
-        .join(side("large", smallest_partner=rest), list(item))
+        join_many_to_many(side("small", earliest), side("large", early), item)
         .where(F.col("small") < F.col("large"))
         .where(_is_enough(F.least("small_rest", "large_rest"), sizes, threshold))
         .select("small.owner", "large.owner", sizes)

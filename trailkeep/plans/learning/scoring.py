@@ -57,7 +57,7 @@ def login_peer_groups(spark: SparkSession, data_dir: str, groups: int = 12) -> D
     return find_peer_groups(archive, means_path, groups).members
 
 
-def role_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_mining(spark: SparkSession, data_dir: str, role_cost: int = 50) -> DataFrame:
     """Propose roles that cover all recorded use without owner rights or public grants.
 
     The proposed memberships and grants are saved; the result describes each role.
@@ -65,7 +65,7 @@ def role_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, databases, members, grants = read_tables(
         spark, data_dir, "audit_archive", "db_inventory", "db_members", "db_grants"
     )
-    proposal = propose_roles(archive, databases)
+    proposal = propose_roles(archive, databases, role_cost)
     store = Store(spark, scratch_folder(spark, "proposed-roles"))
     store.commit(Replace("members", proposal.members()), Replace("grants", proposal.grants()))
     return proposal.summary(members, grants)

@@ -18,10 +18,11 @@ from trailkeep.operators.audit.events import (
 from trailkeep.operators.joins import latest_event_before, narrowed_to
 from trailkeep.operators.versioning.changes import AUDIT_LEAD
 from trailkeep.schemas import RECORD_ID
+from trailkeep.session import overridden
 from trailkeep.sources.folders import computed_once
 from trailkeep.sources.store import Append, Replace, Store, Upsert
 from trailkeep.sources.tables import empty_table
-from trailkeep.streaming.runtime import StreamRun, start_updating, state_on_disk
+from trailkeep.streaming.runtime import StreamRun, start_updating
 
 FINDINGS = "findings"
 
@@ -68,7 +69,7 @@ def start_denial_alerts(
     def revise(store: Store, revised: DataFrame) -> None:
         store.commit(Upsert(FINDINGS, revised, [LOGIN, "window_start"]))
 
-    with state_on_disk(log.sparkSession):
+    with overridden(log.sparkSession, run.state_settings(log.sparkSession)):
         return start_updating(alerts, location, [_no_findings(alerts)], revise, run)
 
 

@@ -33,7 +33,10 @@ class Inbox:
 
 def replay(inboxes: Sequence[Inbox], start: Callable[[StreamRun], StreamingQuery]) -> None:
     """Run a job after each delivery, resuming from one checkpoint, until all have arrived."""
-    run = StreamRun(folders.scratch_folder(inboxes[0].spark, "progress"), until_caught_up=True)
+    spark = inboxes[0].spark
+    checkpoint = folders.scratch_folder(spark, "progress")
+    cores = spark.sparkContext.defaultParallelism
+    run = StreamRun(checkpoint, until_caught_up=True, state_tasks=cores)
     while True:
         for inbox in inboxes:
             inbox.deliver()

@@ -1,13 +1,13 @@
 """Reading folders as streams, and starting queries."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from trailkeep.session import SHUFFLE_TASKS_SETTING
 from trailkeep.sources.store import Change, Store
 
 # How often captured events are flushed to the log, and how often the other jobs fire.
@@ -37,12 +37,21 @@ class StreamRun:
     """Where a query keeps its progress, and when it fires.
 
     It fires every ``interval``, or at the job's usual one, until it is stopped. With
-    ``until_caught_up`` it handles what is there and ends.
+    ``until_caught_up`` it handles what is there and ends. A query with state divides it into
+    ``state_tasks`` parts, by default the session's shuffle partitions; the first start fixes that.
     """
 
     checkpoint: str
     interval: str | None = None
     until_caught_up: bool = False
+    state_tasks: int | None = None
+
+    def state_settings(self, spark: SparkSession) -> dict[str, str]:
+        """The settings under which to start a query with state; a chosen state store is kept."""
+        settings = {k: v for k, v in _STATE_ON_DISK.items() if spark.conf.get(k, None) is None}
+        if self.state_tasks:
+            settings[SHUFFLE_TASKS_SETTING] = str(self.state_tasks)
+        return settings
 
     def start(
         self, writer: DataStreamWriter, usual_interval: str = LOAD_INTERVAL
@@ -77,16 +86,3 @@ def start_updating(
     if not store.commit_no:
         store.commit(*initial)
     return run.start(stream.writeStream.outputMode("update").foreachBatch(handle))
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have the queries started inside keep state in RocksDB, unless the session says otherwise."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_ON_DISK[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
