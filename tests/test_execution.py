@@ -6,14 +6,13 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import day, record, table
-from trailkeep import Archive
+from tests.builders import day, people, record, table, version
+from trailkeep import Archive, StoredTable
 from trailkeep.operators.audit.reports import browse
 from trailkeep.operators.joins import lookup
 from trailkeep.plans.catalog import all_plans
 
 PLANS = all_plans()
-REPORTS = [name for name, plan in PLANS.items() if plan.__module__.endswith(("reports", "reads"))]
 
 # No broadcasts, and thresholds at which test data counts as skewed.
 LIKE_A_LARGE_JOB = {
@@ -34,12 +33,6 @@ def explained(capsys, with_settings):
     return physical_plan
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_compares_all_pairs_or_runs_python_per_row(spark, awkward_dir, explained, name):
-    plan = explained(PLANS[name](spark, awkward_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-
-
 def test_a_look_back_reads_three_columns_of_both_tables(spark, sample_dir, explained):
     scans = re.findall(r"FileScan .*", explained(PLANS["name_counts_as_of"](spark, sample_dir)))
     assert len(scans) == 2
@@ -63,6 +56,13 @@ def test_rankings_are_trimmed_before_they_are_shuffled(spark, sample_dir, explai
     assert re.search(r"WindowGroupLimit .*Partial", explained(PLANS[name](spark, sample_dir)))
 
 
+def test_a_look_back_at_a_stored_table_skips_earlier_years(spark, tmp_path, explained):
+    subject = people(spark, [], [version(1, "Ann", day(1), day(3))])
+    past = StoredTable.create(subject, str(tmp_path)).table.as_of(day(2))
+    assert re.search(r"PartitionFilters: \[[^\]]*sys_end_year#\d+ >= 2020", explained(past))
+    assert past.count() == 1
+
+
 def test_a_search_of_a_stored_archive_prunes_dates(spark, tmp_path, explained):
     rows = table(spark, "audit_archive", [record(day(1)), record(day(9))])
     found = browse(Archive.create(rows, str(tmp_path)).rows(), day(8), day(10))

@@ -1,7 +1,11 @@
-"""Every plan whose result is stated in SQL gives that result, on sample data and awkward data."""
+"""Every plan whose result is stated in SQL gives that result, on sample data and awkward data.
+
+None may get there by comparing all pairs of rows or by running Python row by row.
+"""
 
 import importlib
 import importlib.util
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -25,7 +29,10 @@ def comparisons(request, spark, with_settings, data_dir):
     """The selected comparisons, run a few at a time because one alone leaves most cores idle."""
 
     def compare(name: str) -> None:
-        assert_matches_sql(PLANS[name](spark, data_dir), data_dir, stated_sql(name))
+        result = PLANS[name](spark, data_dir)
+        assert_matches_sql(result, data_dir, stated_sql(name))
+        executed = result._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed)
 
     selected = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)

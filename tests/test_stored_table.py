@@ -130,3 +130,12 @@ def test_conversion_refuses_repeated_keys(spark, tmp_path):
     store.commit(Replace(CURRENT, spark.range(2).select(F.lit(1).alias("key"), "id")))
     with pytest.raises(InconsistentTable):
         StoredTable.convert(store, ["key"])
+
+
+def test_retention_does_not_reattach_a_damaged_history_unchecked(spark, tmp_path):
+    subject = people(spark, [version(1, "new", day(5))], [version(1, "old", day(1), day(9))])
+    stored = StoredTable.create(subject, str(tmp_path))
+    stored.disable_versioning()
+    with pytest.raises(InconsistentTable):
+        stored.expire_history(cutoff=day(2))
+    assert not stored.versioning

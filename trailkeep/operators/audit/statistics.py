@@ -1,4 +1,4 @@
-"""Sketches, samples and trends for sizing the audit and for reviewing it."""
+"""Sketches, samples and trends for sizing the audit and for spot checks."""
 
 from collections.abc import Sequence
 from datetime import date

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trailkeep.errors import VersioningError
 from trailkeep.operators.audit.archive import Archive
 from trailkeep.operators.versioning.stored import CURRENT, FEED_IS_OPEN, HISTORY
-from trailkeep.operators.versioning.table import VersionedTable
+from trailkeep.operators.versioning.table import END_YEAR, VersionedTable
 from trailkeep.sources.store import Replace, Store
 
 KEY_BYTES = 16
@@ -102,8 +102,9 @@ def decrypt_store(source: Store, target: Store, key: DataKey) -> None:
     """
     if source.properties.get(FEED_IS_OPEN):
         raise VersioningError("a stream feeds this table; close the feed first")
-    names = [CURRENT, HISTORY] if HISTORY in source else [CURRENT]
-    plain = (Replace(name, decrypt_columns(source.read(name), key)) for name in names)
+    plain = [Replace(CURRENT, decrypt_columns(source.read(CURRENT), key))]
+    if HISTORY in source:
+        plain.append(Replace(HISTORY, decrypt_columns(source.read(HISTORY), key), END_YEAR))
     try:
         target.commit(*plain, properties=source.properties)
     finally:

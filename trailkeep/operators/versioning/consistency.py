@@ -1,5 +1,7 @@
 """The check that a history must pass before it is attached to a table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,15 +46,18 @@ def require_sound_keys(table: VersionedTable) -> None:
         raise InconsistentTable(f"the table has {fault}")
 
 
-def require_no_violations(table: VersionedTable, counts: DataFrame) -> None:
-    """Refuse a history if ``violation_counts`` found anything among the keys that it holds."""
-    per_key = counts.groupBy(*table.keys).agg(F.sum("offenders").alias("offenders"))
-    at_fault = per_key.join(table.history.select(*table.keys).distinct(), list(table.keys))
-    if offenders := at_fault.agg(F.sum("offenders")).first()[0]:
+def require_no_violations(counts: DataFrame) -> None:
+    """Refuse a history if ``violation_counts`` found anything."""
+    if offenders := counts.agg(F.sum("offenders")).first()[0]:
         raise InconsistentTable(f"{offenders} versions are inverted or overlap")
 
 
 def require_consistent(table: VersionedTable) -> None:
-    """Raise ``InconsistentTable`` unless the history fits the current rows."""
+    """Raise ``InconsistentTable`` unless the history fits the current rows.
+
+    A current row that ends before its start is not held against the history.
+    """
     require_sound_keys(table)
-    require_no_violations(table, violation_counts(table))
+    if not table.history.isEmpty():
+        lasting = replace(table, current=table.current.where(has_duration()))
+        require_no_violations(violation_counts(lasting))

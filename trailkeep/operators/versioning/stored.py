@@ -1,7 +1,8 @@
 """A versioned table in storage. Current rows and history always change in one commit.
 
 An edit writes only the rows it touches: the history is appended to and the current rows are
-upserted. Only mending and purging rewrite a table.
+upserted. Only mending and purging rewrite a table. The history is divided by the year in which
+versions ended, so a look back skips all earlier years.
 """
 
 from collections.abc import Sequence
@@ -22,7 +23,7 @@ from trailkeep.operators.versioning.merge import (
     merge_edit,
     recorded_until,
 )
-from trailkeep.operators.versioning.table import BACKFILL_START, PERIOD, VersionedTable
+from trailkeep.operators.versioning.table import BACKFILL_START, END_YEAR, PERIOD, VersionedTable
 from trailkeep.sources.folders import computed_once
 from trailkeep.sources.store import Append, Change, Clear, Replace, Store, Upsert
 from trailkeep.sources.tables import empty_table
@@ -42,6 +43,15 @@ def _mark_period_hidden(versions: DataFrame) -> DataFrame:
     return reduce(lambda rows, name: rows.withMetadata(name, {"hidden": True}), PERIOD, versions)
 
 
+def _with_end_year(versions: DataFrame) -> DataFrame:
+    return versions.withColumn(END_YEAR, F.year("sys_end"))
+
+
+def added_history(versions: DataFrame) -> Append:
+    """The change to a store that adds versions to the history, by the year in which they ended."""
+    return Append(HISTORY, _with_end_year(_mark_period_hidden(versions)), partition_by=END_YEAR)
+
+
 def record_judged(changes: DataFrame) -> list[Change]:
     """The changes to a store that remember the ids of judged changes and quarantine the rejects."""
     return [
@@ -84,7 +94,7 @@ class StoredTable:
     def _commit_whole(cls, store: Store, table: VersionedTable) -> "StoredTable":
         store.commit(
             Replace(CURRENT, _mark_period_hidden(table.current)),
-            Replace(HISTORY, _mark_period_hidden(table.history)),
+            added_history(table.history),
             properties={"keys": list(table.keys), "versioning": table.versioning},
         )
         return cls(store)
@@ -104,7 +114,7 @@ class StoredTable:
         """The table as it now stands."""
         history = self.store.read(HISTORY)
         if self.store.properties.get(FEED_IS_OPEN):
-            ended = ended_versions(self.store.read(FEED_STEPS))
+            ended = _with_end_year(ended_versions(self.store.read(FEED_STEPS)))
             history = history.unionByName(ended.select(*history.columns))
         return VersionedTable(self.store.read(CURRENT), history, self.keys, self.versioning)
 
@@ -115,7 +125,7 @@ class StoredTable:
         with computed_once(edit) as versions:
             changes = [Upsert(CURRENT, versions, self.keys, delete_where=is_old), *alongside]
             if self.versioning:
-                changes.append(Append(HISTORY, versions.where(is_old)))
+                changes.append(added_history(versions.where(is_old)))
             self.store.commit(*changes)
 
     def known_change_ids(self) -> DataFrame:
@@ -153,7 +163,8 @@ class StoredTable:
         mended = judged.where(stays).select(*table.columns)
         require_consistent(replace(table, history=mended))
         self.store.commit(
-            Replace(HISTORY, _mark_period_hidden(mended)),
+            Clear(HISTORY),
+            added_history(mended),
             Append(SET_ASIDE_HISTORY, upkeep.set_aside(judged)),
             properties={"versioning": True},
         )
@@ -169,7 +180,7 @@ class StoredTable:
         emptied = [n for n in (HISTORY, REJECTED_CHANGES, SET_ASIDE_HISTORY) if n in self.store]
         changes: list[Change] = [*map(Clear, emptied), *self.store.folded([CURRENT])]
         if keep is not None:
-            changes.append(Append(HISTORY, keep))
+            changes.append(added_history(keep))
         self.store.commit(*changes)
         return self.store.sweep()
 
@@ -178,11 +189,12 @@ class StoredTable:
 
         With a ``cutoff``, the versions that existing keys had from then on are kept.
         """
+        was_attached = self.versioning
         self.disable_versioning()
         keep = None if cutoff is None else upkeep.retained_history(self.table, cutoff)
         leftovers = self.purge_history(keep)
-        # What is kept was attached before, and deleting other versions cannot have damaged it.
-        self.enable_versioning(check=keep is None)
+        # Deleting some versions of an attached history cannot have damaged the others.
+        self.enable_versioning(check=keep is None or not was_attached)
         return leftovers
 
     def _require_detached(self) -> None:

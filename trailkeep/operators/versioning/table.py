@@ -4,7 +4,7 @@ A version is in force from ``sys_start`` up to but not including ``sys_end``.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ PERIOD = ("sys_start", "sys_end")
 # Rows that exist when versioning starts are taken to have been in force since then.
 BACKFILL_START = "2010-01-01"
 
+# A filter on timestamp_ntz skips no Parquet data, so a history may be partitioned by this column.
+END_YEAR = "sys_end_year"
+
 
 def in_force(at: Column) -> Column:
     """Whether a version is in force at a time."""
@@ -48,8 +51,11 @@ class VersionedTable:
     history: DataFrame
     keys: Sequence[str]
     versioning: bool = True
+    _history_as_given: DataFrame = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "_history_as_given", self.history)
+        object.__setattr__(self, "history", self.history.drop(END_YEAR))
         types = dict(self.current.dtypes)
         if types != dict(self.history.dtypes):
             raise InconsistentTable("current rows and history differ in their columns or types")
@@ -98,7 +104,10 @@ class VersionedTable:
         """The history rows in force at an instant: all that sets that past apart from today."""
         if not self.versioning:
             raise VersioningError("the past cannot be read while the history is detached")
-        return self.history.where(in_force(instant(at)))
+        versions = self._history_as_given.where(in_force(instant(at)))
+        if END_YEAR in versions.columns:
+            return versions.where(F.col(END_YEAR) >= F.year(instant(at))).drop(END_YEAR)
+        return versions
 
     def apply(self, edit: DataFrame) -> "VersionedTable":
         """The table after an edit. While versioning is off, old versions are recorded nowhere."""

@@ -28,7 +28,7 @@ def history_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     consistency.require_sound_keys(table)
     violations = saved(consistency.violation_counts(table), "violations")
     try:
-        consistency.require_no_violations(table, violations)
+        consistency.require_no_violations(violations)
     except InconsistentTable as refusal:
         log.warning("this history cannot be reattached: %s", refusal)
     return period_as_text(consistency.offending_versions(violations))

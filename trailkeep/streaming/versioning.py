@@ -14,12 +14,12 @@ from trailkeep.operators.versioning.stored import (
     CURRENT,
     FEED_IS_OPEN,
     FEED_STEPS,
-    HISTORY,
     StoredTable,
+    added_history,
     record_judged,
 )
 from trailkeep.sources.folders import computed_once
-from trailkeep.sources.store import Append, Clear, Replace, Store, Upsert
+from trailkeep.sources.store import Clear, Replace, Store, Upsert
 from trailkeep.streaming.runtime import StreamRun, start_updating
 
 _RECORDED_UNTIL = "recorded_until"
@@ -41,7 +41,7 @@ def close_feed(stored: StoredTable) -> None:
     """Make the versions of a stopped stream final, so that the table can be edited again."""
     if stored.store.properties.get(FEED_IS_OPEN):
         stored.store.commit(
-            Append(HISTORY, merge.ended_versions(stored.store.read(FEED_STEPS))),
+            added_history(merge.ended_versions(stored.store.read(FEED_STEPS))),
             Clear(FEED_STEPS),
             Clear(_RECORDED_UNTIL),
             properties={FEED_IS_OPEN: False},
