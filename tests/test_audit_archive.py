@@ -71,10 +71,10 @@ def test_any_overlapping_batches_give_the_same_archive(spark, tmp_path_factory,
     assert statements(archive.rows()) == sorted(map(str, set().union(*batches)))
 
 
-def test_a_strict_load_fails_before_appending(archive, log):
+def test_a_strict_load_fails_before_appending_and_leaves_no_stage(tmp_path, archive, log):
     with pytest.raises(InvalidRecords, match="missing:event_time"):
         load.load_records(archive, log(record(day(9)), record(None)), LoadOptions(strict=True))
-    assert archive.rows().count() == 3
+    assert archive.rows().count() == len(values_on_disk(tmp_path, "statement")) == 3
 
 
 def test_a_load_that_dies_before_its_commit_is_undone(spark, tmp_path, archive, log, monkeypatch):
@@ -84,8 +84,10 @@ def test_a_load_that_dies_before_its_commit_is_undone(spark, tmp_path, archive,
     records = log(record(day(9), "a"), record(day(9), "b"))
     with monkeypatch.context() as patch, pytest.raises(LoadFailed) as failure:
         patch.setattr(folders, "create_text", fail)
+        patch.setattr(folders, "remove_own", lambda *_: False)
         load.load_records(archive, records)
     assert failure.value.step == "append"
+    assert values_on_disk(tmp_path, "statement").count("a") == 2
     reopened = Archive.open(spark, archive.store.location)
     assert statements(reopened.rows()) == ["old", "old", "recent"]
     load.load_records(reopened, records)

@@ -41,7 +41,6 @@ def test_one_failed_write_publishes_none(spark, tmp_path, store, pairs):
         store.commit(Replace("a", pairs(("z", 9))), Replace("b", failing))
     reopened = Store(spark, store.location)
     assert "b" not in reopened and reopened.read("a").count() == 2
-    assert reopened.sweep() == []
     assert sorted(values_on_disk(tmp_path, "v")) == [1, 2]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, ByteType, IntegerType, StructField, S
 
 from trailkeep.functions.times import time_text
 from trailkeep.operators.audit.archive import Archive
-from trailkeep.operators.audit.load import AllNewKeys, LoadOptions, LoadReport, load_checked
+from trailkeep.operators.audit.load import AllNewKeys, LoadOptions, LoadReport, load_staged
 from trailkeep.operators.audit.validation import reject_struct, too_long_values
 from trailkeep.schemas import ARCHIVE_COLUMNS, AUDIT_ARCHIVE, LOAD_KEY, REQUIRED_COLUMNS
 from trailkeep.sources.folders import computed_once
@@ -109,6 +109,6 @@ def load_exports(lines: DataFrame, archive_location: str, strict: bool = False)
     with computed_once(check_lines(lines), partition_by="export_no") as checked:
         deliveries = checked.agg(F.sort_array(F.collect_set("export_no"))).first()[0]
         return [
-            load_checked(archive, checked.where(F.col("export_no") == number), options, LINE_ID)
+            load_staged(archive, checked.where(F.col("export_no") == number), options, LINE_ID)
             for number in deliveries
         ]

@@ -119,7 +119,7 @@ def _step(name: str) -> Iterator[None]:
         raise LoadFailed(name) from error
 
 
-def quarantined(store: Store, rejects: DataFrame, record_id: Sequence[str]) -> Append:
+def _quarantined(store: Store, rejects: DataFrame, record_id: Sequence[str]) -> Append:
     """The change that adds rejects to a store's quarantine, unless they are there already."""
     if QUARANTINE in store:
         rejects = new_records(rejects, store.read(QUARANTINE), record_id)
@@ -127,24 +127,33 @@ def quarantined(store: Store, rejects: DataFrame, record_id: Sequence[str]) -> A
 
 
 def load_checked(
-    archive: Archive,
-    checked: DataFrame,
-    options: LoadOptions = LoadOptions(),
-    record_id: Sequence[str] = RECORD_ID,
+    archive: Archive, checked: DataFrame, options: LoadOptions = LoadOptions()
 ) -> LoadReport:
-    """Load a checked frame (see ``validation``) into the archive.
+    """Stage a checked frame (see ``validation``), load it, and drop the stage.
 
-    A failed step raises ``LoadFailed`` and is not retried. Whatever a failed or killed load has
-    written stays invisible, and the next load starts by discarding it.
+    A failed step raises ``LoadFailed`` and is not retried. Whatever a killed load has written
+    stays invisible, and the next load starts by discarding it.
     """
     with _step("prepare"):
         archive.store.sweep()
-    with _step("stage"):
-        stage = archive.store.stage(checked)
+    try:
+        with _step("stage"):
+            stage = archive.store.stage(checked)
+        return load_staged(archive, stage, options)
+    finally:
+        with _step("drop stage"):
+            archive.store.sweep()
+
+
+def load_staged(
+    archive: Archive, stage: DataFrame, options: LoadOptions, record_id: Sequence[str] = RECORD_ID
+) -> LoadReport:
+    """Append the new rows of a stored checked frame and quarantine its rejects, in one commit."""
+    with _step("count"):
         is_valid = F.col("reject.reasons").isNull()
-        staged, rejected, dates = stage.agg(
-            F.count_if(is_valid), F.count_if(~is_valid), F.collect_set(event_date())
-        ).first()
+        days = F.collect_set(event_date().cast("string"))
+        totals = stage.agg(F.count_if(is_valid), F.count_if(~is_valid), days)
+        staged, rejected, dates = totals.first()
     if options.strict and rejected:
         require_valid(rejected_records(stage))
     with _step("append"):
@@ -157,10 +166,8 @@ def load_checked(
             archived = archived.join(times, "event_time", "left_semi")
         alongside = options.rule.notes(valid, archived)
         if rejected:
-            alongside.append(quarantined(archive.store, rejected_records(stage), record_id))
+            alongside.append(_quarantined(archive.store, rejected_records(stage), record_id))
         archive.append(options.rule.select(valid, archived), *alongside)
-    with _step("drop stage"):
-        archive.store.sweep()
     return LoadReport(archive.load_no, staged, rejected)
 
 

@@ -3,58 +3,101 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkeep.functions.text import looked_up_address
 from trailkeep.operators.audit.events import LOGIN, whole_events
-from trailkeep.operators.joins import latest_event_before, within_periods
+from trailkeep.operators.joins import (
+    join_many_to_many,
+    latest_event_before,
+    lookup,
+    within_periods,
+)
 from trailkeep.operators.versioning.history import merge_periods
 from trailkeep.operators.versioning.table import PERIOD, VersionedTable, has_duration
+from trailkeep.sources.folders import checkpointed
 
 # A statement is audited at most this long before its change takes effect.
 AUDIT_LEAD = timedelta(seconds=5)
 
 
+def _lasting_versions(table: VersionedTable) -> DataFrame:
+    """The versions that were ever in force, with their data as an array of text ``values``."""
+    values = F.array(*(F.col(column).cast("string") for column in table.data_columns))
+    lasting = table.all_versions().where(has_duration())
+    return lasting.select(*table.keys, *PERIOD, values.alias("values"))
+
+
+def _ending_and_starting(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same versions as the ``old`` and as the ``new`` side of a change at ``changed_at``."""
+    return (
+        versions.drop("sys_start").withColumnsRenamed({"sys_end": "changed_at", "values": "old"}),
+        versions.drop("sys_end").withColumnsRenamed({"sys_start": "changed_at", "values": "new"}),
+    )
+
+
+def _column_name(table: VersionedTable) -> Column:
+    return F.lit(table.data_columns)[F.col("position")].alias("column_name")
+
+
 def change_log(table: VersionedTable) -> DataFrame:
     """One row per column that differs between a version and one that starts when it ends."""
-    values = F.struct(*(F.col(name).cast("string").alias(name) for name in table.data_columns))
-    versions = table.all_versions().where(has_duration()).select(*table.columns).distinct()
-    ending, starting = (
-        versions.select(*table.keys, F.col(bound).alias("changed_at"), values.alias(side))
-        for bound, side in (("sys_end", "old"), ("sys_start", "new"))
-    )
-    per_column = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col("old")[name].alias("old_value"),
-            F.col("new")[name].alias("new_value"),
-        )
-        for name in table.data_columns
-    )
+    moment = [*table.keys, "changed_at"]
+    ending, starting = _ending_and_starting(_lasting_versions(table).distinct())
     return (
-        ending.join(starting, [*table.keys, "changed_at"])
-        .select(*table.keys, "changed_at", F.inline(F.array(*per_column)))
+        ending.join(starting, moment)
+        .select(*moment, "old", F.posexplode("new").alias("position", "new_value"))
+        .withColumn("old_value", F.get("old", "position"))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .select(*moment, _column_name(table), "old_value", "new_value")
     )
 
 
 def mass_updates(table: VersionedTable, min_rows: int = 5) -> DataFrame:
     """The instants at which one column was set to one value in many rows (``rows_hit``).
 
-    ``old_values`` counts the values replaced; ``old_value`` shows it if there was just one.
+    ``old_values`` counts the values replaced; ``old_value`` shows it if there was just one. They
+    are looked up only for the updates found, so rival versions are never all paired up.
     """
-    old_value = F.col("old_value")
+    moment, update = [*table.keys, "changed_at"], ["changed_at", "position", "new_value"]
+    ending, starting = _ending_and_starting(_lasting_versions(table))
+    hits = checkpointed(_changed_values(ending, starting, moment, len(table.data_columns)))
+    found = hits.groupBy(*update).agg(F.count("*").alias("rows_hit"))
+    mass_hits = lookup(hits, found.where(F.col("rows_hit") >= min_rows), update, "inner")
+    old_value = F.get("old", "position")
     return (
-        change_log(table)
-        .groupBy("changed_at", "column_name", "new_value")
+        ending.join(checkpointed(mass_hits), moment)
+        .where(~old_value.eqNullSafe(F.col("new_value")))
+        .select(*update, "rows_hit", old_value.alias("old_value"))
+        .distinct()
+        .groupBy("changed_at", _column_name(table), "new_value", "rows_hit")
         .agg(
-            F.count_distinct(*table.keys).alias("rows_hit"),
-            F.count_distinct(F.struct(old_value)).alias("old_values"),
-            F.min(old_value).alias("old_value"),
+            F.count("*").alias("old_values"),
+            F.when(F.count("*") == 1, F.min("old_value")).alias("old_value"),
         )
-        .where(F.col("rows_hit") >= min_rows)
-        .withColumn("old_value", F.when(F.col("old_values") == 1, old_value))
+    )
+
+
+def _changed_values(
+    ending: DataFrame, starting: DataFrame, moment: Sequence[str], width: int
+) -> DataFrame:
+    """Each distinct ``new_value``, by ``position``, that differs from some value ending then.
+
+    That is so unless it equals both the lowest and the highest of them. Values are compared
+    inside one-element arrays, where null counts like any other.
+    """
+    boxed = [F.array(F.col("old")[position]) for position in range(width)]
+    extremes = ending.groupBy(*moment).agg(
+        F.array(*map(F.min, boxed)).alias("lowest"), F.array(*map(F.max, boxed)).alias("highest")
+    )
+    new = F.array("new_value")
+    return (
+        lookup(starting, extremes, moment, "inner")
+        .select("*", F.posexplode("new").alias("position", "new_value"))
+        .where((new != F.get("lowest", "position")) | (new != F.get("highest", "position")))
+        .select(*moment, "position", "new_value")
+        .distinct()
     )
 
 
@@ -95,20 +138,31 @@ def lookups_by_login(table: VersionedTable, records: DataFrame) -> DataFrame:
     """How often each login looked a row up by the address it had then, from its audit ``records``.
 
     The periods in which a row held an address are merged first, so a read meets each row once.
+    A row that held it through all its reads just takes each login's totals, so single reads are
+    matched only where an address changed hands between them.
     """
-    reads = (
+    reads = checkpointed(
         whole_events(records)
         .where(F.col("succeeded") & (F.col("action_id") == "SEL"))
-        .select(looked_up_address(F.col("statement")).alias("email"), LOGIN, "event_time")
+        .groupBy(looked_up_address(F.col("statement")).alias("email"), LOGIN, "event_time")
+        .agg(F.count("*").alias("read_count"))
         .dropna(subset="email")
-    )
-    held = table.all_versions().select(*table.keys, "email", *PERIOD).dropna(subset="email")
-    return (
-        within_periods(reads, merge_periods(held), ["email"], "event_time")
-        .groupBy(*table.keys, LOGIN)
-        .agg(
-            F.count("*").alias("read_count"),
-            F.min("event_time").alias("first_read"),
-            F.max("event_time").alias("last_read"),
-        )
+    ).withColumns({"first_read": F.col("event_time"), "last_read": F.col("event_time")})
+    spans = _read_totals(reads, "email").drop("read_count").toDF("email", "earliest", "latest")
+    start, end, earliest, latest = map(F.col, (*PERIOD, "earliest", "latest"))
+    versions = table.all_versions().select(*table.keys, "email", *PERIOD)
+    addressed = lookup(versions, spans, ["email"], "inner")
+    relevant = checkpointed(addressed.where((start <= latest) & (earliest < end)))
+    held, per_login = checkpointed(merge_periods(relevant)), _read_totals(reads, "email", LOGIN)
+    throughout = (start <= earliest) & (latest < end)
+    in_bulk = join_many_to_many(held.where(throughout), per_login, ["email"])
+    one_by_one = within_periods(reads, held.where(~throughout), ["email"], "event_time")
+    return _read_totals(in_bulk.unionByName(one_by_one.drop("event_time")), *table.keys, LOGIN)
+
+
+def _read_totals(reads: DataFrame, *by: str) -> DataFrame:
+    return reads.groupBy(*by).agg(
+        F.sum("read_count").alias("read_count"),
+        F.min("first_read").alias("first_read"),
+        F.max("last_read").alias("last_read"),
     )

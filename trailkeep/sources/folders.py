@@ -29,7 +29,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def unique_name(label: str) -> str:
     """A file name that no other run or attempt will use."""
-    return f"{label}-{uuid.uuid4().hex[:16]}"
+    return f"{label}-{uuid.uuid4().hex[:12]}"
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:

@@ -15,6 +15,7 @@ import json
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,7 +142,7 @@ class Store:
 
         A commit made ``afresh`` keeps none of the store's earlier datasets and properties.
         """
-        writes = side_by_side(self.spark, self._write, changes)
+        writes = self._write_all(changes)
         datasets, kept = ({}, {}) if afresh else (dict(self._datasets), self.properties)
         for change, new_folders in zip(changes, writes):
             datasets[change.name] = _changed(datasets.get(change.name), change, new_folders)
@@ -201,7 +202,18 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in chosen))
 
-    def _write(self, change: Change) -> list[str]:
+    def _write_all(self, changes: Sequence[Change]) -> list[list[str]]:
+        """The new folders of each change; if one write fails, those of all are removed."""
+        label = folders.unique_name(f"write={self.commit_no + 1:09d}")
+        try:
+            return side_by_side(self.spark, partial(self._write, label), changes)
+        except Exception:
+            for parent in {f"{self.location}/data/{change.name}" for change in changes}:
+                for name in folders.names_in(self.spark, parent, f"{label}-*"):
+                    folders.remove_own(self.spark, f"{parent}/{name}")
+            raise
+
+    def _write(self, label: str, change: Change) -> list[str]:
         if isinstance(change, Clear):
             return []
         rows = change.rows
@@ -210,7 +222,6 @@ class Store:
         elif isinstance(change, Append) and change.name in self:
             rows = rows.select(*self._fitting_columns(change))
         parent = f"{self.location}/data/{change.name}"
-        label = f"write={self.commit_no + 1:09d}"
         return folders.write_new(rows, parent, label, change.partition_by, self.codec)
 
     def _fitting_columns(self, change: Append | Upsert) -> list[str]:

@@ -56,6 +56,9 @@ def start_denial_alerts(
         .where(is_denied())
         .select(*RECORD_ID, LOGIN, "event_time")
         .dropna()
+        # Streaming deduplication has no map-side step, so a flood of copies is thinned out first.
+        .withColumn("lane", F.spark_partition_id())
+        .dropDuplicates([*RECORD_ID, "lane"])
         .dropDuplicates(list(RECORD_ID))
         .groupBy(LOGIN, F.window("event_time", window, slide)["start"].alias("window_start"))
         .agg(
