@@ -54,6 +54,11 @@ def test_time_buckets_keep_their_width_before_1970(spark):
     assert [found[moment] - found[moments[0]] for moment in moments] == [0, 1, 1, 2, 2]
 
 
+@pytest.mark.parametrize("written", ["2010-01-02", "2010-01-02 00:00", "2 jan 2010"])
+def test_a_bare_date_means_midnight(written):
+    assert times.parse_instant(written) == datetime(2010, 1, 2)
+
+
 def test_an_instant_with_a_zone_is_refused(spark):
     with pytest.raises(ValueError):
         times.instant(datetime(2020, 1, 1, tzinfo=UTC))

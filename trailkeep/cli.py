@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from trailkeep.errors import LoadFailed, TrailkeepError
+from trailkeep.functions.times import parse_instant
 from trailkeep.operators import encryption
 from trailkeep.operators.audit import exports, load, maintenance
 from trailkeep.operators.audit.archive import Archive
@@ -156,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
             arguments.add_argument(location)
         return arguments.add_argument
 
-    time, output = {"type": datetime.fromisoformat}, {"help": "a new folder for Parquet files"}
+    time, output = {"type": parse_instant}, {"help": "a new folder for Parquet files"}
     add = command(_run)
     add("plan", choices=all_plans(), metavar="plan")
     add("data_dir")

@@ -15,9 +15,17 @@ Instant = str | datetime
 OPEN_END = "9999-12-31 23:59:59.999999"
 
 
+def parse_instant(text: str) -> datetime:
+    """Read ISO text or a date like '1 Jan 2010'; a bare date means midnight."""
+    try:
+        return datetime.strptime(text, "%d %b %Y")
+    except ValueError:
+        return datetime.fromisoformat(text)
+
+
 def instant(at: Instant) -> Column:
-    """A wall-clock literal from a naive datetime or ISO text; a bare date means midnight."""
-    moment = at if isinstance(at, datetime) else datetime.fromisoformat(at)
+    """A wall-clock literal from a naive datetime, or from text for ``parse_instant``."""
+    moment = at if isinstance(at, datetime) else parse_instant(at)
     if moment.tzinfo is not None:
         raise ValueError(f"stored times carry no zone, but {at!r} does")
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -22,6 +22,7 @@ from trailkeep.operators.audit.events import (
 from trailkeep.operators.audit.reports import sum_by_session
 from trailkeep.operators.joins import lookup
 from trailkeep.operators.security.inventory import OWNER_USER
+from trailkeep.sources.folders import checkpointed
 from trailkeep.sources.store import Replace, Store
 
 WORKING_HOURS = (6, 21)
@@ -76,8 +77,8 @@ class SessionBaseline:
     @classmethod
     def learn(cls, archive: DataFrame, store: Store) -> "SessionBaseline":
         """Learn normal behaviour from the archive and save it."""
-        uses = whole_events(archive).where("succeeded")
-        first_uses = uses.groupBy(*ACCESS).agg(F.min("event_time").alias("first_used"))
+        uses = whole_events(archive).where("succeeded").groupBy(*ACCESS)
+        first_uses = checkpointed(uses.agg(F.min("event_time").alias("first_used")))
         measures = list(_measures())
         habits = (
             _measured_sessions(archive, first_uses)

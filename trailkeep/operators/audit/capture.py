@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailkeep.functions.text import matches_wildcard
+from trailkeep.functions.text import equals_any_case, matches_wildcard
 from trailkeep.operators.audit.events import SERVER, SYSTEM_SCHEMA, exclude_schema
 from trailkeep.operators.joins import lookup
 from trailkeep.sources.folders import checkpointed
@@ -12,12 +12,16 @@ from trailkeep.sources.log_files import AUDIT_FILES, AUDIT_NAME, MAX_FILE_BYTES,
 # How many log files each server keeps before the oldest is rolled over.
 ROLLOVER_FILES = 4
 
+_SPEC_KEY = ("database_name", "action_group")
+
 
 def with_enabled_spec(events: DataFrame, specs: DataFrame) -> DataFrame:
     """Keep the events whose database audits their action group; one enabled row is enough."""
-    keys = ["database_name", "action_group"]
-    enabled = specs.where("enabled").select(*keys).dropna().distinct()
-    return lookup(events, enabled, keys, "left_semi")
+    return lookup(events, _enabled(specs), _SPEC_KEY, "left_semi")
+
+
+def _enabled(specs: DataFrame) -> DataFrame:
+    return specs.where("enabled").select(*_SPEC_KEY, "enabled").dropna().distinct()
 
 
 def capture(events: DataFrame, specs: DataFrame, ignored_schema: str = SYSTEM_SCHEMA) -> DataFrame:
@@ -25,6 +29,25 @@ def capture(events: DataFrame, specs: DataFrame, ignored_schema: str = SYSTEM_SC
     return with_enabled_spec(exclude_schema(events, ignored_schema), specs)
 
 
+def capture_outcomes(events: DataFrame, specs: DataFrame) -> DataFrame:
+    """Count each database's events by what ``capture`` does with them.
+
+    The ``outcome`` is 'captured', or the first filter that drops the event: 'no_schema',
+    'system_schema' or 'no_specification'.
+    """
+    is_system = F.col("is_system")
+    outcome = (
+        F.when(is_system.isNull(), "no_schema")
+        .when(is_system, "system_schema")
+        .when(F.col("enabled"), "captured")
+        .otherwise("no_specification")
+    )
+    marked = events.withColumn("is_system", equals_any_case(F.col("schema_name"), SYSTEM_SCHEMA))
+    counts = marked.groupBy(*_SPEC_KEY, is_system).agg(F.count("*").alias("event_count"))
+    judged = lookup(counts, _enabled(specs), _SPEC_KEY)
+    return judged.select(*_SPEC_KEY, outcome.alias("outcome"), "event_count")
+
+
 def capture_to_log(
     events: DataFrame, specs: DataFrame, log_folder: str, max_file_bytes: int = MAX_FILE_BYTES
 ) -> None:

@@ -56,8 +56,3 @@ def exclude_schema(records: DataFrame, schema: str = SYSTEM_SCHEMA) -> DataFrame
 def object_uses(records: DataFrame) -> DataFrame:
     """The successful records of a known login on a fully named object outside the system schema."""
     return exclude_schema(records.where("succeeded").dropna(subset=ACCESS))
-
-
-def newest_event_time(records: DataFrame) -> Column:
-    """The greatest event time of a table, as a scalar subquery."""
-    return records.agg(F.max("event_time")).scalar()

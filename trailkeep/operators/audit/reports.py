@@ -19,10 +19,9 @@ from trailkeep.operators.audit.events import (
     is_denied,
     is_impersonated,
     is_write,
-    newest_event_time,
     whole_events,
 )
-from trailkeep.operators.joins import lookup
+from trailkeep.operators.joins import lookup, narrowed_to
 from trailkeep.schemas import LOAD_KEY, RECORD_ID
 
 # Servers reuse session numbers, so a slot holds a new session after this much idle time.
@@ -61,11 +60,11 @@ def reconcile(log: DataFrame, archive: DataFrame, files: int = ROLLOVER_FILES) -
     lie outside the newest ``files`` files, so the next rollover destroys them.
     """
     records = log.select(*RECORD_ID, SERVER, "segment", *LOAD_KEY).distinct()
-    keys = archive.select(*LOAD_KEY).distinct().withColumn("is_archived", F.lit(True))
+    keys = narrowed_to(archive.select(*LOAD_KEY), log, LOAD_KEY).distinct()
     is_pending = F.col("is_archived").isNull()
     per_file = (
-        lookup(records, keys, LOAD_KEY)
-        .withColumn("is_old", F.col("event_time") <= newest_event_time(archive))
+        lookup(records, keys.withColumn("is_archived", F.lit(True)), LOAD_KEY)
+        .withColumn("is_old", F.col("event_time") <= archive.agg(F.max("event_time")).scalar())
         .groupBy(SERVER, "segment", event_date())
         .agg(
             F.count("*").alias("log_records"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trailkeep.operators.audit.events import LOGIN, SERVER, event_date
 from trailkeep.operators.joins import lookup
+from trailkeep.sources.folders import checkpointed
 
 # 2**14 registers give a standard error of 0.8% in about 8 KB.
 _SKETCH_BITS = 14
@@ -91,7 +92,8 @@ def volume_forecast(archive: DataFrame, days: int = 7) -> DataFrame:
     sum, so no calendar has to be filled in.
     """
     day, rows = F.col("day"), F.col("count")
-    daily = archive.groupBy(SERVER, F.unix_date(event_date()).cast("bigint").alias("day")).count()
+    day_number = F.unix_date(event_date()).cast("bigint")
+    daily = checkpointed(archive.groupBy(SERVER, day_number.alias("day")).count())
     span = daily.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
     first, last = F.col("span.first"), F.col("span.last")
     sums = (

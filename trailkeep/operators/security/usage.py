@@ -1,7 +1,7 @@
 """The inventory held against the audit archive: what is audited, and which rights are used.
 
-The archive is always reduced to totals before it meets the inventory, so a database with most
-of the traffic weighs no more in a join than any other.
+The archive is read once and reduced to totals before it meets the inventory, so a database with
+most of the traffic weighs no more in a join than any other.
 """
 
 from datetime import timedelta
@@ -9,13 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailkeep.operators.audit.events import (
-    LOGIN,
-    OBJECT,
-    is_write,
-    newest_event_time,
-    whole_events,
-)
+from trailkeep.operators.audit.events import LOGIN, OBJECT, is_write, whole_events
 from trailkeep.operators.joins import lookup
 from trailkeep.operators.security.access import covering_rights, effective_permissions
 from trailkeep.operators.security.inventory import (
@@ -42,8 +36,10 @@ def audit_coverage(
 ) -> DataFrame:
     """Each database's audit ``status``: 'unaudited', 'silent' at the archive's end, or 'ok'."""
     audited = specs.where(F.col("enabled") & (F.col("action_group") == "OBJECT_ACCESS"))
-    trails = archive.groupBy("database_name").agg(
-        F.count("*").alias("archive_rows"), F.max("event_time").alias("last_event")
+    trails = checkpointed(
+        archive.groupBy("database_name").agg(
+            F.count("*").alias("archive_rows"), F.max("event_time").alias("last_event")
+        )
     )
     is_recent = trails.agg(F.max("last_event")).scalar() - F.col("last_event") <= max_silence
     status = F.when(F.col("enabled").isNull(), "unaudited").when(is_recent, "ok")
@@ -59,7 +55,7 @@ def audit_coverage(
 def owner_usage(databases: DataFrame, members: DataFrame, archive: DataFrame) -> DataFrame:
     """How much each login works as a database's owner, and whether it has any alternative."""
     as_owner = F.col("database_principal_name") == OWNER_USER
-    per_login = (
+    per_login = checkpointed(
         whole_events(archive)
         .groupBy("database_name", F.when(as_owner, F.col(LOGIN)).alias(LOGIN))
         .agg(
@@ -126,16 +122,17 @@ def dormant_users(
     users = users.agg(F.count_distinct("role_name").alias("role_count"))
     held = grants.where(~F.col("is_deny")).distinct().withColumnRenamed("grantee", "principal")
     held = held.groupBy(*user).agg(F.count("*").alias("grant_count"))
-    seen = (
-        archive.where("succeeded")
-        .groupBy("database_name", F.col("database_principal_name").alias("principal"))
-        .agg(F.max("event_time").alias("last_seen"))
+    seen = checkpointed(
+        archive.groupBy("database_name", F.col("database_principal_name").alias("principal")).agg(
+            F.max(F.when(F.col("succeeded"), F.col("event_time"))).alias("last_seen"),
+            F.max("event_time").alias("last_attempt"),
+        )
     )
-    last_seen = F.col("last_seen")
+    last_seen, archive_end = F.col("last_seen"), seen.agg(F.max("last_attempt")).scalar()
     return (
         with_database_name(users.join(held, user, "left"), databases)
         .join(seen, ["database_name", "principal"], "left")
-        .where(last_seen.isNull() | (newest_event_time(archive) - last_seen > idle))
+        .where(last_seen.isNull() | (archive_end - last_seen > idle))
         .fillna(0, ["grant_count"])
         .select(*user, "last_seen", "role_count", "grant_count")
     )

@@ -6,20 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailkeep.operators.audit import exports, load, maintenance
-from trailkeep.operators.audit.archive import Archive
+from trailkeep.operators.audit.archive import Archive, cluster_by_key
 from trailkeep.operators.audit.rolling import load_rolling
 from trailkeep.operators.audit.validation import check_records, valid_records
 from trailkeep.operators.joins import lookup
-from trailkeep.plans.common import archive_copy, archive_listing, audit_records
+from trailkeep.plans.common import archive_copy, archive_listing, audit_records, saved
 from trailkeep.schemas import LOAD_KEY
 from trailkeep.sources.folders import DEFAULT_CODEC, scratch_folder
 from trailkeep.sources.tables import read_table, read_tables, table_path
 
 
+def _loadable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valid_records(check_records(audit_records(spark, data_dir)))
+
+
+def audit_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a lasting stage: the log's valid records in the archive's shape, ordered by load key."""
+    return archive_listing(saved(cluster_by_key(_loadable(spark, data_dir), LOAD_KEY), "stage"))
+
+
 def audit_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: the valid log records that it would append, without writing anything."""
-    stage = valid_records(check_records(audit_records(spark, data_dir)))
-    return archive_listing(load.new_records(stage, read_table(spark, data_dir, "audit_archive")))
+    archived = read_table(spark, data_dir, "audit_archive")
+    return archive_listing(load.new_records(_loadable(spark, data_dir), archived))
 
 
 def audit_persist(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -38,6 +38,11 @@ def audit_capture(
     return log_files.scan_log(spark, folder).select(*CAPTURED_COLUMNS)
 
 
+def audit_capture_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the events that each capture filter drops, to show the blind spots of the audit."""
+    return capture.capture_outcomes(*read_tables(spark, data_dir, "audit_log", "audit_specs"))
+
+
 def audit_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the log as JSON, CSV and Parquet, and read the audit's files back by wildcard."""
     log = read_table(spark, data_dir, "audit_log")

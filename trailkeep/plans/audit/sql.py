@@ -17,6 +17,16 @@ SELECT file_name, audit_file_offset, event_time, sequence_number, action_id, act
 FROM audit_log l WHERE {IS_CAPTURED}
 """
 
+AUDIT_CAPTURE_OUTCOMES = f"""
+SELECT *, count(*) AS event_count FROM (
+    SELECT database_name, action_group,
+           CASE WHEN {IS_CAPTURED} THEN 'captured' WHEN schema_name IS NULL THEN 'no_schema'
+                WHEN {OUTSIDE_SYSTEM_SCHEMA} THEN 'no_specification' ELSE 'system_schema'
+           END AS outcome
+    FROM audit_log l)
+GROUP BY ALL
+"""
+
 AUDIT_LOG_REJECTS = """
 WITH records AS (SELECT *, count(*) AS deliveries FROM audit_log GROUP BY ALL),
 faults AS (
@@ -102,10 +112,9 @@ QUALIFY NOT {IN_AUDIT_FILES} OR dense_rank() OVER (
     PARTITION BY server_instance_name, {IN_AUDIT_FILES} ORDER BY segment DESC) <= 4
 """
 
-AUDIT_NEW_RECORDS = f"""
-SELECT {ARCHIVE_ROW} FROM audit_log l
-WHERE {IN_AUDIT_FILES} AND {IS_VALID} AND NOT {KEY_IS_ARCHIVED}
-"""
+AUDIT_STAGE_LOAD = f"SELECT {ARCHIVE_ROW} FROM audit_log l WHERE {IN_AUDIT_FILES} AND {IS_VALID}"
+
+AUDIT_NEW_RECORDS = f"{AUDIT_STAGE_LOAD} AND NOT {KEY_IS_ARCHIVED}"
 
 AUDIT_PERSIST = f"SELECT {ARCHIVE_ROW} FROM audit_archive UNION ALL {AUDIT_NEW_RECORDS}"
 

@@ -12,7 +12,7 @@ from trailkeep.operators.audit.load import new_records
 from trailkeep.operators.versioning.table import PERIOD
 from trailkeep.plans.common import PERSON_KEY
 from trailkeep.schemas import ARCHIVE_COLUMNS, RECORD_ID
-from trailkeep.sources.folders import scratch_folder
+from trailkeep.sources.folders import checkpointed, scratch_folder
 from trailkeep.sources.store import Replace, Store
 from trailkeep.sources.tables import read_table, read_tables
 
@@ -47,7 +47,7 @@ def access_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, log = read_tables(spark, data_dir, "audit_archive", "audit_log")
     baseline = SessionBaseline.learn(archive, Store(spark, scratch_folder(spark, "baseline")))
     records = log.select(*RECORD_ID, *ARCHIVE_COLUMNS).drop("statement").distinct()
-    return baseline.rank(new_records(records, archive))
+    return baseline.rank(checkpointed(new_records(records, archive)))
 
 
 def login_peer_groups(spark: SparkSession, data_dir: str, groups: int = 12) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailkeep.operators.security import assessment, fixes
+from trailkeep.operators.security import assessment, checks, fixes
 from trailkeep.operators.security.inventory import EXPECTED_OWNER
 from trailkeep.plans.common import binary_as_hex, read_inventory, saved
 from trailkeep.sources.folders import scratch_folder
@@ -23,6 +23,11 @@ def security_remediate(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessment.scan_totals(assessment.remediate(read_inventory(spark, data_dir), corrected))
 
 
+def check_owner(spark: SparkSession, data_dir: str, owner: bytes = EXPECTED_OWNER) -> DataFrame:
+    """List the databases with a wrong owner, and whom the server and the database each name."""
+    return binary_as_hex(checks.check_owner(read_table(spark, data_dir, "db_inventory"), owner))
+
+
 def fix_owner(
     spark: SparkSession,
     data_dir: str,

@@ -46,6 +46,11 @@ SELECT scan_no, rule_id,
 FROM scans s
 """
 
+CHECK_OWNER = f"""
+SELECT * REPLACE (hex(owner_sid) AS owner_sid, hex(dbo_sid) AS dbo_sid)
+FROM db_inventory WHERE {_HAS_WRONG_OWNER}
+"""
+
 FIX_OWNER = f"""
 SELECT database_id, database_name, '01' AS owner_sid, '01' AS dbo_sid,
        hex(d.owner_sid) AS former_owner_sid, hex(d.dbo_sid) AS former_dbo_sid, changed
