@@ -159,6 +159,11 @@ def test_unsound_keys_are_refused(spark, current):
         consistency.require_sound_keys(people(spark, current))
 
 
+def test_a_column_that_the_operators_would_overwrite_is_refused(spark):
+    with pytest.raises(VersioningError, match="is_current"):
+        VersionedTable.from_plain(frame(spark, "id int, is_current boolean", []), ["id"])
+
+
 def test_a_history_of_another_shape_is_refused(spark):
     subject = people(spark, [])
     with pytest.raises(InconsistentTable):

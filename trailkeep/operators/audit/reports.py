@@ -60,7 +60,7 @@ def reconcile(log: DataFrame, archive: DataFrame, files: int = ROLLOVER_FILES) -
     lie outside the newest ``files`` files, so the next rollover destroys them.
     """
     records = log.select(*RECORD_ID, SERVER, "segment", *LOAD_KEY).distinct()
-    keys = narrowed_to(archive.select(*LOAD_KEY), log, LOAD_KEY).distinct()
+    keys = narrowed_to(archive.select(*LOAD_KEY).distinct(), log, LOAD_KEY)
     is_pending = F.col("is_archived").isNull()
     per_file = (
         lookup(records, keys.withColumn("is_archived", F.lit(True)), LOAD_KEY)

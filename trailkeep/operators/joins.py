@@ -69,7 +69,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose keys occur in a batch.
+    """The rows of a large table, with one row per key, whose keys occur in a batch.
 
     The left side of an outer or anti join cannot be broadcast, so looking a small batch up in a
     large table would shuffle the table. Narrowed first, the table is only scanned, as long as

@@ -21,6 +21,12 @@ BACKFILL_START = "2010-01-01"
 # A filter on timestamp_ntz skips no Parquet data, so a history may be partitioned by this column.
 END_YEAR = "sys_end_year"
 
+# Working columns that the operators set beside a table's own.
+_RESERVED = (
+    *("is_current", "past", "is_clear", "trimmed", "covered", "earlier_start", "next_start"),
+    *("change_id", "is_deletion", "stored_ending", END_YEAR),
+)
+
 
 def in_force(at: Column) -> Column:
     """Whether a version is in force at a time."""
@@ -57,6 +63,8 @@ class VersionedTable:
         object.__setattr__(self, "_history_as_given", self.history)
         object.__setattr__(self, "history", self.history.drop(END_YEAR))
         types = dict(self.current.dtypes)
+        if taken := [name for name in _RESERVED if name in types]:
+            raise VersioningError(f"a versioned table cannot have columns named {taken}")
         if types != dict(self.history.dtypes):
             raise InconsistentTable("current rows and history differ in their columns or types")
         if not self.keys or not types.keys() >= set(self.keys):
