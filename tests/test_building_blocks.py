@@ -15,8 +15,9 @@ from tests.compare import bag, rows_of
 from trailkeep.operators import joins
 from trailkeep.operators.graphs import shortest_paths, walk_to_top
 from trailkeep.operators.joins import latest_event_before, within_periods
-from trailkeep.operators.ordered import MIN_SLICE_ROWS_SETTING, GroupOrder
+from trailkeep.operators.ordered import GroupOrder
 from trailkeep.operators.similarity import similar_sets
+from trailkeep.operators.skew import MIN_SLICE_ROWS_SETTING
 
 
 @pytest.mark.parametrize("min_slice_rows", [10, 100_000])
@@ -45,6 +46,18 @@ def test_running_aggregates_do_not_depend_on_slicing(spark, with_settings, min_s
     assert bag(result) == Counter(map(expected, range(len(rows))))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_salted_lookup_keeps_and_spreads_all_copies(spark, with_settings, how):
+    keys = [*300 * [None, -1, -2], *range(100)]
+    rows = frame(spark, "k int", [(key,) for key in keys]).repartition(8)
+    known = frame(spark, "k bigint, v int", [(key, 1) for key in (None, -1, *range(50))])
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with with_settings({MIN_SLICE_ROWS_SETTING: "10", **unaided}):
+        salted = joins.salted_lookup(rows, known, ["k"], how)
+        assert bag(salted) == bag(joins.lookup(rows, known, ["k"], how))
+        assert max(bag(salted.select("k", F.spark_partition_id())).values()) < 200
+
+
 @pytest.mark.parametrize("pairs_per_lane", [5, 100_000])
 def test_a_many_to_many_join_does_not_depend_on_its_lanes(spark, monkeypatch, pairs_per_lane):
     monkeypatch.setattr(joins, "PAIRS_PER_LANE", pairs_per_lane)

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_matches_sql
-from trailkeep.operators.ordered import MIN_SLICE_ROWS_SETTING
+from trailkeep.operators.skew import MIN_SLICE_ROWS_SETTING
 from trailkeep.plans.catalog import all_plans
 
 PLANS = all_plans()

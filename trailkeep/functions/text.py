@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the matcher from recursing on long literals.
 _QUOTED_LITERAL = r"'[^']*+(?:''[^']*+)*+'?"
-_FREE_STANDING_NUMBER = r"(?<![A-Za-z0-9_])[0-9]+"
+_FREE_STANDING_NUMBER = r"\d(?<!\w\d)\d*"
 _WHITE_SPACE = r"[ \t\r\n]+"
 _ADDRESS_COMPARISON = r"email = '([^']*+)'"
 

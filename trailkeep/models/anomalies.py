@@ -20,7 +20,7 @@ from trailkeep.operators.audit.events import (
     whole_events,
 )
 from trailkeep.operators.audit.reports import sum_by_session
-from trailkeep.operators.joins import lookup
+from trailkeep.operators.joins import lookup, salted_lookup
 from trailkeep.operators.security.inventory import OWNER_USER
 from trailkeep.sources.folders import checkpointed
 from trailkeep.sources.store import Replace, Store
@@ -59,7 +59,7 @@ def _scaled(measure: str) -> Column:
 
 
 def _measured_sessions(records: DataFrame, first_uses: DataFrame) -> DataFrame:
-    return sum_by_session(lookup(whole_events(records), first_uses, ACCESS), _measures())
+    return sum_by_session(salted_lookup(whole_events(records), first_uses, ACCESS), _measures())
 
 
 def _usual_names(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trailkeep.functions.text import equals_any_case, matches_wildcard
 from trailkeep.operators.audit.events import SERVER, SYSTEM_SCHEMA, exclude_schema
-from trailkeep.operators.joins import lookup
+from trailkeep.operators.joins import lookup, salted_lookup
 from trailkeep.sources.folders import checkpointed
 from trailkeep.sources.log_files import AUDIT_FILES, AUDIT_NAME, MAX_FILE_BYTES, write_bounded_log
 
@@ -17,7 +17,8 @@ _SPEC_KEY = ("database_name", "action_group")
 
 def with_enabled_spec(events: DataFrame, specs: DataFrame) -> DataFrame:
     """Keep the events whose database audits their action group; one enabled row is enough."""
-    return lookup(events, _enabled(specs), _SPEC_KEY, "left_semi")
+    join = lookup if events.isStreaming else salted_lookup
+    return join(events, _enabled(specs), _SPEC_KEY, "left_semi")
 
 
 def _enabled(specs: DataFrame) -> DataFrame:
@@ -77,5 +78,5 @@ def roll_over(
     own = log.where(is_own)
     # Once its size is known, a short list of segments is broadcast and the log is not shuffled.
     newest = checkpointed(newest_segments(own, files))
-    kept = lookup(own, newest, [SERVER, "segment"], "left_semi")
+    kept = salted_lookup(own, newest, [SERVER, "segment"], "left_semi")
     return kept.unionByName(log.where(~is_own))

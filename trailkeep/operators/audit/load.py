@@ -22,7 +22,7 @@ from trailkeep.operators.audit.validation import (
     require_valid,
     valid_records,
 )
-from trailkeep.operators.joins import lookup
+from trailkeep.operators.joins import salted_lookup
 from trailkeep.schemas import ARCHIVE_COLUMNS, LOAD_KEY, RECORD_ID
 from trailkeep.sources.log_files import AUDIT_FILES, MAX_FILE_BYTES, read_log, scan_log
 from trailkeep.sources.store import Append, Change, Store
@@ -36,7 +36,7 @@ SMALL_STAGE_ROWS = 1_000_000
 
 def new_records(stage: DataFrame, archived: DataFrame, keys: Sequence[str] = LOAD_KEY) -> DataFrame:
     """The staged rows whose key is not archived, whatever their other values."""
-    return lookup(stage, archived.select(*keys).distinct(), keys, "left_anti")
+    return salted_lookup(stage, archived.select(*keys).distinct(), keys, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -69,19 +69,23 @@ class OnePerNewKey(AllNewKeys):
     def select(self, stage: DataFrame, archived: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in stage.columns if name not in self.keys))
         firsts = stage.groupBy(*self.keys).agg(F.min_by(values, F.struct(*RECORD_ID)).alias("row"))
-        return new_records(firsts.select(*self.keys, "row.*"), archived, self.keys)
+        return self._unarchived(firsts, archived).select(*self.keys, "row.*")
 
     def notes(self, stage: DataFrame, archived: DataFrame) -> list[Change]:
         others = stage.groupBy(*self.keys).agg((F.count("*") - 1).alias("dropped_rows"))
         shared = others.where(F.col("dropped_rows") > 0)
-        return [Append(DROPPED, new_records(shared, archived, self.keys))]
+        return [Append(DROPPED, self._unarchived(shared, archived))]
+
+    def _unarchived(self, per_key: DataFrame, archived: DataFrame) -> DataFrame:
+        return per_key.join(archived.select(*self.keys).distinct(), list(self.keys), "left_anti")
 
 
 class LostEvents(AllNewKeys):
     """Load the events that the usual rule skips because another event holds their key."""
 
     def select(self, stage: DataFrame, archived: DataFrame) -> DataFrame:
-        skipped = lookup(stage, archived.select(*self.keys).distinct(), self.keys, "left_semi")
+        taken_keys = archived.select(*self.keys).distinct()
+        skipped = salted_lookup(stage, taken_keys, self.keys, "left_semi")
         both = skipped.select(*ARCHIVE_COLUMNS, F.lit(False).alias("is_archived")).unionByName(
             archived.select(*ARCHIVE_COLUMNS, F.lit(True).alias("is_archived"))
         )

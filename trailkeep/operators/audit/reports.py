@@ -21,7 +21,7 @@ from trailkeep.operators.audit.events import (
     is_write,
     whole_events,
 )
-from trailkeep.operators.joins import lookup, narrowed_to
+from trailkeep.operators.joins import lookup, narrowed_to, salted_lookup
 from trailkeep.schemas import LOAD_KEY, RECORD_ID
 
 # Servers reuse session numbers, so a slot holds a new session after this much idle time.
@@ -156,7 +156,7 @@ def reassemble_statements(archive: DataFrame) -> DataFrame:
     number, text = F.col("sequence_number"), F.coalesce("statement", F.lit(""))
     split_events = archive.where(number > 1).select(*event).distinct()
     pieces = (
-        lookup(archive, split_events, event, "left_semi")
+        salted_lookup(archive, split_events, event, "left_semi")
         .groupBy(*event, number)
         .agg(F.min(F.struct(-F.length(text), text.alias("text")))["text"].alias("text"))
     )

@@ -8,7 +8,7 @@ from trailkeep.operators.audit.capture import ROLLOVER_FILES
 from trailkeep.operators.audit.events import SERVER
 from trailkeep.operators.audit.load import LoadOptions, LoadReport, load_checked
 from trailkeep.operators.audit.validation import check_records
-from trailkeep.operators.joins import lookup
+from trailkeep.operators.joins import salted_lookup
 from trailkeep.sources.folders import checkpointed, computed_once
 
 
@@ -27,9 +27,10 @@ def load_rolling(
         raise ValueError("a run must advance by at least one file and skip none")
     position = F.row_number().over(Window.partitionBy(SERVER).orderBy("segment"))
     segments = records.select(SERVER, "segment").distinct().withColumn("position", position)
-    checked = check_records(records, [*options.rule.staged_columns, "segment"])
-    numbered = lookup(checked, checkpointed(segments), [SERVER, "segment"], "inner").drop("segment")
-    with computed_once(numbered, partition_by="position") as backlog:
+    numbered = salted_lookup(records, checkpointed(segments), [SERVER, "segment"], "inner")
+    checked = check_records(numbered, [*options.rule.staged_columns, "position"])
+    checked = checked.withColumn("reject", F.col("reject").dropFields("position"))
+    with computed_once(checked, partition_by="position") as backlog:
         last = backlog.agg(F.max("position")).first()[0] or 0
         reports = []
         for newest in range(advance, last + advance, advance):

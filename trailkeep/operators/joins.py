@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailkeep.functions.times import second_number, time_bucket
+from trailkeep.operators.skew import hot_key_hashes
 from trailkeep.session import shuffle_tasks
 
 # A key of a many-to-many join gets a further lane for this many pairs.
@@ -26,6 +27,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` for stored rows whose copies must all be kept, and so cannot be folded first.
+
+    Copies compress so well that adaptive execution overlooks them. The rows of each hot key are
+    therefore dealt into lanes by the task that reads them, and its few table rows go to all lanes.
+    """
+    if not (hot := hot_key_hashes(rows, keys)):
+        return lookup(rows, table, keys, how)
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    lanes = F.when(key.isin(hot), shuffle_tasks(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    repeated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return lookup(dealt, repeated, [*keys, "_lane"], how).drop("_lane")
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join, null matching null, that shares out the keys with very many pairs.
 

@@ -13,13 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trailkeep.operators.joins import lookup
-from trailkeep.session import shuffle_tasks
-
-# Session setting: groups with fewer rows than this are not worth slicing.
-MIN_SLICE_ROWS_SETTING = "spark.trailkeep.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
-
-_SAMPLES_PER_SLICE = 40
+from trailkeep.operators.skew import sample_load
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,24 +32,17 @@ class GroupOrder:
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "GroupOrder":
         """Measure ``rows`` in two narrow passes; the result also serves frames derived from them.
 
-        The sample grows with the number of shuffle partitions and not with the data, and there
-        is at most about one cut point per partition.
+        There is at most about one cut point per shuffle partition.
         """
-        spark = rows.sparkSession
-        total = rows.count()
-        slice_rows = max(
-            total // shuffle_tasks(spark),
-            int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-        )
-        if total < 2 * slice_rows:
+        sample = sample_load(rows.select(*keys, *order))
+        if sample is None:
             return cls(keys, order)
-        step = min(_SAMPLES_PER_SLICE, slice_rows)
         along_group = Window.partitionBy("_group").orderBy("position")
         cuts = (
-            rows.select(F.xxhash64(*keys).alias("_group"), F.struct(*order).alias("position"))
-            .sample(fraction=step / slice_rows, seed=0)
+            sample.rows.select(F.xxhash64(*keys), F.struct(*order))
+            .toDF("_group", "position")
             .withColumn("nth", F.row_number().over(along_group))
-            .where(F.col("nth") % step == 0)
+            .where(F.col("nth") % sample.per_slice == 0)
             .groupBy("_group")
             .agg(F.sort_array(F.collect_set("position")).alias("_cuts"))
         )
@@ -63,7 +50,7 @@ class GroupOrder:
         if found.num_rows == 0:
             return cls(keys, order)
         most_cuts = max(map(len, found["_cuts"]))
-        return cls(keys, order, spark.createDataFrame(found, cuts.schema), most_cuts)
+        return cls(keys, order, rows.sparkSession.createDataFrame(found, cuts.schema), most_cuts)
 
     def max_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the greatest ``value`` among the group's earlier rows, or null."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailkeep.operators.joins import lookup
+from trailkeep.operators.joins import lookup, salted_lookup
 from trailkeep.operators.security.checks import (
     check_encryption,
     check_owner_only_access,
@@ -61,7 +61,7 @@ def public_revocations(databases: DataFrame, grants: DataFrame) -> DataFrame:
 
 def revoke_grants(grants: DataFrame, revocations: DataFrame) -> DataFrame:
     """Remove the listed rows with all their repeats; a null in the list matches only null."""
-    return lookup(grants, revocations.select(*_REVOCATION), _REVOCATION, "left_anti")
+    return salted_lookup(grants, revocations.select(*_REVOCATION), _REVOCATION, "left_anti")
 
 
 def add_data_keys(databases: DataFrame, keys: DataFrame) -> DataFrame:

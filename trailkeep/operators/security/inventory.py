@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkeep.functions.text import equals_any_case
-from trailkeep.sources.store import Replace, Store
+from trailkeep.sources.store import Store
 
 # The security id of the administrator who should own every database, and the owner's user name.
 EXPECTED_OWNER = b"\x01"
@@ -37,13 +37,9 @@ class Inventory:
 
     @classmethod
     def load(cls, store: Store) -> "Inventory":
-        """Read a saved inventory."""
+        """Read the inventory that a remediation has written."""
         return cls(*(store.read(table.name) for table in fields(cls)))
 
-    def save(self, store: Store) -> None:
-        """Write the four tables in one commit."""
-        store.commit(*(Replace(table.name, getattr(self, table.name)) for table in fields(self)))
-
 
 def is_user() -> Column:
     """Whether a membership row is a user's and not a nested role's."""

@@ -12,6 +12,7 @@ from trailkeep.operators.joins import (
     join_many_to_many,
     latest_event_before,
     lookup,
+    salted_lookup,
     within_periods,
 )
 from trailkeep.operators.versioning.history import merge_periods
@@ -67,7 +68,7 @@ def mass_updates(table: VersionedTable, min_rows: int = 5) -> DataFrame:
     mass_hits = lookup(hits, found.where(F.col("rows_hit") >= min_rows), update, "inner")
     old_value = F.get("old", "position")
     return (
-        ending.join(checkpointed(mass_hits), moment)
+        salted_lookup(ending, checkpointed(mass_hits), moment, "inner")
         .where(~old_value.eqNullSafe(F.col("new_value")))
         .select(*update, "rows_hit", old_value.alias("old_value"))
         .distinct()
@@ -93,7 +94,7 @@ def _changed_values(
     )
     new = F.array("new_value")
     return (
-        lookup(starting, extremes, moment, "inner")
+        salted_lookup(starting, extremes, moment, "inner")
         .select("*", F.posexplode("new").alias("position", "new_value"))
         .where((new != F.get("lowest", "position")) | (new != F.get("highest", "position")))
         .select(*moment, "position", "new_value")
@@ -116,7 +117,7 @@ def attribute_changes(
     )
     # Each change asks once for its own address and once, under null, for writes without any.
     addresses = F.explode(F.array_distinct(F.array("email", F.lit(None)))).alias("address")
-    questions = history.select(*keys, F.col("sys_end").alias("changed_at"), addresses)
+    questions = history.select(*keys, F.col("sys_end").alias("changed_at"), addresses).distinct()
     event, has_no_address = F.col("event"), F.col("address").isNull()
     evidence = F.when(event.isNull(), "none").when(has_no_address, "time").otherwise("email")
     preference = F.struct(
@@ -151,7 +152,7 @@ def lookups_by_login(table: VersionedTable, records: DataFrame) -> DataFrame:
     spans = _read_totals(reads, "email").drop("read_count").toDF("email", "earliest", "latest")
     start, end, earliest, latest = map(F.col, (*PERIOD, "earliest", "latest"))
     versions = table.all_versions().select(*table.keys, "email", *PERIOD)
-    addressed = lookup(versions, spans, ["email"], "inner")
+    addressed = salted_lookup(versions, spans, ["email"], "inner")
     relevant = checkpointed(addressed.where((start <= latest) & (earliest < end)))
     held, per_login = checkpointed(merge_periods(relevant)), _read_totals(reads, "email", LOGIN)
     throughout = (start <= earliest) & (latest < end)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trailkeep.errors import VersioningError
 from trailkeep.functions.times import OPEN_END, Instant, instant
+from trailkeep.operators.joins import salted_lookup
 from trailkeep.operators.versioning.merge import recorded_until
 from trailkeep.operators.versioning.table import VersionedTable, has_duration, in_force
 
@@ -33,7 +34,8 @@ def started_later(table: VersionedTable, where: Column, at: Instant) -> DataFram
 def differences(table: VersionedTable, column: str, as_of: Instant) -> DataFrame:
     """Current rows with each ``past_value`` of theirs that differs, neither being null."""
     past = table.superseded_since(as_of).select(*table.keys, F.col(column).alias("past_value"))
-    return table.current.join(past, list(table.keys)).where(F.col(column) != F.col("past_value"))
+    paired = salted_lookup(past, table.current, table.keys, "inner")
+    return paired.where(F.col(column) != F.col("past_value"))
 
 
 def repair_columns(

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailkeep.functions.times import Instant, instant, seconds_between
-from trailkeep.operators.joins import lookup
+from trailkeep.functions.times import Instant, seconds_between
+from trailkeep.operators.joins import lookup, salted_lookup
 from trailkeep.operators.ordered import GroupOrder
 from trailkeep.operators.versioning.table import PERIOD, VersionedTable, has_duration
 
@@ -88,8 +88,8 @@ def set_aside(judged: DataFrame) -> DataFrame:
 
 def retained_history(table: VersionedTable, cutoff: Instant) -> DataFrame:
     """The history that reads as of ``cutoff`` or later need, for the keys that still exist."""
-    recent = table.history.where(F.col("sys_end") > instant(cutoff))
-    return recent.join(table.current, list(table.keys), "left_semi")
+    recent = table.ended_after(cutoff)
+    return salted_lookup(recent, table.current.select(*table.keys), table.keys, "left_semi")
 
 
 def lifetime_quantiles(

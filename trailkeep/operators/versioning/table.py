@@ -112,7 +112,11 @@ class VersionedTable:
         """The history rows in force at an instant: all that sets that past apart from today."""
         if not self.versioning:
             raise VersioningError("the past cannot be read while the history is detached")
-        versions = self._history_as_given.where(in_force(instant(at)))
+        return self.ended_after(at).where(F.col("sys_start") <= instant(at))
+
+    def ended_after(self, at: Instant) -> DataFrame:
+        """The history rows that ended later than an instant."""
+        versions = self._history_as_given.where(F.col("sys_end") > instant(at))
         if END_YEAR in versions.columns:
             return versions.where(F.col(END_YEAR) >= F.year(instant(at))).drop(END_YEAR)
         return versions

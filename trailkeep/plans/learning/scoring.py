@@ -46,8 +46,8 @@ def access_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each login's habits from the archive; rank the sessions not archived yet by oddness."""
     archive, log = read_tables(spark, data_dir, "audit_archive", "audit_log")
     baseline = SessionBaseline.learn(archive, Store(spark, scratch_folder(spark, "baseline")))
-    records = log.select(*RECORD_ID, *ARCHIVE_COLUMNS).drop("statement").distinct()
-    return baseline.rank(checkpointed(new_records(records, archive)))
+    records = log.select(*RECORD_ID, *ARCHIVE_COLUMNS).drop("statement")
+    return baseline.rank(checkpointed(new_records(records, archive).distinct()))
 
 
 def login_peer_groups(spark: SparkSession, data_dir: str, groups: int = 12) -> DataFrame:
