@@ -1,4 +1,4 @@
-"""What Spark makes of the jobs: pruned scans, trimmed rankings and split hot keys."""
+"""What Spark makes of the jobs: pruned scans, trimmed rankings, split hot keys, lost executors."""
 
 import re
 from datetime import timedelta
@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import day, people, record, table, version
+from tests.compare import assert_matches_sql
 from trailkeep import Archive, StoredTable
 from trailkeep.operators.audit.reports import browse
 from trailkeep.operators.joins import lookup
 from trailkeep.plans.catalog import all_plans
+from trailkeep.plans.security import sql as security_sql
 
 PLANS = all_plans()
 
@@ -87,3 +89,13 @@ def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path, with_settings,
     with with_settings(LIKE_A_LARGE_JOB | small):
         Archive.create(rows, str(tmp_path), clustered)
     assert len(list(tmp_path.rglob("*.parquet"))) > 3
+
+
+@pytest.mark.parametrize("name", ["role_closure", "key_chain"])
+def test_iterated_results_outlive_the_executors_that_made_them(spark, awkward_dir, name):
+    result = PLANS[name](spark, awkward_dir)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        executor.blockManager().removeRdd(cached)
+    assert_matches_sql(result, awkward_dir, getattr(security_sql, name.upper()))

@@ -73,8 +73,9 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float = 0.
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw up to ``size`` distinct rows per stratum, adding ``draw_no`` and ``stratum_rows``.
 
-    The rows with the smallest seeded hash are drawn, so row order and retries change nothing,
-    and every task discards all but its own best rows before the ranking is shuffled.
+    The rows with the smallest seeded hash are drawn, so row order and retries change nothing. Up
+    to a size of ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000), every task discards all
+    but its own best rows before the ranking is shuffled.
     """
     population = rows.distinct()
     # The hash skips nulls, so where they are is hashed as well.
