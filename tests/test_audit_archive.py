@@ -100,11 +100,11 @@ def test_a_deduplicating_load_takes_the_first_record_of_a_chosen_key(archive, lo
         record(day(2), "first", offset=1, session_id=60),
         record(day(2), "archived key", offset=0),
     )
-    options = LoadOptions(load.OnePerNewKey(["event_time", "session_id"]))
+    options = LoadOptions(load.OnePerNewKey(["event_time", "session_id", "server_principal_sid"]))
     for _ in range(2):
         load.load_records(archive, records, options)
         assert statements(archive.rows_since(1)) == ["first"]
-        assert rows_of(archive.store.read(load.DROPPED)) == [(day(2), 60, 1)]
+        assert rows_of(archive.store.read(load.DROPPED)) == [(day(2), 60, None, 1)]
 
 
 def test_a_load_key_needs_the_event_time():
@@ -172,6 +172,7 @@ def test_rows_stay_hot_until_their_copy_is_complete(archive, cold, monkeypatch):
 
 
 def test_a_load_skips_what_was_moved_to_another_tier(archive, cold, log):
+    options = LoadOptions(other_tiers=[cold.store.location])
     maintenance.move_to_cold(archive, cold, date(2020, 1, 5))
-    load.load_records(archive, log(record(day(2), "old")), LoadOptions(other_tiers=[cold]))
+    load.load_records(archive, log(record(day(2), "old")), options)
     assert statements(archive.rows()) == ["recent"]

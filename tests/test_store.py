@@ -53,6 +53,18 @@ def test_an_outdated_writer_can_neither_commit_nor_sweep(spark, store, pairs):
     assert rows_of(Store(spark, store.location).read("a")) == [("other", 5)]
 
 
+def test_a_sweep_spares_a_commit_that_is_under_way(spark, store, pairs, monkeypatch):
+    create_text = folders.create_text
+
+    def sweep_first(*args):
+        Store(spark, store.location).sweep()
+        create_text(*args)
+
+    monkeypatch.setattr(folders, "create_text", sweep_first)
+    store.commit(Replace("a", pairs(("new", 9))))
+    assert rows_of(store.read("a")) == [("new", 9)]
+
+
 def test_rows_of_another_type_are_refused(store, pairs):
     with pytest.raises(StoreError, match="'v'"):
         store.commit(Append("a", pairs(("y", 3)).withColumn("v", F.lit("3"))))

@@ -42,22 +42,21 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     _emit(all_plans()[args.plan](spark, args.data_dir, **dict(args.set)), args.output)
 
 
-def _load_options(spark: SparkSession, args: Arguments) -> load.LoadOptions:
+def _load_options(args: Arguments) -> load.LoadOptions:
     rules = {"all": load.AllNewKeys, "one-per-key": load.OnePerNewKey, "lost": load.LostEvents}
-    tiers = [Archive.open(spark, location) for location in args.cold]
-    return load.LoadOptions(rules[args.rule](), args.strict, tiers)
+    return load.LoadOptions(rules[args.rule](), args.strict, args.cold)
 
 
 def _load_audit(spark: SparkSession, args: Arguments) -> None:
     """Load the log's new records into the archive, once."""
-    options = _load_options(spark, args)
+    options = _load_options(args)
     print(load.load_log(spark, args.log, args.archive, args.pattern, args.format, options))
 
 
 def _follow_audit(spark: SparkSession, args: Arguments) -> None:
     """Load new log files into the archive as they appear."""
     run = StreamRun(args.checkpoint, args.interval, args.until_caught_up)
-    options = _load_options(spark, args)
+    options = _load_options(args)
     start_load(spark, args.log, args.archive, run, args.pattern, options).awaitTermination()
 
 

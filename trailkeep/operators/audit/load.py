@@ -22,7 +22,7 @@ from trailkeep.operators.audit.validation import (
     require_valid,
     valid_records,
 )
-from trailkeep.operators.joins import salted_lookup
+from trailkeep.operators.joins import lookup, salted_lookup
 from trailkeep.schemas import ARCHIVE_COLUMNS, LOAD_KEY, RECORD_ID
 from trailkeep.sources.log_files import AUDIT_FILES, MAX_FILE_BYTES, read_log, scan_log
 from trailkeep.sources.store import Append, Change, Store
@@ -77,7 +77,7 @@ class OnePerNewKey(AllNewKeys):
         return [Append(DROPPED, self._unarchived(shared, archived))]
 
     def _unarchived(self, per_key: DataFrame, archived: DataFrame) -> DataFrame:
-        return per_key.join(archived.select(*self.keys).distinct(), list(self.keys), "left_anti")
+        return lookup(per_key, archived.select(*self.keys).distinct(), self.keys, "left_anti")
 
 
 class LostEvents(AllNewKeys):
@@ -97,13 +97,13 @@ class LostEvents(AllNewKeys):
 class LoadOptions:
     """How a load treats its input.
 
-    ``strict`` fails on any invalid record before appending. ``other_tiers`` are archives that
-    old rows were moved to; their keys count as loaded too.
+    ``strict`` fails on any invalid record before appending. ``other_tiers`` are the locations of
+    archives that old rows are moved to; their keys count as loaded too.
     """
 
     rule: AllNewKeys = AllNewKeys()
     strict: bool = False
-    other_tiers: Sequence[Archive] = ()
+    other_tiers: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -161,7 +161,7 @@ def load_staged(
     if options.strict and rejected:
         require_valid(rejected_records(stage))
     with _step("append"):
-        tiers = [archive, *options.other_tiers]
+        tiers = [archive, *(Archive.open(stage.sparkSession, at) for at in options.other_tiers)]
         archived = reduce(DataFrame.unionByName, (tier.rows(dates) for tier in tiers))
         valid = valid_records(stage)
         if staged <= SMALL_STAGE_ROWS:

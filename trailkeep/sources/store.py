@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 # Readers resolve upserts with a join. After this many, the dataset is rewritten without them.
 MAX_UPSERTS = 32
 
+# The folder labels of this process's unfinished commits, which no thread may sweep away.
+_under_way: set[str] = set()
+
 
 @dataclass(frozen=True, eq=False)
 class Append:
@@ -142,11 +145,15 @@ class Store:
 
         A commit made ``afresh`` keeps none of the store's earlier datasets and properties.
         """
-        writes = self._write_all(changes)
-        datasets, kept = ({}, {}) if afresh else (dict(self._datasets), self.properties)
-        for change, new_folders in zip(changes, writes):
-            datasets[change.name] = _changed(datasets.get(change.name), change, new_folders)
-        self._publish(datasets, {**kept, **(properties or {})})
+        label = folders.unique_name(f"write={self.commit_no + 1:09d}")
+        _under_way.add(label)
+        try:
+            datasets, kept = ({}, {}) if afresh else (dict(self._datasets), self.properties)
+            for change, new_folders in zip(changes, self._write_all(label, changes)):
+                datasets[change.name] = _changed(datasets.get(change.name), change, new_folders)
+            self._publish(datasets, {**kept, **(properties or {})})
+        finally:
+            _under_way.remove(label)
         if crowded := [name for name, d in datasets.items() if len(d.upserts) > MAX_UPSERTS]:
             self.commit(*self.folded(crowded))
 
@@ -167,9 +174,8 @@ class Store:
         deleting them is left to whoever owns the storage. Looking for ``cleared_partitions``
         takes a listing of every write. Frames read before the latest commit may stop working.
         """
-        superseded_manifests = self._require_latest()[:-1]
         unused = self._unused_folders(cleared_partitions)
-        for manifest in superseded_manifests:
+        for manifest in self._require_latest()[:-1]:
             folders.remove_own(self.spark, manifest)
         leftovers = [path for path in unused if not folders.remove_own(self.spark, path)]
         if leftovers:
@@ -202,9 +208,8 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in chosen))
 
-    def _write_all(self, changes: Sequence[Change]) -> list[list[str]]:
+    def _write_all(self, label: str, changes: Sequence[Change]) -> list[list[str]]:
         """The new folders of each change; if one write fails, those of all are removed."""
-        label = folders.unique_name(f"write={self.commit_no + 1:09d}")
         try:
             return side_by_side(self.spark, partial(self._write, label), changes)
         except Exception:
@@ -252,6 +257,8 @@ class Store:
             used = set(self._datasets[name].folders if name in self else ())
             used_writes = {folder.partition("/")[0] for folder in used}
             for write in folders.names_in(self.spark, base):
+                if write.rpartition("-")[0] in _under_way:
+                    continue
                 if write not in used_writes:
                     unused.append(f"{base}/{write}")
                 elif cleared_partitions:
