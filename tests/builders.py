@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from trailkeep import VersionedTable
 from trailkeep.schemas import TABLES
+from trailkeep.sources.log_files import AUDIT_NAME
 
 OPEN = datetime.max
 
@@ -36,9 +37,9 @@ def _from_dicts(spark: SparkSession, schema: StructType, rows: list[dict]) -> Da
 
 
 def deliver(folder: Path, name: str, rows: list[dict]) -> str:
-    """Add a Parquet file with rows of an input table to a folder."""
+    """Add a Parquet file with rows of an input table to a folder, named like the audit's own."""
     folder.mkdir(exist_ok=True)
-    path = folder / f"{len(list(folder.iterdir()))}.parquet"
+    path = folder / f"{AUDIT_NAME}_{len(list(folder.iterdir()))}.parquet"
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name])), path)
     return str(folder)
 

@@ -43,6 +43,14 @@ def with_settings(spark):
     return partial(overridden, spark)
 
 
+@pytest.fixture
+def shared_dir(tmp_path, with_settings):
+    """A ``spark.checkpoint.dir`` of the test's own."""
+    with with_settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with with_settings({"spark.checkpoint.dir": str(tmp_path / "shared")}):
+            yield tmp_path / "shared"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

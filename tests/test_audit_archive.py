@@ -10,7 +10,7 @@ from tests.builders import day, deliver, record, table, values_on_disk
 from tests.compare import bag, rows_of
 from trailkeep import Archive
 from trailkeep.errors import InvalidRecords, LoadFailed, StoreError
-from trailkeep.operators.audit import exports, load, maintenance
+from trailkeep.operators.audit import events, exports, load, maintenance
 from trailkeep.operators.audit.load import LoadOptions
 from trailkeep.schemas import ARCHIVE_COLUMNS
 from trailkeep.sources import folders
@@ -39,15 +39,15 @@ def statements(rows) -> list[str]:
 def test_the_first_load_creates_the_archive(spark, tmp_path):
     records = [record(day(1), "own"), record(day(2), "other", file_name="SignIns")]
     folder, location = deliver(tmp_path / "log", "audit_log", records), str(tmp_path / "archive")
-    report = load.load_log(spark, folder, location)
+    report = load.load_log_table(spark, folder, location)
     created = Archive.open(spark, location)
     assert (report.staged, report.rejected) == (1, 0)
     assert created.columns == list(ARCHIVE_COLUMNS) and statements(created.rows()) == ["own"]
 
 
-@pytest.mark.parametrize("small_stage_rows", [0, 100])
-def test_only_the_key_decides_what_is_new(archive, log, monkeypatch, small_stage_rows):
-    monkeypatch.setattr(load, "SMALL_STAGE_ROWS", small_stage_rows)
+@pytest.mark.parametrize("time_cells", [1, 4, 100])
+def test_only_the_key_decides_what_is_new(archive, log, monkeypatch, time_cells):
+    monkeypatch.setattr(events, "MAX_TIME_CELLS", time_cells)
     records = log(
         record(day(2), "same key"),
         record(day(2), "second piece", sequence_number=2),
@@ -171,8 +171,34 @@ def test_rows_stay_hot_until_their_copy_is_complete(archive, cold, monkeypatch):
     assert statements(cold.rows()) == ["old", "old"]
 
 
-def test_a_load_skips_what_was_moved_to_another_tier(archive, cold, log):
-    options = LoadOptions(other_tiers=[cold.store.location])
+def test_a_default_load_skips_what_was_moved_even_twice(spark, tmp_path, archive, cold, log):
     maintenance.move_to_cold(archive, cold, date(2020, 1, 5))
-    load.load_records(archive, log(record(day(2), "old")), options)
+    frozen = Archive.open_or_create(spark, str(tmp_path / "frozen"))
+    maintenance.move_to_cold(cold, frozen, date(2020, 1, 5))
+    reopened = Archive.open(spark, archive.store.location)
+    load.load_records(reopened, log(record(day(2), "old"), record(day(2, 1), "late")))
+    assert statements(reopened.rows()) == ["late", "recent"]
+
+
+def test_a_load_skips_the_keys_of_a_tier_that_it_is_told_about(archive, cold, log):
+    options = LoadOptions(other_tiers=[archive.store.location])
+    load.load_records(cold, log(record(day(2), "old"), record(day(3), "new")), options)
+    assert statements(cold.rows()) == ["new"]
+
+
+def test_a_load_fails_if_its_cold_tier_cannot_be_read(tmp_path, archive, cold, log):
+    maintenance.move_to_cold(archive, cold, date(2020, 1, 5))
+    (tmp_path / "cold").rename(tmp_path / "unmounted")
+    with pytest.raises(LoadFailed):
+        load.load_records(archive, log(record(day(9), "new")))
     assert statements(archive.rows()) == ["recent"]
+
+
+def test_a_load_opens_only_the_files_that_its_wildcard_names(spark, tmp_path, archive):
+    records = [record(day(9), "own", file_name=None), record(None, file_name=None)]
+    folder, location = deliver(tmp_path / "log", "audit_log", records), archive.store.location
+    (tmp_path / "log" / "notes.txt").write_text("not Parquet")
+    assert load.load_log(spark, folder, location, "Nothing*").staged == 0
+    assert load.load_log(spark, folder, location).staged == 1
+    (rejected,) = Archive.open(spark, location).store.read(load.QUARANTINE).collect()
+    assert rejected.file_name.endswith("ObjectAccessLog_0.parquet")

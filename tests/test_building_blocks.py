@@ -47,9 +47,10 @@ def test_running_aggregates_do_not_depend_on_slicing(spark, with_settings, min_s
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_salted_lookup_keeps_and_spreads_all_copies(spark, with_settings, how):
+@pytest.mark.parametrize("files", [1, 8])
+def test_a_salted_lookup_keeps_and_spreads_all_copies(spark, with_settings, how, files):
     keys = [*300 * [None, -1, -2], *range(100)]
-    rows = frame(spark, "k int", [(key,) for key in keys]).repartition(8)
+    rows = frame(spark, "k int", [(key,) for key in keys]).repartition(files)
     known = frame(spark, "k bigint, v int", [(key, 1) for key in (None, -1, *range(50))])
     unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with with_settings({MIN_SLICE_ROWS_SETTING: "10", **unaided}):

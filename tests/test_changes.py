@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from tests.builders import day, people, record, table, version
 from tests.compare import bag, rows_of
 from trailkeep import VersionedTable
+from trailkeep.operators import joins
 from trailkeep.operators.versioning import changes
 
 
@@ -64,3 +65,10 @@ def test_a_lookup_concerns_whoever_held_the_address_then(spark):
         (2, "ann", 2, day(5), day(7)),
         (3, "ann", 4, day(2), day(7)),
     ]
+
+
+def test_the_pairs_of_rival_versions_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_LANE", 100)
+    rivals = [version(1, f"{at}-{n}", day(at), day(at + 1)) for at in (1, 2) for n in range(40)]
+    placed = bag(changes.change_log(people(spark, [], rivals)).select(F.spark_partition_id()))
+    assert sum(placed.values()) == 1600 and max(placed.values()) < 800

@@ -3,9 +3,8 @@ import shutil
 import pytest
 
 from tests.builders import change, day, deliver, people, record, table, values_on_disk, version
-from trailkeep import Archive, DataKey, StoredTable
+from trailkeep import Archive, StoredTable
 from trailkeep.cli import FOLDERS_LEFT, REFUSED, main
-from trailkeep.operators.encryption import encrypt_with_version
 from trailkeep.plans.catalog import all_plans
 
 
@@ -54,7 +53,7 @@ def test_an_archive_from_load_to_cold_storage(run, spark, tmp_path):
     assert run("follow-audit", log, hot, tmp_path / "progress", "--until-caught-up") == 0
     assert run("compact", hot, "--date", "2020-01-03") == 0
     assert run("move-to-cold", hot, cold, "--before", "2020-01-02") == 0
-    assert run("load-audit", log, hot, "--cold", cold) == 0
+    assert run("load-audit", log, hot) == 0
     dates = [Archive.open(spark, str(tier)).dates() for tier in (cold, hot)]
     assert dates == [["2020-01-01"], ["2020-01-03"]]
 
@@ -64,13 +63,56 @@ def test_encrypting_decrypting_and_rotating(run, spark, tmp_path):
     old, new = tmp_path / "old.bin", tmp_path / "new.bin"
     old.write_bytes(b"1" * 16)
     new.write_bytes(b"2" * 16)
-    plain, sealed, opened, archive = (tmp_path / name for name in "abcd")
+    plain, sealed, opened, source, archive = (tmp_path / name for name in "abcde")
     StoredTable.create(people(spark, [version(1, "Ann", day(1))]), str(plain))
     assert run("encrypt-table", plain, sealed, old) == 0
     assert run("decrypt-table", sealed, opened, old) == 0
     assert values_on_disk(sealed, "first_name") != values_on_disk(opened, "first_name") == ["Ann"]
+    update = ("update", sealed, "--where", "true", "--set", "first_name=upper(first_name)")
+    assert run(*update) == run(*update, "--key-file", new) == REFUSED
+    assert run(*update, "--key-file", old) == 0
+    assert run("read", sealed, "--key-file", old, "--output", tmp_path / "now") == 0
+    assert values_on_disk(tmp_path / "now", "first_name") == ["ANN"]
 
     rows = table(spark, "audit_archive", [record(day(1))])
-    Archive.create(encrypt_with_version(rows, ["statement"], DataKey(b"1" * 16)), str(archive))
+    Archive.create(rows, str(source))
+    assert run("encrypt-archive", source, archive, old) == 0
     assert run("rotate-key", archive, old, new, "--new-version", 2) == 0
-    assert values_on_disk(archive, "key_version") == [2]
+    log = deliver(tmp_path / "log", "audit_log", [record(day(2))])
+    assert run("load-audit", log, archive) == REFUSED
+    assert run("load-audit", log, archive, "--key-file", new, "--key-version", 2) == 0
+    assert values_on_disk(archive, "key_version") == [2, 2]
+
+
+def test_updating_browsing_detaching_and_attaching(run, spark, tmp_path):
+    stored = tmp_path / "stored"
+    StoredTable.create(people(spark, [version(1, "Richard", day(1))]), str(stored))
+
+    def rename(old: str, new: str, at: int) -> None:
+        where, assignment = f"first_name = '{old}'", f"first_name='{new}'"
+        assert run("update", stored, "--where", where, "--set", assignment, "--at", day(at)) == 0
+
+    def recorded_ends(output: str) -> list:
+        assert run("history", stored, "--output", tmp_path / output) == 0
+        return sorted(values_on_disk(tmp_path / output, "sys_end"))
+
+    rename("Richard", "Ricky", 2)
+    assert run("detach", stored) == 0
+    rename("Ricky", "Richard", 3)
+    assert recorded_ends("detached") == [day(2)]
+    assert run("read", stored, "--as-of", day(1)) == REFUSED
+    assert run("attach", stored) == 0
+    rename("Richard", "Ricky", 4)
+    assert recorded_ends("attached") == [day(2), day(4)]
+
+    subjects = deliver(tmp_path / "subjects", "persons", [{"person_id": 1}])
+    assert run("erase", subjects, stored) == run("leftovers", stored) == 0
+    assert values_on_disk(stored, "first_name") == []
+
+
+def test_attaching_reports_what_forbids_it(run, spark, tmp_path):
+    subject = people(spark, [version(1, "new", day(5))], [version(1, "old", day(1), day(9))])
+    StoredTable.create(subject, str(tmp_path / "stored"))
+    assert run("detach", tmp_path / "stored") == 0
+    assert run("attach", tmp_path / "stored", "--output", tmp_path / "faults") == REFUSED
+    assert values_on_disk(tmp_path / "faults", "violation") == ["overlap"]

@@ -5,10 +5,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import day, frame, people, record, table, values_on_disk, version
+from tests.builders import change, day, frame, people, record, table, values_on_disk, version
 from tests.compare import bag, rows_of
 from trailkeep import Archive, DataKey, Store, StoredTable
+from trailkeep.errors import WrongKey
+from trailkeep.functions import ciphers
 from trailkeep.operators import encryption
+from trailkeep.operators.audit.archive import QUARANTINE
+from trailkeep.operators.audit.load import LoadOptions, load_records
+from trailkeep.operators.versioning import edits
+from trailkeep.sources import folders
 
 # These keys are made up for the tests.
 OLD_KEY = DataKey(b"test-key-number1", version=1)
@@ -21,6 +27,12 @@ def sealed_table(spark, tmp_path):
     return StoredTable.create(encryption.encrypt_table(plain, OLD_KEY), str(tmp_path / "sealed"))
 
 
+@pytest.fixture
+def nothing_removed(shared_dir, monkeypatch):
+    """Keeps stages and interim tables, so that a test can look into them."""
+    monkeypatch.setattr(folders, "remove_own", lambda *_: False)
+
+
 @pytest.mark.parametrize("secret", [b"", b"x" * 15, b"x" * 32, "x" * 16])
 def test_a_key_must_be_16_bytes(secret):
     with pytest.raises(ValueError):
@@ -35,9 +47,9 @@ def test_values_and_types_come_back_exactly(spark):
         (None,) * 7,
     ]
     plain = frame(spark, ddl, rows)
-    sealed = encryption.encrypt_columns(plain, plain.columns, OLD_KEY)
+    sealed = ciphers.encrypt_columns(plain, plain.columns, OLD_KEY)
     assert {kind for _, kind in sealed.dtypes} == {"binary"}
-    opened = encryption.decrypt_columns(sealed, OLD_KEY)
+    opened = ciphers.decrypt_columns(sealed, OLD_KEY)
     assert opened.schema == plain.schema and bag(opened) == bag(plain)
 
 
@@ -45,13 +57,13 @@ def test_columns_that_could_not_come_back_are_refused(spark):
     rows = frame(spark, "s string, nested array<string>", [])
     for columns in (["nested"], ["unknown"], ["s"]):
         with pytest.raises(ValueError):
-            encryption.encrypt_columns(
-                encryption.encrypt_columns(rows, ["s"], OLD_KEY), columns, OLD_KEY
+            ciphers.encrypt_columns(
+                ciphers.encrypt_columns(rows, ["s"], OLD_KEY), columns, OLD_KEY
             )
 
 
 def test_neither_key_nor_plain_text_shows_in_files_or_plans(tmp_path, sealed_table, capsys):
-    opened = encryption.decrypt_columns(sealed_table.table.current, OLD_KEY)
+    opened = ciphers.decrypt_columns(sealed_table.table.current, OLD_KEY)
     opened.count()
     for mode in ("extended", "formatted", "codegen"):
         opened.explain(mode=mode)
@@ -80,22 +92,76 @@ def test_an_altered_value_fails(sealed_table):
     longer = F.concat("first_name", F.lit(b"\x00"))
     altered = rows.select(longer.alias("first_name", metadata=rows.schema["first_name"].metadata))
     with pytest.raises(PySparkException):
-        encryption.decrypt_columns(altered, OLD_KEY).collect()
+        ciphers.decrypt_columns(altered, OLD_KEY).collect()
 
 
 def test_a_stopped_rotation_stays_readable_and_resumes(spark, tmp_path):
     texts = {1: "first", 2: "", 3: None}
     rows = table(spark, "audit_archive", 2 * [record(day(n), text) for n, text in texts.items()])
-    sealed = encryption.encrypt_with_version(rows, ["statement"], OLD_KEY)
+    sealed = ciphers.encrypt_with_version(rows, ["statement"], OLD_KEY)
     next(encryption.rotation_steps(Archive.create(sealed, str(tmp_path)), OLD_KEY, NEW_KEY, 1))
 
     archive = Archive.open(spark, str(tmp_path))
     assert bag(archive.rows().select("key_version")) == {(1,): 4, (2,): 2}
-    mixed = encryption.decrypt_by_version(archive.rows(), [OLD_KEY, NEW_KEY])
+    mixed = ciphers.decrypt_by_version(archive.rows(), [OLD_KEY, NEW_KEY])
     assert bag(mixed.select(*rows.columns)) == bag(rows)
 
     assert encryption.rotate_key(archive, OLD_KEY, NEW_KEY) == []
-    rotated = encryption.decrypt_columns(archive.rows(), NEW_KEY)
+    rotated = ciphers.decrypt_columns(archive.rows(), NEW_KEY)
     assert bag(rotated.select(*rows.columns)) == bag(rows)
     on_disk = frame(spark, "v binary", [(v,) for v in values_on_disk(tmp_path, "statement")])
     assert bag(on_disk.select(F.try_aes_decrypt("v", F.lit(OLD_KEY.secret)))) == {(None,): 6}
+
+
+def test_edits_with_the_key_store_no_plain_value(spark, tmp_path, sealed_table, nothing_removed):
+    sealed_table.update(F.col("first_name") == "Annabel", {"first_name": F.lit("Bad")}, day(4), OLD_KEY)
+    sealed_table.repair(["first_name"], day(3), day(5), OLD_KEY)
+    sealed_table.repair(["first_name"], day(3), day(6), OLD_KEY)
+    feed = 2 * [change(1, 2, "I", day(7), "Bo"), change(2, 1, "U", day(1), "Stale")]
+    sealed_table.merge(table(spark, "person_changes", feed), OLD_KEY)
+    versions = sealed_table.decrypted(OLD_KEY).all_versions().select(F.day("sys_start"), "first_name")
+    expected = [(1, "Annie"), (2, "Annabel"), (4, "Bad"), (5, "Annabel"), (7, "Bo")]
+    assert sorted(rows_of(versions)) == expected
+    assert any((tmp_path / "shared").rglob("*.parquet"))
+    assert not any(isinstance(name, str) for name in values_on_disk(tmp_path, "first_name"))
+
+
+def test_a_repair_decrypts_only_after_its_shuffles(sealed_table, with_settings, capsys):
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        edits.repair_columns(sealed_table.decrypted(OLD_KEY), ["first_name"], day(1), day(3)).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert len(shuffles) == 2 and all("REPARTITION_BY_COL" in line for line in shuffles)
+
+
+@pytest.mark.parametrize("key", [None, DataKey(NEW_KEY.secret)])
+def test_edits_without_the_right_key_change_nothing(spark, sealed_table, key):
+    feed = table(spark, "person_changes", [change(1, 2, "I", day(7), "Bo")])
+    for edit in (
+        lambda: sealed_table.update(F.lit(True), {"first_name": F.lit("Bad")}, day(4), key),
+        lambda: sealed_table.repair(["first_name"], day(1), day(4), key),
+        lambda: sealed_table.merge(feed, key),
+        lambda: edits.repair_columns(sealed_table.table, ["first_name"], day(1), day(4)),
+    ):
+        with pytest.raises(WrongKey):
+            edit()
+    assert Store(spark, sealed_table.store.location).commit_no == 1
+
+
+def test_loads_need_the_present_key_and_store_no_plain_text(spark, tmp_path, nothing_removed):
+    rows = table(spark, "audit_archive", [record(day(1), "old")])
+    archive = encryption.encrypt_archive(rows, str(tmp_path / "archive"), OLD_KEY)
+    log = table(spark, "audit_log", [record(day(1)), record(day(2), "new"), record(None, "invalid")])
+    load_records(archive, log, LoadOptions(key=OLD_KEY))
+    encryption.rotate_key(archive, OLD_KEY, NEW_KEY)
+    for key in (None, OLD_KEY):
+        with pytest.raises(WrongKey):
+            load_records(archive, log, LoadOptions(key=key))
+    load_records(archive, log, LoadOptions(key=NEW_KEY))
+
+    def texts(stored) -> list[tuple]:
+        return sorted(rows_of(ciphers.decrypt_columns(stored, NEW_KEY).select("statement", "key_version")))
+
+    assert texts(archive.rows()) == [("new", 2), ("old", 2)]
+    assert texts(archive.store.read(QUARANTINE)) == [("invalid", 2)]
+    staged = [reject["statement"] for reject in values_on_disk(tmp_path, "reject") if reject]
+    assert staged and {type(text) for text in staged + values_on_disk(tmp_path, "statement")} == {bytes}

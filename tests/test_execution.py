@@ -53,6 +53,13 @@ def test_the_file_pattern_reaches_the_scan(spark, sample_dir, explained):
     assert "struct<event_time:timestamp_ntz,sequence_number:int>" in plan
 
 
+@pytest.mark.parametrize("name", ["audit_new_records", "audit_reconcile"])
+def test_the_archive_is_narrowed_before_its_shuffle(spark, sample_dir, with_settings, explained, name):
+    with with_settings(LIKE_A_LARGE_JOB):
+        plan = explained(PLANS[name](spark, sample_dir))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*FileScan .*audit_archive", plan)
+
+
 @pytest.mark.parametrize("name", ["audit_top_objects", "audit_review_sample", "audit_reconcile"])
 def test_rankings_are_trimmed_before_they_are_shuffled(spark, sample_dir, explained, name):
     assert re.search(r"WindowGroupLimit .*Partial", explained(PLANS[name](spark, sample_dir)))

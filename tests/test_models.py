@@ -121,6 +121,37 @@ def test_fewer_profiles_than_groups_are_grouped_perfectly(spark, tmp_path, schem
     assert all(distance == 0 for _, distance in groups)
 
 
+def test_fewer_logins_than_groups_over_many_schemas(spark, sample_dir, tmp_path):
+    archive, login = read_table(spark, sample_dir, "audit_archive"), "server_principal_name"
+    busiest = archive.dropna(subset=login).groupBy(login).count().orderBy(F.desc("count")).limit(8)
+    found = find_peer_groups(archive.join(busiest, login), str(tmp_path / "means")).members
+    assert sorted(bag(found.select("peer_group")).values()) == 8 * [1]
+
+
+def test_rare_schemas_tell_profiles_apart_however_many_there_are(spark, tmp_path):
+    uses = [(f"wide {n}", f"common {schema}") for n in range(3) for schema in range(1200)]
+    uses += [(f"{team} {n}", f"rare {team}") for team in "abcdefgh" for n in range(2)]
+    rows = [record(day(1), server_principal_name=login, schema_name=name) for login, name in uses]
+    found = find_peer_groups(table(spark, "audit_archive", rows), str(tmp_path / "means")).members
+    assert sorted(bag(found.select("peer_group")).values()) == [*8 * [2], 3]
+
+
+def test_a_larger_read_scores_higher_at_any_size(spark, tmp_path):
+    def read(session: int, rows: int) -> dict:
+        return record(day(1, 12), session_id=session, additional_information=f"<rows>{rows}</rows>")
+
+    usual = table(spark, "audit_archive", [read(n, 10) for n in range(9)])
+    baseline = SessionBaseline.learn(usual, Store(spark, str(tmp_path)))
+    reads = [read(digits, 10**digits - 1) for digits in (1, 12, 13, 19, 400)]
+    ranked = baseline.rank(table(spark, "audit_archive", 2 * reads))
+    assert [row.session_id for row in ranked.collect()] == [400, 19, 13, 12, 1]
+
+
+def test_the_denial_model_gives_the_same_risks_twice(spark, awkward_dir):
+    first, second = (bag(scoring.denial_risk_model(spark, awkward_dir)) for _ in range(2))
+    assert first and first == second
+
+
 def test_mined_roles_cover_all_use_and_grant_nothing_that_nobody_used(spark, data_dir):
     proposal = propose_roles(*read_tables(spark, data_dir, "audit_archive", "db_inventory"))
     allowed = effective_permissions(proposal.members(), proposal.grants())

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.builders import frame, values_on_disk
 from tests.compare import bag, rows_of
 from trailkeep.errors import StoreError
-from trailkeep.sources import folders
-from trailkeep.sources import store as store_module
-from trailkeep.sources.store import Append, Clear, Replace, Store, Upsert
+from trailkeep.sources import datasets, folders
+from trailkeep.sources.datasets import Append, Clear, Replace, Upsert
+from trailkeep.sources.store import Store
 
 
 @pytest.fixture
@@ -78,7 +78,7 @@ def test_upserts_supersede_delete_and_revive_keys(store, pairs):
 
 
 def test_many_upserts_are_folded_into_one_write(tmp_path, store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(datasets, "MAX_FOLDERS", 3)
     for value in (3, 4, 5):
         store.commit(Upsert("a", pairs(("x", value)), ["k"]))
     store.sweep()
@@ -92,7 +92,7 @@ def test_partitions_are_read_and_cleared_on_their_own(spark, tmp_path):
     assert rows_of(store.read("a", [second])) == [(second, 2)]
     store.commit(Clear("a", [first]))
     assert store.partitions("a") == ["2020-01-02"]
-    assert store.sweep(cleared_partitions=True) == []
+    assert store.sweep() == []
     assert values_on_disk(tmp_path, "v") == [2]
 
 

@@ -5,9 +5,10 @@ from tests.builders import OPEN, change, day, people, table, values_on_disk, ver
 from tests.compare import bag, rows_of
 from trailkeep import Store, StoredTable
 from trailkeep.errors import InconsistentTable, StoreError, UnknownBackupSet, VersioningError
-from trailkeep.operators.versioning import backups, edits, history
+from trailkeep.operators.versioning import backups, changes, edits, history
 from trailkeep.operators.versioning.stored import CURRENT, REJECTED_CHANGES, SET_ASIDE_HISTORY
-from trailkeep.sources.store import Replace
+from trailkeep.sources.datasets import Replace
+from trailkeep.sources.folders import checkpointed, written
 
 
 @pytest.fixture
@@ -69,6 +70,24 @@ def test_retention_keeps_what_later_reads_of_living_people_need(tmp_path, stored
     assert stored.versioning
 
 
+def test_a_purge_removes_the_checkpoints_of_reports_and_lists_saved_ones(spark, shared_dir, stored):
+    unrelated = checkpointed(spark.range(3))
+    report = changes.mass_updates(stored.table, min_rows=1)
+    written(report, str(shared_dir / "report"))
+    assert values_on_disk(shared_dir, "new_value").count("Anna") > 1
+    assert stored.expire_history() == [f"file:{shared_dir}/report"]
+    assert values_on_disk(shared_dir, "new_value") == values_on_disk(shared_dir / "report", "new_value")
+    assert unrelated.count() == 3
+
+
+def test_retention_purges_the_quarantine_by_the_same_rule(spark, tmp_path, stored):
+    rejects = {"recent": (1, day(9)), "old": (1, day(2)), "deleted": (3, day(9)), "undated": (1, None)}
+    feed = [change(n, who, "?", at, name) for n, (name, (who, at)) in enumerate(rejects.items())]
+    stored.merge(table(spark, "person_changes", feed))
+    assert stored.expire_history(cutoff=day(3)) == []
+    assert names_on_disk(tmp_path) == ["Ann", "Anna", "Bo", "recent", "undated"]
+
+
 def test_a_damaged_history_is_reattached_only_once_mended(spark, tmp_path):
     overlapping = 2 * [version(1, "old", day(1), day(9))]
     subject = people(spark, [version(1, "new", day(5))], overlapping)

@@ -14,6 +14,7 @@ from trailkeep.errors import VersioningError
 from trailkeep.operators.audit.load import QUARANTINE
 from trailkeep.operators.versioning import edits
 from trailkeep.schemas import TABLES
+from trailkeep.sources import folders
 from trailkeep.streaming import audit, monitors, versioning
 from trailkeep.streaming.runtime import read_folder
 
@@ -35,16 +36,16 @@ class Rig:
     def catch_up(self, start) -> None:
         start(self.run).awaitTermination()
 
-    def catch_up_with_replay(self, start) -> None:
-        """Crash right after the batch is stored, so that the restart has to repeat it."""
-        commit = Store.commit
+    def catch_up_with_replay(self, start, owner=Store, step: str = "commit") -> None:
+        """Crash right after the step that stores a batch, so that the restart has to repeat it."""
+        store = getattr(owner, step)
 
-        def commit_and_crash(*args, **kwargs):
-            commit(*args, **kwargs)
+        def store_and_crash(*args, **kwargs):
+            store(*args, **kwargs)
             raise OSError("crashed before the batch was confirmed")
 
         with self.monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Store, "commit", commit_and_crash)
+            patch.setattr(owner, step, store_and_crash)
             self.catch_up(start)
         self.catch_up(start)
 
@@ -60,15 +61,17 @@ def rig(spark, tmp_path, monkeypatch):
 def test_captured_events_flow_through_bounded_files_into_the_archive(spark, tmp_path, rig):
     spec = {"database_name": "shop", "action_group": "OBJECT_ACCESS", "enabled": True}
     specs, log = table(spark, "audit_specs", [spec]), tmp_path / "log"
-    start = partial(audit.start_capture, rig.stream("audit_log"), specs, str(log), max_rows=2)
+    events = rig.stream("audit_log")
+    start = partial(audit.start_capture, events, specs, str(log), max_file_bytes=2048)
     rig.send("audit_log", *(record(day(n)) for n in (1, 2, 3)), record(day(4), schema_name="sys"))
-    rig.catch_up(start)
+    rig.catch_up_with_replay(start, folders, "rename")
     rig.send("audit_log", record(day(5)))
     on_a_timer = start(StreamRun(rig.run.checkpoint))
     on_a_timer.processAllAvailable()
     on_a_timer.stop()
-    assert max(pq.ParquetFile(path).metadata.num_rows for path in log.glob("*.parquet")) == 2
+    assert max(pq.ParquetFile(path).metadata.num_rows for path in log.rglob("*.parquet")) == 2
 
+    (log / "notes.txt").write_text("not Parquet")
     loading = StreamRun(str(tmp_path / "loading"), until_caught_up=True)
     audit.start_load(spark, str(log), rig.location, loading).awaitTermination()
     archived = Archive.open(spark, rig.location).rows().select(F.day("event_time"))
@@ -85,6 +88,12 @@ def test_a_replayed_load_adds_nothing(spark, rig):
     assert archive.store.read(QUARANTINE).count() == 1
 
 
+def test_a_stream_with_no_matching_file_loads_nothing(spark, rig):
+    folder = rig.send("audit_log", record(day(9)))
+    audit.start_load(spark, folder, rig.location, rig.run, "Missing").awaitTermination()
+    assert Archive.open(spark, rig.location).rows().isEmpty()
+
+
 def test_a_late_denial_revises_its_alert(rig):
     denials = {n: record(day(1, 0, n), offset=n, succeeded=False) for n in (1, 4, 5)}
     log = rig.stream("audit_log")

@@ -128,6 +128,13 @@ def test_a_rollback_never_inverts_a_period(damaged):
     consistency.require_consistent(damaged.apply(edits.rollback(damaged, actions, day(3))))
 
 
+@pytest.mark.parametrize("damaged_end", [OPEN, day(20)])
+def test_a_damaged_history_end_does_not_delay_a_rollback(spark, damaged_end):
+    subject = people(spark, [version(1, "bad", day(5))], [version(1, "good", day(1), damaged_end)])
+    edit = edits.rollback(subject, edits.rollback_actions(subject, day(2)), day(6))
+    assert periods(edit) == [("bad", day(5), day(6)), ("good", day(6), OPEN)]
+
+
 def test_an_undo_touches_only_the_rows_that_still_show_the_change(damaged):
     outcomes = edits.undo_outcomes(damaged, "first_name", day(5))
     edit = edits.undo(damaged, "first_name", outcomes, day(6))

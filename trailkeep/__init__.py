@@ -1,7 +1,7 @@
 """Row history, audit archives, security checks and encryption for large tables, on PySpark."""
 
+from trailkeep.functions.ciphers import DataKey
 from trailkeep.operators.audit.archive import Archive
-from trailkeep.operators.encryption import DataKey
 from trailkeep.operators.security.inventory import Inventory
 from trailkeep.operators.versioning.stored import StoredTable
 from trailkeep.operators.versioning.table import VersionedTable

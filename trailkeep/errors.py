@@ -17,6 +17,10 @@ class InconsistentTable(VersioningError):
     """Current rows and history do not form a sound versioned table."""
 
 
+class WrongKey(TrailkeepError):
+    """Encrypted data was to be changed without its key, or with another."""
+
+
 class UnknownBackupSet(TrailkeepError):
     """The backups hold no set with the requested number."""
 

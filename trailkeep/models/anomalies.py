@@ -22,8 +22,9 @@ from trailkeep.operators.audit.events import (
 from trailkeep.operators.audit.reports import sum_by_session
 from trailkeep.operators.joins import lookup, salted_lookup
 from trailkeep.operators.security.inventory import OWNER_USER
+from trailkeep.sources.datasets import Replace
 from trailkeep.sources.folders import checkpointed
-from trailkeep.sources.store import Replace, Store
+from trailkeep.sources.store import Store
 
 WORKING_HOURS = (6, 21)
 
@@ -39,11 +40,11 @@ _HABITS = "habits"
 
 
 def _measures() -> dict[str, Column]:
-    rows = F.regexp_extract("additional_information", r"<rows>([0-9]{1,12})</rows>", 1)
+    rows = F.regexp_extract("additional_information", r"<rows>([0-9]+)</rows>", 1)
     is_familiar = (F.col("first_used") < F.col("event_time")).eqNullSafe(True)
     return {
         "event_count": F.lit(1),
-        "rows_read": F.when(F.col("action_id") == "SEL", rows.try_cast("bigint")),
+        "rows_read": F.when(F.col("action_id") == "SEL", _finite(rows.try_cast("double"))),
         "unfamiliar": F.col("object_name").isNotNull() & ~is_familiar,
         "denied": is_denied(),
         "writes": is_write(),
@@ -53,6 +54,11 @@ def _measures() -> dict[str, Column]:
     }
 
 
+def _finite(amount: Column) -> Column:
+    """Keep a damaged count of hundreds of digits from making every sum infinite."""
+    return F.when(amount > 1e200, 1e200).otherwise(amount)
+
+
 def _scaled(measure: str) -> Column:
     """Amounts on a log scale; circumstances as shares, or a long session would count many times."""
     return F.col(measure) / F.col("event_count") if measure in _CIRCUMSTANCES else F.log1p(measure)

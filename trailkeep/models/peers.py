@@ -3,17 +3,17 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trailkeep.operators.audit.events import LOGIN, whole_events
-from trailkeep.operators.joins import lookup
+from trailkeep.operators.joins import lookup, salted_lookup
+from trailkeep.operators.ordered import GroupOrder
 from trailkeep.sources.folders import checkpointed, written
 
-# The most common schemas get an axis each for clustering; any others share these axes by hash.
-_MAX_AXES = 512
-_LOGINS_PER_TASK = 100_000
+_SHARES_PER_TASK = 100_000
 _MIN_TASKS = 8
 
 
@@ -30,7 +30,7 @@ def find_peer_groups(
 ) -> PeerGroups:
     """Cluster logins by their shares of events per schema, and save the groups' mean profiles.
 
-    Means and distances are exact over all schemas.
+    Every schema has an axis of its own, however many there are.
     """
     profiles = checkpointed(_profiles(archive))
     assigned = _cluster(profiles, groups, seed)
@@ -53,29 +53,36 @@ def _profiles(archive: DataFrame) -> DataFrame:
 
 def _cluster(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
     """Each login's ``peer_group`` by k-means."""
-    popularity = profiles.groupBy("schema_name").count().orderBy(F.desc("count"), "schema_name")
-    common = popularity.head(_MAX_AXES)
-    if len(common) < 2 or groups < 2:
+    shares, schemas = profiles.agg(F.count("*"), F.count_distinct("schema_name")).first()
+    if schemas < 2 or groups < 2:
         return profiles.select(LOGIN, F.lit(0).alias("peer_group")).distinct()
-    own_axis = F.array_position(F.lit([row["schema_name"] for row in common]), F.col("schema_name"))
-    shared_axis = F.pmod(F.xxhash64("schema_name"), _MAX_AXES) + 1
-    axis = F.when(own_axis > 0, own_axis).otherwise(shared_axis)
-    shares = F.map_from_entries(F.collect_list(F.struct("axis", "share")))
-    point = F.array(*(F.coalesce(F.col("shares")[n + 1], F.lit(0.0)) for n in range(len(common))))
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
     # Seeding samples each partition in row order, so both are made a function of the data alone.
-    tasks = max(_MIN_TASKS, sum(row["count"] for row in common) // _LOGINS_PER_TASK)
     points = (
-        profiles.groupBy(LOGIN, axis.cast("int").alias("axis"))
-        .agg(F.sum("share").alias("share"))
-        .repartition(tasks, LOGIN)
+        salted_lookup(profiles, _axes(profiles), ["schema_name"], "inner")
+        .repartition(max(_MIN_TASKS, shares // _SHARES_PER_TASK), LOGIN)
         .groupBy(LOGIN)
-        .agg(shares.alias("shares"))
+        .agg(_sparse_vector(schemas, entries["axis"], entries["share"]).alias("features"))
         .sortWithinPartitions(LOGIN)
-        .select(LOGIN, array_to_vector(point).alias("features"))
         .checkpoint()
     )
-    model = KMeans(k=groups, seed=seed, predictionCol="peer_group", tol=1e-3).fit(points)
-    return model.transform(points).select(LOGIN, "peer_group")
+    # The block solver fails when there are fewer distinct profiles than groups.
+    means = KMeans(k=groups, seed=seed, predictionCol="peer_group", tol=1e-3, solver="row")
+    return means.fit(points).transform(points).select(LOGIN, "peer_group")
+
+
+def _axes(profiles: DataFrame) -> DataFrame:
+    """Number the schemas from 0."""
+    names = profiles.select(F.lit("all").alias("scope"), "schema_name").distinct()
+    numbered = GroupOrder.fit(names, ["scope"], ["schema_name"]).count_after(names, "axis")
+    return numbered.select("schema_name", "axis")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds one, but its JSON reader knows a vector's stored form."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _distances(labelled: DataFrame, means: DataFrame) -> DataFrame:

@@ -9,11 +9,15 @@ from pyspark.sql.types import StructType
 from trailkeep.errors import StoreError
 from trailkeep.operators.audit.events import event_date
 from trailkeep.schemas import AUDIT_ARCHIVE, LOAD_KEY
+from trailkeep.sources.datasets import Append, Change, Clear
 from trailkeep.sources.folders import DEFAULT_CODEC
-from trailkeep.sources.store import Append, Change, Clear, Store
+from trailkeep.sources.store import Store
 from trailkeep.sources.tables import empty_table
 
+QUARANTINE = "quarantine"
+
 _ROWS = "rows"
+_COLD_TIERS = "cold_tiers"
 
 
 def cluster_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,7 +35,7 @@ def _appended(rows: DataFrame, clustered: bool) -> Append:
         arranged = cluster_by_key(dated, order)
     else:
         arranged = dated.hint("rebalance", "event_date").sortWithinPartitions(*order)
-    return Append(_ROWS, arranged, partition_by="event_date")
+    return Append(_ROWS, arranged, partition_by="event_date", sort_by=order)
 
 
 class Archive:
@@ -72,9 +76,28 @@ class Archive:
         return self.store.commit_no
 
     @property
-    def columns(self) -> list[str]:
+    def schema(self) -> StructType:
         """The columns of a record, that is, all but ``event_date``."""
-        return [name for name in self.store.schema(_ROWS).names if name != "event_date"]
+        return StructType([f for f in self.store.schema(_ROWS) if f.name != "event_date"])
+
+    @property
+    def columns(self) -> list[str]:
+        """The names in the ``schema``."""
+        return self.schema.names
+
+    def tiers(self) -> list["Archive"]:
+        """This archive, and all that its rows were moved to, directly or onwards."""
+        found = [self]
+        for tier in found:
+            for location in tier.store.properties.get(_COLD_TIERS, ()):
+                if all(known.store.location != location for known in found):
+                    found.append(Archive.open(self.store.spark, location))
+        return found
+
+    def add_tier(self, cold: "Archive") -> None:
+        """Record where rows are moved to, so that no load brings them back."""
+        locations = {*self.store.properties.get(_COLD_TIERS, ()), cold.store.location}
+        self.store.commit(properties={_COLD_TIERS: sorted(locations)})
 
     def dates(self) -> list[str]:
         """The event dates that have rows, ascending, as ISO text."""
@@ -95,10 +118,10 @@ class Archive:
     def rewrite(self, dates: Collection, rows: DataFrame, clustered: bool = False) -> list[str]:
         """Replace the rows of some dates; returns what ``Store.sweep`` had to leave."""
         self.store.commit(Clear(_ROWS, dates), _appended(rows, clustered))
-        return self.store.sweep(cleared_partitions=True)
+        return self.store.sweep()
 
     def drop(self, dates: Collection) -> list[str]:
         """Remove whole dates without touching others; returns what ``Store.sweep`` had to leave."""
         if dates:
             self.store.commit(Clear(_ROWS, dates))
-        return self.store.sweep(cleared_partitions=True)
+        return self.store.sweep()

@@ -17,8 +17,7 @@ _SPEC_KEY = ("database_name", "action_group")
 
 def with_enabled_spec(events: DataFrame, specs: DataFrame) -> DataFrame:
     """Keep the events whose database audits their action group; one enabled row is enough."""
-    join = lookup if events.isStreaming else salted_lookup
-    return join(events, _enabled(specs), _SPEC_KEY, "left_semi")
+    return salted_lookup(events, _enabled(specs), _SPEC_KEY, "left_semi")
 
 
 def _enabled(specs: DataFrame) -> DataFrame:
@@ -26,7 +25,7 @@ def _enabled(specs: DataFrame) -> DataFrame:
 
 
 def capture(events: DataFrame, specs: DataFrame, ignored_schema: str = SYSTEM_SCHEMA) -> DataFrame:
-    """The events that the audit records, from a batch or a stream."""
+    """The events that the audit records."""
     return with_enabled_spec(exclude_schema(events, ignored_schema), specs)
 
 

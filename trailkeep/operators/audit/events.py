@@ -1,9 +1,13 @@
 """Terms that the audit jobs share."""
 
+import math
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkeep.functions.text import equals_any_case
+from trailkeep.functions.times import time_bucket
 
 LOGIN = "server_principal_name"
 SERVER = "server_instance_name"
@@ -13,6 +17,9 @@ ACCESS = (LOGIN, *OBJECT)
 SYSTEM_SCHEMA = "sys"
 WRITE_ACTIONS = ("INS", "UPD", "DEL")
 
+# The times of a set of records are broadcast as at most this many cells: some tens of megabytes.
+MAX_TIME_CELLS = 1_000_000
+
 
 def event_date() -> Column:
     """The calendar date of the event."""
@@ -56,3 +63,20 @@ def exclude_schema(records: DataFrame, schema: str = SYSTEM_SCHEMA) -> DataFrame
 def object_uses(records: DataFrame) -> DataFrame:
     """The successful records of a known login on a fully named object outside the system schema."""
     return exclude_schema(records.where("succeeded").dropna(subset=ACCESS))
+
+
+def near_in_time(
+    archive: DataFrame, records: DataFrame, extent: tuple[int, int] | None = None
+) -> DataFrame:
+    """The archived rows that could share their time with one of the records, without a shuffle.
+
+    The records' times are broadcast. If they are too many, they are rounded to cells just wide
+    enough to keep their number bounded. ``extent`` is their number of rows and of days, if known.
+    """
+    rows, days = extent or records.agg(F.count("*"), F.size(F.collect_set(event_date()))).first()
+    cell = F.col("event_time")
+    if rows > MAX_TIME_CELLS:
+        seconds = math.ceil(timedelta(max(days, 1)).total_seconds() / MAX_TIME_CELLS)
+        cell = time_bucket(cell, timedelta(seconds=seconds))
+    cells = F.broadcast(records.select(cell.alias("_cell")).distinct())
+    return archive.join(cells, cell == F.col("_cell"), "left_semi")

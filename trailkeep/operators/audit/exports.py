@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, ByteType, IntegerType, StructField, StructType
 
+from trailkeep.functions.ciphers import require_key
 from trailkeep.functions.times import time_text
 from trailkeep.operators.audit.archive import Archive
 from trailkeep.operators.audit.load import AllNewKeys, LoadOptions, LoadReport, load_staged
@@ -105,6 +106,7 @@ def exact_event_time() -> Column:
 def load_exports(lines: DataFrame, archive_location: str, strict: bool = False) -> list[LoadReport]:
     """Parse the lines once, then load them by ascending ``export_no``, creating the archive."""
     archive = Archive.open_or_create(lines.sparkSession, archive_location, EXPORT_ARCHIVE)
+    require_key(archive.schema, None)
     options = LoadOptions(AllNewKeys(EXPORT_LOAD_KEY), strict)
     with computed_once(check_lines(lines), partition_by="export_no") as checked:
         deliveries = checked.agg(F.sort_array(F.collect_set("export_no"))).first()[0]

@@ -1,7 +1,8 @@
 """Incremental archive loads: stage the input, quarantine what is invalid, append what is new.
 
-The event time is part of every load key, so a load compares its stage only with the archive
-dates that occur in the stage, however late a record is and however large the archive.
+The event time is part of every load key, so a load reads only the archive dates that occur in
+its stage and shuffles only the rows near its times, however late a record is and however large
+the archive.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,9 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailkeep.errors import LoadFailed
-from trailkeep.operators.audit.archive import Archive
+from trailkeep.functions.ciphers import (
+    KEY_VERSION,
+    DataKey,
+    encrypt_with_version,
+    encrypted,
+    encrypted_columns,
+    require_key,
+)
+from trailkeep.operators.audit.archive import QUARANTINE, Archive
 from trailkeep.operators.audit.capture import capture_to_log, in_audit_files
-from trailkeep.operators.audit.events import event_date
+from trailkeep.operators.audit.events import event_date, near_in_time
 from trailkeep.operators.audit.validation import (
     check_records,
     rejected_records,
@@ -24,21 +33,22 @@ from trailkeep.operators.audit.validation import (
 )
 from trailkeep.operators.joins import lookup, salted_lookup
 from trailkeep.schemas import ARCHIVE_COLUMNS, LOAD_KEY, RECORD_ID
+from trailkeep.sources.datasets import Append, Change
 from trailkeep.sources.log_files import AUDIT_FILES, MAX_FILE_BYTES, read_log, scan_log
-from trailkeep.sources.store import Append, Change, Store
 
-QUARANTINE = "quarantine"
 DROPPED = "dropped"
 
-# The event times of a stage with at most this many rows are broadcast: a few tens of megabytes.
-SMALL_STAGE_ROWS = 1_000_000
-
 
 def new_records(stage: DataFrame, archived: DataFrame, keys: Sequence[str] = LOAD_KEY) -> DataFrame:
     """The staged rows whose key is not archived, whatever their other values."""
     return salted_lookup(stage, archived.select(*keys).distinct(), keys, "left_anti")
 
 
+def unarchived(records: DataFrame, archive: DataFrame) -> DataFrame:
+    """The ``new_records`` against a whole archive table, of which only the near keys are shuffled."""
+    return new_records(records, near_in_time(archive, records))
+
+
 @dataclass(frozen=True)
 class AllNewKeys:
     """The usual rule: every row with a key that the archive lacks is loaded."""
@@ -97,18 +107,24 @@ class LostEvents(AllNewKeys):
 class LoadOptions:
     """How a load treats its input.
 
-    ``strict`` fails on any invalid record before appending. ``other_tiers`` are the locations of
-    archives that old rows are moved to; their keys count as loaded too.
+    ``strict`` fails on any invalid record before appending. Keys count as loaded if they are in the
+    archive, in a tier that its rows were moved to, or in one of the ``other_tiers``. An encrypted
+    archive needs its ``key``.
     """
 
     rule: AllNewKeys = AllNewKeys()
     strict: bool = False
     other_tiers: Sequence[str] = ()
+    key: DataKey | None = None
+
+    def __post_init__(self) -> None:
+        if self.key and isinstance(self.rule, LostEvents):
+            raise ValueError("lost events are told apart by their text, which must be plain")
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The number of a finished load, and how many valid and invalid records it read."""
+    """The archive's load number after a load, and how many valid and invalid records it read."""
 
     load_no: int
     staged: int
@@ -123,13 +139,24 @@ def _step(name: str) -> Iterator[None]:
         raise LoadFailed(name) from error
 
 
-def _quarantined(store: Store, rejects: DataFrame, record_id: Sequence[str]) -> Append:
-    """The change that adds rejects to a store's quarantine, unless they are there already."""
-    if QUARANTINE in store:
-        rejects = new_records(rejects, store.read(QUARANTINE), record_id)
+def _quarantined(archive: Archive, rejects: DataFrame, record_id: Sequence[str]) -> Append:
+    """The change that adds rejects to an archive's quarantine, unless they are there already."""
+    if QUARANTINE in archive.store:
+        rejects = new_records(rejects, archive.store.read(QUARANTINE), record_id)
+    for name in encrypted_columns(archive.schema):
+        rejects = rejects.withMetadata(name, archive.schema[name].metadata)
     return Append(QUARANTINE, rejects)
 
 
+def _sealed(checked: DataFrame, archive: Archive, key: DataKey) -> DataFrame:
+    """Encrypt what the archive encrypts, both in the records and in the originals of rejects."""
+    columns, secret = encrypted_columns(archive.schema), key.as_column(checked.sparkSession)
+    reject = F.col("reject").withField(KEY_VERSION, F.lit(key.version))
+    for name, plain_type in columns.items():
+        reject = reject.withField(name, encrypted(F.col("reject")[name], plain_type, secret))
+    return encrypt_with_version(checked.withColumn("reject", reject), list(columns), key)
+
+
 def load_checked(
     archive: Archive, checked: DataFrame, options: LoadOptions = LoadOptions()
 ) -> LoadReport:
@@ -138,15 +165,18 @@ def load_checked(
     A failed step raises ``LoadFailed`` and is not retried. Whatever a killed load has written
     stays invisible, and the next load starts by discarding it.
     """
+    require_key(archive.schema, options.key)
+    if options.key:
+        checked = _sealed(checked, archive, options.key)
     with _step("prepare"):
-        archive.store.sweep()
+        archive.store.tidy()
     try:
         with _step("stage"):
             stage = archive.store.stage(checked)
         return load_staged(archive, stage, options)
     finally:
         with _step("drop stage"):
-            archive.store.sweep()
+            archive.store.drop_stage()
 
 
 def load_staged(
@@ -161,20 +191,21 @@ def load_staged(
     if options.strict and rejected:
         require_valid(rejected_records(stage))
     with _step("append"):
-        tiers = [archive, *(Archive.open(stage.sparkSession, at) for at in options.other_tiers)]
-        archived = reduce(DataFrame.unionByName, (tier.rows(dates) for tier in tiers))
-        valid = valid_records(stage)
-        if staged <= SMALL_STAGE_ROWS:
-            # A routine load then shuffles only the archived keys at its own times, not whole days.
-            times = F.broadcast(valid.select("event_time"))
-            archived = archived.join(times, "event_time", "left_semi")
+        others = (Archive.open(stage.sparkSession, location) for location in options.other_tiers)
+        tiers, valid = [*archive.tiers(), *others], valid_records(stage)
+        on_dates = reduce(_union, (tier.rows(dates) for tier in tiers))
+        archived = near_in_time(on_dates, valid, (staged, len(dates)))
         alongside = options.rule.notes(valid, archived)
         if rejected:
-            alongside.append(_quarantined(archive.store, rejected_records(stage), record_id))
+            alongside.append(_quarantined(archive, rejected_records(stage), record_id))
         archive.append(options.rule.select(valid, archived), *alongside)
     return LoadReport(archive.load_no, staged, rejected)
 
 
+def _union(rows: DataFrame, more: DataFrame) -> DataFrame:
+    return rows.unionByName(more, allowMissingColumns=True)
+
+
 def load_records(
     archive: Archive, records: DataFrame, options: LoadOptions = LoadOptions()
 ) -> LoadReport:
@@ -183,6 +214,23 @@ def load_records(
 
 
 def load_log(
+    spark: SparkSession,
+    log_folder: str,
+    archive_location: str,
+    file_pattern: str = AUDIT_FILES,
+    file_format: str = "parquet",
+    options: LoadOptions = LoadOptions(),
+) -> LoadReport:
+    """Load the files and subfolders whose names match a wildcard, creating the archive if need be.
+
+    No other file is opened. A record without a ``file_name`` gets the path of its file.
+    """
+    log = scan_log(spark, log_folder, file_pattern, file_format)
+    named = log.withColumn("file_name", F.coalesce("file_name", "source_file")).drop("source_file")
+    return load_records(Archive.open_or_create(spark, archive_location), named, options)
+
+
+def load_log_table(
     spark: SparkSession,
     log_location: str,
     archive_location: str,
@@ -190,7 +238,7 @@ def load_log(
     file_format: str = "parquet",
     options: LoadOptions = LoadOptions(),
 ) -> LoadReport:
-    """Load the records of a log whose ``file_name`` matches, creating the archive if need be."""
+    """Like ``load_log`` for many files collected in one table: the wildcard is on ``file_name``."""
     log = read_log(spark, log_location, file_format).drop("source_file")
     archive = Archive.open_or_create(spark, archive_location)
     return load_records(archive, log.where(in_audit_files(file_pattern)), options)

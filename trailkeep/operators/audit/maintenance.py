@@ -38,10 +38,12 @@ def copy_to_cold(hot: Archive, cold: Archive, before: date) -> list[str]:
 def move_to_cold(hot: Archive, cold: Archive, before: date) -> list[str]:
     """Move whole dates to the cold archive; a stopped move can simply be repeated.
 
+    The hot archive remembers the cold one, so later loads take its keys into account.
     Returns what ``Store.sweep`` had to leave in the hot archive.
     """
     if hot.store.location == cold.store.location:
         raise ValueError("the cold archive must be another than the hot one")
+    hot.add_tier(cold)
     return hot.drop(copy_to_cold(hot, cold, before))
 
 

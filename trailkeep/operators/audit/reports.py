@@ -19,9 +19,10 @@ from trailkeep.operators.audit.events import (
     is_denied,
     is_impersonated,
     is_write,
+    near_in_time,
     whole_events,
 )
-from trailkeep.operators.joins import lookup, narrowed_to, salted_lookup
+from trailkeep.operators.joins import lookup, salted_lookup
 from trailkeep.schemas import LOAD_KEY, RECORD_ID
 
 # Servers reuse session numbers, so a slot holds a new session after this much idle time.
@@ -60,7 +61,7 @@ def reconcile(log: DataFrame, archive: DataFrame, files: int = ROLLOVER_FILES) -
     lie outside the newest ``files`` files, so the next rollover destroys them.
     """
     records = log.select(*RECORD_ID, SERVER, "segment", *LOAD_KEY).distinct()
-    keys = narrowed_to(archive.select(*LOAD_KEY).distinct(), log, LOAD_KEY)
+    keys = near_in_time(archive, log).select(*LOAD_KEY).distinct()
     is_pending = F.col("is_archived").isNull()
     per_file = (
         lookup(records, keys.withColumn("is_archived", F.lit(True)), LOAD_KEY)
@@ -117,15 +118,17 @@ def top_objects(archive: DataFrame, places: int = 5) -> DataFrame:
 def sum_by_session(
     events: DataFrame, measures: dict[str, Column], timeout: timedelta = SESSION_TIMEOUT
 ) -> DataFrame:
-    """One row per session, with its span and the sum of each numeric or boolean measure.
+    """One row per session, with its span and the sum of each measure; booleans are counted.
 
     Events in a time bucket as wide as the timeout always share a session, so buckets are summed
     first. The window then sees one row per bucket, however busy the slot is.
     """
+    kinds = (kind for _, kind in events.select(*measures.values()).dtypes)
+    amounts = (m.cast("int") if kind == "boolean" else m for m, kind in zip(measures.values(), kinds))
     buckets = events.groupBy(*SESSION_SLOT, time_bucket(F.col("event_time"), timeout)).agg(
         F.min("event_time").alias("first"),
         F.max("event_time").alias("last"),
-        *(F.sum(F.coalesce(m.cast("bigint"), F.lit(0))).alias(n) for n, m in measures.items()),
+        *(F.sum(F.coalesce(amount, F.lit(0))).alias(n) for n, amount in zip(measures, amounts)),
     )
     in_order = Window.partitionBy(*SESSION_SLOT).orderBy("first")
     return (

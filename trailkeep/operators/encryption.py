@@ -1,90 +1,29 @@
-"""Encrypting chosen columns at rest with AES-128 in GCM mode, and rotating the key.
+"""Turning encryption at rest on and off for tables and archives, and rotating the key."""
 
-A stored value is a fresh 12-byte nonce, the ciphertext and a 16-byte tag; null stays null. The
-column's metadata records its plain type, so decrypting needs nothing but the table and the key.
-A wrong key or an altered value fails the job.
-"""
-
-from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailkeep.errors import VersioningError
-from trailkeep.operators.audit.archive import Archive
+from trailkeep.functions.ciphers import (
+    KEY_VERSION,
+    DataKey,
+    decrypt_by_version,
+    decrypt_columns,
+    encrypt_columns,
+    encrypt_with_version,
+    encrypted_columns,
+)
+from trailkeep.operators.audit.archive import QUARANTINE, Archive
 from trailkeep.operators.versioning.stored import CURRENT, FEED_IS_OPEN, HISTORY
 from trailkeep.operators.versioning.table import END_YEAR, VersionedTable
-from trailkeep.sources.store import Replace, Store
-
-KEY_BYTES = 16
-KEY_VERSION = "key_version"
-
-_PLAIN_TYPE = "plain_type"
-
-
-@dataclass(frozen=True)
-class DataKey:
-    """A caller's key. Only its ``version`` is ever printed or stored."""
-
-    secret: bytes = field(repr=False)
-    version: int = 1
-
-    def __post_init__(self) -> None:
-        if not isinstance(self.secret, bytes) or len(self.secret) != KEY_BYTES:
-            raise ValueError(f"a data key must be exactly {KEY_BYTES} bytes")
-
-    def as_column(self, spark: SparkSession) -> Column:
-        """The key as a subquery on a one-row table; a literal would show in plans and logs."""
-        return spark.createDataFrame(pa.table({"key": [self.secret]})).scalar()
-
-
-def encrypted_columns(rows: DataFrame) -> dict[str, str]:
-    """The encrypted columns of a table, with their plain types."""
-    return {f.name: f.metadata[_PLAIN_TYPE] for f in rows.schema if _PLAIN_TYPE in f.metadata}
-
-
-def encrypt_columns(rows: DataFrame, columns: Sequence[str], key: DataKey) -> DataFrame:
-    """Replace columns by the encryption of their UTF-8 text, or of their bytes if binary."""
-    types, secret = dict(rows.dtypes), key.as_column(rows.sparkSession)
-    for name in columns:
-        # The text of nested values and of zoned times cannot be cast back exactly.
-        if name not in types or "<" in types[name] or types[name] == "timestamp":
-            raise ValueError(f"{name!r} is not a column of a type that can be encrypted")
-        if name in encrypted_columns(rows):
-            raise ValueError(f"{name!r} is encrypted already")
-
-    def sealed(name: str) -> Column:
-        plain = F.col(name) if types[name] == "binary" else F.col(name).cast("string")
-        stored = F.aes_encrypt(plain.cast("binary"), secret, F.lit("GCM"))
-        return stored.alias(name, metadata={_PLAIN_TYPE: types[name]})
-
-    return rows.select(*(sealed(name) if name in columns else name for name in rows.columns))
+from trailkeep.sources.datasets import Replace
+from trailkeep.sources.store import Store
 
-
-def decrypt_columns(rows: DataFrame, key: DataKey) -> DataFrame:
-    """Turn all encrypted columns back into their plain values and types."""
-    return _decrypt(rows, key.as_column(rows.sparkSession))
-
-
-def decrypt_by_version(rows: DataFrame, keys: Collection[DataKey]) -> DataFrame:
-    """Decrypt each row with the key that its ``key_version`` names, as during a rotation."""
-    version = F.col(KEY_VERSION)
-    known = (F.when(version == key.version, key.as_column(rows.sparkSession)) for key in keys)
-    unknown = F.raise_error(F.format_string("no key of version %s was given", version))
-    return _decrypt(rows, F.coalesce(*known, unknown))
-
-
-def _decrypt(rows: DataFrame, secret: Column) -> DataFrame:
-    opened = {}
-    for name, plain_type in encrypted_columns(rows).items():
-        plain = F.aes_decrypt(F.col(name), secret, F.lit("GCM"))
-        opened[name] = plain if plain_type == "binary" else plain.cast("string").cast(plain_type)
-    if not opened:
-        raise ValueError("the table has no encrypted column")
-    return rows.withColumns(opened)
+# The archive's columns that can hold personal data.
+SENSITIVE_COLUMNS = ("statement", "additional_information")
 
 
 def encrypt_table(table: VersionedTable, key: DataKey) -> VersionedTable:
@@ -95,6 +34,13 @@ def encrypt_table(table: VersionedTable, key: DataKey) -> VersionedTable:
     return VersionedTable(current, history, table.keys, table.versioning)
 
 
+def encrypt_archive(
+    rows: DataFrame, location: str, key: DataKey, columns: Sequence[str] = SENSITIVE_COLUMNS
+) -> Archive:
+    """Store the rows of a plain archive as an encrypted one, which loads then need the key for."""
+    return Archive.create(encrypt_with_version(rows, columns, key), location)
+
+
 def decrypt_store(source: Store, target: Store, key: DataKey) -> None:
     """Rewrite a stored table, and its history if it has one, as plain data.
 
@@ -102,7 +48,8 @@ def decrypt_store(source: Store, target: Store, key: DataKey) -> None:
     """
     if source.properties.get(FEED_IS_OPEN):
         raise VersioningError("a stream feeds this table; close the feed first")
-    plain = [Replace(CURRENT, decrypt_columns(source.read(CURRENT), key))]
+    keys = source.properties.get("keys", ())
+    plain = [Replace(CURRENT, decrypt_columns(source.read(CURRENT), key), bucket_by=keys)]
     if HISTORY in source:
         plain.append(Replace(HISTORY, decrypt_columns(source.read(HISTORY), key), END_YEAR))
     try:
@@ -111,32 +58,39 @@ def decrypt_store(source: Store, target: Store, key: DataKey) -> None:
         target.sweep()
 
 
-def encrypt_with_version(rows: DataFrame, columns: Sequence[str], key: DataKey) -> DataFrame:
-    """Encrypt columns and record in each row which ``key_version`` protects it."""
-    return encrypt_columns(rows, columns, key).withColumn(KEY_VERSION, F.lit(key.version))
-
-
 def rotation_steps(
     archive: Archive, old: DataKey, new: DataKey, dates_per_step: int = 31
 ) -> Iterator[Sequence]:
     """Re-encrypt an archive a few dates at a time, yielding the dates of each finished step.
 
     A step is one commit, after which its old files are removed. The rows themselves say what is
-    left to do, so a rotation that stops anywhere is resumed by starting it again.
+    left to do, so a rotation that stops anywhere is resumed by starting it again. Loads need the
+    new key from the first step on.
     """
     if old.version == new.version:
         raise ValueError("the new key needs a version of its own")
     pending = archive.rows().where(F.col(KEY_VERSION) != new.version)
     pending_dates = pending.agg(F.sort_array(F.collect_set("event_date"))).first()[0]
     for dates in batched(pending_dates, dates_per_step):
-        stored = archive.rows(dates)
-        plain = decrypt_by_version(stored, [old, new])
-        archive.rewrite(dates, encrypt_with_version(plain, list(encrypted_columns(stored)), new))
+        archive.rewrite(dates, _rekeyed(archive.rows(dates), old, new))
         yield dates
 
 
 def rotate_key(archive: Archive, old: DataKey, new: DataKey, dates_per_step: int = 31) -> list[str]:
-    """Run or resume a rotation to its end; returns what ``Store.sweep`` had to leave."""
+    """Run or resume a rotation to its end, the quarantine included.
+
+    Returns what ``Store.sweep`` had to leave.
+    """
     for _ in rotation_steps(archive, old, new, dates_per_step):
         pass
-    return archive.store.sweep(cleared_partitions=True)
+    store = archive.store
+    quarantines = [name for name in store.names if name == QUARANTINE]
+    rejects = (Replace(name, _rekeyed(store.read(name), old, new)) for name in quarantines)
+    # Appending no rows enters the new key even in an archive that had none to rotate.
+    archive.append(_rekeyed(archive.rows(dates=()), old, new), *rejects)
+    return store.sweep()
+
+
+def _rekeyed(rows: DataFrame, old: DataKey, new: DataKey) -> DataFrame:
+    plain = decrypt_by_version(rows, [old, new])
+    return encrypt_with_version(plain, list(encrypted_columns(rows.schema)), new)

@@ -33,13 +33,15 @@ def salted_lookup(
     """A ``lookup`` for stored rows whose copies must all be kept, and so cannot be folded first.
 
     Copies compress so well that adaptive execution overlooks them. The rows of each hot key are
-    therefore dealt into lanes by the task that reads them, and its few table rows go to all lanes.
+    therefore dealt into lanes in turn, and its few table rows go to all lanes. Each task sorts its
+    rows first, so a retry deals them alike in whatever order they arrive.
     """
     if not (hot := hot_key_hashes(rows, keys)):
         return lookup(rows, table, keys, how)
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     lanes = F.when(key.isin(hot), shuffle_tasks(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    dealt = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn("_lane", turn % lanes)
     repeated = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return lookup(dealt, repeated, [*keys, "_lane"], how).drop("_lane")
 

@@ -19,19 +19,26 @@ def role_closure(members: DataFrame) -> DataFrame:
     return shortest_paths(links, ["database_id"]).toDF(*_USER, "role_name", "depth")
 
 
+def identities(members: DataFrame) -> DataFrame:
+    """Each ``grantee`` that a user counts as: their own name, their roles, and null for PUBLIC."""
+    users = members.where(is_user()).select(*_USER).distinct()
+    roles = lookup(role_closure(members), users, _USER, "left_semi")
+    direct = users.withColumn("grantee", F.explode(F.array("principal", F.lit(None))))
+    return direct.unionByName(roles.select(*_USER, F.col("role_name").alias("grantee")))
+
+
+def grant_entries(grants: DataFrame) -> DataFrame:
+    """The distinct grants and denials. PUBLIC has many spellings, so null stands for it."""
+    return grants.withColumn("grantee", F.when(~is_public(), F.col("grantee"))).distinct()
+
+
 def held_rights(members: DataFrame, grants: DataFrame) -> DataFrame:
     """The distinct grants and denials that each user holds directly, by a role or as PUBLIC.
 
     ``only_public`` is true for those held in no other way.
     """
-    users = members.where(is_user()).select(*_USER).distinct()
-    roles = lookup(role_closure(members), users, _USER, "left_semi")
-    # PUBLIC has many spellings, so a null grantee stands for it on both sides of the join.
-    identities = users.withColumn("grantee", F.explode(F.array("principal", F.lit(None))))
-    identities = identities.unionByName(roles.select(*_USER, F.col("role_name").alias("grantee")))
-    entries = grants.withColumn("grantee", F.when(~is_public(), F.col("grantee"))).distinct()
     return (
-        join_many_to_many(identities, entries, ["database_id", "grantee"])
+        join_many_to_many(identities(members), grant_entries(grants), ["database_id", "grantee"])
         .groupBy(*_USER, *RIGHT, "is_deny")
         .agg(F.min(F.col("grantee").isNull()).alias("only_public"))
     )

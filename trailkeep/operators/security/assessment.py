@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from trailkeep.operators.security import checks, fixes
 from trailkeep.operators.security.inventory import RIGHT, Inventory
-from trailkeep.sources.store import Replace, Store
+from trailkeep.sources.datasets import Replace
+from trailkeep.sources.store import Store
 
 
 @dataclass(frozen=True)

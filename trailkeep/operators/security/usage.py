@@ -6,16 +6,17 @@ most of the traffic weighs no more in a join than any other.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkeep.operators.audit.events import LOGIN, OBJECT, is_write, whole_events
-from trailkeep.operators.joins import lookup
-from trailkeep.operators.security.access import covering_rights, effective_permissions
+from trailkeep.operators.joins import join_many_to_many, lookup
+from trailkeep.operators.security.access import grant_entries, identities
 from trailkeep.operators.security.inventory import (
     OWNER_USER,
     PERMISSION_OF_ACTION,
     RIGHT,
+    SECURABLE,
     is_ordinary_user,
     is_public_object_grant,
     needed_permission,
@@ -143,34 +144,51 @@ def access_basis(
 ) -> DataFrame:
     """What entitles each user to each object permission that they have used.
 
-    The ``basis`` is 'granted', or 'public' if revoking the object grants of PUBLIC would end that
-    use, or 'none' if the inventory does not explain how it could succeed.
+    The ``basis`` is 'denied' if the user holds a denial of the whole object, whatever their grants.
+    Otherwise it is 'granted', or 'public' if revoking the object grants of PUBLIC would end that
+    use, or 'none' if the inventory does not explain how it could succeed. A column grant counts for
+    its object unless that column is denied.
     """
-    uses = checkpointed(_uses(databases, archive))
-    rights = checkpointed(effective_permissions(members, grants))
-    hangs_on_public = F.col("only_public") & F.col("securable.object_name").isNotNull()
-    entitled = (
-        _rights_behind(uses, rights)
-        .groupBy(*_USE)
-        .agg(F.when(F.min(hangs_on_public), "public").otherwise("granted").alias("basis"))
+
+    def is_in_force(grant: Column) -> Column:
+        def cancels(denial: Column) -> Column:
+            levels = (denial[n].isNull() | denial[n].eqNullSafe(grant[n]) for n in SECURABLE)
+            return F.least(denial["is_deny"], *levels)
+
+        return ~grant["is_deny"] & ~F.exists("entries", cancels)
+
+    def outlasts_revocation(grant: Column) -> Column:
+        return is_in_force(grant) & ~(grant["is_public"] & grant["object_name"].isNotNull())
+
+    basis = (
+        F.when(F.exists("entries", lambda e: e["is_deny"] & e["column_name"].isNull()), "denied")
+        .when(F.exists("entries", outlasts_revocation), "granted")
+        .when(F.exists("entries", is_in_force), "public")
+        .otherwise("none")
     )
-    return lookup(uses, entitled, _USE).fillna("none", ["basis"])
+    uses = checkpointed(_uses(databases, archive))
+    is_public = F.col("grantee").isNull().alias("is_public")
+    entries = F.collect_set(F.struct("scope.*", "column_name", "is_deny", is_public))
+    held = _entries_behind(uses, members, grants).groupBy(*_USE).agg(entries.alias("entries"))
+    return lookup(uses, held, _USE).select(*uses.columns, basis.alias("basis"))
 
 
 def unused_permissions(
     databases: DataFrame, members: DataFrame, grants: DataFrame, archive: DataFrame
 ) -> DataFrame:
-    """The effective permissions of ordinary users behind which the archive has no use at all.
+    """The grants under which the archive has no use by anyone who holds them.
 
-    Permissions whose use leaves no audit record are not judged.
+    A grant to a role or to PUBLIC is one row, as it takes one statement to revoke. Grants to the
+    owner, and permissions whose use leaves no audit record, are not judged.
     """
-    rights = effective_permissions(members, grants).where(F.col("principal") != OWNER_USER)
-    rights = checkpointed(rights.where(F.col("permission").isin(*PERMISSION_OF_ACTION.values())))
-    used = _rights_behind(_uses(databases, archive), rights).select(
-        "database_id", "principal", "securable.schema_name", "securable.object_name", "permission"
+    grant = ["database_id", "grantee", *RIGHT]
+    is_judged = F.col("permission").isin(*PERMISSION_OF_ACTION.values()) & ~F.col("is_deny")
+    judged = grant_entries(grants.where(is_judged & (F.col("grantee") != OWNER_USER)))
+    used = _entries_behind(checkpointed(_uses(databases, archive)), members, grants).select(
+        "database_id", "grantee", "scope.*", "column_name", "permission"
     )
-    unused = with_database_name(lookup(rights, used.distinct(), _USE, "left_anti"), databases)
-    return unused.select("database_id", "principal", *RIGHT, "only_public")
+    unused = with_database_name(lookup(judged, used.distinct(), grant, "left_anti"), databases)
+    return unused.fillna("PUBLIC", ["grantee"]).select(*grant)
 
 
 def _uses(databases: DataFrame, archive: DataFrame) -> DataFrame:
@@ -182,8 +200,20 @@ def _uses(databases: DataFrame, archive: DataFrame) -> DataFrame:
     return with_database_id(totals, databases).select(*_USE, "use_count", "last_used")
 
 
-def _rights_behind(uses: DataFrame, rights: DataFrame) -> DataFrame:
-    """Pair uses with the rights that include them; a column grant counts for its object."""
-    no_column = F.lit(None).cast("string").alias("column_name")
-    per_object = rights.groupBy(*_USE).agg(F.min("only_public").alias("only_public"))
-    return covering_rights(uses.select(*_USE, no_column), per_object.select("*", no_column))
+def _entries_behind(uses: DataFrame, members: DataFrame, grants: DataFrame) -> DataFrame:
+    """Pair each use with its user's grants and denials whose ``scope`` includes its object.
+
+    The work starts from the uses: each asks for its object, its schema and the whole database under
+    each of its user's identities. No grant is ever multiplied by the users who hold it.
+    """
+
+    def scope(schema: Column, name: Column) -> Column:
+        return F.struct(schema.alias("schema_name"), name.alias("object_name"))
+
+    schema, name, everything = F.col("schema_name"), F.col("object_name"), F.lit(None)
+    scopes = F.array(*(scope(s, n) for s in (schema, everything) for n in (name, everything)))
+    asked = join_many_to_many(uses.select(*_USE), identities(members), ["database_id", "principal"])
+    asked = asked.withColumn("scope", F.explode(F.array_distinct(scopes)))
+    offered = grant_entries(grants).withColumn("scope", scope(schema, name))
+    address = ["database_id", "grantee", "permission", "scope"]
+    return lookup(asked, offered.drop("schema_name", "object_name"), address, "inner")

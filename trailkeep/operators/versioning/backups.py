@@ -13,7 +13,8 @@ from trailkeep.errors import UnknownBackupSet
 from trailkeep.functions.times import OPEN_END, instant
 from trailkeep.operators.versioning.stored import CURRENT
 from trailkeep.operators.versioning.table import VersionedTable, in_force
-from trailkeep.sources.store import Replace, Store
+from trailkeep.sources.datasets import Replace
+from trailkeep.sources.store import Store
 
 _SET_COLUMNS = ("backup_set", "taken_at")
 

@@ -47,7 +47,7 @@ def change_log(table: VersionedTable) -> DataFrame:
     moment = [*table.keys, "changed_at"]
     ending, starting = _ending_and_starting(_lasting_versions(table).distinct())
     return (
-        ending.join(starting, moment)
+        join_many_to_many(ending, starting, moment)
         .select(*moment, "old", F.posexplode("new").alias("position", "new_value"))
         .withColumn("old_value", F.get("old", "position"))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))

@@ -1,7 +1,8 @@
 """Updates and repairs, each expressed as an edit for ``apply`` (see ``VersionedTable``).
 
 An edit holds only the rows that change. Its time is one literal, so the end of an old version
-and the start of its successor always agree.
+and the start of its successor always agree. Edits are made from plain values, so an encrypted
+table is refused; pass ``StoredTable.decrypted`` instead.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkeep.errors import VersioningError
+from trailkeep.functions.ciphers import require_key
 from trailkeep.functions.times import OPEN_END, Instant, instant
 from trailkeep.operators.joins import salted_lookup
-from trailkeep.operators.versioning.merge import recorded_until
 from trailkeep.operators.versioning.table import VersionedTable, has_duration, in_force
 
 
@@ -33,6 +34,7 @@ def started_later(table: VersionedTable, where: Column, at: Instant) -> DataFram
 
 def differences(table: VersionedTable, column: str, as_of: Instant) -> DataFrame:
     """Current rows with each ``past_value`` of theirs that differs, neither being null."""
+    require_key(table.current.schema, None)
     past = table.superseded_since(as_of).select(*table.keys, F.col(column).alias("past_value"))
     paired = salted_lookup(past, table.current, table.keys, "inner")
     return paired.where(F.col(column) != F.col("past_value"))
@@ -85,13 +87,17 @@ def rollback_actions(table: VersionedTable, as_of: Instant) -> DataFrame:
 def rollback(table: VersionedTable, actions: DataFrame, at: Instant) -> DataFrame:
     """Carry out ``rollback_actions``, leaving the conflicts alone.
 
-    A key whose last change is later than ``at`` is rolled back at the time of that change.
+    A key that was changed or deleted later than ``at`` is rolled back at that time instead. The
+    history decides this only for a deleted key, and an open end there is damage, not a deletion.
     """
+    keys = list(table.keys)
     successor = F.when(F.col("action") != "delete", F.struct(*table.data_columns)).alias("next")
-    wanted = actions.where(F.col("action") != "conflict").select(*table.keys, successor)
-    rows = wanted.join(recorded_until(table), list(table.keys))
-    rows = rows.join(table.current, list(table.keys), "left")
-    return _supersede(table, rows, F.col("next"), F.greatest("recorded_until", instant(at)))
+    wanted = actions.where(F.col("action") != "conflict").select(*keys, successor)
+    ended_later = table.ended_after(at).where(F.col("sys_end") < instant(OPEN_END))
+    last_ends = ended_later.groupBy(*keys).agg(F.max("sys_end").alias("last_end"))
+    rows = wanted.join(last_ends, keys, "left").join(table.current, keys, "left")
+    time = F.greatest(F.coalesce("sys_start", "last_end"), instant(at))
+    return _supersede(table, rows, F.col("next"), time)
 
 
 def undo_outcomes(table: VersionedTable, column: str, changed_at: Instant) -> DataFrame:
@@ -182,6 +188,7 @@ def _supersede(
     table: VersionedTable, rows: DataFrame, successor: Column, time: Column
 ) -> DataFrame:
     """End each row's version, if it has one, and start its successor, if that is not null."""
+    require_key(table.current.schema, None)
     new_end = instant(OPEN_END) if table.versioning else F.coalesce("sys_end", instant(OPEN_END))
 
     def version(values: Column, start: Column, end: Column, is_current: bool) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailkeep.functions.times import Instant, seconds_between
+from trailkeep.functions.times import Instant, instant, seconds_between
 from trailkeep.operators.joins import lookup, salted_lookup
 from trailkeep.operators.ordered import GroupOrder
 from trailkeep.operators.versioning.table import PERIOD, VersionedTable, has_duration
@@ -92,6 +92,17 @@ def retained_history(table: VersionedTable, cutoff: Instant) -> DataFrame:
     return salted_lookup(recent, table.current.select(*table.keys), table.keys, "left_semi")
 
 
+def retained_rejects(
+    rejects: DataFrame, time: str, table: VersionedTable, cutoff: Instant
+) -> DataFrame:
+    """The quarantined rows that are not known to be as old as ``cutoff`` or of a deleted key."""
+    recent = rejects.where(F.col(time).isNull() | (F.col(time) > instant(cutoff)))
+    existing = table.current.select(*table.keys, F.lit(True).alias("_exists"))
+    has_null_key = (F.when(F.col(key).isNull(), True) for key in table.keys)
+    judged = salted_lookup(recent, existing, table.keys)
+    return judged.where(F.coalesce("_exists", *has_null_key)).drop("_exists")
+
+
 def lifetime_quantiles(
     history: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2000
 ) -> DataFrame:

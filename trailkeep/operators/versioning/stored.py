@@ -1,20 +1,23 @@
 """A versioned table in storage. Current rows and history always change in one commit.
 
-An edit writes only the rows it touches: the history is appended to and the current rows are
-upserted. Only mending and purging rewrite a table. The history is divided by the year in which
-versions ended, so a look back skips all earlier years.
+An edit appends to the history and upserts the current rows that it touches. The current rows lie
+in buckets by key, and a bucket is rewritten once its upserts add up to half its size. The history
+is divided by the year in which versions ended, so a look back skips all earlier years.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailkeep.errors import StoreError, VersioningError
+from trailkeep.functions.ciphers import DataKey, decrypt_columns, encrypt_like, require_key
 from trailkeep.functions.times import Instant
+from trailkeep.operators.versioning import edits
 from trailkeep.operators.versioning import history as upkeep
 from trailkeep.operators.versioning.consistency import require_consistent, require_sound_keys
 from trailkeep.operators.versioning.merge import (
@@ -24,8 +27,9 @@ from trailkeep.operators.versioning.merge import (
     recorded_until,
 )
 from trailkeep.operators.versioning.table import BACKFILL_START, END_YEAR, PERIOD, VersionedTable
-from trailkeep.sources.folders import computed_once
-from trailkeep.sources.store import Append, Change, Clear, Replace, Store, Upsert
+from trailkeep.sources.datasets import Append, Change, Clear, Replace, Upsert, rewritten
+from trailkeep.sources.folders import computed_once, remove_copies_of
+from trailkeep.sources.store import Store
 from trailkeep.sources.tables import empty_table
 
 CURRENT = "current"
@@ -38,6 +42,12 @@ SET_ASIDE_HISTORY = "set_aside_history"
 FEED_STEPS = "feed_steps"
 FEED_IS_OPEN = "feed_is_open"
 
+# Set while a job has detached the history for its own purposes, so that a repeat reattaches it.
+_TO_REATTACH = "to_reattach"
+
+# The quarantines, each with the column that tells the age of its rows.
+_QUARANTINES = {REJECTED_CHANGES: "changed_at", SET_ASIDE_HISTORY: "sys_end"}
+
 
 def _mark_period_hidden(versions: DataFrame) -> DataFrame:
     return reduce(lambda rows, name: rows.withMetadata(name, {"hidden": True}), PERIOD, versions)
@@ -55,13 +65,17 @@ def added_history(versions: DataFrame) -> Append:
 def record_judged(changes: DataFrame) -> list[Change]:
     """The changes to a store that remember the ids of judged changes and quarantine the rejects."""
     return [
-        Append(SEEN_CHANGES, changes.select("change_id")),
+        Append(SEEN_CHANGES, changes.select("change_id"), sort_by=["change_id"]),
         Append(REJECTED_CHANGES, changes.dropna(subset="reason")),
     ]
 
 
 class StoredTable:
-    """A versioned table in a store."""
+    """A versioned table in a store.
+
+    Every edit of an encrypted table takes its ``key``, and is refused without it. Plain values are
+    encrypted before anything is stored.
+    """
 
     def __init__(self, store: Store) -> None:
         if HISTORY not in store:
@@ -93,7 +107,7 @@ class StoredTable:
     @classmethod
     def _commit_whole(cls, store: Store, table: VersionedTable) -> "StoredTable":
         store.commit(
-            Replace(CURRENT, _mark_period_hidden(table.current)),
+            Replace(CURRENT, _mark_period_hidden(table.current), bucket_by=table.keys),
             added_history(table.history),
             properties={"keys": list(table.keys), "versioning": table.versioning},
         )
@@ -118,29 +132,56 @@ class StoredTable:
             history = history.unionByName(ended.select(*history.columns))
         return VersionedTable(self.store.read(CURRENT), history, self.keys, self.versioning)
 
-    def apply(self, edit: DataFrame, *alongside: Change) -> None:
-        """Apply an edit of the present table, in one commit with other changes to the store."""
-        self._require_no_feed()
-        is_old = ~F.col("is_current")
-        with computed_once(edit) as versions:
-            changes = [Upsert(CURRENT, versions, self.keys, delete_where=is_old), *alongside]
-            if self.versioning:
-                changes.append(added_history(versions.where(is_old)))
-            self.store.commit(*changes)
+    def decrypted(self, key: DataKey | None) -> VersionedTable:
+        """The table with plain values; a plain table takes no key.
 
-    def known_change_ids(self) -> DataFrame:
-        """The ids of all changes that were applied or rejected so far."""
-        if SEEN_CHANGES in self.store:
-            return self.store.read(SEEN_CHANGES)
-        return empty_table(self.store.spark, StructType().add("change_id", "long"))
+        The rows are shuffled by their keys while still encrypted, so that grouping and joining
+        them by key puts no plain value in a shuffle file.
+        """
+        require_key(self.store.schema(CURRENT), key)
+        if key is None:
+            return self.table
+        stored = (self.store.read(name).repartition(*self.keys) for name in (CURRENT, HISTORY))
+        current, history = (decrypt_columns(rows, key) for rows in stored)
+        return VersionedTable(current, history, self.keys, self.versioning)
+
+    def apply(self, edit: DataFrame, *alongside: Change, key: DataKey | None = None) -> None:
+        """Apply a plain edit of the present table, in one commit with other changes to the store."""
+        self._commit_edit(encrypt_like(edit, self.store.schema(CURRENT), key), *alongside)
+
+    def update(
+        self, where: Column, values: Mapping[str, Column], at: Instant, key: DataKey | None = None
+    ) -> None:
+        """Assign values in the matching rows; see ``edits.update``."""
+        self.apply(edits.update(self.decrypted(key), where, values, at), key=key)
+
+    def repair(
+        self, columns: Sequence[str], as_of: Instant, at: Instant, key: DataKey | None = None
+    ) -> None:
+        """Restore columns from an earlier instant; see ``edits.repair_columns``."""
+        self.apply(edits.repair_columns(self.decrypted(key), columns, as_of, at), key=key)
+
+    def known_change_ids(self, feed: DataFrame) -> DataFrame:
+        """The ids that were applied or rejected so far, in the range of the feed's ids.
+
+        Ids rise with time, so the scan skips the files of older changes.
+        """
+        if SEEN_CHANGES not in self.store:
+            return empty_table(self.store.spark, StructType().add("change_id", "long"))
+        bounds = feed.agg(F.min("change_id"), F.max("change_id")).first()
+        return self.store.read(SEEN_CHANGES).where(F.col("change_id").between(*map(F.lit, bounds)))
 
-    def merge(self, feed: DataFrame) -> None:
+    def merge(self, feed: DataFrame, key: DataKey | None = None) -> None:
         """Apply a feed of changes (see ``merge``), each at most once, and quarantine rejects."""
-        table = self.table
-        judged = judge_changes(feed, self.keys, recorded_until(table), self.known_change_ids())
+        table, sealed = self.table, encrypt_like(feed, self.store.schema(CURRENT), key)
+        if key is not None:
+            # A merge compares no values, but copies no longer look alike once they are encrypted.
+            sealed = sealed.dropDuplicates([c for c in feed.columns if c not in table.data_columns])
+        known_ids = self.known_change_ids(feed)
+        judged = judge_changes(sealed, self.keys, recorded_until(table), known_ids)
         with computed_once(judged) as changes:
             accepted = changes.where(F.col("reason").isNull())
-            self.apply(merge_edit(table, accepted), *record_judged(changes))
+            self._commit_edit(merge_edit(table, accepted), *record_judged(changes))
 
     def disable_versioning(self) -> None:
         """Detach the history. It stays readable, but edits no longer add to it."""
@@ -151,7 +192,21 @@ class StoredTable:
         """Reattach the history, by default only if it passes the consistency check."""
         if check:
             require_consistent(self.table)
-        self.store.commit(properties={"versioning": True})
+        self.store.commit(properties={"versioning": True, _TO_REATTACH: False})
+
+    @contextmanager
+    def detached(self) -> Iterator[None]:
+        """Turn versioning off for a block that only deletes, and on again if it was on.
+
+        Deleting some versions of an attached history cannot damage the others, so there is no
+        check. If the block is stopped, the next one to finish reattaches the history.
+        """
+        self._require_no_feed()
+        if self.versioning:
+            self.store.commit(properties={"versioning": False, _TO_REATTACH: True})
+        yield
+        if self.store.properties.get(_TO_REATTACH):
+            self.enable_versioning(check=False)
 
     def mend_history(self, judged: DataFrame) -> None:
         """Replace the detached history as ``history.mend`` has judged, and reattach it.
@@ -169,34 +224,43 @@ class StoredTable:
             properties={"versioning": True},
         )
 
-    def purge_history(self, keep: DataFrame | None = None) -> list[str]:
-        """Delete the detached history for good, except for the rows in ``keep``.
+    def purge_history(self, cutoff: Instant | None = None) -> list[str]:
+        """Delete the detached history for good, except what existing keys had from ``cutoff`` on.
 
-        Old values also linger in superseded current rows and in the quarantines, so the former
-        are rewritten and the latter emptied. Returns what ``Store.sweep`` had to leave; the
-        purge has reached the disk only once those folders are deleted too.
+        Old values also linger in superseded current rows, in the quarantines and in the checkpoints
+        of reports on the table. The first are rewritten, the second purged by the same rule, and
+        the last removed. Returns the folders that may still hold old values and are not this
+        run's to delete; the purge has reached the disk only once those are gone too.
         """
         self._require_detached()
-        emptied = [n for n in (HISTORY, REJECTED_CHANGES, SET_ASIDE_HISTORY) if n in self.store]
-        changes: list[Change] = [*map(Clear, emptied), *self.store.folded([CURRENT])]
-        if keep is not None:
-            changes.append(added_history(keep))
-        self.store.commit(*changes)
-        return self.store.sweep()
+        store, table = self.store, self.table
+        quarantines = {name: time for name, time in _QUARANTINES.items() if name in store}
+        changes = [*rewritten(CURRENT, table.current), *map(Clear, [HISTORY, *quarantines])]
+        if cutoff is not None:
+            changes.append(added_history(upkeep.retained_history(table, cutoff)))
+            for name, time in quarantines.items():
+                kept = upkeep.retained_rejects(store.read(name), time, table, cutoff)
+                changes.append(Append(name, kept))
+        store.commit(*changes)
+        return store.sweep() + remove_copies_of(store.spark, store.location)
 
     def expire_history(self, cutoff: Instant | None = None) -> list[str]:
-        """Detach the history, purge it and reattach it; returns what ``purge_history`` does.
-
-        With a ``cutoff``, the versions that existing keys had from then on are kept.
-        """
-        was_attached = self.versioning
-        self.disable_versioning()
-        keep = None if cutoff is None else upkeep.retained_history(self.table, cutoff)
-        leftovers = self.purge_history(keep)
-        # Deleting some versions of an attached history cannot have damaged the others.
-        self.enable_versioning(check=keep is None or not was_attached)
+        """Detach the history, purge it and reattach it; returns what ``purge_history`` does."""
+        with self.detached():
+            leftovers = self.purge_history(cutoff)
+            if cutoff is None or not self.store.properties.get(_TO_REATTACH):
+                self.enable_versioning()
         return leftovers
 
+    def _commit_edit(self, edit: DataFrame, *alongside: Change) -> None:
+        self._require_no_feed()
+        is_old = ~F.col("is_current")
+        with computed_once(edit) as versions:
+            changes = [Upsert(CURRENT, versions, self.keys, delete_where=is_old), *alongside]
+            if self.versioning:
+                changes.append(added_history(versions.where(is_old)))
+            self.store.commit(*changes)
+
     def _require_detached(self) -> None:
         if self.versioning:
             raise VersioningError("the history can only be changed while versioning is off")

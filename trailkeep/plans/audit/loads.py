@@ -20,6 +20,13 @@ def _loadable(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_records(check_records(audit_records(spark, data_dir)))
 
 
+def _tiered_copy(spark: SparkSession, data_dir: str, before: str) -> tuple[Archive, Archive]:
+    hot = archive_copy(spark, data_dir)
+    cold = Archive.open_or_create(spark, scratch_folder(spark, "cold-archive"))
+    maintenance.move_to_cold(hot, cold, date.fromisoformat(before))
+    return hot, cold
+
+
 def audit_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a lasting stage: the log's valid records in the archive's shape, ordered by load key."""
     return archive_listing(saved(cluster_by_key(_loadable(spark, data_dir), LOAD_KEY), "stage"))
@@ -28,14 +35,14 @@ def audit_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: the valid log records that it would append, without writing anything."""
     archived = read_table(spark, data_dir, "audit_archive")
-    return archive_listing(load.new_records(_loadable(spark, data_dir), archived))
+    return archive_listing(load.unarchived(_loadable(spark, data_dir), archived))
 
 
 def audit_persist(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Run one full load of the log, and return the whole archive afterwards."""
     location = archive_copy(spark, data_dir).store.location
     options = load.LoadOptions(strict=strict)
-    load.load_log(spark, table_path(data_dir, "audit_log"), location, options=options)
+    load.load_log_table(spark, table_path(data_dir, "audit_log"), location, options=options)
     return archive_listing(Archive.open(spark, location).rows())
 
 
@@ -43,8 +50,9 @@ def audit_capture_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take raised events through log files into the archive, and return the rows appended."""
     events, specs = read_tables(spark, data_dir, "audit_log", "audit_specs")
     archive = archive_copy(spark, data_dir)
-    report = load.capture_and_load(events, specs, scratch_folder(spark, "log"), archive)
-    return archive_listing(archive.rows_since(report.load_no - 1))
+    before = archive.load_no
+    load.capture_and_load(events, specs, scratch_folder(spark, "log"), archive)
+    return archive_listing(archive.rows_since(before))
 
 
 def audit_load_deduplicated(
@@ -52,27 +60,27 @@ def audit_load_deduplicated(
 ) -> DataFrame:
     """Load each new key exactly once; return the rows appended, with how many were left out."""
     archive = archive_copy(spark, data_dir)
-    options = load.LoadOptions(load.OnePerNewKey(keys))
-    report = load.load_records(archive, audit_records(spark, data_dir), options)
-    added = lookup(archive.rows_since(report.load_no - 1), archive.store.read(load.DROPPED), keys)
+    before, options = archive.load_no, load.LoadOptions(load.OnePerNewKey(keys))
+    load.load_records(archive, audit_records(spark, data_dir), options)
+    added = lookup(archive.rows_since(before), archive.store.read(load.DROPPED), keys)
     return archive_listing(added.fillna(0, ["dropped_rows"]), "dropped_rows")
 
 
 def audit_recover_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the events that loads skip because another event holds their key, and return them."""
     archive = archive_copy(spark, data_dir)
-    options = load.LoadOptions(load.LostEvents())
-    report = load.load_records(archive, audit_records(spark, data_dir), options)
-    return archive_listing(archive.rows_since(report.load_no - 1))
+    before, options = archive.load_no, load.LoadOptions(load.LostEvents())
+    load.load_records(archive, audit_records(spark, data_dir), options)
+    return archive_listing(archive.rows_since(before))
 
 
 def audit_persist_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new archive by overlapping loads of the rolling files; each row tells its run."""
     archive = Archive.open_or_create(spark, scratch_folder(spark, "archive"))
-    created = archive.load_no
-    load_rolling(archive, audit_records(spark, data_dir))
-    run_no = (F.col("load_no") - created).alias("run_no")
-    return archive_listing(archive.rows_since(created), run_no)
+    reports = load_rolling(archive, audit_records(spark, data_dir))
+    load_numbers = F.lit([report.load_no for report in reports]).cast("array<int>")
+    run_no = F.array_position(load_numbers, F.col("load_no")).cast("int").alias("run_no")
+    return archive_listing(archive.rows_since(0), run_no)
 
 
 def audit_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +104,8 @@ def audit_archive_tiering(
     spark: SparkSession, data_dir: str, before: str = "2017-10-01"
 ) -> DataFrame:
     """Move the dates before a day to a cold archive, and summarise both tiers per date."""
-    hot = archive_copy(spark, data_dir)
-    cold = Archive.open_or_create(spark, scratch_folder(spark, "cold-archive"))
-    maintenance.move_to_cold(hot, cold, date.fromisoformat(before))
     return (
-        maintenance.whole_trail(hot, cold)
+        maintenance.whole_trail(*_tiered_copy(spark, data_dir, before))
         .groupBy("tier", "event_date")
         .agg(
             F.count("*").alias("row_count"),
@@ -109,3 +114,13 @@ def audit_archive_tiering(
             F.sum(F.coalesce(F.length("statement"), F.lit(0))).alias("statement_chars"),
         )
     )
+
+
+def audit_load_across_tiers(
+    spark: SparkSession, data_dir: str, before: str = "2017-11-01"
+) -> DataFrame:
+    """Load the log after old dates were moved to a cold archive; return the rows of both tiers."""
+    hot, cold = _tiered_copy(spark, data_dir, before)
+    location = hot.store.location
+    load.load_log_table(spark, table_path(data_dir, "audit_log"), location)
+    return archive_listing(maintenance.whole_trail(Archive.open(spark, location), cold), "tier")

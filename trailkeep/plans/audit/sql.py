@@ -118,6 +118,11 @@ AUDIT_NEW_RECORDS = f"{AUDIT_STAGE_LOAD} AND NOT {KEY_IS_ARCHIVED}"
 
 AUDIT_PERSIST = f"SELECT {ARCHIVE_ROW} FROM audit_archive UNION ALL {AUDIT_NEW_RECORDS}"
 
+AUDIT_LOAD_ACROSS_TIERS = f"""
+SELECT {ARCHIVE_ROW}, if(event_time < '2017-11-01', 'cold', 'hot') AS tier FROM audit_archive
+UNION ALL SELECT *, 'hot' FROM ({AUDIT_NEW_RECORDS})
+"""
+
 AUDIT_CAPTURE_TO_ARCHIVE = f"""
 SELECT {ARCHIVE_ROW} FROM audit_log l WHERE {IS_CAPTURED} AND {IS_VALID} AND NOT {KEY_IS_ARCHIVED}
 """

@@ -9,6 +9,7 @@ from trailkeep.plans.audit import loads, log
 from trailkeep.plans.audit import reports as audit_reports
 from trailkeep.plans.encryption import people
 from trailkeep.plans.learning import scoring
+from trailkeep.plans.privacy import requests
 from trailkeep.plans.security import assessment
 from trailkeep.plans.security import reports as security_reports
 from trailkeep.plans.streams import replays
@@ -19,6 +20,7 @@ _MODULES = (
     *(log, loads, audit_reports),
     *(assessment, security_reports),
     people,
+    requests,
     replays,
     scoring,
 )

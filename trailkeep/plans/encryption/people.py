@@ -1,21 +1,35 @@
-"""Encrypting the table of people."""
+"""Encrypting the table of people and the archive, and working on them while they are encrypted."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailkeep.operators.encryption import DataKey, encrypt_table
+from trailkeep.functions.ciphers import KEY_VERSION, DataKey, decrypt_columns
+from trailkeep.operators.audit.load import LoadOptions, load_records
+from trailkeep.operators.encryption import encrypt_archive, encrypt_table
 from trailkeep.operators.versioning.stored import StoredTable
-from trailkeep.plans.common import person_table
+from trailkeep.plans.common import archive_listing, audit_records, period_as_text, person_table
+from trailkeep.plans.versioning.incident import (
+    CHANGE_TIME,
+    LAST_GOOD_INSTANT,
+    NEW_NAME,
+    OLD_NAME,
+    is_named,
+)
 from trailkeep.sources.folders import scratch_folder
+from trailkeep.sources.tables import read_table
 
 # For trying the job out only. It is public, so it protects nothing.
 EXAMPLE_KEY = DataKey(b"example-key-0001")
 
 
+def _encrypted_people(spark: SparkSession, data_dir: str, key: DataKey) -> StoredTable:
+    encrypted = encrypt_table(person_table(spark, data_dir), key)
+    return StoredTable.create(encrypted, scratch_folder(spark, "encrypted-people"))
+
+
 def person_encrypt(spark: SparkSession, data_dir: str, key: DataKey = EXAMPLE_KEY) -> DataFrame:
     """Store the table and its history with all personal columns encrypted, and list the result."""
-    encrypted = encrypt_table(person_table(spark, data_dir), key)
-    table = StoredTable.create(encrypted, scratch_folder(spark, "encrypted-people")).table
+    table = _encrypted_people(spark, data_dir, key).table
     lengths = (F.coalesce(F.length(name), F.lit(0)).cast("bigint") for name in table.data_columns)
     return table.all_versions().select(
         *table.keys,
@@ -24,3 +38,23 @@ def person_encrypt(spark: SparkSession, data_dir: str, key: DataKey = EXAMPLE_KE
         *(F.hex(name).alias(f"{name}_enc") for name in table.data_columns),
         sum(lengths).alias("stored_bytes"),
     )
+
+
+def encrypted_update_repair(
+    spark: SparkSession, data_dir: str, key: DataKey = EXAMPLE_KEY
+) -> DataFrame:
+    """Rename people in the encrypted table, repair it an hour later, and return all versions."""
+    stored = _encrypted_people(spark, data_dir, key)
+    stored.update(is_named(OLD_NAME), {"first_name": F.lit(NEW_NAME)}, CHANGE_TIME, key)
+    stored.repair(["first_name"], LAST_GOOD_INSTANT, "2017-12-01 01:00", key)
+    return period_as_text(decrypt_columns(stored.table.all_versions(), key))
+
+
+def encrypted_archive_load(
+    spark: SparkSession, data_dir: str, key: DataKey = EXAMPLE_KEY
+) -> DataFrame:
+    """Encrypt the archive's statements and details, load the log into it, and return it all."""
+    rows = read_table(spark, data_dir, "audit_archive")
+    archive = encrypt_archive(rows, scratch_folder(spark, "encrypted-archive"), key)
+    load_records(archive, audit_records(spark, data_dir), LoadOptions(key=key))
+    return archive_listing(decrypt_columns(archive.rows(), key), KEY_VERSION)

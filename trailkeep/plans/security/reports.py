@@ -62,10 +62,10 @@ def dormant_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_basis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whose work would stop if public grants were revoked, and which use no grant explains."""
+    """Show which use hangs on a public grant, goes against a denial, or has no grant at all."""
     return usage.access_basis(*read_tables(spark, data_dir, *_RIGHTS_AND_USE))
 
 
 def unused_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what each user may do but never did, as candidates for withdrawal."""
+    """List the grants that none of their holders has used, as candidates for withdrawal."""
     return usage.unused_permissions(*read_tables(spark, data_dir, *_RIGHTS_AND_USE))

@@ -118,15 +118,18 @@ reach(database_id, principal, role_name, depth) USING KEY (database_id, principa
 SELECT * FROM reach
 """
 
+_HELD = f"""
+WITH closure AS MATERIALIZED ({ROLE_CLOSURE})
+SELECT * FROM (
+    SELECT DISTINCT database_id, principal FROM db_members WHERE principal_type = 'USER') u
+JOIN db_grants USING (database_id)
+WHERE grantee = principal OR {IS_PUBLIC} OR EXISTS (
+    SELECT 1 FROM closure c
+    WHERE c.database_id = u.database_id AND c.principal = u.principal AND role_name = grantee)
+"""
+
 EFFECTIVE_PERMISSIONS = f"""
-WITH closure AS MATERIALIZED ({ROLE_CLOSURE}),
-held AS MATERIALIZED (
-    SELECT * FROM (
-        SELECT DISTINCT database_id, principal FROM db_members WHERE principal_type = 'USER') u
-    JOIN db_grants USING (database_id)
-    WHERE grantee = principal OR {IS_PUBLIC} OR EXISTS (
-        SELECT 1 FROM closure c
-        WHERE c.database_id = u.database_id AND c.principal = u.principal AND role_name = grantee))
+WITH held AS MATERIALIZED ({_HELD})
 SELECT database_id, principal, schema_name, object_name, column_name, permission,
        bool_and({IS_PUBLIC}) AS only_public
 FROM held g WHERE NOT is_deny AND NOT EXISTS (
@@ -190,6 +193,7 @@ WHERE last_seen IS NULL
 
 _USES_AND_RIGHTS = f"""
 rights AS MATERIALIZED ({EFFECTIVE_PERMISSIONS}),
+entries AS MATERIALIZED ({_HELD}),
 uses AS (
     SELECT database_id, database_principal_name AS principal, schema_name, object_name,
            {_NEEDED_PERMISSION} AS permission, count(*) AS use_count, max(event_time) AS last_used
@@ -205,16 +209,25 @@ _RIGHT_INCLUDES_USE = """
 """
 
 ACCESS_BASIS = f"""
-WITH {_USES_AND_RIGHTS}
+WITH {_USES_AND_RIGHTS},
+denials AS (SELECT * FROM entries WHERE is_deny AND column_name IS NULL),
+allowed AS (SELECT * FROM uses u ANTI JOIN denials r ON {_RIGHT_INCLUDES_USE})
 SELECT u.*, CASE WHEN count(r.principal) = 0 THEN 'none'
                  WHEN bool_and(only_public AND r.object_name IS NOT NULL) THEN 'public'
                  ELSE 'granted' END AS basis
-FROM uses u LEFT JOIN rights r ON {_RIGHT_INCLUDES_USE} GROUP BY ALL
+FROM allowed u LEFT JOIN rights r ON {_RIGHT_INCLUDES_USE} GROUP BY ALL
+UNION ALL SELECT *, 'denied' FROM uses u SEMI JOIN denials r ON {_RIGHT_INCLUDES_USE}
+"""
+
+_GRANT = f"""
+    database_id, if({IS_PUBLIC}, 'PUBLIC', grantee) AS grantee, schema_name, object_name,
+    column_name, permission
 """
 
 UNUSED_PERMISSIONS = f"""
 WITH {_USES_AND_RIGHTS}
-SELECT * FROM rights r ANTI JOIN uses u ON {_RIGHT_INCLUDES_USE}
-WHERE principal <> 'dbo' AND permission IN ('SELECT', 'INSERT', 'UPDATE', 'DELETE', 'EXECUTE')
-  AND database_id IN (SELECT database_id FROM db_inventory)
+SELECT {_GRANT} FROM db_grants
+WHERE NOT is_deny AND grantee <> 'dbo' AND database_id IN (SELECT database_id FROM db_inventory)
+  AND permission IN ('SELECT', 'INSERT', 'UPDATE', 'DELETE', 'EXECUTE')
+EXCEPT SELECT {_GRANT} FROM entries r SEMI JOIN uses u ON {_RIGHT_INCLUDES_USE}
 """

@@ -19,8 +19,9 @@ from trailkeep.plans.common import (
     person_table_copy,
     version_listing,
 )
-from trailkeep.schemas import AUDIT_LOG, LOAD_KEY
+from trailkeep.schemas import LOAD_KEY
 from trailkeep.sources.folders import scratch_folder
+from trailkeep.sources.log_files import scan_log
 from trailkeep.sources.tables import read_table, read_tables
 from trailkeep.streaming import audit, monitors, versioning
 from trailkeep.streaming.replay import Inbox, replay
@@ -31,14 +32,14 @@ def audit_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     log, specs = read_tables(spark, data_dir, "audit_log", "audit_specs")
     events, folder = Inbox(log), scratch_folder(spark, "log")
     replay([events], partial(audit.start_capture, events.stream(), specs, folder))
-    return spark.read.schema(AUDIT_LOG).parquet(folder).select(*CAPTURED_COLUMNS)
+    return scan_log(spark, folder).select(*CAPTURED_COLUMNS)
 
 
 def audit_persist_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the archive up to date from the log, and return one row for each key added."""
     log, archive = Inbox(read_table(spark, data_dir, "audit_log")), archive_copy(spark, data_dir)
     location = archive.store.location
-    replay([log], partial(audit.start_load, spark, log.folder, location))
+    replay([log], partial(audit.start_table_load, spark, log.folder, location))
     added = Archive.open(spark, location).rows_since(archive.load_no)
     return archive_listing(added.dropDuplicates(list(LOAD_KEY)))
 

@@ -16,10 +16,12 @@ from trailkeep.plans.versioning.incident import (
     NOTICED_AT,
     OLD_NAME,
     RENAMED_AT,
+    is_named,
     rename,
 )
+from trailkeep.sources.datasets import Replace
 from trailkeep.sources.folders import scratch_folder
-from trailkeep.sources.store import Replace, Store
+from trailkeep.sources.store import Store
 from trailkeep.sources.tables import read_table
 
 
@@ -91,6 +93,25 @@ def versioning_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return before_purge.union(after_purge)
 
 
+def stored_table_commands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update, detach, update, reattach and update again, each step starting from storage alone.
+
+    These are the steps of the commands ``update``, ``detach`` and ``attach``. The update made while
+    the history is detached leaves a gap in the versions that are returned.
+    """
+    location = _restore_and_version(spark, data_dir, LAST_GOOD_BACKUP).store.location
+
+    def change_name(old: str, new: str, at: str) -> None:
+        StoredTable.open(spark, location).update(is_named(old), {"first_name": F.lit(new)}, at)
+
+    change_name(OLD_NAME, NEW_NAME, RENAMED_AT)
+    StoredTable.open(spark, location).disable_versioning()
+    change_name(NEW_NAME, OLD_NAME, NOTICED_AT)
+    StoredTable.open(spark, location).enable_versioning()
+    change_name(OLD_NAME, NEW_NAME, "2017-11-01 12:00")
+    return version_listing(StoredTable.open(spark, location))
+
+
 def _names_per_stage(**stages: DataFrame) -> DataFrame:
     labelled = (rows.select(F.lit(stage), "first_name") for stage, rows in stages.items())
     names = reduce(DataFrame.union, labelled).toDF("stage", "first_name")

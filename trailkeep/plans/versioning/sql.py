@@ -289,3 +289,17 @@ SELECT stage, first_name, count(*) AS row_count FROM (
     SELECT 'look_back_purged', first_name FROM people WHERE first_name IS DISTINCT FROM 'Richard')
 GROUP BY ALL
 """
+
+STORED_TABLE_COMMANDS = f"""
+WITH steps(original, name, sys_start, sys_end) AS (
+    VALUES ('Richard', 'Richard', TIMESTAMP '2010-01-01', TIMESTAMP '2017-11-01 10:00:00')
+    UNION ALL SELECT unnest(['Richard', 'Ricky']), 'Richard',
+                     TIMESTAMP '2017-11-01 11:00:00', TIMESTAMP '2017-11-01 12:00:00'
+    UNION ALL SELECT unnest(['Richard', 'Ricky']), 'Ricky',
+                     TIMESTAMP '2017-11-01 12:00:00', {OPEN_END})
+SELECT {_VERSION_ROW}, sys_end = {OPEN_END} AS is_current FROM (
+    SELECT * REPLACE (coalesce(name, first_name) AS first_name,
+                      coalesce(sys_start, TIMESTAMP '2010-01-01') AS sys_start,
+                      coalesce(sys_end, {OPEN_END}) AS sys_end)
+    FROM ({BACKUP_RESTORE}) LEFT JOIN steps ON original = first_name)
+"""

@@ -18,7 +18,7 @@ from trailkeep.plans.versioning.incident import (
     is_named,
     rename,
 )
-from trailkeep.sources.store import Replace
+from trailkeep.sources.datasets import Replace
 from trailkeep.sources.tables import read_table
 
 log = logging.getLogger(__name__)

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A store is read as a list of folders, and a few dozen are listed faster without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.ui.enabled": "false",
 }
 

@@ -4,10 +4,12 @@ All removal goes through :func:`remove_own`, which deletes only what this proces
 A path that a caller supplied, or that an earlier run wrote, is never deleted.
 """
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,9 @@ DEFAULT_CODEC = "zstd"
 
 _made_in_this_run: set[str] = set()
 
+# For each table that this run has derived and still has, the tables that its rows came from.
+_origins: dict[str, set[str]] = {}
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -32,10 +37,21 @@ def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex[:12]}"
 
 
-def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The sorted names in a folder that match a wildcard; none if the folder is missing."""
+def paths_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted paths under a folder that match a wildcard; none if the folder is missing."""
     file_system, wildcard = _resolve(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in file_system.globStatus(wildcard) or ())
+    return sorted(status.getPath().toString() for status in file_system.globStatus(wildcard) or ())
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The last parts of the ``paths_in`` a folder."""
+    return [path.rpartition("/")[2] for path in paths_in(spark, folder, pattern)]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under a path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -80,6 +96,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         remove_own(spark, draft)
 
 
+@contextmanager
+def drafted(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """A hidden folder to fill, which appears whole under its name at the end of the block."""
+    draft = f"{parent}/{unique_name('_draft')}"
+    _made_in_this_run.add(draft)
+    try:
+        yield draft
+        rename(spark, draft, f"{parent}/{name}")
+        _made_in_this_run.remove(f"{parent}/{name}")
+    finally:
+        remove_own(spark, draft)
+
+
 def write_new(
     rows: DataFrame,
     parent: str,
@@ -99,16 +128,36 @@ def write_new(
     return leaves
 
 
+def own_paths(prefix: str) -> list[str]:
+    """The paths with a prefix that this run has created and not yet removed."""
+    return sorted(path for path in list(_made_in_this_run) if path.startswith(prefix))
+
+
 def remove_own(spark: SparkSession, path: str) -> bool:
     """Delete the path if this run created it, and say whether it is gone."""
     if path not in _made_in_this_run:
         return False
     file_system, hadoop_path = _resolve(spark, path)
     file_system.delete(hadoop_path, True)
-    _made_in_this_run.remove(path)
+    _made_in_this_run.difference_update([path, *own_paths(f"{path}/")])
+    _origins.pop(path, None)
     return not file_system.exists(hadoop_path)
 
 
+def remove_copies_of(spark: SparkSession, location: str) -> list[str]:
+    """Delete the checkpoints that this run has derived from data under a location.
+
+    Frames that read them stop working. Returns the other tables that it has derived from there,
+    such as saved reports, which their owner must decide about.
+    """
+    derived = (
+        path
+        for path, origins in list(_origins.items())
+        if any(origin.startswith(f"{location}/") for origin in origins)
+    )
+    return [path for path in derived if not remove_own(spark, path) and names_in(spark, path)]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -135,8 +184,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows as plain Parquet to a path that does not exist yet, and read them back."""
+    spark, sources = rows.sparkSession, _tables_read(rows)
+    _origins[qualified(spark, path)] = set().union(*(_origins.get(s, {s}) for s in sources))
     rows.write.parquet(path, partitionBy=partition_by, compression=DEFAULT_CODEC)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -144,16 +195,33 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
     Unlike ``DataFrame.checkpoint``, a Parquet table tells later joins its true size.
     """
-    return written(rows, f"{shared_folder(rows.sparkSession)}/{unique_name('checkpoint')}")
+    return written(rows, _interim_path(rows.sparkSession, "checkpoint"))
 
 
 @contextmanager
 def computed_once(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Hold the rows in the shared folder for several uses, leaving no copy behind afterwards."""
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/{unique_name('interim')}"
-    _made_in_this_run.add(path)
+    path = _interim_path(rows.sparkSession, "interim")
     try:
         yield written(rows, path, partition_by)
     finally:
-        remove_own(spark, path)
+        remove_own(rows.sparkSession, path)
+
+
+@contextmanager
+def interim_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that does what ``computed_once`` does, for a block with many steps."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(computed_once(rows))
+
+
+def _interim_path(spark: SparkSession, label: str) -> str:
+    path = f"{shared_folder(spark)}/{unique_name(label)}"
+    _made_in_this_run.add(path)
+    return path
+
+
+def _tables_read(rows: DataFrame) -> set[str]:
+    """The folders of a frame's input files, without their partitions, spelled as ``qualified``."""
+    files = (unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles())
+    return {re.sub(r"(/[^/=]+=[^/]*)+$", "", file.rpartition("/")[0]) for file in files}

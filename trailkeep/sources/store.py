@@ -7,92 +7,42 @@ manifest, created last, names the folders that count::
     <location>/data/<dataset>/write=<commit>-<id>/[<partition>=<value>/]part-*.parquet
     <location>/commits/<commit>.json
 
-Nothing is rewritten in place, so a commit costs as much as the rows it changes. A store has
-one writer at a time; a commit based on an outdated manifest is refused.
+A commit writes the rows it changes, and merges the small folders of a partition that it has
+crowded. It leaves all other partitions alone. A store has one writer at a time; a commit based on
+an outdated manifest is refused.
 """
 
 import json
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailkeep.errors import StoreError
 from trailkeep.session import side_by_side
 from trailkeep.sources import folders
+from trailkeep.sources.datasets import (
+    BUCKET,
+    Change,
+    Clear,
+    Dataset,
+    Upsert,
+    by_partition,
+    due_for_merging,
+)
 from trailkeep.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
-# Readers resolve upserts with a join. After this many, the dataset is rewritten without them.
-MAX_UPSERTS = 32
+_STAGE = "stage"
 
 # The folder labels of this process's unfinished commits, which no thread may sweep away.
 _under_way: set[str] = set()
 
 
-@dataclass(frozen=True, eq=False)
-class Append:
-    """Add rows to a dataset, creating it if need be."""
-
-    name: str
-    rows: DataFrame
-    partition_by: str | None = None
-
-
-@dataclass(frozen=True, eq=False)
-class Replace:
-    """Make these rows the whole content of a dataset."""
-
-    name: str
-    rows: DataFrame
-    partition_by: str | None = None
-
-
-@dataclass(frozen=True, eq=False)
-class Upsert:
-    """Supersede the stored rows that have these rows' keys; ``delete_where`` rows only do that."""
-
-    name: str
-    rows: DataFrame
-    keys: Sequence[str]
-    delete_where: Column | None = None
-    partition_by = None
-
-
-@dataclass(frozen=True)
-class Clear:
-    """Take the given partitions, or else all rows, out of a dataset."""
-
-    name: str
-    partitions: Collection | None = None
-
-
-Change = Append | Replace | Upsert | Clear
-
-
-@dataclass(frozen=True)
-class _Dataset:
-    schema: dict
-    folders: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
-
-    def folders_of(self, partitions: Collection | None) -> list[str]:
-        if partitions is None:
-            return self.folders
-        wanted = {str(value) for value in partitions}
-        return [folder for folder in self.folders if _partition_value(folder) in wanted]
-
-
-def _partition_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
 class Store:
     """The datasets at a location, as of the latest commit that this object has seen."""
 
@@ -102,94 +52,104 @@ class Store:
         self.codec = codec
         self.commit_no = 0
         self.properties: dict = {}
-        self._datasets: dict[str, _Dataset] = {}
+        self._data = f"{self.location}/data"
+        self._datasets: dict[str, Dataset] = {}
         if manifests := self._manifests():
             manifest = json.loads(folders.read_text(spark, manifests[-1]))
             self.commit_no = manifest["commit_no"]
             self.properties = manifest["properties"]
-            self._datasets = {name: _Dataset(**d) for name, d in manifest["datasets"].items()}
+            self._datasets = {name: Dataset(**d) for name, d in manifest["datasets"].items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._datasets
 
+    @property
+    def names(self) -> list[str]:
+        """The names of the datasets."""
+        return list(self._datasets)
+
     def schema(self, name: str) -> StructType:
         """The schema of a dataset, column metadata included."""
-        return StructType.fromJson(self._dataset(name).schema)
+        return self._dataset(name).struct
 
     def partitions(self, name: str) -> list[str]:
         """The sorted partition values of a partitioned dataset."""
-        return sorted({_partition_value(folder) for folder in self._dataset(name).folders})
+        return sorted(by_partition(self._dataset(name).folders))
 
     def read(
         self, name: str, partitions: Collection | None = None, commit_column: str | None = None
     ) -> DataFrame:
         """Read a dataset, or only some partitions; ``commit_column`` adds each row's commit."""
         dataset = self._dataset(name)
-        rows = self._scan(name, dataset.folders_of(partitions))
-        if dataset.upserts:
-            newest = self._scan(name, dataset.upserts).groupBy(*dataset.keys)
-            newest = newest.agg(F.max("write").alias("write"))
-            superseded = [rows[key].eqNullSafe(newest[key]) for key in dataset.keys]
-            rows = rows.where(F.col("_deleted").isNull()).join(
-                newest, [*superseded, rows["write"] < newest["write"]], "left_anti"
-            )
-        columns: list = list(self.schema(name).names)
-        if commit_column:
-            columns.append(F.substring_index("write", "-", 1).cast("int").alias(commit_column))
-        return rows.select(*columns)
+        rows = self._newest(name, dataset, dataset.folders_of(partitions))
+        if dataset.keys:
+            rows = rows.where(F.col("_deleted").isNull())
+        commit = [F.col("_commit").alias(commit_column)] if commit_column else []
+        return rows.select(*dataset.struct.names, *commit)
+
+    def read_near(self, rows: DataFrame, *names: str) -> list[DataFrame]:
+        """Read of each bucketed dataset only the buckets in which the keys of these rows lie."""
+        buckets = rows.agg(*(F.collect_set(self._dataset(name).bucket()) for name in names)).first()
+        return list(map(self.read, names, buckets))
 
     def commit(
         self, *changes: Change, properties: Mapping | None = None, afresh: bool = False
     ) -> None:
         """Write the changes side by side, then make them all visible at once.
 
-        A commit made ``afresh`` keeps none of the store's earlier datasets and properties.
+        A commit made ``afresh`` keeps none of the store's earlier datasets and properties. One
+        that turns out to change nothing gets no manifest and no number.
         """
+        datasets, kept = ({}, {}) if afresh else (dict(self._datasets), self.properties)
+        for change in changes:
+            datasets[change.name] = Dataset.before_writing(change, datasets.get(change.name))
+        writes = [change for change in changes if not isinstance(change, Clear)]
         label = folders.unique_name(f"write={self.commit_no + 1:09d}")
         _under_way.add(label)
         try:
-            datasets, kept = ({}, {}) if afresh else (dict(self._datasets), self.properties)
-            for change, new_folders in zip(changes, self._write_all(label, changes)):
-                datasets[change.name] = _changed(datasets.get(change.name), change, new_folders)
+            self._write_all(label, writes, datasets)
             self._publish(datasets, {**kept, **(properties or {})})
         finally:
             _under_way.remove(label)
-        if crowded := [name for name, d in datasets.items() if len(d.upserts) > MAX_UPSERTS]:
-            self.commit(*self.folded(crowded))
-
-    def folded(self, names: Sequence[str]) -> list[Replace]:
-        """The changes that rewrite these datasets without the rows that upserts superseded."""
-        return [Replace(name, self.read(name)) for name in names if self._dataset(name).upserts]
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        """Write rows that belong to no commit and read them back; ``sweep`` drops them."""
-        parent = f"{self.location}/data/stage"
+        """Write rows that belong to no commit, and read them back."""
+        parent = f"{self._data}/{_STAGE}"
         (folder,) = folders.write_new(rows, parent, "rows", codec=self.codec)
         return self.spark.read.schema(rows.schema).parquet(f"{parent}/{folder}")
 
-    def sweep(self, cleared_partitions: bool = False) -> list[str]:
-        """Remove the folders that the latest commit does not use, as far as this run made them.
+    def drop_stage(self) -> None:
+        """Remove what this run has staged."""
+        for path in folders.own_paths(f"{self._data}/{_STAGE}/"):
+            folders.remove_own(self.spark, path)
+
+    def tidy(self) -> None:
+        """Remove what this run has written and the latest commit does not use; lists no data.
+
+        Frames read before the latest commit may stop working.
+        """
+        unused = self._unused(folders.own_paths(f"{self._data}/"))
+        for path in [*self._require_latest()[:-1], *unused]:
+            folders.remove_own(self.spark, path)
+
+    def sweep(self) -> list[str]:
+        """Tidy up, and list the unused folders that earlier runs made.
 
-        Returns the unused folders that earlier runs made. They are never read again, but
-        deleting them is left to whoever owns the storage. Looking for ``cleared_partitions``
-        takes a listing of every write. Frames read before the latest commit may stop working.
+        They are never read again, but deleting them is left to whoever owns the storage.
         """
-        unused = self._unused_folders(cleared_partitions)
-        for manifest in self._require_latest()[:-1]:
-            folders.remove_own(self.spark, manifest)
-        leftovers = [path for path in unused if not folders.remove_own(self.spark, path)]
-        if leftovers:
+        self.tidy()
+        found = (folders.paths_in(self.spark, self._data, depth) for depth in ("*/*", "*/*/*=*"))
+        if leftovers := self._unused([path for paths in found for path in paths]):
             log.warning("%s holds %d unused folders of earlier runs", self.location, len(leftovers))
         return leftovers
 
-    def _dataset(self, name: str) -> _Dataset:
+    def _dataset(self, name: str) -> Dataset:
         if name not in self._datasets:
             raise StoreError(f"{self.location} holds no {name!r} dataset")
         return self._datasets[name]
 
     def _manifests(self) -> list[str]:
-        parent = f"{self.location}/commits"
-        return [f"{parent}/{name}" for name in folders.names_in(self.spark, parent, "*.json")]
+        return folders.paths_in(self.spark, f"{self.location}/commits", "*.json")
 
     def _manifest_path(self, commit_no: int) -> str:
         return f"{self.location}/commits/{commit_no:09d}.json"
@@ -200,44 +160,76 @@ class Store:
             raise StoreError(f"another writer has changed {self.location}")
         return manifests
 
-    def _scan(self, name: str, chosen: Sequence[str]) -> DataFrame:
-        schema = self.schema(name).add("_deleted", "boolean").add("write", "string")
+    def _scan(self, name: str, dataset: Dataset, chosen: Sequence[str]) -> DataFrame:
+        """All stored rows. A row's ``_commit`` is that of its folder, unless a merge moved it."""
+        schema = dataset.struct.add("_deleted", "boolean").add("_commit", "integer")
         if not chosen:
             return empty_table(self.spark, schema)
-        base = f"{self.location}/data/{name}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in chosen))
+        base = f"{self._data}/{name}"
+        reader = self.spark.read.schema(schema.add("write", "string")).option("basePath", base)
+        commit = F.coalesce("_commit", F.substring_index("write", "-", 1).cast("int"))
+        rows = reader.parquet(*(f"{base}/{folder}" for folder in chosen))
+        return rows.withColumn("_commit", commit).drop("write", BUCKET)
+
+    def _newest(self, name: str, dataset: Dataset, chosen: Sequence[str]) -> DataFrame:
+        """The rows and deletions in some folders that none of those folders supersedes."""
+        rows = self._scan(name, dataset, chosen)
+        upserts = [folder for group in by_partition(chosen).values() for folder in group[1:]]
+        if not (dataset.keys and upserts):
+            return rows
+        newest = self._scan(name, dataset, upserts).groupBy(*dataset.keys)
+        newest = newest.agg(F.max("_commit").alias("_newest"))
+        same_key = [rows[key].eqNullSafe(newest[key]) for key in dataset.keys]
+        return rows.join(newest, [*same_key, F.col("_commit") < F.col("_newest")], "left_anti")
+
+    def _write_all(self, label: str, writes: Sequence[Change], datasets: dict[str, Dataset]) -> None:
+        """Write the changes and enter their folders; if one write fails, all are removed."""
+
+        def write(change: Change) -> list[str]:
+            dataset = datasets[change.name]
+            return self._write(label, change.name, dataset, _rows_to_store(change, dataset))
 
-    def _write_all(self, label: str, changes: Sequence[Change]) -> list[list[str]]:
-        """The new folders of each change; if one write fails, those of all are removed."""
         try:
-            return side_by_side(self.spark, partial(self._write, label), changes)
+            for change, new in zip(writes, side_by_side(self.spark, write, writes)):
+                grown = datasets[change.name].exchanged([], new)
+                datasets[change.name] = self._merged(label, change.name, grown, by_partition(new))
         except Exception:
-            for parent in {f"{self.location}/data/{change.name}" for change in changes}:
-                for name in folders.names_in(self.spark, parent, f"{label}-*"):
-                    folders.remove_own(self.spark, f"{parent}/{name}")
+            for change in writes:
+                for path in folders.own_paths(f"{self._data}/{change.name}/{label}-"):
+                    folders.remove_own(self.spark, path)
             raise
 
-    def _write(self, label: str, change: Change) -> list[str]:
-        if isinstance(change, Clear):
-            return []
-        rows = change.rows
-        if isinstance(change, Upsert):
-            rows = _with_deletions(change, self._fitting_columns(change))
-        elif isinstance(change, Append) and change.name in self:
-            rows = rows.select(*self._fitting_columns(change))
-        parent = f"{self.location}/data/{change.name}"
-        return folders.write_new(rows, parent, label, change.partition_by, self.codec)
-
-    def _fitting_columns(self, change: Append | Upsert) -> list[str]:
-        schema, offered = self.schema(change.name), dict(change.rows.dtypes)
-        misfits = [f.name for f in schema if offered.get(f.name) != f.dataType.simpleString()]
-        if misfits:
-            raise StoreError(f"columns {misfits} of {change.name!r} are missing or of another type")
-        return schema.names
-
-    def _publish(self, datasets: dict[str, _Dataset], properties: dict) -> None:
+    def _write(self, label: str, name: str, dataset: Dataset, rows: DataFrame) -> list[str]:
+        if dataset.bucket_by:
+            rows = rows.withColumn(BUCKET, dataset.bucket()).hint("rebalance", BUCKET)
+        parent = f"{self._data}/{name}"
+        return folders.write_new(rows, parent, label, dataset.partition_by, self.codec)
+
+    def _merged(self, label: str, name: str, dataset: Dataset, touched: Collection) -> Dataset:
+        """The dataset after merging the small folders of the touched partitions, in one job."""
+
+        def size_of(folder: str) -> int:
+            return folders.size_of(self.spark, f"{self._data}/{name}/{folder}")
+
+        whole, partial = [], []
+        for group in by_partition(dataset.folders_of(touched)).values():
+            due = due_for_merging(group, size_of)
+            (whole if len(due) == len(group) else partial).extend(due)
+        if not whole + partial:
+            return dataset
+        # A deletion is needed only as long as an older folder may hold its row.
+        rows = self._newest(name, dataset, whole).where(F.col("_deleted").isNull())
+        rows = rows.unionByName(self._newest(name, dataset, partial))
+        if not dataset.bucket_by:
+            rows = rows.hint("rebalance", *filter(None, [dataset.partition_by]))
+        if dataset.sort_by:
+            rows = rows.sortWithinPartitions(*dataset.sort_by)
+        return dataset.exchanged(whole + partial, self._write(label, name, dataset, rows))
+
+    def _publish(self, datasets: dict[str, Dataset], properties: dict) -> None:
         self._require_latest()
+        if self.commit_no and (datasets, properties) == (self._datasets, self.properties):
+            return
         commit_no = self.commit_no + 1
         manifest = {
             "commit_no": commit_no,
@@ -250,45 +242,23 @@ class Store:
             raise StoreError(f"another writer has changed {self.location}") from error
         self.commit_no, self.properties, self._datasets = commit_no, properties, datasets
 
-    def _unused_folders(self, cleared_partitions: bool) -> list[str]:
-        unused = []
-        for name in folders.names_in(self.spark, f"{self.location}/data"):
-            base = f"{self.location}/data/{name}"
-            used = set(self._datasets[name].folders if name in self else ())
-            used_writes = {folder.partition("/")[0] for folder in used}
-            for write in folders.names_in(self.spark, base):
-                if write.rpartition("-")[0] in _under_way:
-                    continue
-                if write not in used_writes:
-                    unused.append(f"{base}/{write}")
-                elif cleared_partitions:
-                    leaves = folders.names_in(self.spark, f"{base}/{write}", "*=*")
-                    cleared = {f"{write}/{leaf}" for leaf in leaves} - used
-                    unused += [f"{base}/{folder}" for folder in sorted(cleared)]
-        return unused
-
-
-def _with_deletions(change: Upsert, columns: Sequence[str]) -> DataFrame:
-    """The rows to write for an upsert; a deletion keeps nothing but its key."""
-    if change.delete_where is None:
-        return change.rows.select(*columns)
-    stays = F.col("_deleted").isNull()
-    return change.rows.withColumn("_deleted", F.when(change.delete_where, True)).select(
-        *(c if c in change.keys else F.when(stays, F.col(c)).alias(c) for c in columns), "_deleted"
-    )
-
-
-def _changed(dataset: _Dataset | None, change: Change, new_folders: list[str]) -> _Dataset:
-    if isinstance(change, Clear):
-        cleared = set(dataset.folders_of(change.partitions))
-        return replace(
-            dataset,
-            folders=[folder for folder in dataset.folders if folder not in cleared],
-            upserts=[folder for folder in dataset.upserts if folder not in cleared],
-        )
-    if isinstance(change, Replace) or dataset is None:
-        return _Dataset(change.rows.schema.jsonValue(), new_folders)
-    dataset = replace(dataset, folders=dataset.folders + new_folders)
-    if isinstance(change, Upsert):
-        return replace(dataset, upserts=dataset.upserts + new_folders, keys=list(change.keys))
-    return dataset
+    def _unused(self, paths: Sequence[str]) -> list[str]:
+        """The outermost of these writes and partition folders that no commit uses or will use."""
+        used = {f"{self._data}/{name}/{f}" for name, d in self._datasets.items() for f in d.folders}
+        used |= {path.rpartition("/")[0] for path in used}
+        busy = tuple(_under_way)
+        unused = {path for path in set(paths) - used if not any(label in path for label in busy)}
+        return sorted(path for path in unused if path.rpartition("/")[0] not in unused)
+
+
+def _rows_to_store(change: Change, dataset: Dataset) -> DataFrame:
+    """A change's rows in the dataset's columns; a deletion keeps only what locates its row."""
+    schema, offered = dataset.struct, dict(change.rows.dtypes)
+    if misfits := [f.name for f in schema if offered.get(f.name) != f.dataType.simpleString()]:
+        raise StoreError(f"columns {misfits} of {change.name!r} are missing or of another type")
+    if not isinstance(change, Upsert) or change.delete_where is None:
+        return change.rows.select(*schema.names)
+    stays, locating = F.col("_deleted").isNull(), {*change.keys, dataset.partition_by}
+    values = (c if c in locating else F.when(stays, F.col(c)).alias(c) for c in schema.names)
+    marked = change.rows.withColumn("_deleted", F.when(change.delete_where, True))
+    return marked.select(*values, "_deleted")

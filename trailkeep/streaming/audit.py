@@ -1,14 +1,16 @@
 """The audit trail as streams: from raised events to the log, and from the log to the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trailkeep.functions.ciphers import require_key
 from trailkeep.operators.audit.archive import Archive
 from trailkeep.operators.audit.capture import capture, in_audit_files
 from trailkeep.operators.audit.load import LoadOptions, load_records
 from trailkeep.schemas import AUDIT_LOG
-from trailkeep.sources.folders import DEFAULT_CODEC
-from trailkeep.sources.log_files import AUDIT_FILES, MAX_FILE_BYTES, ORDINARY_RECORD_BYTES
+from trailkeep.sources import folders
+from trailkeep.sources.log_files import AUDIT_FILES, AUDIT_NAME, MAX_FILE_BYTES, write_bounded_log
 from trailkeep.streaming.runtime import FLUSH_INTERVAL, StreamRun, read_folder
 
 
@@ -17,12 +19,23 @@ def start_capture(
     specs: DataFrame,
     log_folder: str,
     run: StreamRun,
-    max_rows: int = MAX_FILE_BYTES // ORDINARY_RECORD_BYTES,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> StreamingQuery:
-    """Append the audited events to a log folder exactly once, ``max_rows`` to a file at most."""
-    writer = capture(events, specs).writeStream.format("parquet")
-    writer = writer.options(path=log_folder, compression=DEFAULT_CODEC, maxRecordsPerFile=max_rows)
-    return run.start(writer, FLUSH_INTERVAL)
+    """Append the audited events to a log folder exactly once, in files of bounded size.
+
+    Each batch is written under a hidden name, and then renamed to one that starts with the audit's.
+    A load by wildcard thus sees whole batches only, and a replayed batch finds its name taken.
+    """
+
+    def flush(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        name = f"{AUDIT_NAME}-{query_id}-{batch_id:09d}"
+        if not folders.names_in(spark, log_folder, name):
+            with folders.drafted(spark, log_folder, name) as draft:
+                write_bounded_log(capture(batch, specs), draft, max_file_bytes)
+
+    return run.start(events.writeStream.foreachBatch(flush), FLUSH_INTERVAL)
 
 
 def start_load(
@@ -33,15 +46,36 @@ def start_load(
     file_pattern: str = AUDIT_FILES,
     options: LoadOptions = LoadOptions(),
 ) -> StreamingQuery:
-    """Run an archive load on every batch of new log files.
+    """Run an archive load on every batch of new files and subfolders whose names match a wildcard.
 
-    The archive is the only state. A watermark would drop late records, whereas the load finds a
-    record's key in the archive at any age, and for the same reason adds nothing in a replay.
+    No other file is opened. The archive is the only state. A watermark would drop late records,
+    whereas the load finds a record's key in the archive at any age, and for the same reason adds
+    nothing in a replay.
     """
+    # With the braces, even a plain name is a wildcard, and need not exist yet.
+    log = read_folder(spark, f"{log_folder}/{{{file_pattern}}}", AUDIT_LOG)
+    named = log.withColumn("file_name", F.coalesce("file_name", "_metadata.file_path"))
+    return _start_loading(named, archive_location, run, options)
+
+
+def start_table_load(
+    spark: SparkSession,
+    log_location: str,
+    archive_location: str,
+    run: StreamRun,
+    file_pattern: str = AUDIT_FILES,
+    options: LoadOptions = LoadOptions(),
+) -> StreamingQuery:
+    """Like ``start_load`` for many files collected in one table: the wildcard is on ``file_name``."""
+    log = read_folder(spark, log_location, AUDIT_LOG).where(in_audit_files(file_pattern))
+    return _start_loading(log, archive_location, run, options)
+
 
+def _start_loading(
+    log: DataFrame, archive_location: str, run: StreamRun, options: LoadOptions
+) -> StreamingQuery:
     def load_batch(records: DataFrame, _batch_id: int) -> None:
         load_records(Archive.open(records.sparkSession, archive_location), records, options)
 
-    Archive.open_or_create(spark, archive_location)
-    log = read_folder(spark, log_folder, AUDIT_LOG).where(in_audit_files(file_pattern))
+    require_key(Archive.open_or_create(log.sparkSession, archive_location).schema, options.key)
     return run.start(log.writeStream.foreachBatch(load_batch))

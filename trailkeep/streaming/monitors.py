@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,8 +19,9 @@ from trailkeep.operators.joins import latest_event_before, narrowed_to
 from trailkeep.operators.versioning.changes import AUDIT_LEAD
 from trailkeep.schemas import RECORD_ID
 from trailkeep.session import overridden
+from trailkeep.sources.datasets import Append, Replace, Upsert
 from trailkeep.sources.folders import computed_once
-from trailkeep.sources.store import Append, Replace, Store, Upsert
+from trailkeep.sources.store import Store
 from trailkeep.sources.tables import empty_table
 from trailkeep.streaming.runtime import StreamRun, start_updating
 
@@ -28,6 +29,7 @@ FINDINGS = "findings"
 
 _KNOWN_ACCESSES = "known_accesses"
 _AUDITED_WRITES = "audited_writes"
+_CHANGE_DATE = "change_date"
 
 # The audit action that each kind of change should leave behind.
 _ACTION_OF_OP = {"I": "INS", "U": "UPD", "D": "DEL"}
@@ -35,11 +37,11 @@ _ACTION_OF_OP = {"I": "INS", "U": "UPD", "D": "DEL"}
 
 def read_findings(spark: SparkSession, location: str) -> DataFrame:
     """What a monitor has found so far."""
-    return Store(spark, location).read(FINDINGS)
+    return Store(spark, location).read(FINDINGS).drop(_CHANGE_DATE)
 
 
-def _no_findings(like: DataFrame) -> Replace:
-    return Replace(FINDINGS, empty_table(like.sparkSession, like.schema))
+def _no_findings(like: DataFrame, **layout: str | Sequence[str]) -> Replace:
+    return Replace(FINDINGS, empty_table(like.sparkSession, like.schema), **layout)
 
 
 def start_denial_alerts(
@@ -84,7 +86,8 @@ def start_first_accesses(
 ) -> StreamingQuery:
     """Report when a login first uses an object that the archive never saw it use.
 
-    The archive is reduced to its distinct accesses once, on the first start.
+    The archive is reduced to its distinct accesses once, on the first start. A batch reads only the
+    buckets of its own accesses.
     """
 
     def earliest(uses: DataFrame) -> DataFrame:
@@ -92,9 +95,8 @@ def start_first_accesses(
 
     def revise(store: Store, uses: DataFrame) -> None:
         with computed_once(earliest(uses)) as batch:
-            known, reported = (
-                narrowed_to(store.read(name), batch, ACCESS) for name in (_KNOWN_ACCESSES, FINDINGS)
-            )
+            stored = store.read_near(batch, _KNOWN_ACCESSES, FINDINGS)
+            known, reported = (narrowed_to(rows, batch, ACCESS) for rows in stored)
             news = (
                 batch.join(known, list(ACCESS), "left_anti")
                 .join(reported.withColumnRenamed("first_seen", "reported"), list(ACCESS), "left")
@@ -104,7 +106,10 @@ def start_first_accesses(
 
     uses = object_uses(log).select(*ACCESS, "event_time").dropna()
     archived = object_uses(archive).select(*ACCESS).distinct()
-    initial = [_no_findings(earliest(uses)), Replace(_KNOWN_ACCESSES, archived)]
+    initial = [
+        _no_findings(earliest(uses), bucket_by=ACCESS),
+        Replace(_KNOWN_ACCESSES, archived, bucket_by=ACCESS),
+    ]
     return start_updating(uses, location, initial, revise, run)
 
 
@@ -118,12 +123,13 @@ def start_unaudited_changes(
 ) -> StreamingQuery:
     """Report the changes to a table that none of its audit ``records`` accounts for.
 
-    A stream-stream outer join needs a watermark and could never take a finding back. So the
-    audited writes are stored by date: a new change is held against those of its own date, and an
-    open finding is withdrawn when its record arrives after all.
+    A stream-stream outer join needs a watermark and could never take a finding back. So the audited
+    writes and the findings are stored by date: a new change is held against the writes of its own
+    date, and a record that arrives after all withdraws a finding of its date.
     """
-    finding = ["change_id", *keys, "op", "changed_at", "changed_by"]
+    finding = ["change_id", *keys, "op", "changed_at", "changed_by", _CHANGE_DATE]
     considered = changes.where(F.col("op").isin(*_ACTION_OF_OP)).dropna(subset="changed_at")
+    considered = considered.withColumn(_CHANGE_DATE, F.col("changed_at").cast("date"))
     considered = considered.select(*finding)
     writes = records.where(F.col("succeeded") & F.col("action_id").isin(*_ACTION_OF_OP.values()))
     writes = writes.select("action_id", LOGIN, "event_time", event_date()).dropna()
@@ -135,7 +141,10 @@ def start_unaudited_changes(
             _revise_unaudited(store, new_changes, new_writes, lead)
 
     no_writes = empty_table(writes.sparkSession, writes.schema)
-    initial = [_no_findings(considered), Replace(_AUDITED_WRITES, no_writes, "event_date")]
+    initial = [
+        _no_findings(considered, partition_by=_CHANGE_DATE),
+        Replace(_AUDITED_WRITES, no_writes, "event_date"),
+    ]
     both = considered.unionByName(writes, allowMissingColumns=True)
     return start_updating(both, location, initial, revise, run)
 
@@ -143,12 +152,15 @@ def start_unaudited_changes(
 def _revise_unaudited(store: Store, changes: DataFrame, writes: DataFrame, lead: timedelta) -> None:
     """Add the new changes that no write accounts for, and withdraw the findings that one does."""
     actions = (F.when(F.col("op") == op, action) for op, action in _ACTION_OF_OP.items())
+    changed_at, event_time = F.col("changed_at"), F.col("event_time")
+    within_reach = store.read(FINDINGS, _dates(writes, event_time, event_time + lead))
     doubtful = (
         changes.withColumn("is_reported", F.lit(False))
-        .unionByName(store.read(FINDINGS).withColumn("is_reported", F.lit(True)))
+        .unionByName(within_reach.withColumn("is_reported", F.lit(True)))
         .withColumns({"action_id": F.coalesce(*actions), LOGIN: F.col("changed_by")})
     )
-    evidence = writes.unionByName(store.read(_AUDITED_WRITES, _dates_within_lead(changes, lead)))
+    earlier_writes = store.read(_AUDITED_WRITES, _dates(changes, changed_at - lead, changed_at))
+    evidence = writes.unionByName(earlier_writes)
     judged = latest_event_before(doubtful, evidence, ["action_id", LOGIN], "changed_at", lead)
     is_audited = F.col("event").isNotNull()
     revised = judged.where(F.col("is_reported") == is_audited)
@@ -158,7 +170,7 @@ def _revise_unaudited(store: Store, changes: DataFrame, writes: DataFrame, lead:
     )
 
 
-def _dates_within_lead(changes: DataFrame, lead: timedelta) -> list:
-    time = F.col("changed_at")
-    days = changes.select(F.explode(F.sequence((time - lead).cast("date"), time.cast("date"))))
+def _dates(rows: DataFrame, start: Column, end: Column) -> list:
+    """The dates that the span of any row touches."""
+    days = rows.select(F.explode(F.sequence(start.cast("date"), end.cast("date"))))
     return days.agg(F.collect_set("col")).first()[0]

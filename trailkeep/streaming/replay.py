@@ -11,10 +11,13 @@ from trailkeep.streaming.runtime import StreamRun, read_folder
 
 
 class Inbox:
-    """A ``folder`` in which a table arrives in several deliveries, in no particular order."""
+    """A ``folder`` in which a table arrives in several deliveries, in no particular order.
 
-    def __init__(self, rows: DataFrame, deliveries: int = 3) -> None:
-        self.spark, self._schema = rows.sparkSession, rows.schema
+    Each delivery is a subfolder whose name starts with ``label``.
+    """
+
+    def __init__(self, rows: DataFrame, deliveries: int = 3, label: str = "delivery") -> None:
+        self.spark, self._schema, self._label = rows.sparkSession, rows.schema, label
         self.folder = folders.scratch_folder(self.spark, "inbox")
         self._depot = folders.scratch_folder(self.spark, "deliveries")
         dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
@@ -27,7 +30,7 @@ class Inbox:
     def deliver(self) -> None:
         """Let the next delivery arrive, if one is waiting."""
         if self.waiting:
-            target = f"{self.folder}/{folders.unique_name('delivery')}"
+            target = f"{self.folder}/{folders.unique_name(self._label)}"
             folders.rename(self.spark, f"{self._depot}/{self.waiting.pop()}", target)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from trailkeep.session import SHUFFLE_TASKS_SETTING
-from trailkeep.sources.store import Change, Store
+from trailkeep.sources.datasets import Change
+from trailkeep.sources.store import Store
 
 # How often captured events are flushed to the log, and how often the other jobs fire.
 FLUSH_INTERVAL = "1 second"
@@ -78,8 +79,8 @@ def start_updating(
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         store = Store(batch.sparkSession, location)
-        # Sweeping first gives readers of the previous commit one more interval to finish.
-        store.sweep()
+        # Tidying first gives readers of the previous commit one more interval to finish.
+        store.tidy()
         update(store, batch)
 
     store = Store(stream.sparkSession, location)

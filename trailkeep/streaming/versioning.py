@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailkeep.errors import VersioningError
+from trailkeep.functions.ciphers import require_key
 from trailkeep.operators.joins import lookup, narrowed_to
 from trailkeep.operators.ordered import GroupOrder
 from trailkeep.operators.versioning import merge
@@ -18,8 +19,10 @@ from trailkeep.operators.versioning.stored import (
     added_history,
     record_judged,
 )
+from trailkeep.operators.versioning.table import VersionedTable
+from trailkeep.sources.datasets import Clear, Replace, Upsert
 from trailkeep.sources.folders import computed_once
-from trailkeep.sources.store import Clear, Replace, Store, Upsert
+from trailkeep.sources.store import Store
 from trailkeep.streaming.runtime import StreamRun, start_updating
 
 _RECORDED_UNTIL = "recorded_until"
@@ -31,7 +34,8 @@ def start_merge(changes: DataFrame, location: str, run: StreamRun) -> StreamingQ
     """Keep a stored table up to date, fitting each late change into its place in the history.
 
     What the table recorded before the feed was opened is final. The versions made since stay
-    open to revision until ``close_feed``, and meanwhile the table accepts no other edits.
+    open to revision until ``close_feed``, and meanwhile the table accepts no other edits. A batch
+    reads and writes only the buckets of its keys. An encrypted table is refused.
     """
     _open_feed(StoredTable.open(changes.sparkSession, location))
     return start_updating(changes, location, [], _merge_batch, run)
@@ -49,14 +53,16 @@ def close_feed(stored: StoredTable) -> None:
 
 
 def _open_feed(stored: StoredTable) -> None:
+    require_key(stored.store.schema(CURRENT), None)
     if not stored.versioning:
         raise VersioningError("a stream can feed a table only while versioning is on")
     if not stored.store.properties.get(FEED_IS_OPEN):
         table = stored.table
         no_steps = merge.current_steps(table, table.current.limit(0))
+        no_steps = no_steps.withColumn("is_current", F.lit(True))
         stored.store.commit(
-            Replace(FEED_STEPS, no_steps.withColumn("is_current", F.lit(True))),
-            Replace(_RECORDED_UNTIL, merge.recorded_until(table)),
+            Replace(FEED_STEPS, no_steps, bucket_by=table.keys),
+            Replace(_RECORDED_UNTIL, merge.recorded_until(table), bucket_by=table.keys),
             properties={FEED_IS_OPEN: True},
         )
 
@@ -64,18 +70,19 @@ def _open_feed(stored: StoredTable) -> None:
 def _merge_batch(store: Store, feed: DataFrame) -> None:
     """Relink the lines of the keys that a batch touches, and store the steps that changed."""
     stored = StoredTable(store)
-    table, keys = stored.table, stored.keys
-    judged = merge.judge_changes(feed, keys, store.read(_RECORDED_UNTIL), stored.known_change_ids())
+    keys = stored.keys
+    current, recorded, steps = store.read_near(feed, CURRENT, _RECORDED_UNTIL, FEED_STEPS)
+    table = VersionedTable(current, current.limit(0), keys)
+    judged = merge.judge_changes(feed, keys, recorded, stored.known_change_ids(feed))
     with computed_once(judged) as changes:
         new_steps = merge.change_steps(table, changes.where(F.col("reason").isNull()))
         touched = new_steps.select(*keys).distinct()
-        old_steps = lookup(store.read(FEED_STEPS), touched, keys, "left_semi")
+        old_steps = lookup(steps, touched, keys, "left_semi")
         first_touched = touched.join(old_steps.where("is_current"), keys, "left_anti")
         ending = F.struct("sys_end", "is_current")
         unstored = new_steps.unionByName(merge.current_steps(table, first_touched))
         revisable = old_steps.withColumn("stored_ending", ending).drop("is_current")
-        steps = unstored.unionByName(revisable, allowMissingColumns=True)
-        with computed_once(steps) as lines:
+        with computed_once(unstored.unionByName(revisable, allowMissingColumns=True)) as lines:
             linked = merge.link_steps(lines, GroupOrder.fit(lines, keys, merge.STEP_ORDER))
             revised = linked.where(~ending.eqNullSafe(F.col("stored_ending")))
             store.commit(
@@ -109,16 +116,20 @@ def start_value_counts(
 
     def recount(store: Store, feed: DataFrame) -> None:
         latest = feed.groupBy(*keys).agg(F.max("state").alias("state"))
-        held = narrowed_to(store.read(_HOLDERS), feed, keys).withColumnRenamed("state", "before")
+        (holders,) = store.read_near(feed, _HOLDERS)
+        held = narrowed_to(holders, feed, keys).withColumnRenamed("state", "before")
         is_later = F.col("before").isNull() | (F.col("state") > F.col("before"))
         with computed_once(latest.join(held, list(keys), "left").where(is_later)) as moves:
             store.commit(
                 Upsert(_HOLDERS, moves, keys),
-                Upsert(_COUNTS, _moved_counts(store.read(_COUNTS), moves, column), [column]),
+                Upsert(_COUNTS, _moved_counts(store, moves, column), [column]),
             )
 
     states = changes.where(merge.malformation(keys).isNull()).select(*keys, state)
-    initial = [Replace(_HOLDERS, inserts.select(*keys, state)), Replace(_COUNTS, counts)]
+    initial = [
+        Replace(_HOLDERS, inserts.select(*keys, state), bucket_by=keys),
+        Replace(_COUNTS, counts, bucket_by=[column]),
+    ]
     return start_updating(states, location, initial, recount, run)
 
 
@@ -127,7 +138,7 @@ def read_value_counts(spark: SparkSession, location: str) -> DataFrame:
     return Store(spark, location).read(_COUNTS).where(F.greatest("start_count", "row_count") > 0)
 
 
-def _moved_counts(counts: DataFrame, moves: DataFrame, column: str) -> DataFrame:
+def _moved_counts(store: Store, moves: DataFrame, column: str) -> DataFrame:
     """The new counts of the values that keys moved away from (``before``) or to (``state``)."""
     leaving = F.struct("before.*", F.lit(-1).alias("step"))
     arriving = F.struct("state.*", F.lit(1).alias("step"))
@@ -137,5 +148,6 @@ def _moved_counts(counts: DataFrame, moves: DataFrame, column: str) -> DataFrame
         .groupBy(F.col("value").alias(column))
         .agg(F.sum("step").alias("shift"))
     )
+    (counts,) = store.read_near(shifts, _COUNTS)
     shifted = lookup(shifts, counts, [column]).fillna(0, ["start_count", "row_count"])
     return shifted.withColumn("row_count", F.col("row_count") + F.col("shift"))
