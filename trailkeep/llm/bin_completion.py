@@ -119,16 +119,18 @@ class _Search:
         if not self.in_stock:
             return
         largest = self.in_stock.bit_length() - 1
+        smallest = (self.in_stock & -self.in_stock).bit_length() - 1
         partial = [((), self.capacity, self.in_stock, 1 << largest)]
         while partial and self.steps_left > 0:
             filling, room, left_out, choices = partial.pop()
             size = choices.bit_length() - 1
-            if smaller := choices ^ (1 << size):
+            # A smaller choice is dominated by this one unless a further item can follow it.
+            if smaller := choices & _up_to(min(size - 1, room - smallest)):
                 partial.append((filling, room, left_out, smaller))
             filling, room = (*filling, size), room - size
             if filling.count(size) == self.stock[size]:
                 left_out ^= 1 << size
-            if fitting := left_out & ((2 << min(size, room)) - 1):
+            if fitting := left_out & _up_to(min(size, room)):
                 partial.append((filling, room, left_out, fitting))
             else:
                 self.steps_left -= 1
@@ -144,6 +146,10 @@ def _is_dominated(items: Bin, room: int, left_out: int) -> bool:
     return bool((_widened(sums, room + 1) | _widened((singles | 1) << 1, room)) & left_out)
 
 
+def _up_to(size: int) -> int:
+    return (1 << max(size + 1, 0)) - 1
+
+
 def _widened(bits: int, width: int) -> int:
     """Each set bit as a run of ``width`` bits upwards."""
     covered = 1

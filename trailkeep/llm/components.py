@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailkeep.llm.lanes import with_totals
-from trailkeep.sources.folders import checkpointed
+from trailkeep.sources.folders import checkpointed, computed_once
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     edges = checkpointed(_pointing_down(links))
     while not _is_star_forest(edges):
-        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
+        with computed_once(_large_star(edges)) as halfway:
+            edges = checkpointed(_small_star(halfway))
     return edges
 
 

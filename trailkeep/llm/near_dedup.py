@@ -28,7 +28,7 @@ from trailkeep.llm.lanes import lookup_in_lanes, with_totals
 from trailkeep.llm.shingles import Likeness, MinMaxHasher
 from trailkeep.llm.tasks import text_udf
 from trailkeep.session import shuffle_tasks
-from trailkeep.sources.folders import checkpointed
+from trailkeep.sources.folders import interim_tables
 
 # One side of a tile holds about this much at most.
 _BLOCK_SHINGLES = 500_000
@@ -84,12 +84,14 @@ def _grouped(
 
     sketch = text_udf(min_max_bands, "size long, bands array<long>")
     texts = DistinctTexts.of(docs, sketch(text_or_empty()))
-    candidates = checkpointed(texts.with_text(_with_hubs(texts.table)))
-    followers = checkpointed(_with_leaders(candidates, likeness))
-    unsettled = checkpointed(_in_open_buckets(followers, candidates).join(_sizes(texts), "text_id"))
-    contenders = checkpointed(_without_loners(unsettled, likeness))
-    links = followers.select("text_id", "leader").union(_tile_links(contenders, likeness))
-    return texts, smallest_reachable(links).toDF("text_id", "root")
+    with interim_tables() as stored:
+        bucketed = stored(_in_shared_buckets(texts.table))
+        candidates = stored(texts.with_text(_with_hubs(bucketed)))
+        followers = stored(_with_leaders(candidates, likeness))
+        unsettled = stored(_in_open_buckets(followers, candidates).join(_sizes(texts), "text_id"))
+        contenders = stored(_without_loners(unsettled, likeness))
+        links = followers.select("text_id", "leader").union(_tile_links(contenders, likeness))
+        return texts, smallest_reachable(links).toDF("text_id", "root")
 
 
 def _sizes(texts: DistinctTexts) -> DataFrame:
@@ -107,15 +109,16 @@ def _membership(finding: Column) -> Column:
     )
 
 
-def _with_hubs(table: DataFrame) -> DataFrame:
-    """The texts that share a bucket, with the ``hubs`` of their buckets and the ``best_hub``.
-
-    The more company a text has in all its buckets together, the more central it is.
-    """
+def _in_shared_buckets(table: DataFrame) -> DataFrame:
+    """Each text in each bucket that it shares. Much company in all of them means low ``remoteness``."""
     bands = table.select("text_id", F.explode("features.bands").alias("band"))
     shared = with_totals(bands, "band", "text_id", F.col("texts") > 1, texts=F.count("*"))
     company = F.sum("texts").over(Window.partitionBy("text_id"))
-    members = checkpointed(shared.select("text_id", "band", (-company).alias("remoteness")))
+    return shared.select("text_id", "band", (-company).alias("remoteness"))
+
+
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """One row per text, with the ``hubs`` of its buckets and the most central one, its ``best_hub``."""
     return (
         with_totals(members, "band", "text_id", hub=F.min(F.struct("remoteness", "text_id")))
         .groupBy("text_id")

@@ -23,7 +23,7 @@ from trailkeep.llm.chunks import (
     load_tokenizer,
     respects_chunks,
 )
-from trailkeep.llm.expressions import text_or_empty, unused_name
+from trailkeep.llm.expressions import text_or_empty
 from trailkeep.llm.tasks import broadcast, numbered_repeats, portions
 from trailkeep.sources.folders import checkpointed
 
@@ -82,23 +82,21 @@ def pack_pieces(
     travel through the one shuffle, so drop the ids first if only the plan is needed.
     """
     stored = checkpointed(pieces.drop("sequence_id", "offset"))
-    groups, group = max(math.ceil(stored.count() / group_size), 1), unused_name(stored, "_group")
-    max_steps = steps_per_piece * group_size
-
-    def pack_group(rows: pa.Table) -> pa.Table:
-        numbers, offsets = _places(rows["length"].to_pylist(), capacity, max_steps)
-        sequence_ids, unplaced = numbers * groups + rows[group][0].as_py(), numbers < 0
-        return (
-            rows.drop_columns(group)
-            .append_column("sequence_id", pa.array(sequence_ids, mask=unplaced))
-            .append_column("offset", pa.array(offsets, mask=unplaced))
-        )
+    groups = max(math.ceil(stored.count() / group_size), 1)
+
+    def pack_group(group: pa.Table) -> pa.Table:
+        lengths = group["length"].to_pylist()
+        numbers, offsets = _places(lengths, capacity, steps_per_piece * group_size)
+        sequence_ids = numbers * groups + group["number"][0].as_py()
+        places = (pa.array(values, mask=numbers < 0) for values in (sequence_ids, offsets))
+        return pa.table([group["piece"], *places], ["piece", "sequence_id", "offset"])
 
     # A row's number in its stored file tells copies apart, and is the same when a task is retried.
     identity = F.xxhash64("length", stored.metadataColumn("_metadata")["row_index"])
-    schema = StructType(list(stored.schema)).add("sequence_id", "long").add("offset", "long")
-    dealt = stored.withColumn(group, F.pmod(identity, F.lit(groups)))
-    return dealt.groupBy(group).applyInArrow(pack_group, schema)
+    dealt = stored.select(F.pmod(identity, F.lit(groups)), "length", F.struct("*"))
+    schema = StructType().add("piece", stored.schema).add("sequence_id", "long").add("offset", "long")
+    packed = dealt.toDF("number", "length", "piece").groupBy("number").applyInArrow(pack_group, schema)
+    return packed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
