@@ -114,12 +114,14 @@ def test_a_stopped_rotation_stays_readable_and_resumes(spark, tmp_path):
 
 
 def test_edits_with_the_key_store_no_plain_value(spark, tmp_path, sealed_table, nothing_removed):
-    sealed_table.update(F.col("first_name") == "Annabel", {"first_name": F.lit("Bad")}, day(4), OLD_KEY)
+    is_annabel = F.col("first_name") == "Annabel"
+    sealed_table.update(is_annabel, {"first_name": F.lit("Bad")}, day(4), OLD_KEY)
     sealed_table.repair(["first_name"], day(3), day(5), OLD_KEY)
     sealed_table.repair(["first_name"], day(3), day(6), OLD_KEY)
     feed = 2 * [change(1, 2, "I", day(7), "Bo"), change(2, 1, "U", day(1), "Stale")]
     sealed_table.merge(table(spark, "person_changes", feed), OLD_KEY)
-    versions = sealed_table.decrypted(OLD_KEY).all_versions().select(F.day("sys_start"), "first_name")
+    opened = sealed_table.decrypted(OLD_KEY)
+    versions = opened.all_versions().select(F.day("sys_start"), "first_name")
     expected = [(1, "Annie"), (2, "Annabel"), (4, "Bad"), (5, "Annabel"), (7, "Bo")]
     assert sorted(rows_of(versions)) == expected
     assert any((tmp_path / "shared").rglob("*.parquet"))
@@ -128,7 +130,8 @@ def test_edits_with_the_key_store_no_plain_value(spark, tmp_path, sealed_table,
 
 def test_a_repair_decrypts_only_after_its_shuffles(sealed_table, with_settings, capsys):
     with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        edits.repair_columns(sealed_table.decrypted(OLD_KEY), ["first_name"], day(1), day(3)).explain()
+        opened = sealed_table.decrypted(OLD_KEY)
+        edits.repair_columns(opened, ["first_name"], day(1), day(3)).explain()
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
     assert len(shuffles) == 2 and all("REPARTITION_BY_COL" in line for line in shuffles)
 
@@ -150,7 +153,8 @@ def test_edits_without_the_right_key_change_nothing(spark, sealed_table, key):
 def test_loads_need_the_present_key_and_store_no_plain_text(spark, tmp_path, nothing_removed):
     rows = table(spark, "audit_archive", [record(day(1), "old")])
     archive = encryption.encrypt_archive(rows, str(tmp_path / "archive"), OLD_KEY)
-    log = table(spark, "audit_log", [record(day(1)), record(day(2), "new"), record(None, "invalid")])
+    records = [record(day(1)), record(day(2), "new"), record(None, "invalid")]
+    log = table(spark, "audit_log", records)
     load_records(archive, log, LoadOptions(key=OLD_KEY))
     encryption.rotate_key(archive, OLD_KEY, NEW_KEY)
     for key in (None, OLD_KEY):
@@ -159,9 +163,10 @@ def test_loads_need_the_present_key_and_store_no_plain_text(spark, tmp_path, not
     load_records(archive, log, LoadOptions(key=NEW_KEY))
 
     def texts(stored) -> list[tuple]:
-        return sorted(rows_of(ciphers.decrypt_columns(stored, NEW_KEY).select("statement", "key_version")))
+        opened = ciphers.decrypt_columns(stored, NEW_KEY)
+        return sorted(rows_of(opened.select("statement", "key_version")))
 
     assert texts(archive.rows()) == [("new", 2), ("old", 2)]
     assert texts(archive.store.read(QUARANTINE)) == [("invalid", 2)]
     staged = [reject["statement"] for reject in values_on_disk(tmp_path, "reject") if reject]
-    assert staged and {type(text) for text in staged + values_on_disk(tmp_path, "statement")} == {bytes}
+    assert staged and set(map(type, staged + values_on_disk(tmp_path, "statement"))) == {bytes}

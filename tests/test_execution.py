@@ -54,7 +54,9 @@ def test_the_file_pattern_reaches_the_scan(spark, sample_dir, explained):
 
 
 @pytest.mark.parametrize("name", ["audit_new_records", "audit_reconcile"])
-def test_the_archive_is_narrowed_before_its_shuffle(spark, sample_dir, with_settings, explained, name):
+def test_the_archive_is_narrowed_before_its_shuffle(
+    spark, sample_dir, with_settings, explained, name
+):
     with with_settings(LIKE_A_LARGE_JOB):
         plan = explained(PLANS[name](spark, sample_dir))
     assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*FileScan .*audit_archive", plan)

@@ -22,7 +22,10 @@ STATEMENTS = {
 
 
 def test_a_stopped_erasure_is_repeated_and_leaves_nothing_on_disk(spark, tmp_path, monkeypatch):
-    current = [version(1, "Ann", day(2), email="ann@a.test"), version(2, "Bo", day(1), email="bo@b.test")]
+    current = [
+        version(1, "Ann", day(2), email="ann@a.test"),
+        version(2, "Bo", day(1), email="bo@b.test"),
+    ]
     subject = people(spark, current, [version(1, "Annie", day(1), day(2), email="")])
     stored = StoredTable.create(subject, str(tmp_path / "people"))
     stored.merge(table(spark, "person_changes", [change(1, 1, "?", day(3), "Anna")]))
@@ -42,7 +45,8 @@ def test_a_stopped_erasure_is_repeated_and_leaves_nothing_on_disk(spark, tmp_pat
     reopened = StoredTable.open(spark, stored.store.location)
     assert privacy.erase(ann, reopened, [backups], archive) == []
 
-    assert reopened.versioning and rows_of(reopened.table.all_versions().select("person_id")) == [(2,)]
+    assert reopened.versioning
+    assert rows_of(reopened.table.all_versions().select("person_id")) == [(2,)]
     assert sorted(values_on_disk(tmp_path, "first_name")) == ["Bo", "Nobody"]
     expected = [*STATEMENTS.values(), "'[erased]'"]
     assert sorted(values_on_disk(tmp_path, "statement"), key=str) == sorted(expected, key=str)
@@ -65,6 +69,6 @@ def test_a_document_counts_distinct_rows_per_value(spark):
 def test_an_export_for_some_people_writes_one_line_for_each(spark, sample_dir, tmp_path):
     chosen = spark.read.parquet(f"{sample_dir}/persons.parquet").orderBy("person_id").limit(3)
     person_data_export(spark, sample_dir, chosen, str(tmp_path / "out"))
-    lines = (line for path in tmp_path.glob("out/*.json") for line in path.read_bytes().splitlines())
+    lines = b"".join(path.read_bytes() for path in tmp_path.glob("out/*.json")).splitlines()
     exported = sorted((json.loads(line)["person_id"],) for line in lines)
     assert exported == rows_of(chosen.select("person_id"))

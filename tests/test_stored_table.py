@@ -76,12 +76,14 @@ def test_a_purge_removes_the_checkpoints_of_reports_and_lists_saved_ones(spark,
     written(report, str(shared_dir / "report"))
     assert values_on_disk(shared_dir, "new_value").count("Anna") > 1
     assert stored.expire_history() == [f"file:{shared_dir}/report"]
-    assert values_on_disk(shared_dir, "new_value") == values_on_disk(shared_dir / "report", "new_value")
+    in_report = values_on_disk(shared_dir / "report", "new_value")
+    assert values_on_disk(shared_dir, "new_value") == in_report
     assert unrelated.count() == 3
 
 
 def test_retention_purges_the_quarantine_by_the_same_rule(spark, tmp_path, stored):
-    rejects = {"recent": (1, day(9)), "old": (1, day(2)), "deleted": (3, day(9)), "undated": (1, None)}
+    rejects = {"recent": (1, day(9)), "undated": (1, None)}
+    rejects |= {"old": (1, day(2)), "deleted": (3, day(9))}
     feed = [change(n, who, "?", at, name) for n, (name, (who, at)) in enumerate(rejects.items())]
     stored.merge(table(spark, "person_changes", feed))
     assert stored.expire_history(cutoff=day(3)) == []

@@ -33,7 +33,8 @@ def archive(spark):
 
 @pytest.fixture
 def databases(spark):
-    rows = [{"database_id": n, "database_name": name} for n, name in enumerate(["shop", "hr", "old"], 1)]
+    names = enumerate(["shop", "hr", "old"], start=1)
+    rows = [{"database_id": n, "database_name": name} for n, name in names]
     return table(spark, "db_inventory", rows)
 
 
@@ -47,7 +48,8 @@ def members(spark):
 @pytest.fixture
 def specs(spark):
     audited = {"action_group": "OBJECT_ACCESS", "enabled": True}
-    return table(spark, "audit_specs", [{"database_name": name, **audited} for name in ("shop", "hr")])
+    rows = [{"database_name": name, **audited} for name in ("shop", "hr")]
+    return table(spark, "audit_specs", rows)
 
 
 @pytest.fixture
@@ -73,7 +75,8 @@ def test_daily_summary(archive):
         record(day(1, 2), server_principal_name="bo", session_server_principal_name="ann"),
         record(day(1, 3), sequence_number=2),
     )
-    expect(reports.daily_summary(events), (FIRST, "shop", "SEL", 2, 1, 1, 2, 1, day(1, 1), day(1, 2)))
+    summary = reports.daily_summary(events)
+    expect(summary, (FIRST, "shop", "SEL", 2, 1, 1, 2, 1, day(1, 1), day(1, 2)))
 
 
 def test_top_objects(archive):
@@ -88,7 +91,8 @@ def test_top_objects(archive):
 
 def test_day_spikes(archive):
     objects_per_day = enumerate([8, 7, 1, 2, 2], start=1)
-    events = archive(*(use("ann", str(n), day(at)) for at, count in objects_per_day for n in range(count)))
+    uses = (use("ann", str(n), day(at)) for at, count in objects_per_day for n in range(count))
+    events = archive(*uses)
     expect(signals.day_spikes(events), ("ann", FIRST, 8, 2.0, 1.0))
 
 
@@ -170,7 +174,7 @@ def test_unrecoverable_data_keys(spark, databases):
     keys = [
         {"key_id": 1, "kind": "certificate", "key_name": "saved", "backed_up_at": day(1)},
         {"key_id": 2, "kind": "certificate", "key_name": "unsaved"},
-        *({"key_id": 10 + n, "kind": "data", "database_id": n, "protected_by": n} for n in (1, 2, 3)),
+        *(dict(key_id=10 + n, kind="data", database_id=n, protected_by=n) for n in (1, 2, 3)),
         {"key_id": 20, "kind": "data", "database_id": 1, "encryption_state": "unencrypted"},
     ]
     expect(

@@ -50,10 +50,10 @@ def encrypted_columns(schema: StructType) -> dict[str, str]:
 
 
 def require_key(schema: StructType, key: DataKey | None) -> None:
-    """Raise ``WrongKey`` unless this is the table's key, or there is none and the table is plain."""
-    expected = {f.metadata[_KEY_CHECK] for f in schema if _KEY_CHECK in f.metadata}
+    """Raise ``WrongKey`` unless this is the table's key; that of a plain table is ``None``."""
+    expected = {schema[name].metadata.get(_KEY_CHECK) for name in encrypted_columns(schema)}
     if expected and key is None:
-        raise WrongKey(f"columns {list(encrypted_columns(schema))} are encrypted and need their key")
+        raise WrongKey(f"columns {list(encrypted_columns(schema))} are encrypted; give their key")
     if key is not None and expected != {key.check_value}:
         raise WrongKey(f"the table is not encrypted with the key given as version {key.version}")
 

@@ -82,7 +82,8 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Spark has no function that builds one, but its JSON reader knows a vector's stored form."""
     fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
     stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))["vector"]
+    holder = F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT()))
+    return holder["vector"]
 
 
 def _distances(labelled: DataFrame, means: DataFrame) -> DataFrame:

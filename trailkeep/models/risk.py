@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkeep.operators.audit.events import LOGIN, is_denied
+from trailkeep.operators.joins import salted_lookup
 from trailkeep.operators.security.inventory import OWNER_USER
 
 Features = Mapping[str, Column]
@@ -127,7 +128,7 @@ def _with_row_before(
         **{f"effect on {name}": effect(name) for name in columns},
     }
     known = rows.select(*keys, F.struct(*columns).alias("before"))
-    return changes.join(known, list(keys), "left"), features
+    return salted_lookup(changes, known, keys), features
 
 
 def fit_tampering_model(changes: DataFrame, people: DataFrame, keys: Sequence[str]) -> RiskModel:

@@ -45,7 +45,7 @@ def new_records(stage: DataFrame, archived: DataFrame, keys: Sequence[str] = LOA
 
 
 def unarchived(records: DataFrame, archive: DataFrame) -> DataFrame:
-    """The ``new_records`` against a whole archive table, of which only the near keys are shuffled."""
+    """The ``new_records`` against a whole archive table, shuffling only its keys near in time."""
     return new_records(records, near_in_time(archive, records))
 
 

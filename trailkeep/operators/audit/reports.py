@@ -124,7 +124,8 @@ def sum_by_session(
     first. The window then sees one row per bucket, however busy the slot is.
     """
     kinds = (kind for _, kind in events.select(*measures.values()).dtypes)
-    amounts = (m.cast("int") if kind == "boolean" else m for m, kind in zip(measures.values(), kinds))
+    typed = zip(measures.values(), kinds)
+    amounts = (measure.cast("int") if kind == "boolean" else measure for measure, kind in typed)
     buckets = events.groupBy(*SESSION_SLOT, time_bucket(F.col("event_time"), timeout)).agg(
         F.min("event_time").alias("first"),
         F.max("event_time").alias("last"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailkeep.operators.joins import join_many_to_many, lookup
+from trailkeep.operators.joins import join_many_to_many, salted_lookup
 from trailkeep.sources.folders import checkpointed, scratch_folder
 
 
@@ -56,7 +56,7 @@ def walk_to_top(nodes: DataFrame) -> DataFrame:
     """
     existing = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("goes_on"))
     walks = checkpointed(
-        lookup(nodes, existing, ["parent"]).select(
+        salted_lookup(nodes, existing, ["parent"]).select(
             "node",
             F.when(F.col("goes_on"), F.col("parent")).otherwise(F.col("node")).alias("top"),
             F.col("goes_on").isNotNull().cast("bigint").alias("depth"),
@@ -66,7 +66,7 @@ def walk_to_top(nodes: DataFrame) -> DataFrame:
     under_way, before = walks.where(~F.col("arrived")).count(), None
     while under_way not in (0, before):
         onward = walks.select(F.col("node").alias("top"), F.struct(*walks.columns).alias("next"))
-        moved = lookup(walks.where(~F.col("arrived")), onward, ["top"], "inner").select(
+        moved = salted_lookup(walks.where(~F.col("arrived")), onward, ["top"], "inner").select(
             "node",
             "next.top",
             (F.col("depth") + F.col("next.depth")).alias("depth"),

@@ -130,7 +130,7 @@ def latest_event_before(
         .where(is_probe & (F.col("event.event_time") + reach >= F.col(time)))
         .select(*keys, time, "event")
     )
-    return lookup(rows, found, [*keys, time])
+    return salted_lookup(rows, found, [*keys, time])
 
 
 def within_periods(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailkeep.operators.graphs import walk_to_top
+from trailkeep.operators.joins import salted_lookup
 from trailkeep.operators.security.inventory import with_database_name
 
 USER_KEY_KINDS = ("symmetric", "certificate", "asymmetric")
@@ -43,14 +44,14 @@ def unrecoverable_data_keys(keys: DataFrame, databases: DataFrame) -> DataFrame:
         (F.col("kind") == "data") & ~F.col("encryption_state").eqNullSafe("unencrypted")
     ).select("key_id", "database_id", "protected_by")
     certificates = keys.where(F.col("kind") == "certificate").select(
+        F.col("key_id").alias("protected_by"),
         F.col("key_id").alias("certificate_id"),
         F.col("key_name").alias("certificate_name"),
         "backed_up_at",
     )
     problem = F.when(F.col("certificate_id").isNull(), "no_certificate").otherwise("not_backed_up")
     return (
-        with_database_name(in_use, databases)
-        .join(certificates, F.col("protected_by") == F.col("certificate_id"), "left")
+        with_database_name(salted_lookup(in_use, certificates, ["protected_by"]), databases)
         .where(F.col("backed_up_at").isNull())
         .select(
             "key_id",
@@ -73,8 +74,7 @@ def key_chains(keys: DataFrame) -> DataFrame:
         F.when(F.col("protected_by").isNull(), "rooted").otherwise("broken").alias("status"),
     )
     return (
-        keys.join(walks, "key_id")
-        .join(tops, "top_key_id", "left")
+        keys.join(salted_lookup(walks, tops, ["top_key_id"]), "key_id")
         .fillna("cycle", ["status"])
         .select("key_id", "kind", "status", "top_key_id", "top_kind", "depth")
     )

@@ -146,7 +146,7 @@ class StoredTable:
         return VersionedTable(current, history, self.keys, self.versioning)
 
     def apply(self, edit: DataFrame, *alongside: Change, key: DataKey | None = None) -> None:
-        """Apply a plain edit of the present table, in one commit with other changes to the store."""
+        """Apply a plain edit of the present table, in one commit with the changes alongside."""
         self._commit_edit(encrypt_like(edit, self.store.schema(CURRENT), key), *alongside)
 
     def update(

@@ -18,7 +18,8 @@ judged AS (
     FROM updated LEFT JOIN old_names USING (person_id))
 SELECT person_id, {PERSON_VALUES}, {PERIOD_AS_TEXT}, is_current FROM (
     SELECT * FROM judged WHERE NOT hit
-    UNION ALL SELECT * REPLACE ({_REPAIRED_AT} AS sys_end, false AS is_current) FROM judged WHERE hit
+    UNION ALL
+    SELECT * REPLACE ({_REPAIRED_AT} AS sys_end, false AS is_current) FROM judged WHERE hit
     UNION ALL
     SELECT * REPLACE (old_name AS first_name, {_REPAIRED_AT} AS sys_start, {OPEN_END} AS sys_end)
     FROM judged WHERE hit)

@@ -182,7 +182,7 @@ class Store:
         same_key = [rows[key].eqNullSafe(newest[key]) for key in dataset.keys]
         return rows.join(newest, [*same_key, F.col("_commit") < F.col("_newest")], "left_anti")
 
-    def _write_all(self, label: str, writes: Sequence[Change], datasets: dict[str, Dataset]) -> None:
+    def _write_all(self, label: str, writes: list[Change], datasets: dict[str, Dataset]) -> None:
         """Write the changes and enter their folders; if one write fails, all are removed."""
 
         def write(change: Change) -> list[str]:

@@ -66,7 +66,7 @@ def start_table_load(
     file_pattern: str = AUDIT_FILES,
     options: LoadOptions = LoadOptions(),
 ) -> StreamingQuery:
-    """Like ``start_load`` for many files collected in one table: the wildcard is on ``file_name``."""
+    """Like ``start_load`` for files collected in one table: the wildcard is on ``file_name``."""
     log = read_folder(spark, log_location, AUDIT_LOG).where(in_audit_files(file_pattern))
     return _start_loading(log, archive_location, run, options)
 
