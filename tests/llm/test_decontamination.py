@@ -30,7 +30,8 @@ def closest_by_table(pattern, symbols) -> tuple[int, int]:
     for end, symbol in enumerate(symbols, 1):
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            substituted = before[row] + (wanted != symbol)
+            column.append(min(substituted, before[row + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], end))
     return best
 
@@ -91,7 +92,8 @@ def test_leaks_are_found_in_any_number_of_blocks(spark, block_bytes):
 
 def test_a_leak_at_the_end_of_a_very_long_text(spark):
     docs = documents(spark, [(1, f"{prose(300_000, 1)} {prose(30, 2)}")])
-    ((matches,),) = results(find_contamination(docs, items_table(spark, [(5, prose(30, 2))])), "matches")
+    items = items_table(spark, [(5, prose(30, 2))])
+    ((matches,),) = results(find_contamination(docs, items), "matches")
     assert matches == [{"item_id": 5, "edits": 0, "item_words": 30, "end_word": 300_030}]
 
 

@@ -69,7 +69,8 @@ def test_odd_rows(spark, model):
 
 
 def test_the_model_ignores_row_order_and_copies(spark, model):
-    shuffled = fit_language_model(documents(spark, LABELLED[::-1] + LABELLED[:1] * 500, "lang"), 200)
+    rows = LABELLED[::-1] + LABELLED[:1] * 500
+    shuffled = fit_language_model(documents(spark, rows, "lang"), 200)
     assert np.array_equal(shuffled.classifiers, model.classifiers)
 
 

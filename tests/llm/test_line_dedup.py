@@ -32,7 +32,8 @@ def fields_of(line: str) -> list[tuple]:
 def cleaning_by_counters(rows, min_texts: int, keep_first: bool = False) -> list[tuple]:
     ordered = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0))
     texts = list(dict.fromkeys(text for _, text in ordered if text))
-    support = Counter(field for text in texts for line in text.split("\n") for field in fields_of(line))
+    all_lines = (line for text in texts for line in text.split("\n"))
+    support = Counter(field for line in all_lines for field in fields_of(line))
 
     def template(line: str) -> frozenset | None:
         fields = fields_of(line)
@@ -79,7 +80,7 @@ def test_copies_numbers_and_repeats_within_one_text_are_no_boilerplate(spark):
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_cleaning_equals_plain_counting(spark, keep_first):
     chance = random.Random(1)
-    stock = ["", " ", "Home", "mail a@b.example now", *(prose(size, size) for size in (4, 9, 16, 50))]
+    stock = ["", " ", "Home", "mail a@b.example now", *(prose(n, n) for n in (4, 9, 16, 50))]
 
     def line() -> str:
         return edited(chance.choice(stock), chance.choice([0, 0, 1]), chance.randrange(9))

@@ -7,7 +7,16 @@ import numpy as np
 import pytest
 
 from tests.compare import rows_of
-from tests.llm.corpora import ODD_ROWS, cluttered, documents, edited, in_order, prose, results, words
+from tests.llm.corpora import (
+    ODD_ROWS,
+    cluttered,
+    documents,
+    edited,
+    in_order,
+    prose,
+    results,
+    words,
+)
 from trailkeep.llm import near_dedup
 from trailkeep.llm.components import smallest_reachable
 from trailkeep.llm.near_dedup import drop_near_duplicates, find_near_duplicates

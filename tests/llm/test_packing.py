@@ -21,7 +21,8 @@ def optimum(sizes: list[int], capacity: int) -> int:
     @cache
     def needed(left: tuple, room: int) -> int:
         choices = (
-            (size > room) + needed(left[:at] + left[at + 1 :], (room if size <= room else capacity) - size)
+            (size > room)
+            + needed(left[:at] + left[at + 1 :], (room if size <= room else capacity) - size)
             for at, size in enumerate(left)
         )
         return min(choices, default=0)
@@ -71,8 +72,9 @@ def test_a_search_that_runs_out_of_steps_is_no_worse_than_best_fit():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_library(spark, name):
-    rows = [*enumerate(TRICKY_TEXTS), (-1, prose(50_000, 1)), (-2, "a " * 63), (-3, "a " * 64), *ODD_ROWS]
-    pieces = cut_pieces(cluttered(documents(spark, rows), "ids"), tokenizer_file(name), 64, end_id=1)
+    rows = [*enumerate([*TRICKY_TEXTS, prose(50_000, 1), "a " * 63, "a " * 64]), *ODD_ROWS]
+    docs = cluttered(documents(spark, rows), "ids")
+    pieces = cut_pieces(docs, tokenizer_file(name), 64, end_id=1)
     assert results(pieces, *pieces.columns) == pieces_by_library(rows, tokenizer_file(name), 64)
 
 

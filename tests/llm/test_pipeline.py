@@ -45,7 +45,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, folde
 
 @pytest.mark.parametrize(
     ("name", "remaining"),
-    [("language_id", 6), ("line_dedup", 7), ("near_dedup", 10), ("decontamination", 11), ("packing", 11)],
+    [(name, rows) for (name, _), rows in zip(corpus_pipeline.STAGES, [6, 7, 10, 11, 11])],
 )
 def test_odd_rows_in_each_stage(spark, folder, name, remaining):
     stage = dict(corpus_pipeline.STAGES)[name]

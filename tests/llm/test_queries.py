@@ -29,7 +29,10 @@ def largest_share(frame) -> float:
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.near_duplicate_groups, sql.NEAR_DUPLICATE_GROUPS), (queries.url_verdicts, sql.URL_VERDICTS)],
+    [
+        (queries.near_duplicate_groups, sql.NEAR_DUPLICATE_GROUPS),
+        (queries.url_verdicts, sql.URL_VERDICTS),
+    ],
     ids=["near_duplicate_groups", "url_verdicts"],
 )
 def test_report_matches_its_sql(spark, sample_dir, query, statement):
@@ -37,7 +40,8 @@ def test_report_matches_its_sql(spark, sample_dir, query, statement):
     for name in TABLES:
         connection.sql(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
     expected = connection.sql(statement)
-    assert_same_rows(rows_of(query(spark, sample_dir).select(expected.columns)), expected.fetchall())
+    found = query(spark, sample_dir).select(expected.columns)
+    assert_same_rows(rows_of(found), expected.fetchall())
 
 
 @pytest.mark.parametrize(
@@ -49,7 +53,8 @@ def test_per_document_work_is_one_pass_without_a_shuffle(spark, sample_dir, quer
 
 
 def test_addresses_are_judged_without_python_and_without_the_pages_content(spark, sample_dir):
-    assert not re.search("Python|Arrow|RDD|html", plan_that_ran(queries.url_verdicts(spark, sample_dir)))
+    plan = plan_that_ran(queries.url_verdicts(spark, sample_dir))
+    assert not re.search("Python|Arrow|RDD|html", plan)
 
 
 def test_texts_are_shuffled_once_for_both_excerpts_and_removal(spark, sample_dir, with_settings):
@@ -65,6 +70,6 @@ def test_one_key_with_all_rows_is_spread_over_the_tasks(spark, with_settings):
         assert rows_of(counted.groupBy("total").count()) == [(4000, 4000)]
         found = lookup_in_lanes(rows, rows.groupBy("text").count(), "text", "doc_id")
         texts = DistinctTexts.of(rows, F.length("text"))
-        annotated = texts.annotate(texts.table, lambda finding: F.struct(finding["copies"].alias("n")))
+        annotated = texts.annotate(texts.table, lambda row: F.struct(row["copies"].alias("n")))
         for frame in (counted, found.where("count = 4000"), annotated.where("n = 4000")):
             assert largest_share(frame) < 0.45

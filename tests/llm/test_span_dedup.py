@@ -33,7 +33,7 @@ def test_sentences_add_up_to_the_text(spark):
 
 def test_only_later_occurrences_go(spark):
     passage = prose(24, 1)
-    rows = [(2, f"Second one. {passage}\nBye."), (1, f"Mine. {passage}"), (3, "No. No. No. No. No.")]
+    rows = [(2, f"Second one. {passage}\nBye."), (1, f"Mine. {passage}"), (3, "No. " * 5)]
     found = results(remove_repeated_spans(documents(spark, rows)), "doc_id", "text", "removed")
     assert found == [(1, rows[1][1], []), (2, "Second one. Bye.", [1, 2, 3]), (3, rows[2][1], [])]
 
@@ -41,10 +41,10 @@ def test_only_later_occurrences_go(spark):
 @pytest.mark.parametrize("spans", [DEFAULT_SPANS, ((2, 0),)])
 def test_removal_equals_one_pass_in_order(spark, spans):
     chance = random.Random(1)
-    stock = ["No.", "Ok!", *(prose(size, size).replace(".", "") + "?" for size in (2, 5, 9, 14, 20))]
+    stock = ["No.", "Ok!", *(prose(n, n).replace(".", "") + "?" for n in (2, 5, 9, 14, 20))]
     texts = [
-        "".join(part + chance.choice([" ", "\n", "  "]) for part in chance.choices(stock, k=seed % 12))
-        for seed in range(150)
+        "".join(part + chance.choice([" ", "\n", "  "]) for part in chance.choices(stock, k=n % 12))
+        for n in range(150)
     ]
     texts += [prose(40, 1)] * 3 + [f"{prose(100_000, 2)} {prose(50_000, 2)}"]
     rows = [*enumerate(texts), (None, prose(40, 1)), *[(-1, prose(40, 3))] * 2, *ODD_ROWS]

@@ -12,9 +12,10 @@ from trailkeep.llm.token_counts import WholeTokenCounter, count_tokens
 
 # Deliberately garbled texts, made up of what pre-tokenizers and normalizers treat specially.
 _PARTS = [
-    *("a", "The", "s", "ll", "'", ".", ",", "!?", ";", "7", "42", "é", "́", "İ", "Σ", "😀", "日本"),
-    *(" ", " ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", " ", " ", " ", "　"),
+    *("a", "The", "s", "ll", "'", ".", ",", "!?", ";", "7", "42", "é", "İ", "Σ", "😀", "日本"),
+    *(" ", " ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u1680", "\u2028"),
     *("\0", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|", "|>"),
+    *("\u3000", "\u0301", "Ärger", "ß", "ÿ", "×"),
 ]
 TRICKY_TEXTS = ["".join(random.Random(seed).choices(_PARTS, k=seed % 14)) for seed in range(3000)]
 
@@ -56,7 +57,8 @@ def test_a_full_memo_still_gives_every_value(monkeypatch):
     asked = []
     memo = chunks.ChunkMemo(lambda new: asked.append(new) or list(map(len, new)), pa.int32())
     for batch in (["a", "bb", "a", "x" * 99], ["ccc", "a"], ["ccc", "x" * 99]):
-        assert memo.values_of(pa.array(batch, pa.large_string())).to_pylist() == list(map(len, batch))
+        values = memo.values_of(pa.array(batch, pa.large_string()))
+        assert values.to_pylist() == list(map(len, batch))
     assert asked == [["a", "bb", "x" * 99], ["ccc"], ["ccc", "x" * 99]]
 
 

@@ -42,14 +42,17 @@ def test_the_index_gives_what_trying_every_rule_gives(spark):
         ["http://", "HTTPS://", "", "://", "x://y://"],
         ["", "www.", "WWW.", "awww.", "bet.", "alphabet.", "É.", "me@", "."],
         ["example.com", "Example.COM", "notexample.com", "example.net", "com", "a.org", "a.com:80"],
-        ["", "/", "/en", "/en/", "/EN/", "/english", "/es/1", "/fr/a+b", "/Ads/x\ntracker", "/.net/es/"],
+        ["", "/Ads/x\ntracker", *"/ /en /en/ /EN/ /english /es/1 /fr/a+b /.net/es/".split()],
         ["", "?q=/en/", "#.com/", "?to=http://example.com/en/", "?BET", "#bet"],
     )
     chance = random.Random(1)
     rows = [(n, "".join(map(chance.choice, parts))) for n in range(3000)]
-    rows += [(None, None), (1, ""), rows[0], (None, rows[1][1]), (2, f"http://a.org/{'x/' * 9**5}bet")]
-    sites = [*SITE_RULES, ("a.org", "/en", "allow"), ("a.org", "/en", "block"), ("org", "/fr/a+", "block")]
-    patterns = [("^bet^", "block"), ("^ads^*track", "block"), ("ngli", "block"), ("alphabet.", "allow")]
+    rows += [(None, None), (1, ""), rows[0], (None, rows[1][1])]
+    rows += [(2, f"http://a.org/{'x/' * 60_000}bet")]
+    sites = [*SITE_RULES, ("org", "/fr/a+", "block")]
+    sites += [("a.org", "/en", "allow"), ("a.org", "/en", "block")]
+    patterns = [(pattern, "block") for pattern in ("^bet^", "^ads^*track", "ngli")]
+    patterns += [("alphabet.", "allow")]
     rules = rules_of(spark, [*sites, sites[0], (None, "/", "block")], [*patterns, ("^com^", None)])
     judged = judge_urls(cluttered(pages_of(spark, rows), "host", "verdict"), rules)
     expected = in_order((n, *verdict_by_every_rule(url, sites, patterns)) for n, url in rows)
@@ -57,7 +60,8 @@ def test_the_index_gives_what_trying_every_rule_gives(spark):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    rules = rules_of(spark, [("shop.example.com", "/cart", "block")], [("ad*/x/y", "block"), ("ad", "block")])
+    patterns = [("ad*/x/y", "block"), ("ad", "block")]
+    rules = rules_of(spark, [("shop.example.com", "/cart", "block")], patterns)
     tokens = ["com"] * 3 + ["shop"] * 2 + ["example", "x"]
     postings = spark.range(1).select(F.explode(F.lit(tokens)).alias("token"))
     filed = dict(rows_of(index_rules(rules, postings).select("name", "token")))

@@ -138,7 +138,7 @@ class _Search:
 
 
 def _is_dominated(items: Bin, room: int, left_out: int) -> bool:
-    """Whether an item left out fits in place of none, a smaller one, or several that sum to no more."""
+    """Whether an item left out could be added, or replace a smaller one or a set of no more."""
     singles = sums = 0
     for size in items:
         sums |= (sums | singles) << size

@@ -2,7 +2,8 @@
 
 An item that may differ by k edits is cut into k + 1 pieces, so at least one piece survives
 unchanged. Exact hits of the pieces are found by hash, and only the words around a hit are verified
-with the bit-parallel edit distance of Myers (JACM 46(3), 1999). No match within the budget is missed.
+with the bit-parallel edit distance of Myers (JACM 46(3), 1999). No match within the budget is
+missed.
 
 The symbols are words, so case, punctuation and layout make no difference. The documents are only
 scanned, never shuffled.
@@ -25,7 +26,7 @@ from trailkeep.llm.tasks import broadcast, text_udf
 from trailkeep.sources.folders import checkpointed
 
 # Kana and ideographs are written without spaces, so each counts as a word.
-_UNSPACED = "぀-ヿ㐀-鿿"
+_UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
 
 # A piece is looked up by so many of its first words, and then compared in full.

@@ -99,13 +99,14 @@ class _BlindTries:
         return ranks
 
     def _insert(self, strings: np.ndarray) -> None:
-        """Add strings of different tries: find a leaf blindly, compare, branch where they differ."""
+        """Add strings of different tries: find a leaf blindly, and branch where it differs."""
         leaves = self.links[self._descend(strings, np.full(len(strings), self.end_bit), joins=0)]
         bits = self._first_difference(strings, leaves)
         links, is_new = self._descend(strings, bits, joins=1), bits < self.end_bit
         self.strings_below[leaves[~is_new]] += 1
         strings, bits, links = strings[is_new], bits[is_new], links[is_new]
-        branches, displaced, side = self.count + strings, self.links[links], self._bit(strings, bits)
+        branches, displaced = self.count + strings, self.links[links]
+        side = self._bit(strings, bits)
         self.links[2 * strings + side], self.links[2 * strings + 1 - side] = strings, displaced
         self.links[links], self.branch_bits[branches] = branches, bits
         self.strings_below[branches] = self.strings_below[displaced] + 1

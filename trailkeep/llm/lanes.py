@@ -16,7 +16,7 @@ _MASK_BITS = 64
 def with_totals(
     rows: DataFrame, key: str, spread_by: str, having: Column | None = None, **totals: Column
 ) -> DataFrame:
-    """Add aggregates over all rows of each non-null ``key``, and keep the keys ``having`` a property.
+    """Add aggregates over all rows of each non-null ``key``; keep the keys ``having`` a property.
 
     This does the work of a window without gathering a key in one task. The lanes in use are noted
     as bits of one number, which keeps the aggregation as cheap as a count. ``rows`` is read twice.

@@ -36,12 +36,12 @@ def drop_template_lines(
     similarity: float = 0.7,
     keep_first: bool = False,
 ) -> DataFrame:
-    """Take out of ``text`` the lines whose template occurs in at least ``min_texts`` distinct texts.
+    """Take out of ``text`` the lines whose template occurs in ``min_texts`` or more distinct texts.
 
     A template keeps at least the share ``similarity`` of a line's fields: those that are the most
     frequent in its leaf, and any others that are more than half as frequent as they are. With
-    ``keep_first``, the text with the smallest ``doc_id`` keeps its lines of each template. The result
-    adds ``dropped``: the ``line`` number from 0 and the ``template`` of each line taken out.
+    ``keep_first``, the text with the smallest ``doc_id`` keeps its lines of each template. The
+    result adds ``dropped``: the ``line`` number from 0 and the ``template`` of each line taken out.
 
     Exact copies and repeated rows count as one text and get the same result, so being copied costs
     a document nothing. Blank lines, null texts and empty texts stay as they are. A null ``doc_id``
@@ -106,7 +106,7 @@ def _fields(lines: DataFrame) -> DataFrame:
 
 
 def _templates(frequent_fields: DataFrame, similarity: Fraction) -> DataFrame:
-    """One row per text and ``template``, with its ``lines`` and the bit set of their ``constants``."""
+    """One row per text and ``template``, with its ``lines`` and their ``constants`` as bits."""
     needed = F.ceil(F.col("fields") * similarity.numerator / similarity.denominator).cast("int")
     by_support = F.sort_array(F.collect_list(F.struct("support", "position", "field")), asc=False)
     bulk_support = F.get("frequent", needed - 1)["support"]

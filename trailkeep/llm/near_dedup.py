@@ -4,7 +4,7 @@ Texts that share a band lie in one bucket. No bucket is capped, and none is expa
 
 1. Exact copies are folded into one text.
 2. The most central text of a bucket is its hub. Each text is compared with its best hub only, and
-   follows it if they are alike. That settles a group of close copies, however large, in linear time.
+   follows it if they are alike. That settles even a huge group of close copies in linear time.
 3. A bucket whose texts follow different leaders is still open. Texts in which too many shingles
    are theirs alone can be like no other and leave it. That empties the buckets which a common
    passage fills.
@@ -26,7 +26,7 @@ from trailkeep.llm.distinct import NO_ID, DistinctTexts
 from trailkeep.llm.expressions import text_or_empty
 from trailkeep.llm.lanes import lookup_in_lanes, with_totals
 from trailkeep.llm.shingles import Likeness, MinMaxHasher
-from trailkeep.llm.tasks import text_udf
+from trailkeep.llm.tasks import python_values, text_udf
 from trailkeep.session import shuffle_tasks
 from trailkeep.sources.folders import interim_tables
 
@@ -40,7 +40,7 @@ _SMALL_BLOCK_TEXTS = 100
 def find_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, miss_rate: float = 1e-7
 ) -> DataFrame:
-    """Add ``n_shingles``, the ``component_id`` of each document's group, and whether it is ``kept``.
+    """Add each document's ``n_shingles``, its group's ``component_id``, and whether it is ``kept``.
 
     Words are the runs between ASCII white space, with A to Z lower-cased. A document's set is its
     distinct runs of ``shingle_words`` words, or all its words as one if it has fewer. Documents are
@@ -110,7 +110,7 @@ def _membership(finding: Column) -> Column:
 
 
 def _in_shared_buckets(table: DataFrame) -> DataFrame:
-    """Each text in each bucket that it shares. Much company in all of them means low ``remoteness``."""
+    """Each text in each bucket that it shares; the more company, the lower its ``remoteness``."""
     bands = table.select("text_id", F.explode("features.bands").alias("band"))
     shared = with_totals(bands, "band", "text_id", F.col("texts") > 1, texts=F.count("*"))
     company = F.sum("texts").over(Window.partitionBy("text_id"))
@@ -118,7 +118,7 @@ def _in_shared_buckets(table: DataFrame) -> DataFrame:
 
 
 def _with_hubs(members: DataFrame) -> DataFrame:
-    """One row per text, with the ``hubs`` of its buckets and the most central one, its ``best_hub``."""
+    """One row per text, with the ``hubs`` of its buckets and the most central, its ``best_hub``."""
     return (
         with_totals(members, "band", "text_id", hub=F.min(F.struct("remoteness", "text_id")))
         .groupBy("text_id")
@@ -142,7 +142,7 @@ def _in_open_buckets(followers: DataFrame, candidates: DataFrame) -> DataFrame:
 
     A party is named after a leader, and unites the open buckets whose hubs follow that leader.
     """
-    is_hub = F.col("text_id") == F.col("hub")
+    is_hub, has_met_hub = (F.col(name) == F.col("hub") for name in ("text_id", "best_hub"))
     members = with_totals(
         followers.select("text_id", "leader", "best_hub", F.explode("hubs").alias("hub")),
         "hub",
@@ -150,7 +150,7 @@ def _in_open_buckets(followers: DataFrame, candidates: DataFrame) -> DataFrame:
         F.col("is_divided") & F.col("has_unseen_pair"),
         party=F.max(F.when(is_hub, F.col("leader"))),
         is_divided=F.min("leader") != F.max("leader"),
-        has_unseen_pair=(F.count("*") > 2) | F.bool_or(~is_hub & (F.col("best_hub") != F.col("hub"))),
+        has_unseen_pair=(F.count("*") > 2) | ~F.bool_and(is_hub | has_met_hub),
     )
     parties = members.groupBy("text_id").agg(
         F.first("leader").alias("leader"), F.collect_set("party").alias("parties")
@@ -220,7 +220,7 @@ def _tile_links(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     def span_tile(tile: pa.Table) -> pa.Table:
         sides = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_row", "is_column"))
-        reached = likeness.link_up(tile["text"].to_pylist(), *sides)
+        reached = likeness.link_up(python_values(tile["text"]), *sides)
         return pa.table({"leader": tile["leader"], "reached": tile["leader"].take(reached)})
 
     node = texts.schema["leader"].dataType

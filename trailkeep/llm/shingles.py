@@ -21,7 +21,7 @@ _SHINGLES_AT_ONCE = 2048
 
 @dataclass(frozen=True)
 class Likeness:
-    """Two texts are alike if their shingle sets have a Jaccard similarity of ``threshold`` or more."""
+    """Two texts are alike if the Jaccard similarity of their shingles reaches ``threshold``."""
 
     threshold: Fraction
     shingle_words: int
@@ -44,7 +44,7 @@ class Likeness:
         return self.is_reached(common, len(ours), len(theirs))
 
     def link_up(self, texts: Sequence[str], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """Compare the texts at ``rows`` with those at ``columns``; give each the first it reaches."""
+        """Link the texts at ``rows`` to those at ``columns``; give each the first it reaches."""
         sets = [self.shingles(text) for text in texts]
         sizes = np.array([len(shingles) for shingles in sets])
         common = _common_counts(sets, rows, columns)
@@ -53,7 +53,7 @@ class Likeness:
 
 
 class MinMaxHasher:
-    """Signatures with so many bands that a pair at the threshold shares none only at ``miss_rate``."""
+    """Signatures with enough bands that a pair at the threshold is missed only at ``miss_rate``."""
 
     def __init__(self, threshold: float, miss_rate: float) -> None:
         band_differs = 1 - threshold ** (2 * _PERMUTATIONS_PER_BAND)

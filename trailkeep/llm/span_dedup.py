@@ -40,9 +40,8 @@ def remove_repeated_spans(
     """
     texts = DistinctTexts.of(docs, _spans_of(text_or_empty(), spans))
     occurrences = texts.table.select("text_id", F.inline("features"))
-    repeated = checkpointed(
-        with_totals(occurrences, "hash", "text_id", F.col("uses") > 1, uses=F.count("*")).drop("uses")
-    )
+    counted = with_totals(occurrences, "hash", "text_id", F.col("uses") > 1, uses=F.count("*"))
+    repeated = checkpointed(counted.drop("uses"))
     place = F.struct("text_id", "start")
     later = (
         with_totals(repeated, "hash", "text_id", first=F.min(place))
@@ -56,7 +55,7 @@ def remove_repeated_spans(
 
 
 def sentences_of(text: Column) -> Column:
-    """The sentences of a text with their trailing white space, so that together they are the text."""
+    """The sentences of a text with their trailing white space, so that they add up to it."""
     return F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
 
 
@@ -68,7 +67,8 @@ def _spans_of(text: Column, spans: Sequence[tuple[int, int]]) -> Column:
             run = [F.get(sentences, start + step) for step in range(size)]
             digest = F.xxhash64(*(sentence["hash"] for sentence in run))
             fields = digest.alias("hash"), start.alias("start"), F.lit(size).alias("size")
-            return F.when(sum(sentence["chars"] for sentence in run) >= min_chars, F.struct(*fields))
+            chars = sum(sentence["chars"] for sentence in run)
+            return F.when(chars >= min_chars, F.struct(*fields))
 
         return F.array_compact(F.transform(sentences, span))
 

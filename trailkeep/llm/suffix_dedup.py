@@ -79,10 +79,11 @@ def _unique_windows(texts: DataFrame, windows: Windows) -> DataFrame:
         partial(_merged_excerpts, windows),
         with_owner("excerpt binary, bucket long, lead long, start long, copies long"),
     )
+    owner = (F.first(name).alias(name) for name in ("text_id", "start"))
     ranges = (
         excerpts.repartition("bucket")
         .groupBy("bucket", "lead", "excerpt")
-        .agg(*(F.first(name).alias(name) for name in ("text_id", "start")), F.sum("copies").alias("copies"))
+        .agg(F.sum("copies").alias("copies"), *owner)
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_sort_buckets, windows), with_owner("start long, stop long"))
     )
@@ -112,7 +113,7 @@ def _merged_excerpts(
 
 
 def _sort_buckets(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of a few buckets at a time, and give the ranges of those without an equal."""
+    """Sort the suffixes of a few buckets at a time, and give the ranges of the unique ones."""
     for batch in whole_groups(batches, "bucket", _EXCERPTS_SORTED_AT_ONCE):
         data, bounds = flat_bytes(batch["excerpt"])
         rows, steps = numbered_repeats(np.diff(bounds) - windows.length + 1)
@@ -125,7 +126,8 @@ def _sort_buckets(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterat
         firsts, lasts = (unique[ends] for ends in _run_ends(unique + rows[unique], 1))
         starts = batch["start"].to_numpy()[rows] + steps
         owners = batch["text_id"].take(rows[firsts])
-        yield pa.record_batch({"start": starts[firsts], "stop": starts[lasts] + 1, "text_id": owners})
+        ranges = {"start": starts[firsts], "stop": starts[lasts] + 1, "text_id": owners}
+        yield pa.record_batch(ranges)
 
 
 def _repeated_starts(

@@ -29,10 +29,18 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(value))
 
 
+def python_values(column: pa.Array) -> list:
+    """The values of a column. Spark lets damaged UTF-8 through, which becomes U+FFFD here."""
+    if column.type not in (pa.string(), pa.large_string()):
+        return column.to_pylist()
+    encoded = column.cast(pa.large_binary()).to_pylist()
+    return [None if value is None else value.decode(errors="replace") for value in encoded]
+
+
 def python_rows(*columns: pa.Array) -> Iterator[tuple]:
     """The rows of Arrow columns, converted a few at a time."""
     for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
-        yield from zip(*(column.slice(start, _ROWS_AT_ONCE).to_pylist() for column in columns))
+        yield from zip(*(python_values(column.slice(start, _ROWS_AT_ONCE)) for column in columns))
 
 
 def text_udf(function: Callable, result_type: str) -> Callable[..., Column]:
@@ -53,8 +61,10 @@ def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches that are sorted by an integer key anew, about every ``rows`` rows, between keys."""
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches sorted by an integer key anew, between keys, about every ``rows`` rows."""
     held = []
     for batch in batches:
         for start in range(0, len(batch), rows):

@@ -24,8 +24,8 @@ _ANY_ADDRESS = ""
 def site_rules(sites: DataFrame) -> DataFrame:
     """Compile rows of ``host``, ``path`` and ``verdict``.
 
-    A rule fits its host and all subdomains if the address's path starts with the rule's, in the same
-    case. A null path is empty, and a rule without a host or a verdict is ignored.
+    A rule fits its host and all subdomains if the address's path starts with the rule's, in the
+    same case. A null path is empty, and a rule without a host or a verdict is ignored.
     """
     host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     regex = F.format_string(r"\A(?:[^/?]*\.)?%s(?![^/?])%s", _literal(host), _literal(path))
@@ -53,16 +53,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``block`` wins over ``allow``. Only the deciding rule or pattern is named, the other is null.
 
     The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A to Z lower-cased,
-    and the path from there to ``?``, ``#`` or the end. Both are empty for an address that is null or
-    has no ``://``. Every row is returned with its other columns. ``page_id`` only spreads the work,
-    and may be null or repeated. Without rules, every page gets the default.
+    and the path from there to ``?``, ``#`` or the end. Both are empty for an address that is null
+    or has no ``://``. Every row is returned with its other columns. ``page_id`` only spreads the
+    work, and may be null or repeated. Without rules, every page gets the default.
     """
     address, decision = unused_name(pages, "_address"), unused_name(pages, "_decision")
     addressed = pages.withColumn(address, _address(F.col("url")))
     tokens = F.array_union(_tokens(F.col("address"), _TOKEN), F.array(F.lit(_ANY_ADDRESS)))
     postings = addressed.select(F.col(address).alias("address")).distinct()
     postings = postings.withColumn("token", F.explode(tokens))
-    precedence = F.struct("is_site", F.length("name"), F.col("verdict") == "block", "name", "verdict")
+    blocks = F.col("verdict") == "block"
+    precedence = F.struct("is_site", F.length("name"), blocks, "name", "verdict")
     decisions = (
         lookup_in_lanes(postings, index_rules(rules, postings), "token", "address")
         .where(F.regexp_instr("address", "regex") > 0)
@@ -93,7 +94,9 @@ def index_rules(rules: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def _compiled(rules: DataFrame, is_site: bool, name: Column, regex: Column, glob: Column) -> DataFrame:
+def _compiled(
+    rules: DataFrame, is_site: bool, name: Column, regex: Column, glob: Column
+) -> DataFrame:
     tokens = _tokens(glob, _WHOLE_TOKEN)
     return rules.select(
         F.lit(is_site).alias("is_site"),
