@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
 but the last return the columns of ``documents``, and leave out any others. An empty table passes
 through every stage, and texts of any length are used whole.
+
+To run it: ``spark-submit corpus_pipeline.py <data folder> <new output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +16,10 @@ from trailkeep.llm.decontamination import find_contamination, with_long_lines
 from trailkeep.llm.language import fit_language_model, identify_language
 from trailkeep.llm.line_dedup import drop_template_lines
 from trailkeep.llm.near_dedup import drop_near_duplicates
-from trailkeep.llm.packing import cut_pieces, pack_pieces
+from trailkeep.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from trailkeep.llm.tables import read_corpus_table, tokenizer_file
-from trailkeep.sources.folders import checkpointed
+from trailkeep.session import build_session
+from trailkeep.sources.folders import checkpointed, interim_tables
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -27,7 +32,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Learn the languages from the labelled documents, and drop texts that are clearly in none.
 
     Null texts, texts without a letter and ambiguous texts go. A null ``lang`` is filled with the
-    prediction. If no document is labelled, nothing can be ambiguous, and all texts with a letter stay.
+    prediction. If no document is labelled, nothing can be ambiguous, and all texts with a letter
+    stay.
     """
     model = fit_language_model(docs)
     if not model.languages:
@@ -81,8 +87,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
+    """Apply the stages to ``documents``, passing each result on as Parquet in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, packing = (stage for _, stage in STAGES)
+    with interim_tables() as stored:
+        for stage in cleaning:
+            docs = stored(stage(spark, docs, sf_dir))
+        return checkpointed(packing(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Write the training sequences for the documents in a data folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session("corpus"), args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
