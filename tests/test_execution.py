@@ -59,7 +59,8 @@ def test_the_archive_is_narrowed_before_its_shuffle(
 ):
     with with_settings(LIKE_A_LARGE_JOB):
         plan = explained(PLANS[name](spark, sample_dir))
-    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*FileScan .*audit_archive", plan)
+    no_shuffle = r"(?:(?!.*Exchange).*\n)*"
+    assert re.search(rf"BroadcastHashJoin .*LeftSemi.*\n{no_shuffle}.*Scan .*audit_archive", plan)
 
 
 @pytest.mark.parametrize("name", ["audit_top_objects", "audit_review_sample", "audit_reconcile"])

@@ -12,6 +12,8 @@ from trailkeep.session import shuffle_tasks
 
 # A key of a many-to-many join gets a further lane for this many pairs.
 PAIRS_PER_LANE = 1_000_000
+# Lanes find their task by hash, so it takes a few per task to load all tasks evenly.
+_LANES_PER_TASK = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -73,7 +75,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
         return lookup(left, right, keys, "inner")
 
     def in_lanes(rows: DataFrame, is_dealt: Column) -> DataFrame:
-        lanes = F.least(F.coalesce("_lanes", F.lit(1)), F.lit(tasks))
+        lanes = F.least(F.coalesce("_lanes", F.lit(1)), F.lit(_LANES_PER_TASK * tasks))
         own_lane = F.array(F.pmod(F.xxhash64(*rows.columns), lanes))
         its_lanes = F.when(is_dealt, own_lane).otherwise(F.sequence(F.lit(0), lanes - 1))
         return (
