@@ -6,23 +6,23 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, cluttered, documents, in_order, prose, results, sample_rows
 from trailkeep.llm.queries import without_repeated_spans
-from trailkeep.llm.span_dedup import DEFAULT_SPANS, remove_repeated_spans, sentences_of
+from trailkeep.llm.span_dedup import remove_repeated_spans, sentences_of
 
 SENTENCE = re.compile(r"(?as)(?=.).*?(?:[.!?][!-/:-@\[-`{-~]*\s+|[\n。！？]\s*|\Z)")
 
 
-def removal_in_one_pass(rows, spans) -> list[tuple]:
+def removal_in_one_pass(rows, sizes, min_chars: int) -> list[tuple]:
     seen, outcomes = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         sentences, removed = SENTENCE.findall(text or ""), set()
-        for size, min_chars in spans:
+        for size in sizes:
             for start in range(len(sentences) - size + 1):
                 run = tuple(part.strip(" \t\n\v\f\r") for part in sentences[start : start + size])
                 if sum(map(len, run)) >= min_chars and run in seen:
                     removed.update(range(start, start + size))
                 seen.add(run)
         rest = text and "".join(part for at, part in enumerate(sentences) if at not in removed)
-        outcomes[doc_id, text] = (doc_id, rest, len(sentences), sorted(removed))
+        outcomes[doc_id, text] = (doc_id, rest, sorted(removed), len(text or "") - len(rest or ""))
     return in_order(outcomes[row] for row in rows)
 
 
@@ -38,8 +38,8 @@ def test_only_later_occurrences_go(spark):
     assert found == [(1, rows[1][1], []), (2, "Second one. Bye.", [1, 2, 3]), (3, rows[2][1], [])]
 
 
-@pytest.mark.parametrize("spans", [DEFAULT_SPANS, ((2, 0),)])
-def test_removal_equals_one_pass_in_order(spark, spans):
+@pytest.mark.parametrize(("sizes", "min_chars"), [((2, 3), 100), ((2,), 0)])
+def test_removal_equals_one_pass_in_order(spark, sizes, min_chars):
     chance = random.Random(1)
     stock = ["No.", "Ok!", *(prose(n, n).replace(".", "") + "?" for n in (2, 5, 9, 14, 20))]
     texts = [
@@ -48,9 +48,9 @@ def test_removal_equals_one_pass_in_order(spark, spans):
     ]
     texts += [prose(40, 1)] * 3 + [f"{prose(100_000, 2)} {prose(50_000, 2)}"]
     rows = [*enumerate(texts), (None, prose(40, 1)), *[(-1, prose(40, 3))] * 2, *ODD_ROWS]
-    found = remove_repeated_spans(cluttered(documents(spark, rows), "removed"), spans)
-    expected = removal_in_one_pass(rows, spans)
-    assert results(found, "doc_id", "text", "n_sentences", "removed") == expected
+    found = remove_repeated_spans(cluttered(documents(spark, rows), "removed"), sizes, min_chars)
+    expected = removal_in_one_pass(rows, sizes, min_chars)
+    assert results(found, "doc_id", "text", "removed", "n_removed_chars") == expected
 
 
 def test_of_two_texts_with_one_id_one_keeps_a_passage(spark):
@@ -63,6 +63,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_report_on_the_sample(spark, sample_dir):
-    removal = removal_in_one_pass(sample_rows(sample_dir, "doc_id", "text"), DEFAULT_SPANS)
+    removal = removal_in_one_pass(sample_rows(sample_dir, "doc_id", "text"), (2, 3), 100)
     report = without_repeated_spans(spark, sample_dir)
-    assert results(report, *report.columns) == in_order((*row[:3], len(row[3])) for row in removal)
+    expected = [(doc_id, text, len(removed), chars) for doc_id, text, removed, chars in removal]
+    assert results(report, *report.columns) == in_order(expected)

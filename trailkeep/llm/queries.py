@@ -98,7 +98,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the runs of sentences that have occurred before."""
     shortened = remove_repeated_spans(_texts(spark, data_dir))
-    return shortened.select("doc_id", "text", "n_sentences", F.size("removed").alias("n_removed"))
+    sentences = F.size("removed").alias("n_removed_sentences")
+    return shortened.select("doc_id", "text", sentences, "n_removed_chars")
 
 
 def token_counts(

@@ -14,31 +14,30 @@ from trailkeep.llm.expressions import let, text_or_empty, without_positions
 from trailkeep.llm.lanes import with_totals
 from trailkeep.sources.folders import checkpointed
 
-# Pairs of a number of sentences and the fewest characters that make such a run a span. Shorter
-# runs, such as "Yes. No. Maybe.", also recur in texts that have nothing to do with each other.
-DEFAULT_SPANS = ((3, 50), (2, 150))
-
 _PLAIN = r"[^.!?\n。！？]*+"
 _STOP = r"[.!?]\p{Punct}*+"
 _SENTENCE = rf"(?!\z){_PLAIN}(?:{_STOP}(?!\s){_PLAIN})*+(?:{_STOP}|[。！？])?\s*+"
 
 
 def remove_repeated_spans(
-    docs: DataFrame, spans: Sequence[tuple[int, int]] = DEFAULT_SPANS
+    docs: DataFrame, sizes: Sequence[int] = (2, 3), min_chars: int = 100
 ) -> DataFrame:
     """Take out of ``text`` the sentences covered by a span that has occurred before.
 
+    A span is a run of any of the ``sizes`` in sentences that has at least ``min_chars`` characters;
+    shorter runs also recur in texts that have nothing to do with each other. Spans are ordered by
+    ``doc_id`` and position, and are judged on the input, so a repeat within one text counts too.
+
     A sentence ends with a line, at ``.``, ``!`` or ``?`` (and any further punctuation) before white
-    space, or at an ideographic stop. It owns the white space after it, which is not compared. Spans
-    are ordered by ``doc_id`` and position, and are judged on the input, so a repeat within one text
-    counts too. The result adds ``n_sentences`` and ``removed``, the sorted sentence numbers from 0.
+    space, or at an ideographic stop. It owns the white space after it, which is not compared. The
+    result adds ``removed``, the sorted sentence numbers from 0, and ``n_removed_chars``.
 
     A null or empty text stays as it is, and a document that loses everything has an empty text. A
     null ``doc_id`` comes last, and different texts with one id are ordered by their hash. Rows that
     repeat a document get the same result. Texts of any length are used whole, and an empty table
     gives an empty result.
     """
-    texts = DistinctTexts.of(docs, _spans_of(text_or_empty(), spans))
+    texts = DistinctTexts.of(docs, _spans_of(text_or_empty(), sizes, min_chars))
     occurrences = texts.table.select("text_id", F.inline("features"))
     counted = with_totals(occurrences, "hash", "text_id", F.col("uses") > 1, uses=F.count("*"))
     repeated = checkpointed(counted.drop("uses"))
@@ -59,10 +58,10 @@ def sentences_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
 
 
-def _spans_of(text: Column, spans: Sequence[tuple[int, int]]) -> Column:
+def _spans_of(text: Column, sizes: Sequence[int], min_chars: int) -> Column:
     """The ``hash``, the ``start`` and the ``size`` in sentences of each span."""
 
-    def of_size(sentences: Column, size: int, min_chars: int) -> Column:
+    def of_size(sentences: Column, size: int) -> Column:
         def span(_: Column, start: Column) -> Column:
             run = [F.get(sentences, start + step) for step in range(size)]
             digest = F.xxhash64(*(sentence["hash"] for sentence in run))
@@ -78,7 +77,7 @@ def _spans_of(text: Column, spans: Sequence[tuple[int, int]]) -> Column:
     bare = F.transform(sentences_of(text), lambda full: F.btrim(full, F.lit(" \t\n\v\f\r")))
     return let(
         F.transform(bare, summary),
-        lambda sentences: F.concat(*(of_size(sentences, *span) for span in spans)),
+        lambda sentences: F.concat(*(of_size(sentences, size) for size in sizes)),
     )
 
 
@@ -90,13 +89,13 @@ def _covered(spans: Column) -> Column:
 def _shortened(finding: Column) -> Column:
     is_first = F.coalesce(F.col("doc_id"), F.lit(NO_ID)) == finding["text_id"]["first_id"]
     lost = F.when(is_first, finding["lost"]).otherwise(finding["lost_by_copies"])
+    rest = F.array_join(without_positions(sentences_of(F.col("text")), lost), "")
 
-    def result(sentences: Column) -> Column:
-        rest = F.array_join(without_positions(sentences, lost), "")
+    def result(kept: Column) -> Column:
         return F.struct(
-            F.when(F.size(lost) > 0, rest).otherwise(F.col("text")).alias("text"),
-            F.size(sentences).alias("n_sentences"),
+            kept.alias("text"),
             F.coalesce(lost, F.array()).alias("removed"),
+            F.coalesce(F.length("text") - F.length(kept), F.lit(0)).alias("n_removed_chars"),
         )
 
-    return let(sentences_of(text_or_empty()), result)
+    return let(F.when(F.size(lost) > 0, rest).otherwise(F.col("text")), result)
