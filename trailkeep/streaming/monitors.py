@@ -1,8 +1,9 @@
 """Standing checks on the log. Each keeps its findings in a store and revises them for late rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,6 +45,16 @@ def _no_findings(like: DataFrame, **layout: str | Sequence[str]) -> Replace:
     return Replace(FINDINGS, empty_table(like.sparkSession, like.schema), **layout)
 
 
+def _thinned_out(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, as streaming deduplication has no map-side step."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def start_denial_alerts(
     log: DataFrame,
     location: str,
@@ -53,14 +64,9 @@ def start_denial_alerts(
     slide: str = "5 minutes",
 ) -> StreamingQuery:
     """Alert on every sliding window in which a login is denied often; a record counts once."""
+    denials = whole_events(log).where(is_denied()).select(*RECORD_ID, LOGIN, "event_time").dropna()
     alerts = (
-        whole_events(log)
-        .where(is_denied())
-        .select(*RECORD_ID, LOGIN, "event_time")
-        .dropna()
-        # Streaming deduplication has no map-side step, so a flood of copies is thinned out first.
-        .withColumn("lane", F.spark_partition_id())
-        .dropDuplicates([*RECORD_ID, "lane"])
+        _thinned_out(denials)
         .dropDuplicates(list(RECORD_ID))
         .groupBy(LOGIN, F.window("event_time", window, slide)["start"].alias("window_start"))
         .agg(
