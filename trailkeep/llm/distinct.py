@@ -63,7 +63,8 @@ class DistinctTexts:
 
     def first_rows(self, texts: DataFrame) -> DataFrame:
         """For each of the different ``text_id`` values, one document with its ``first_id``."""
-        return self._with_first_row(texts, unused := unused_name(self.docs, "_row")).drop(unused)
+        row = unused_name(self.docs, "_row")
+        return self._with_first_row(texts, row).drop(row)
 
     def with_text(self, rows: DataFrame) -> DataFrame:
         """Add the ``text`` to rows that each have a different ``text_id``."""
