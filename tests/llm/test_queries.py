@@ -8,7 +8,9 @@ from tests.compare import assert_same_rows, rows_of
 from trailkeep.llm import queries, sql
 from trailkeep.llm.distinct import DistinctTexts
 from trailkeep.llm.lanes import lookup_in_lanes, with_totals
-from trailkeep.llm.tables import TABLES
+from trailkeep.llm.tables import TABLES, tokenizer_file
+from trailkeep.llm.tasks import text_udf
+from trailkeep.llm.token_counts import count_tokens
 
 NO_BROADCASTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -73,3 +75,12 @@ def test_one_key_with_all_rows_is_spread_over_the_tasks(spark, with_settings):
         annotated = texts.annotate(texts.table, lambda row: F.struct(row["copies"].alias("n")))
         for frame in (counted, found.where("count = 4000"), annotated.where("n = 4000")):
             assert largest_share(frame) < 0.45
+
+
+def test_damaged_utf8_is_read_as_the_replacement_character(spark):
+    # The first text is deliberately corrupted.
+    texts = F.array(F.lit(b"a \xff b").cast("string"), F.lit("a \N{REPLACEMENT CHARACTER} b"))
+    docs = spark.range(1).select(F.explode(texts).alias("text"))
+    counted = count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))
+    damaged, mended = rows_of(counted.select("n_tokens", text_udf(lambda t: t, "string")("text")))
+    assert damaged == mended

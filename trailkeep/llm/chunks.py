@@ -4,25 +4,32 @@ A chunk ends before a space that precedes a visible character, and between an AS
 punctuation mark. The usual pre-tokenizers of BPE models break there too, and never look across.
 """
 
+import os
+import re
 import string
 from collections.abc import Callable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from trailkeep.llm.tasks import flat_bytes
+from trailkeep.llm.tasks import flat_bytes, python_values
 
 # The bytes of text that are cut and looked up at a time.
-PORTION_BYTES = 6 << 20
+PORTION_BYTES = 4 << 20
 
 _MARKS = ".,;:!?"
-_REMEMBERED_CHUNKS = 1_000_000
+_REMEMBERED_CHUNKS = 500_000
 _LONGEST_REMEMBERED = 48
+_ENCODED_AT_ONCE = 4096
+
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 
 # Made-up text that has every kind of cut, next to the characters that could disturb it.
-_PROBE = "It's  a test, isn't it?! No.\n 12,5 é. ́x ΟΔΟΣ. 'd a:b;\t c   d... e,'s  "
+_PROBE = "It's  a test, isn't it?! No.\n 12,5 e\u0301. \u0301x ΟΔΟΣ. 'd a:b;\t c \xa0 d... e,'s  "
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -59,12 +66,7 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 
 def respects_chunks(tokenizer: Tokenizer) -> bool:
-    """Whether a probe text has the same pre-tokens whole and in chunks, and no token spans a cut."""
-
-    def pre_tokens(text: str) -> list[str]:
-        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [token for token, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-
+    """Whether a probe has the same pre-tokens whole and in chunks, and no token spans a cut."""
     added = tokenizer.get_added_tokens_decoder().values()
     if tokenizer.pre_tokenizer is None or any(
         token.lstrip or token.rstrip or token.single_word or set(token.content) & {" ", *_MARKS}
@@ -72,7 +74,52 @@ def respects_chunks(tokenizer: Tokenizer) -> bool:
     ):
         return False
     chunks, _ = cut_chunks(pa.array([_PROBE]))
-    return pre_tokens(_PROBE) == [t for chunk in chunks.to_pylist() for t in pre_tokens(chunk)]
+    in_chunks = [token for chunk in chunks.to_pylist() for token in _pre_tokens(tokenizer, chunk)]
+    return in_chunks == _pre_tokens(tokenizer, _PROBE)
+
+
+class ChunkEncoder:
+    """Gives the ids of chunks, without added tokens.
+
+    For one word, normalizing and pre-tokenizing cost several times as much as merging. If a probe
+    shows that they only respell a word of Latin letters letter by letter, such words are respelled
+    by table and go straight to the merges.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+        self.spelling = _spelling(tokenizer) if respects_chunks(tokenizer) else None
+
+    def encode_all(self, chunks: list[str]) -> list[list[int]]:
+        """The ids of each chunk."""
+        # A task has one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        merge, spelling = self.tokenizer.model.tokenize, self.spelling
+        is_plain = [bool(spelling and _PLAIN_WORD.fullmatch(chunk)) for chunk in chunks]
+        others = (chunk for chunk, plain in zip(chunks, is_plain) if not plain)
+        encoded = (
+            encoding.ids
+            for some in batched(others, _ENCODED_AT_ONCE)
+            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        )
+        return [
+            [token.id for token in merge(chunk.translate(spelling))] if plain else next(encoded)
+            for chunk, plain in zip(chunks, is_plain)
+        ]
+
+
+def _pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
+    normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [token for token, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What each character of a plain word becomes in its one pre-token, if it is that simple."""
+    table = {ord(char): "".join(_pre_tokens(tokenizer, char)) for char in f" {_LATIN_LETTERS}"}
+    probes = (f" {_LATIN_LETTERS}", _LATIN_LETTERS[::-1])
+    is_respelled = all(_pre_tokens(tokenizer, word) == [word.translate(table)] for word in probes)
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return table if is_respelled and not any(map(_PLAIN_WORD.fullmatch, added)) else None
 
 
 class ChunkMemo:
@@ -85,9 +132,10 @@ class ChunkMemo:
 
     def values_of(self, chunks: pa.Array) -> pa.Array:
         """The value of each chunk; ``compute`` is called for the distinct new ones only."""
+        pa.default_memory_pool().release_unused()
         known = len(self.chunks)
         coded = pa.concat_arrays([self.chunks, chunks]).dictionary_encode()
-        new_values = self.compute(coded.dictionary[known:].to_pylist())
+        new_values = self.compute(python_values(coded.dictionary[known:]))
         values = pa.concat_arrays([self.values, pa.array(new_values, self.values.type)])
         if known < _REMEMBERED_CHUNKS:
             is_short = pc.less_equal(pc.binary_length(coded.dictionary), _LONGEST_REMEMBERED)

@@ -5,7 +5,6 @@ joins the ids. Ids are kept as little-endian unsigned 32-bit numbers in one bina
 """
 
 import math
-import os
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -18,6 +17,7 @@ from pyspark.sql.types import StructType
 from trailkeep.llm.bin_completion import pack_bins
 from trailkeep.llm.chunks import (
     PORTION_BYTES,
+    ChunkEncoder,
     ChunkMemo,
     cut_chunks,
     load_tokenizer,
@@ -28,7 +28,6 @@ from trailkeep.llm.tasks import broadcast, numbered_repeats, portions
 from trailkeep.sources.folders import checkpointed
 
 _ID = np.dtype("<u4")
-_ENCODED_AT_ONCE = 4096
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -41,18 +40,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     """
     tokenizer = load_tokenizer(tokenizer_path)
     split = cut_chunks if respects_chunks(tokenizer) else _uncut
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        # A task has one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        return [
-            encoding.ids
-            for start in range(0, len(texts), _ENCODED_AT_ONCE)
-            for encoding in tokenizer.encode_batch_fast(
-                texts[start : start + _ENCODED_AT_ONCE], add_special_tokens=False
-            )
-        ]
-
+    encode = ChunkEncoder(tokenizer).encode_all
     memo = broadcast(docs.sparkSession, ChunkMemo(encode, pa.large_list(pa.uint32())))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,13 +82,15 @@ def pack_pieces(
     # A row's number in its stored file tells copies apart, and is the same when a task is retried.
     identity = F.xxhash64("length", stored.metadataColumn("_metadata")["row_index"])
     dealt = stored.select(F.pmod(identity, F.lit(groups)), "length", F.struct("*"))
-    schema = StructType().add("piece", stored.schema).add("sequence_id", "long").add("offset", "long")
-    packed = dealt.toDF("number", "length", "piece").groupBy("number").applyInArrow(pack_group, schema)
+    schema = StructType().add("piece", stored.schema)
+    schema = schema.add("sequence_id", "long").add("offset", "long")
+    in_groups = dealt.toDF("number", "length", "piece").groupBy("number")
+    packed = in_groups.applyInArrow(pack_group, schema)
     return packed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(parts.alias("parts"))
     return sequences.select(
