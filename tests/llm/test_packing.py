@@ -108,6 +108,15 @@ def test_copies_are_dealt_out_and_impossible_lengths_get_no_place(spark):
     assert [place[:2] for place in places if place[2] != 5] == [(None, None)] * 3
 
 
+def test_places_do_not_depend_on_the_order_in_which_pieces_arrive(spark, with_settings):
+    pieces = spark.range(600, numPartitions=6).selectExpr("id", "id % 3 + 2 AS length")
+    packed, runs = pack_pieces(pieces.where("id % 100 < id / 6"), 10), []
+    for split_bytes in ("1g", "300"):
+        with with_settings({"spark.sql.files.maxPartitionBytes": split_bytes}):
+            runs.append(results(packed.select("*"), "id", "sequence_id", "offset"))
+    assert runs[0] == runs[1]
+
+
 def test_an_empty_table(spark):
     pieces = cut_pieces(documents(spark, []), tokenizer_file("word_bpe_49k.json"), 64, end_id=1)
     assert results(assemble_sequences(pack_pieces(pieces, 64)), "ids") == []

@@ -72,19 +72,22 @@ def pack_pieces(
     stored = checkpointed(pieces.drop("sequence_id", "offset"))
     groups = max(math.ceil(stored.count() / group_size), 1)
 
-    def pack_group(group: pa.Table) -> pa.Table:
+    def pack_group(arrived: pa.Table) -> pa.Table:
+        group = arrived.sort_by("identity")
         lengths = group["length"].to_pylist()
         numbers, offsets = _places(lengths, capacity, steps_per_piece * group_size)
         sequence_ids = numbers * groups + group["number"][0].as_py()
         places = (pa.array(values, mask=numbers < 0) for values in (sequence_ids, offsets))
         return pa.table([group["piece"], *places], ["piece", "sequence_id", "offset"])
 
-    # A row's number in its stored file tells copies apart, and is the same when a task is retried.
-    identity = F.xxhash64("length", stored.metadataColumn("_metadata")["row_index"])
-    dealt = stored.select(F.pmod(identity, F.lit(groups)), "length", F.struct("*"))
+    # Where a row is stored tells copies apart. Unlike the order of arrival it is the same for a
+    # retried task, which therefore gives every piece the same place again.
+    origin = stored.metadataColumn("_metadata")
+    identity = F.xxhash64(F.substring_index(origin["file_name"], "-", 2), origin["row_index"])
+    dealt = stored.select(F.pmod(identity, F.lit(groups)), identity, "length", F.struct("*"))
     schema = StructType().add("piece", stored.schema)
     schema = schema.add("sequence_id", "long").add("offset", "long")
-    in_groups = dealt.toDF("number", "length", "piece").groupBy("number")
+    in_groups = dealt.toDF("number", "identity", "length", "piece").groupBy("number")
     packed = in_groups.applyInArrow(pack_group, schema)
     return packed.select("piece.*", "sequence_id", "offset")
 
