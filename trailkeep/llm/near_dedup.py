@@ -179,9 +179,12 @@ def _without_loners(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return texts.join(private, "text_id", "left").where(can_link).drop("private")
 
 
-def _tiles(texts: DataFrame) -> DataFrame:
-    """Each text in every tile that needs it, on the side of the rows, the columns or both."""
-    widest = math.isqrt(shuffle_tasks(texts.sparkSession))
+def _tiles(texts: DataFrame, tasks: int) -> DataFrame:
+    """Each text in every tile that needs it, on the side of the rows, the columns or both.
+
+    The tiles of a party go to consecutive tasks; by hash, some tasks would get several of them.
+    """
+    widest = math.isqrt(tasks)
 
     def blocks(is_counted: Column) -> Column:
         load = F.greatest(F.col("size") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_TEXTS))
@@ -206,7 +209,9 @@ def _tiles(texts: DataFrame) -> DataFrame:
     down = F.transform(F.sequence(F.lit(0), rows - 1), lambda other: tile(other, column))
     across = F.transform(F.sequence(F.lit(0), columns - 1), lambda other: tile(row, other))
     its_tiles = F.when(is_outsider, F.array_union(down, across)).otherwise(down)
+    number = F.hash("party") + F.col("tile.row") * columns + F.col("tile.column")
     return members.withColumn("tile", F.explode(its_tiles)).select(
+        F.pmod(number, F.lit(tasks)).cast("int").alias("task"),
         "tile",
         "leader",
         "text",
@@ -225,6 +230,6 @@ def _tile_links(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     node = texts.schema["leader"].dataType
     schema = StructType().add("leader", node).add("reached", node)
-    # The number of tasks is given because a tile is much more work than its bytes suggest.
-    tiles = _tiles(texts).repartition(shuffle_tasks(texts.sparkSession), "tile")
-    return tiles.groupBy("tile").applyInArrow(span_tile, schema)
+    tasks = shuffle_tasks(texts.sparkSession)
+    tiles = _tiles(texts, tasks).repartitionById(tasks, "task")
+    return tiles.groupBy("task", "tile").applyInArrow(span_tile, schema)
