@@ -15,7 +15,7 @@ _PARTS = [
     *("a", "The", "s", "ll", "'", ".", ",", "!?", ";", "7", "42", "é", "İ", "Σ", "😀", "日本"),
     *(" ", " ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u1680", "\u2028"),
     *("\0", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|", "|>"),
-    *("\u3000", "\u0301", "Ärger", "ß", "ÿ", "×"),
+    *("\u3000", "\u0301", "Ärger", "ß", "ÿ", "×", ".\n", "a!\n", "**", "#", '")'),
 ]
 TRICKY_TEXTS = ["".join(random.Random(seed).choices(_PARTS, k=seed % 14)) for seed in range(3000)]
 

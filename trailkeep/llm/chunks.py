@@ -1,7 +1,8 @@
 """Cutting texts into word-sized chunks, so that a tokenizer sees each distinct chunk only once.
 
-A chunk ends before a space that precedes a visible character, and between an ASCII letter and a
-punctuation mark. The usual pre-tokenizers of BPE models break there too, and never look across.
+A chunk ends before a space that precedes a visible character, between an ASCII letter and a
+punctuation mark, and after a single line break that follows such a mark. The usual pre-tokenizers
+of BPE models break there too, and never look across.
 """
 
 import os
@@ -20,7 +21,7 @@ from trailkeep.llm.tasks import flat_bytes, python_values
 # The bytes of text that are cut and looked up at a time.
 PORTION_BYTES = 4 << 20
 
-_MARKS = ".,;:!?"
+_MARKS = '.,;:!?")#$%&*'
 _REMEMBERED_CHUNKS = 500_000
 _LONGEST_REMEMBERED = 48
 _ENCODED_AT_ONCE = 4096
@@ -29,7 +30,10 @@ _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, ran
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 
 # Made-up text that has every kind of cut, next to the characters that could disturb it.
-_PROBE = "It's  a test, isn't it?! No.\n 12,5 e\u0301. \u0301x ΟΔΟΣ. 'd a:b;\t c \xa0 d... e,'s  "
+_PROBE = (
+    "It's  a test, isn't it?! No.\n 12,5 e\u0301. \u0301x ΟΔΟΣ. 'd a:b;\t c \xa0  d... e,'s\n"
+    'f.\nG!\n\nh:\n-i") j# k$1 l%% m&n o*  '
+)
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -51,6 +55,8 @@ def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[bounds[bounds > 0] - 1] = False
     marks = np.flatnonzero(_IS_MARK[data[1:]]) + 1
     is_cut[marks] = _IS_LETTER[data[marks - 1]]
+    breaks = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+    is_cut[breaks + 1] |= _IS_MARK[data[breaks - 1]] & _IS_VISIBLE[data[breaks + 1]]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -133,11 +139,21 @@ class ChunkMemo:
     def values_of(self, chunks: pa.Array) -> pa.Array:
         """The value of each chunk; ``compute`` is called for the distinct new ones only."""
         pa.default_memory_pool().release_unused()
-        known = len(self.chunks)
-        coded = pa.concat_arrays([self.chunks, chunks]).dictionary_encode()
-        new_values = self.compute(python_values(coded.dictionary[known:]))
-        values = pa.concat_arrays([self.values, pa.array(new_values, self.values.type)])
-        if known < _REMEMBERED_CHUNKS:
-            is_short = pc.less_equal(pc.binary_length(coded.dictionary), _LONGEST_REMEMBERED)
-            self.chunks, self.values = coded.dictionary.filter(is_short), values.filter(is_short)
-        return values.take(coded.indices[known:])
+        coded = chunks.dictionary_encode()
+        rows = self._rows_of(coded.dictionary)
+        new_chunks = coded.dictionary.filter(rows < 0)
+        new_values = pa.array(self.compute(python_values(new_chunks)), self.values.type)
+        rows[rows < 0] = len(self.values) + np.arange(len(new_values))
+        values = pa.concat_arrays([self.values, new_values]).take(rows)
+        if len(self.chunks) < _REMEMBERED_CHUNKS:
+            is_short = pc.less_equal(pc.binary_length(new_chunks), _LONGEST_REMEMBERED)
+            self.chunks = pa.concat_arrays([self.chunks, new_chunks.filter(is_short)])
+            self.values = pa.concat_arrays([self.values, new_values.filter(is_short)])
+        return values.take(coded.indices)
+
+    def _rows_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each chunk is remembered, or -1. The hash table is built on the smaller side."""
+        places = pc.index_in(self.chunks, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        return rows
