@@ -52,6 +52,12 @@ def test_odd_rows_in_each_stage(spark, folder, name, remaining):
     assert stage(spark, table_of(spark, ODD_ROWS), folder).count() == remaining
 
 
+@pytest.mark.parametrize("name", ["language_id", "decontamination"])
+def test_a_filtering_stage_runs_its_model_once(spark, folder, capsys, name):
+    dict(corpus_pipeline.STAGES)[name](spark, table_of(spark, CLEAN), folder).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_an_empty_table_passes_through_all_stages(spark, folder):
     table_of(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()

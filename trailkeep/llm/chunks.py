@@ -8,15 +8,14 @@ of BPE models break there too, and never look across.
 import os
 import re
 import string
-from collections.abc import Callable
-from itertools import batched
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from trailkeep.llm.tasks import flat_bytes, python_values
+from trailkeep.llm.tasks import arrow_array, flat_bytes, python_values, release_memory
 
 # The bytes of text that are cut and looked up at a time.
 PORTION_BYTES = 4 << 20
@@ -24,7 +23,7 @@ PORTION_BYTES = 4 << 20
 _MARKS = '.,;:!?")#$%&*'
 _REMEMBERED_CHUNKS = 500_000
 _LONGEST_REMEMBERED = 48
-_ENCODED_AT_ONCE = 4096
+_COMPUTED_AT_ONCE = 2048
 
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
@@ -102,12 +101,9 @@ class ChunkEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         merge, spelling = self.tokenizer.model.tokenize, self.spelling
         is_plain = [bool(spelling and _PLAIN_WORD.fullmatch(chunk)) for chunk in chunks]
-        others = (chunk for chunk, plain in zip(chunks, is_plain) if not plain)
-        encoded = (
-            encoding.ids
-            for some in batched(others, _ENCODED_AT_ONCE)
-            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        )
+        others = [chunk for chunk, plain in zip(chunks, is_plain) if not plain]
+        encodings = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        encoded = (encoding.ids for encoding in encodings)
         return [
             [token.id for token in merge(chunk.translate(spelling))] if plain else next(encoded)
             for chunk, plain in zip(chunks, is_plain)
@@ -138,11 +134,11 @@ class ChunkMemo:
 
     def values_of(self, chunks: pa.Array) -> pa.Array:
         """The value of each chunk; ``compute`` is called for the distinct new ones only."""
-        pa.default_memory_pool().release_unused()
+        release_memory()
         coded = chunks.dictionary_encode()
         rows = self._rows_of(coded.dictionary)
         new_chunks = coded.dictionary.filter(rows < 0)
-        new_values = pa.array(self.compute(python_values(new_chunks)), self.values.type)
+        new_values = arrow_array(self._computed(new_chunks), self.values.type)
         rows[rows < 0] = len(self.values) + np.arange(len(new_values))
         values = pa.concat_arrays([self.values, new_values]).take(rows)
         if len(self.chunks) < _REMEMBERED_CHUNKS:
@@ -151,6 +147,10 @@ class ChunkMemo:
             self.values = pa.concat_arrays([self.values, new_values.filter(is_short)])
         return values.take(coded.indices)
 
+    def _computed(self, chunks: pa.Array) -> Iterator:
+        for start in range(0, len(chunks), _COMPUTED_AT_ONCE):
+            yield from self.compute(python_values(chunks.slice(start, _COMPUTED_AT_ONCE)))
+
     def _rows_of(self, distinct: pa.Array) -> np.ndarray:
         """Where each chunk is remembered, or -1. The hash table is built on the smaller side."""
         places = pc.index_in(self.chunks, distinct)

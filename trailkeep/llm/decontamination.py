@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trailkeep.llm.expressions import text_or_empty, words_of
 from trailkeep.llm.hashing import run_hashes, word_hashes
-from trailkeep.llm.tasks import broadcast, text_udf
+from trailkeep.llm.tasks import broadcast, evaluated_once, text_udf
 from trailkeep.sources.folders import checkpointed
 
 # Kana and ideographs are written without spaces, so each counts as a word.
@@ -66,7 +66,7 @@ def find_contamination(
         def find_items(text: str) -> list[tuple]:
             return index.value.matches(text)
 
-        return text_udf(find_items, _MATCHES)(text_or_empty())
+        return evaluated_once(text_udf(find_items, _MATCHES))(text_or_empty())
 
     found = docs.withColumn("matches", matches_of(0))
     for block in range(1, blocks):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trailkeep.llm.expressions import text_or_empty, with_fields
 from trailkeep.llm.hashing import run_hashes, scrambled
-from trailkeep.llm.tasks import broadcast, text_udf
+from trailkeep.llm.tasks import broadcast, evaluated_once, text_udf
 
 UNDETERMINED = "und"
 
@@ -98,7 +98,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
         return language, score, score == 0 or lead < min_lead
 
     predict = text_udf(predict_language, "lang_pred string, score double, ambiguous boolean")
-    return with_fields(docs, predict(text_or_empty()))
+    return with_fields(docs, evaluated_once(predict)(text_or_empty()))
 
 
 def ngram_features(text: str) -> Features:

@@ -24,7 +24,7 @@ from trailkeep.llm.chunks import (
     respects_chunks,
 )
 from trailkeep.llm.expressions import text_or_empty
-from trailkeep.llm.tasks import broadcast, numbered_repeats, portions
+from trailkeep.llm.tasks import broadcast, numbered_repeats, portions, release_memory
 from trailkeep.sources.folders import checkpointed
 
 _ID = np.dtype("<u4")
@@ -51,6 +51,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
                 ends = chunk_ids.offsets.to_numpy()[bounds]
                 ids = np.insert(chunk_ids.flatten().to_numpy(), ends[1:], end_id)
                 yield _pieces(batch["doc_id"][part], ids, np.diff(ends) + 1, capacity)
+        release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
@@ -72,10 +73,12 @@ def pack_pieces(
     stored = checkpointed(pieces.drop("sequence_id", "offset"))
     groups = max(math.ceil(stored.count() / group_size), 1)
 
-    def pack_group(arrived: pa.Table) -> pa.Table:
-        group = arrived.sort_by("identity")
-        lengths = group["length"].to_pylist()
-        numbers, offsets = _places(lengths, capacity, steps_per_piece * group_size)
+    def pack_group(group: pa.Table) -> pa.Table:
+        release_memory()
+        order = np.argsort(group["identity"].to_numpy())
+        lengths = group["length"].take(order).to_pylist()
+        ordered_places = _places(lengths, capacity, steps_per_piece * group_size)
+        numbers, offsets = ordered_places[:, np.argsort(order)]
         sequence_ids = numbers * groups + group["number"][0].as_py()
         places = (pa.array(values, mask=numbers < 0) for values in (sequence_ids, offsets))
         return pa.table([group["piece"], *places], ["piece", "sequence_id", "offset"])

@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,15 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(value))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A worker outlives its tasks, and its allocators would each keep the peak of every earlier job.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def python_values(column: pa.Array) -> list:
     """The values of a column. Spark lets damaged UTF-8 through, which becomes U+FFFD here."""
     if column.type not in (pa.string(), pa.large_string()):
@@ -43,17 +53,33 @@ def python_rows(*columns: pa.Array) -> Iterator[tuple]:
         yield from zip(*(python_values(column.slice(start, _ROWS_AT_ONCE)) for column in columns))
 
 
+def arrow_array(values: Iterable, value_type: pa.DataType) -> pa.Array:
+    """An array of the values, converted a few at a time."""
+    parts = [pa.array(some, value_type) for some in batched(values, _ROWS_AT_ONCE)]
+    return pa.chunked_array(parts, value_type).combine_chunks()
+
+
 def text_udf(function: Callable, result_type: str) -> Callable[..., Column]:
     """An Arrow UDF for a function that does its own vectorized work along one whole text."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array([function(*row) for row in python_rows(*columns)], arrow_type)
+        release_memory()
+        return arrow_array((function(*row) for row in python_rows(*columns)), arrow_type)
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type)
 
 
+def evaluated_once(udf: Callable[..., Column]) -> Callable[..., Column]:
+    """The UDF for a result that callers filter on.
+
+    Spark would copy it into the filter and run it twice, each copy in a Python worker of its own.
+    It does not copy a function that it is told may vary.
+    """
+    return udf.asNondeterministic()
+
+
 def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     """Divide texts into runs of about ``size`` bytes; a text is never cut."""
     lengths = pc.binary_length(texts).to_numpy()

@@ -23,7 +23,7 @@ from trailkeep.llm.chunks import (
     respects_chunks,
 )
 from trailkeep.llm.expressions import text_or_empty, with_fields
-from trailkeep.llm.tasks import broadcast, portions
+from trailkeep.llm.tasks import broadcast, evaluated_once, portions
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -48,7 +48,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         counts = np.hstack([counts_of(texts[part]) for part in portions(texts, PORTION_BYTES)])
         return pa.StructArray.from_arrays(list(counts), ["n_tokens", "n_whole"])
 
-    return with_fields(docs, token_counts(text_or_empty()))
+    return with_fields(docs, evaluated_once(token_counts)(text_or_empty()))
 
 
 def prove_whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
