@@ -164,9 +164,9 @@ def _without_loners(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def shingles(text: str) -> np.ndarray:
         return likeness.shingles(text).view(np.int64)
 
-    sets = texts.select("text_id", text_udf(shingles, "array<long>")("text").alias("shingles"))
+    shingle = F.explode(text_udf(shingles, "array<long>")("text")).alias("shingle")
     # Every shingle has its owner noted; that is used only where there is just one.
-    owned = sets.select("text_id.*", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    owned = texts.select("text_id.*", shingle).groupBy("shingle")
     owner = F.struct(F.min("first_id").alias("first_id"), F.min("tie").alias("tie"))
     private = (
         owned.agg(owner.alias("text_id"), F.count("*").alias("owners"))
