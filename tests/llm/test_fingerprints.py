@@ -10,13 +10,21 @@ from tests.llm.corpora import ODD_ROWS, cluttered, documents, edited, prose, res
 from trailkeep.llm.fingerprints import add_fingerprints, as_hex, likeness, order_minhash
 
 
+def as_int(digest):
+    return F.shiftright(F.shiftleft(digest, 32), 32)
+
+
+def salted(value, salt):
+    return F.when(salt == 0, value).otherwise(value.bitwiseXOR(as_int(F.xxhash64(value, salt))))
+
+
 def slots_by_windows(docs, kmer_words, tuple_size, permutations, bins) -> dict:
     """The definition, with one row per k-mer and permutation."""
     tokens = F.regexp_extract_all("text", F.lit(r"\S+"), 0)
     along = Window.partitionBy("doc_id").orderBy("at")
-    kmer = F.hash(*(F.lead("word", step).over(along) for step in range(kmer_words))).cast("long")
+    kmer = as_int(F.xxhash64(*(F.lead("word", step).over(along) for step in range(kmer_words))))
     occurrence = F.row_number().over(Window.partitionBy("doc_id", "kmer").orderBy("at")) - 1
-    value = F.hash(F.hash("kmer", "occurrence").cast("long"), "seed").cast("long")
+    value = salted(salted(F.col("kmer"), -F.col("occurrence")), F.col("seed") - 1)
     slot = (F.col("seed") - 1) * bins + F.floor((F.col("value") + 2**31) * bins / 2**32)
     tuples = (
         docs.select("doc_id", F.posexplode(tokens).alias("at", "word"))

@@ -41,17 +41,18 @@ def order_minhash(
     def kmers(words: Column) -> Column:
         def kmer(word: Column, position: Column) -> Column:
             following = (F.get(words, position + step) for step in range(1, kmer_words))
-            return _packed(F.hash(word, *following), position)
+            return F.shiftleft(F.xxhash64(word, *following), _HALF_BITS).bitwiseOR(position)
 
         return F.sort_array(F.transform(words, kmer))
 
-    def slots(numbered: Column, permutation: Column) -> Column:
-        ranked = F.sort_array(F.transform(numbered, lambda kmer: _rehashed(kmer, permutation)))
+    def slots(numbered: Column, permutation: int) -> Column:
+        permuted = F.transform(numbered, lambda kmer: _rehashed(kmer, F.lit(permutation)))
+        # The k-mers' own hashes serve as the first permutation.
+        ranked = F.sort_array(permuted if permutation else numbered)
         return let(ranked, lambda held: _tuple_hashes(held, tuple_size, bins))
 
-    seeds = F.sequence(F.lit(1), F.lit(permutations))
     numbered = let(let(words_of(F.coalesce(text, F.lit(""))), kmers), _numbered_by_occurrence)
-    return let(numbered, lambda held: F.flatten(F.transform(seeds, lambda seed: slots(held, seed))))
+    return let(numbered, lambda held: F.concat(*(slots(held, n) for n in range(permutations))))
 
 
 def likeness(fingerprint: Column, other: Column) -> Column:
@@ -76,10 +77,6 @@ def as_hex(fingerprint: Column) -> Column:
     return F.lower(F.array_join(F.transform(fingerprint, digits), "", "0" * 8))
 
 
-def _packed(digest: Column, position: Column) -> Column:
-    return F.shiftleft(digest.cast("long"), _HALF_BITS).bitwiseOR(position)
-
-
 def _high_half(kmer: Column) -> Column:
     return F.shiftright(kmer, _HALF_BITS)
 
@@ -89,31 +86,18 @@ def _low_half(kmer: Column) -> Column:
 
 
 def _rehashed(kmer: Column, salt: Column) -> Column:
-    return _packed(F.hash(_high_half(kmer), salt), _low_half(kmer))
-
-
-def _run_starts(ordered: Column, low_bits: int) -> Column:
-    """The indexes at which sorted numbers change in more than their low bits."""
-
-    def start(value: Column, index: Column) -> Column:
-        before = F.shiftright(F.get(ordered, index - 1), low_bits)
-        return F.when(F.shiftright(value, low_bits) == before, -1).otherwise(index)
-
-    return F.array_remove(F.transform(ordered, start), -1)
+    return kmer.bitwiseXOR(F.shiftleft(F.xxhash64(_high_half(kmer), salt), _HALF_BITS))
 
 
 def _numbered_by_occurrence(ordered: Column) -> Column:
-    """Hash sorted k-mers anew, each with the number of equal ones before it."""
-
-    def first_of_run(starts: Column) -> Column:
-        def repeated(start: Column, run: Column) -> Column:
-            stop = F.coalesce(F.get(starts, run + 1), F.size(ordered))
-            return F.array_repeat(start, stop - start)
+    """Hash each repeat among sorted k-mers anew, with the number of equal ones before it."""
 
-        return F.flatten(F.transform(starts, repeated))
+    def numbered(kmer: Column, index: Column) -> Column:
+        is_repeat = _high_half(kmer.bitwiseXOR(F.get(ordered, index - 1))) == 0
+        occurrence = index - _count_below(ordered, _high_half(kmer))
+        return F.when(is_repeat, _rehashed(kmer, -occurrence)).otherwise(kmer)
 
-    firsts = let(_run_starts(ordered, _HALF_BITS), first_of_run)
-    return F.transform(firsts, lambda first, index: _rehashed(ordered[index], index - first))
+    return F.transform(ordered, numbered)
 
 
 def _tuple_hashes(ranked: Column, tuple_size: int, bins: int) -> Column:
