@@ -31,6 +31,13 @@ def test_sentences_add_up_to_the_text(spark):
     assert spark.range(1).select(sentences_of(F.lit("".join(parts)))).first()[0] == parts
 
 
+def test_no_other_character_ends_a_sentence(spark):
+    points = [*range(0xD800), *range(0xE000, 0x10100), 0x10FFFF]
+    text = " ".join(map(chr, points))
+    found = documents(spark, [(1, text)]).select(sentences_of(F.col("text"))).first()[0]
+    assert found == SENTENCE.findall(text) and len(found) == 8
+
+
 def test_only_later_occurrences_go(spark):
     passage = prose(24, 1)
     rows = [(2, f"Second one. {passage}\nBye."), (1, f"Mine. {passage}"), (3, "No. " * 5)]

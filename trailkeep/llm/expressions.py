@@ -1,6 +1,8 @@
 """Small building blocks for the operators' column expressions."""
 
+import sys
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,18 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, r"\s+"), "")
 
 
+def any_character_but(excluded: str) -> str:
+    """A character class of all other characters, for a pattern that scans whole texts.
+
+    It lists ranges, that of the Latin letters first. The JVM matches these many times faster than
+    a negated class with characters beyond Latin-1.
+    """
+    edges = pairwise([-1, *sorted(map(ord, excluded)), sys.maxunicode + 1])
+    gaps = [gap for low, high in edges if (gap := range(low + 1, high))]
+    gaps.sort(key=lambda gap: ord("e") not in gap)
+    return "[" + "".join(rf"\x{{{gap[0]:X}}}-\x{{{gap[-1]:X}}}" for gap in gaps) + "]"
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once.
 

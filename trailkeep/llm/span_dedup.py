@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailkeep.llm.distinct import NO_ID, DistinctTexts
-from trailkeep.llm.expressions import let, text_or_empty, without_positions
+from trailkeep.llm.expressions import any_character_but, let, text_or_empty, without_positions
 from trailkeep.llm.lanes import with_totals
 from trailkeep.sources.folders import checkpointed
 
-_PLAIN = r"[^.!?\n。！？]*+"
+_ENDINGS = ".!?\n。！？"
+_PLAIN = f"(?>{any_character_but(_ENDINGS)}*)"
 _STOP = r"[.!?]\p{Punct}*+"
 _SENTENCE = rf"(?!\z){_PLAIN}(?:{_STOP}(?!\s){_PLAIN})*+(?:{_STOP}|[。！？])?\s*+"
 
