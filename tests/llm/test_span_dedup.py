@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations, islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,16 +12,32 @@ from trailkeep.llm.span_dedup import remove_repeated_spans, sentences_of
 SENTENCE = re.compile(r"(?as)(?=.).*?(?:[.!?][!-/:-@\[-`{-~]*\s+|[\n。！？]\s*|\Z)")
 
 
-def removal_in_one_pass(rows, sizes, min_chars: int) -> list[tuple]:
+def every_span(parts: list[str], size: int, min_chars: int) -> list[tuple]:
+    runs = combinations(range(len(parts) + 1), 2)
+    return [(a, b) for a, b in runs if b - a >= size and len("".join(parts[a:b])) >= min_chars]
+
+
+def shortest_spans(parts: list[str], size: int, min_chars: int) -> list[tuple]:
+    found = set()
+    for at in range(len(parts) + 1):
+        onwards = ((at, stop) for stop in range(at + size, len(parts) + 1))
+        backwards = ((start, at) for start in range(at - size, -1, -1))
+        for runs in onwards, backwards:
+            long_enough = ((a, b) for a, b in runs if len("".join(parts[a:b])) >= min_chars)
+            found.update(islice(long_enough, 1))
+    return sorted(found)
+
+
+def removal_in_one_pass(rows, sizes, min_chars: int, spans=shortest_spans) -> list[tuple]:
     seen, outcomes = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         sentences, removed = SENTENCE.findall(text or ""), set()
-        for size in sizes:
-            for start in range(len(sentences) - size + 1):
-                run = tuple(part.strip(" \t\n\v\f\r") for part in sentences[start : start + size])
-                if sum(map(len, run)) >= min_chars and run in seen:
-                    removed.update(range(start, start + size))
-                seen.add(run)
+        parts = [part.strip(" \t\n\v\f\r") for part in sentences]
+        for start, stop in sorted({at for size in sizes for at in spans(parts, size, min_chars)}):
+            run = tuple(parts[start:stop])
+            if run in seen:
+                removed.update(range(start, stop))
+            seen.add(run)
         rest = text and "".join(part for at, part in enumerate(sentences) if at not in removed)
         outcomes[doc_id, text] = (doc_id, rest, sorted(removed), len(text or "") - len(rest or ""))
     return in_order(outcomes[row] for row in rows)
@@ -60,6 +77,26 @@ def test_removal_equals_one_pass_in_order(spark, sizes, min_chars):
     assert results(found, "doc_id", "text", "removed", "n_removed_chars") == expected
 
 
+@pytest.mark.parametrize("words_per_line", [1, 3])
+def test_a_passage_of_short_lines_goes_whole(spark, words_per_line):
+    passage = "".join(f"{prose(words_per_line, n)}\n" for n in range(60 // words_per_line))
+    rows = [(1, f"Mine.\n{passage}"), (2, f"Second one.\n{passage}Bye."), (3, f"Mine.\n{passage}")]
+    found = results(remove_repeated_spans(documents(spark, rows)), "doc_id", "text")
+    assert found == [rows[0], (2, "Second one.\nBye."), (3, "")]
+
+
+def test_repeated_spans_of_every_size_go_with_their_short_ends(spark):
+    chance = random.Random(2)
+    stock = [prose(chance.choice([1, 1, 1, 2, 8]), n) for n in range(400)]
+    texts = ["\n".join(stock[(at := chance.randrange(400)) : at + n % 25]) for n in range(100)]
+    texts += [f"{n}.\nHi\nAll\n{prose(24, 1)}\nSo\nOh\nNo\nOk\n{n}" for n in range(2)]
+    texts += ["".join(f"\n{chr(0x4E00 + n * k)}" for n in range(k)) for k in (99, 99, 100, 100)]
+    rows = [*enumerate(texts), (-1, "a\n" * 130)]
+    found = remove_repeated_spans(documents(spark, rows))
+    expected = removal_in_one_pass(rows, (2, 3), 100, every_span)
+    assert results(found, "doc_id", "text", "removed", "n_removed_chars") == expected
+
+
 def test_of_two_texts_with_one_id_one_keeps_a_passage(spark):
     docs = documents(spark, [(1, f"A. {prose(24, 1)}"), (1, f"B. {prose(24, 1)}")])
     assert sorted(results(remove_repeated_spans(docs), "removed")) == [([],), ([1, 2, 3],)]

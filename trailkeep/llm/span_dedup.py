@@ -1,7 +1,8 @@
 """Removing repeated passages sentence by sentence, keeping the first occurrence of each.
 
-Every run of a few consecutive sentences is hashed, and only the hashes are joined across the
-corpus. The texts move once, to meet the list of sentences that they lose.
+The shortest span that starts at each sentence is hashed, and so is the shortest that ends there.
+Together these cover every longer span. Only the hashes are joined across the corpus, and the texts
+move once, to meet the list of sentences that they lose.
 """
 
 from collections.abc import Sequence
@@ -25,9 +26,10 @@ def remove_repeated_spans(
 ) -> DataFrame:
     """Take out of ``text`` the sentences covered by a span that has occurred before.
 
-    A span is a run of any of the ``sizes`` in sentences that has at least ``min_chars`` characters;
-    shorter runs also recur in texts that have nothing to do with each other. Spans are ordered by
-    ``doc_id`` and position, and are judged on the input, so a repeat within one text counts too.
+    A span is a run of ``min(sizes)`` or more sentences, however many it takes to have ``min_chars``
+    characters; shorter runs also recur in texts that have nothing to do with each other. Spans are
+    ordered by ``doc_id`` and position, and are judged on the input, so a repeat within one text
+    counts too.
 
     A sentence ends with a line, at ``.``, ``!`` or ``?`` (and any further punctuation) before white
     space, or at an ideographic stop. It owns the white space after it, which is not compared. The
@@ -38,7 +40,7 @@ def remove_repeated_spans(
     repeat a document get the same result. Texts of any length are used whole, and an empty table
     gives an empty result.
     """
-    texts = DistinctTexts.of(docs, _spans_of(text_or_empty(), sizes, min_chars))
+    texts = DistinctTexts.of(docs, _spans_of(text_or_empty(), min(sizes), min_chars))
     occurrences = texts.table.select("text_id", F.inline("features"))
     counted = with_totals(occurrences, "hash", "text_id", F.col("uses") > 1, uses=F.count("*"))
     repeated = checkpointed(counted.drop("uses"))
@@ -59,32 +61,68 @@ def sentences_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
 
 
-def _spans_of(text: Column, sizes: Sequence[int], min_chars: int) -> Column:
-    """The ``hash``, the ``start`` and the ``size`` in sentences of each span."""
+def _spans_of(text: Column, min_size: int, min_chars: int) -> Column:
+    """The ``start``, ``size`` and ``hash`` of the shortest spans from and up to each sentence."""
 
-    def of_size(sentences: Column, size: int) -> Column:
-        def span(_: Column, start: Column) -> Column:
-            run = [F.get(sentences, start + step) for step in range(size)]
-            digest = F.xxhash64(*(sentence["hash"] for sentence in run))
-            fields = digest.alias("hash"), start.alias("start"), F.lit(size).alias("size")
-            chars = sum(sentence["chars"] for sentence in run)
-            return F.when(chars >= min_chars, F.struct(*fields))
+    def spans(hashes: Column, stops: Column) -> Column:
+        def starting(stop: Column, start: Column) -> Column:
+            def span(size: Column) -> Column:
+                digest = F.xxhash64(F.slice(hashes, start + 1, size))
+                return F.struct(start.alias("start"), size.alias("size"), digest.alias("hash"))
 
-        return F.array_compact(F.transform(sentences, span))
+            # Until the next sentence has a span of its own, none starts later than this one.
+            last_stop = F.greatest(stop, F.coalesce(F.get(stops, start + 1) - 1, F.size(hashes)))
+            return F.transform(F.sequence(stop - start, last_stop - start), span)
 
-    def summary(bare: Column) -> Column:
-        return F.struct(F.xxhash64(bare).alias("hash"), F.length(bare).alias("chars"))
+        return F.flatten(F.transform(stops, starting))
+
+    def of_sentences(sentences: Column) -> Column:
+        stops = let(F.transform(sentences, F.length), lambda n: _stops(n, min_size, min_chars))
+        hashes = F.transform(sentences, lambda sentence: F.xxhash64(sentence))
+        return let(hashes, lambda held: let(stops, lambda found: spans(held, found)))
 
     bare = F.transform(sentences_of(text), lambda full: F.btrim(full, F.lit(" \t\n\v\f\r")))
-    return let(
-        F.transform(bare, summary),
-        lambda sentences: F.concat(*(of_size(sentences, size) for size in sizes)),
-    )
+    return let(bare, of_sentences)
+
+
+def _stops(lengths: Column, min_size: int, min_chars: int) -> Column:
+    """Where the shortest span from each sentence stops, as long as the rest of the text has one."""
+
+    def is_span(run: Column) -> Column:
+        return (run["size"] >= min_size) & (run["chars"] >= min_chars)
+
+    def extended(run: Column, length: Column) -> Column:
+        longer = F.struct((run["size"] + 1).alias("size"), (run["chars"] + length).alias("chars"))
+        return F.when(is_span(run), run).otherwise(longer)
+
+    def stop(_: Column, start: Column) -> Column:
+        def within(reach: int) -> Column:
+            return F.aggregate(
+                F.slice(lengths, start + 1, reach),
+                F.struct(F.lit(0).alias("size"), F.lit(0).alias("chars")),
+                extended,
+                lambda run: F.when(is_span(run), start + run["size"]),
+            )
+
+        # Prose needs few sentences. Only a text's first can be blank, so the long reach is enough.
+        return F.coalesce(within(min_size + 3), within(min_size + min_chars))
+
+    return F.array_compact(F.transform(lengths, stop))
 
 
 def _covered(spans: Column) -> Column:
-    runs = F.transform(spans, lambda s: F.sequence(s["start"], s["start"] + s["size"] - 1))
-    return F.sort_array(F.array_distinct(F.flatten(runs)))
+    """The sorted sentences of the spans. Of two spans, the one that starts later ends no sooner."""
+
+    def last(span: Column) -> Column:
+        return span["start"] + span["size"] - 1
+
+    def additions(ordered: Column) -> Column:
+        def added(span: Column, at: Column) -> Column:
+            return F.sequence(F.greatest(span["start"], last(F.get(ordered, at - 1))), last(span))
+
+        return F.transform(ordered, added)
+
+    return F.array_distinct(F.flatten(let(F.sort_array(spans), additions)))
 
 
 def _shortened(finding: Column) -> Column:
