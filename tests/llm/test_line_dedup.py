@@ -24,9 +24,8 @@ def fields_of(line: str) -> list[tuple]:
     plain = re.findall(r"(?a)\S+", line)
     masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in plain]
     tokens = masked if any(map(str.isalpha, "".join(masked))) else plain
-    width = math.ceil(len(tokens) / 16) or 1
     leaf = (len(tokens), *tokens[:2])
-    return [(leaf, at, *tokens[at : at + width]) for at in range(0, len(tokens), width)]
+    return [(leaf, at, token) for at, token in enumerate(tokens)]
 
 
 def cleaning_by_counters(rows, min_texts: int, keep_first: bool = False) -> list[tuple]:
@@ -71,6 +70,23 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
     assert found == [(n, f"It was {prose(6, n)}\n", dropped) for n in range(6)]
 
 
+def test_similarity_is_a_share_of_tokens_at_every_length(spark):
+    def line(length: int, variables, name: str) -> str:
+        fixed = words(length, length)
+        return " ".join(name if at in variables else word for at, word in enumerate(fixed))
+
+    similar = [(16, range(3, 16, 4)), (18, range(3, 18, 6)), (40, range(3, 40, 8))]
+    similar += [(80, range(3, 80, 16)), (100, range(70, 100)), (3000, range(3, 3000, 10))]
+    rows, expected = [], []
+    for n, name in enumerate(words(6, 1)):
+        too_variable = line(200, range(100, 161), name)
+        rows.append((n, "\n".join([*(line(*shape, name) for shape in similar), too_variable])))
+        dropped = [{"line": at, "template": line(*s, "<*>")} for at, s in enumerate(similar)]
+        expected.append((n, too_variable, dropped))
+    found = drop_template_lines(documents(spark, rows))
+    assert results(found, "doc_id", "text", "dropped") == expected
+
+
 def test_copies_numbers_and_repeats_within_one_text_are_no_boilerplate(spark):
     rows = [(n, "A much copied text.\nIts second line.") for n in range(9)]
     rows += [(10 + n, f"{n} {n * n} {n + 1}") for n in range(9)] + [(20, "Sing it again\n" * 9)]

@@ -2,7 +2,7 @@
 
 Lines are parsed like log messages, with a tree of fixed depth (He et al., "Drain", ICWS 2017).
 Tokens that are plainly variable are masked, and the number of tokens and the leading tokens choose
-a leaf. Within a leaf, the fields on which similar lines differ become wildcards.
+a leaf. Each token is a field, and those on which a leaf's similar lines differ become wildcards.
 
 The original parser compares each line with the templates made so far, so its result depends on the
 order of the lines. Here the fields of a leaf are counted instead, which needs only aggregations:
@@ -25,9 +25,6 @@ WILDCARD = "<*>"
 _SIGN_OF_VARIABLE = "[0-9@]|://"
 _VARIABLE_TOKEN = rf"(?<!\S)\S*?(?:{_SIGN_OF_VARIABLE})\S*+"
 
-# A field is one token. In a longer line it is a run of tokens, so that no line has more fields.
-_MOST_FIELDS = 16
-
 
 def drop_template_lines(
     docs: DataFrame,
@@ -38,7 +35,7 @@ def drop_template_lines(
 ) -> DataFrame:
     """Take out of ``text`` the lines whose template occurs in ``min_texts`` or more distinct texts.
 
-    A template keeps at least the share ``similarity`` of a line's fields: those that are the most
+    A template keeps at least the share ``similarity`` of a line's tokens: those that are the most
     frequent in its leaf, and any others that are more than half as frequent as they are. With
     ``keep_first``, the text with the smallest ``doc_id`` keeps its lines of each template. The
     result adds ``dropped``: the ``line`` number from 0 and the ``template`` of each line taken out.
@@ -77,20 +74,14 @@ def _tokens(line: Column) -> Column:
     return words_of(F.when(has_variable, masked).otherwise(line))
 
 
-def _field_width(tokens: Column) -> Column:
-    return F.ceil(F.size(tokens) / _MOST_FIELDS).cast("int")
-
-
 def _parsed_lines(text: Column, leading_tokens: int) -> Column:
     """For each line that has tokens: its number, its ``leaf``, and the ``hashes`` of its fields."""
 
     def parsed(tokens: Column, number: Column) -> Column:
-        width = _field_width(tokens)
-        starts = F.sequence(F.lit(1), F.size(tokens), width)
         line = F.struct(
             number.alias("line"),
             F.xxhash64(F.size(tokens), F.slice(tokens, 1, leading_tokens)).alias("leaf"),
-            F.transform(starts, lambda at: F.hash(F.slice(tokens, at, width))).alias("hashes"),
+            F.transform(tokens, lambda token: F.hash(token)).alias("hashes"),
         )
         return F.when(F.size(tokens) > 0, line)
 
@@ -106,16 +97,12 @@ def _fields(lines: DataFrame) -> DataFrame:
 
 
 def _templates(frequent_fields: DataFrame, similarity: Fraction) -> DataFrame:
-    """One row per text and ``template``, with its ``lines`` and their ``constants`` as bits."""
+    """One row per text and ``template``, with its ``lines`` and where their ``constants`` are."""
     needed = F.ceil(F.col("fields") * similarity.numerator / similarity.denominator).cast("int")
     by_support = F.sort_array(F.collect_list(F.struct("support", "position", "field")), asc=False)
     bulk_support = F.get("frequent", needed - 1)["support"]
     constants = F.filter("frequent", lambda field: 2 * field["support"] > bulk_support)
-    bits = F.aggregate(
-        "constants.position",
-        F.lit(0),
-        lambda bits, position: bits + F.call_function("shiftleft", F.lit(1), position),
-    )
+    positions = F.sort_array("constants.position")
     return (
         frequent_fields.repartition("text_id")
         .groupBy("text_id", "line", "fields")
@@ -123,16 +110,19 @@ def _templates(frequent_fields: DataFrame, similarity: Fraction) -> DataFrame:
         .where(F.size("frequent") >= needed)
         .withColumn("constants", constants)
         .groupBy("text_id", F.xxhash64(F.sort_array("constants.field")).alias("template"))
-        .agg(F.collect_list(F.struct("line", bits.alias("constants"))).alias("lines"))
+        .agg(F.collect_list(F.struct("line", positions.alias("constants"))).alias("lines"))
     )
 
 
 def _template_text(tokens: Column, constants: Column) -> Column:
-    def shown(token: Column, position: Column) -> Column:
-        field = F.floor(position / _field_width(tokens)).cast("int")
-        return F.when(F.bit_get(constants, field) == 1, token).otherwise(WILDCARD)
+    """The tokens at the sorted positions ``constants``, and a wildcard for each of the others."""
+
+    def shown(position: Column, at: Column) -> Column:
+        skipped = position - F.coalesce(F.get(constants, at - 1) + 1, F.lit(0))
+        return F.concat(F.repeat(F.lit(f"{WILDCARD} "), skipped), tokens[position])
 
-    return F.array_join(F.transform(tokens, shown), " ")
+    ending = F.repeat(F.lit(f" {WILDCARD}"), F.size(tokens) - 1 - F.array_max(constants))
+    return F.concat(F.array_join(F.transform(constants, shown), " "), ending)
 
 
 def _cleaned(finding: Column) -> Column:
