@@ -203,17 +203,30 @@ def _uses(databases: DataFrame, archive: DataFrame) -> DataFrame:
 def _entries_behind(uses: DataFrame, members: DataFrame, grants: DataFrame) -> DataFrame:
     """Pair each use with its user's grants and denials whose ``scope`` includes its object.
 
-    The work starts from the uses: each asks for its object, its schema and the whole database under
-    each of its user's identities. No grant is ever multiplied by the users who hold it.
+    The work starts from the uses: each asks for its object, its schema or the whole database, but
+    only under those of its user's identities that hold its permission at that level somewhere. An
+    identity has at most four levels per permission, so no grant is multiplied by its holders.
     """
 
     def scope(schema: Column, name: Column) -> Column:
-        return F.struct(schema.alias("schema_name"), name.alias("object_name"))
-
-    schema, name, everything = F.col("schema_name"), F.col("object_name"), F.lit(None)
-    scopes = F.array(*(scope(s, n) for s in (schema, everything) for n in (name, everything)))
-    asked = join_many_to_many(uses.select(*_USE), identities(members), ["database_id", "principal"])
-    asked = asked.withColumn("scope", F.explode(F.array_distinct(scopes)))
-    offered = grant_entries(grants).withColumn("scope", scope(schema, name))
-    address = ["database_id", "grantee", "permission", "scope"]
+        return F.struct(schema.alias("schema_name"), name.alias("object_name")).alias("scope")
+
+    schema, name = F.col("schema_name"), F.col("object_name")
+    by_schema, by_name = F.col("by_schema"), F.col("by_name")
+    holder = ["database_id", "grantee"]
+    entries = grant_entries(grants.where(F.col("permission").isin(*PERMISSION_OF_ACTION.values())))
+    offered = checkpointed(entries).select("*", scope(schema, name))
+    levels = offered.select(
+        *holder,
+        "permission",
+        schema.isNotNull().alias("by_schema"),
+        name.isNotNull().alias("by_name"),
+    )
+    held = checkpointed(lookup(identities(members), levels.distinct(), holder, "inner"))
+    asked = (
+        join_many_to_many(uses.select(*_USE), held, ["database_id", "principal", "permission"])
+        .where(~by_schema | schema.isNotNull())
+        .select(*_USE, "grantee", scope(F.when(by_schema, schema), F.when(by_name, name)))
+    )
+    address = [*holder, "permission", "scope"]
     return lookup(asked, offered.drop("schema_name", "object_name"), address, "inner")
