@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from trailkeep.errors import StoreError
 from trailkeep.operators.audit.events import event_date
 from trailkeep.schemas import AUDIT_ARCHIVE, LOAD_KEY
+from trailkeep.session import overridden
 from trailkeep.sources.datasets import Append, Change, Clear
 from trailkeep.sources.folders import DEFAULT_CODEC
 from trailkeep.sources.store import Store
@@ -19,20 +20,35 @@ QUARANTINE = "quarantine"
 _ROWS = "rows"
 _COLD_TIERS = "cold_tiers"
 
+# Files with this many rows on average are not worth a shuffle to make them larger.
+_MIN_FILE_ROWS = 10_000
+# Records take over ten times their stored size while they are sorted.
+_SORTABLE_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 def cluster_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Arrange rows in evenly sized, sorted key ranges; copies of one key may span several."""
     return rows.repartitionByRange(*keys, F.spark_partition_id()).sortWithinPartitions(*keys)
 
 
-def _appended(rows: DataFrame, clustered: bool) -> Append:
+def _lie_by_date(rows: DataFrame) -> bool:
+    """Whether each task would write large files if it kept its rows; reads only their times."""
+    files = rows.select(F.spark_partition_id().alias("task"), event_date())
+    (mean_rows,) = files.groupBy(*files.columns).count().agg(F.avg("count")).first()
+    return (mean_rows or 0) >= _MIN_FILE_ROWS
+
+
+def _appended(rows: DataFrame, clustered: bool, in_place: bool = False) -> Append:
     """Lay rows out by date, splitting busy days and merging quiet ones.
 
-    Clustering also gives the files of a day disjoint time ranges, for one more pass.
+    Clustering also gives the files of a day disjoint time ranges, for one more pass. Without it,
+    rows that lie by date already can be sorted and written ``in_place``, with no shuffle.
     """
     dated, order = rows.withColumn("event_date", event_date()), ["event_date", *LOAD_KEY]
     if clustered:
         arranged = cluster_by_key(dated, order)
+    elif in_place:
+        arranged = dated.sortWithinPartitions(*order)
     else:
         arranged = dated.hint("rebalance", "event_date").sortWithinPartitions(*order)
     return Append(_ROWS, arranged, partition_by="event_date", sort_by=order)
@@ -50,11 +66,12 @@ class Archive:
     def create(
         cls, rows: DataFrame, location: str, clustered: bool = False, codec: str = DEFAULT_CODEC
     ) -> "Archive":
-        """Store rows as a new archive."""
+        """Store rows as a new archive; they are shuffled only to cluster or to gather dates."""
         store = Store(rows.sparkSession, location, codec)
         if store.commit_no:
             raise StoreError(f"{location} is in use already")
-        store.commit(_appended(rows, clustered))
+        with overridden(rows.sparkSession, _SORTABLE_SPLITS):
+            store.commit(_appended(rows, clustered, not clustered and _lie_by_date(rows)))
         return cls(store)
 
     @classmethod

@@ -2,7 +2,7 @@
 
 The event time is part of every load key, so a load reads only the archive dates that occur in
 its stage and shuffles only the rows near its times, however late a record is and however large
-the archive.
+the archive. Records of dates that the archive lacks are not held against it at all.
 """
 
 from collections.abc import Iterator, Sequence
@@ -195,13 +195,25 @@ def load_staged(
         tiers, valid = [*archive.tiers(), *others], valid_records(stage)
         on_dates = reduce(_union, (tier.rows(dates) for tier in tiers))
         archived = near_in_time(on_dates, valid, (staged, len(dates)))
+        fresh_dates = set(dates).difference(*(tier.dates() for tier in tiers))
         alongside = options.rule.notes(valid, archived)
         if rejected:
             alongside.append(_quarantined(archive, rejected_records(stage), record_id))
-        archive.append(options.rule.select(valid, archived), *alongside)
+        archive.append(_selected(options.rule, valid, archived, fresh_dates), *alongside)
     return LoadReport(archive.load_no, staged, rejected)
 
 
+def _selected(
+    rule: AllNewKeys, valid: DataFrame, archived: DataFrame, fresh_dates: set[str]
+) -> DataFrame:
+    """The rows that a rule appends. Those of fresh dates meet an empty table, so need no join."""
+    if not fresh_dates:
+        return rule.select(valid, archived)
+    is_fresh = event_date().cast("string").isin(sorted(fresh_dates))
+    fresh = rule.select(valid.where(is_fresh), archived.limit(0))
+    return rule.select(valid.where(~is_fresh), archived).unionByName(fresh)
+
+
 def _union(rows: DataFrame, more: DataFrame) -> DataFrame:
     return rows.unionByName(more, allowMissingColumns=True)
 
