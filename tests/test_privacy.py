@@ -3,12 +3,14 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import change, day, frame, people, record, table, values_on_disk, version
 from tests.compare import rows_of
 from trailkeep import Archive, Store, StoredTable
 from trailkeep.operators import privacy
 from trailkeep.operators.audit import load, maintenance
+from trailkeep.operators.skew import MIN_SLICE_ROWS_SETTING
 from trailkeep.plans.privacy.requests import person_data_export
 from trailkeep.sources.datasets import Replace
 
@@ -72,3 +74,22 @@ def test_an_export_for_some_people_writes_one_line_for_each(spark, sample_dir, t
     lines = b"".join(path.read_bytes() for path in tmp_path.glob("out/*.json")).splitlines()
     exported = sorted((json.loads(line)["person_id"],) for line in lines)
     assert exported == rows_of(chosen.select("person_id"))
+
+
+def test_a_larger_export_takes_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(privacy, "VALUES_PER_TASK", 200, raising=False)
+    rows = spark.range(6000).select("id", (F.col("id") % 7).alias("a"), F.lit("x").alias("b"))
+    documents = privacy.personal_documents(rows, {}, ["id"], ["a", "b"])
+    sizes = documents.select(F.spark_partition_id().alias("task"), F.size("values").alias("size"))
+    per_task = [values for _, values in rows_of(sizes.groupBy("task").sum("size"))]
+    assert sum(per_task) == 12_000 and max(per_task) < 400
+
+
+def test_a_person_with_most_of_the_rows_still_gets_one_document(spark, with_settings):
+    current = frame(spark, "k long, name string", [(1, "Ann"), (2, "Bo")])
+    history = spark.range(5000).select(F.lit(1).alias("k"), F.lit("Ann").alias("name"), "id")
+    with with_settings({MIN_SLICE_ROWS_SETTING: "100"}):
+        others = {"versions": history.union(history)}
+        documents = privacy.personal_documents(current, others, ["k"], ["name"])
+    listed = sorted(rows_of(documents.select("k", F.inline("values"))))
+    assert listed == [(1, "name", "Ann", True, 5000), (2, "name", "Bo", True, 0)]

@@ -1,5 +1,6 @@
 """Answering people's requests: a copy of all their data, or its erasure everywhere."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from trailkeep.functions.ciphers import require_key
 from trailkeep.operators.audit.archive import QUARANTINE, Archive
 from trailkeep.operators.joins import salted_lookup
+from trailkeep.operators.skew import hot_key_hashes
 from trailkeep.operators.versioning.stored import StoredTable
 from trailkeep.sources.datasets import rewritten
 from trailkeep.sources.folders import computed_once, remove_copies_of
@@ -16,6 +18,9 @@ from trailkeep.sources.store import Store
 
 ERASED = "[erased]"
 
+# An export gets a further task for this many values.
+VALUES_PER_TASK = 1_000_000
+
 
 def personal_documents(
     current: DataFrame,
@@ -29,21 +34,33 @@ def personal_documents(
     A value has its ``column_name``, whether it ``is_current``, and under each name in ``others``
     the number of the person's distinct rows that hold it there. ``people`` limits the export to
     its keys; without it, everyone who has a value gets a document.
+
+    Rows are gathered by person before they are split into values, in as many tasks as their number
+    calls for. Only the rows of a person who would fill a task are counted by several.
     """
     fields = (
-        F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value"))
+        F.struct(F.lit(name).alias("column_name"), F.col("_texts")[name].alias("value"))
         for name in columns
     )
-    unpivoted = F.inline(F.array(*fields))
-
-    def values_in(source: str, rows: DataFrame) -> DataFrame:
+    sources = {"is_current": current, **others}
+    owners = reduce(DataFrame.union, (rows.select(*keys) for rows in sources.values())).dropna()
+    needed = math.ceil(owners.count() * len(columns) / VALUES_PER_TASK)
+    tasks = max(needed, current.sparkSession.sparkContext.defaultParallelism)
+    place = list(keys)
+    if hot := hot_key_hashes(owners, keys):
+        place.append(F.when(F.xxhash64(*keys).isin(hot), F.col("_lane")))
+
+    def rows_in(source: str, rows: DataFrame) -> DataFrame:
         rows = rows.dropna(subset=keys)
         if people is not None:
             rows = salted_lookup(rows, people.select(*keys).distinct(), keys, "left_semi")
-        return rows.distinct().select(*keys, F.lit(source).alias("source"), unpivoted)
+        texts = F.struct(*(F.col(name).cast("string").alias(name) for name in columns))
+        lane = F.hash(*rows.columns) if hot else F.lit(0)
+        marked = rows.distinct().select(*keys, F.lit(source), texts, lane)
+        return marked.toDF(*keys, "source", "_texts", "_lane")
 
-    sources = {"is_current": current, **others}
-    values = reduce(DataFrame.union, map(values_in, sources, sources.values()))
+    gathered = reduce(DataFrame.union, map(rows_in, sources, sources.values()))
+    values = gathered.repartition(tasks, *place).select(*keys, "source", F.inline(F.array(*fields)))
     is_current = (F.col("is_current") > 0).alias("is_current")
     entry = F.struct("column_name", "value", is_current, *others)
     return (
