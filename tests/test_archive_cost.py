@@ -16,6 +16,7 @@ from trailkeep.operators import encryption
 from trailkeep.operators.audit.load import LoadOptions, load_records
 
 KEY = DataKey(b"test-key-number1", version=1)
+NEXT_KEY = DataKey(b"test-key-number2", version=2)
 STATEMENT = 200 * "x"
 
 
@@ -55,3 +56,14 @@ def test_a_load_shuffles_the_records_of_new_dates_once(spark, tmp_path):
     assert 3000 * len(STATEMENT) < moved["bytes"] < 2 * 3000 * len(STATEMENT)
     shown = ["event_time", "statement"]
     assert bag(decrypt_columns(archive.rows(), KEY).select(*shown)) == bag(log.select(*shown))
+
+
+def test_a_rotation_shuffles_no_record_and_keeps_files_sorted(spark, tmp_path):
+    rows = table(spark, "audit_archive", records_of(1, 1000) + 2 * records_of(2, 1000))
+    archive = encryption.encrypt_archive(rows, str(tmp_path), KEY)
+    with shuffled(spark) as moved:
+        encryption.rotate_key(archive, KEY, NEXT_KEY)
+    assert moved["rows"] < 100
+    assert bag(decrypt_columns(archive.rows(), NEXT_KEY).select(*rows.columns)) == bag(rows)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+    assert_sorted_files(tmp_path)

@@ -132,9 +132,15 @@ class Archive:
         """Add rows, in one commit with other changes to the store."""
         self.store.commit(_appended(rows.select(*self.columns), clustered=False), *alongside)
 
-    def rewrite(self, dates: Collection, rows: DataFrame, clustered: bool = False) -> list[str]:
-        """Replace the rows of some dates; returns what ``Store.sweep`` had to leave."""
-        self.store.commit(Clear(_ROWS, dates), _appended(rows, clustered))
+    def rewrite(
+        self, dates: Collection, rows: DataFrame, clustered: bool = False, in_place: bool = False
+    ) -> list[str]:
+        """Replace the rows of some dates; returns what ``Store.sweep`` had to leave.
+
+        Rows that come straight from the archive's files can be written ``in_place``, unshuffled.
+        """
+        with overridden(self.store.spark, _SORTABLE_SPLITS if in_place else {}):
+            self.store.commit(Clear(_ROWS, dates), _appended(rows, clustered, in_place))
         return self.store.sweep()
 
     def drop(self, dates: Collection) -> list[str]:

@@ -65,14 +65,14 @@ def rotation_steps(
 
     A step is one commit, after which its old files are removed. The rows themselves say what is
     left to do, so a rotation that stops anywhere is resumed by starting it again. Loads need the
-    new key from the first step on.
+    new key from the first step on. No row changes its date, so none is shuffled.
     """
     if old.version == new.version:
         raise ValueError("the new key needs a version of its own")
     pending = archive.rows().where(F.col(KEY_VERSION) != new.version)
     pending_dates = pending.agg(F.sort_array(F.collect_set("event_date"))).first()[0]
     for dates in batched(pending_dates, dates_per_step):
-        archive.rewrite(dates, _rekeyed(archive.rows(dates), old, new))
+        archive.rewrite(dates, _rekeyed(archive.rows(dates), old, new), in_place=True)
         yield dates
 
 
