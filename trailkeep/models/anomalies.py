@@ -19,7 +19,7 @@ from trailkeep.operators.audit.events import (
     is_write,
     whole_events,
 )
-from trailkeep.operators.audit.reports import sum_by_session
+from trailkeep.operators.audit.reports import SESSION_SLOT, sum_by_session
 from trailkeep.operators.joins import lookup, salted_lookup
 from trailkeep.operators.security.inventory import OWNER_USER
 from trailkeep.sources.datasets import Replace
@@ -65,7 +65,13 @@ def _scaled(measure: str) -> Column:
 
 
 def _measured_sessions(records: DataFrame, first_uses: DataFrame) -> DataFrame:
-    return sum_by_session(salted_lookup(whole_events(records), first_uses, ACCESS), _measures())
+    """Sum the measures. Most are taken before the join, so their texts need not travel."""
+    measures = _measures()
+    early = [name for name in measures if name not in ("event_count", "unfamiliar")]
+    taken = (measures[name].alias(name) for name in early)
+    events = whole_events(records).select(*SESSION_SLOT, "event_time", *ACCESS, *taken)
+    carried = {name: F.col(name) for name in early}
+    return sum_by_session(salted_lookup(events, first_uses, ACCESS), measures | carried)
 
 
 def _usual_names(records: DataFrame) -> DataFrame:
