@@ -1,9 +1,12 @@
+import weakref
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, cluttered, documents, prose, results, sample_rows
+from trailkeep.llm import language as language_id
 from trailkeep.llm.language import (
     LanguageModel,
     fit_language_model,
@@ -88,3 +91,35 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     assert all(held == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, held, _ in found)
     right = [language == truth[doc_id] for doc_id, held, language in found if held]
     assert len(found) == len(truth) and np.mean(right) >= 0.99
+
+
+def test_fitting_copies_no_sample_and_gives_its_memory_back(spark, monkeypatch):
+    docs = documents(spark, LABELLED, "lang")
+    collect, fit_bits = type(docs).toArrow, language_id._fit_bits
+    seen, released = {}, []
+
+    def collected(rows):
+        sample = collect(rows)
+        seen.update(sample=weakref.ref(sample), size=sample.nbytes, held=pa.total_allocated_bytes())
+        return sample
+
+    def fitted(examples, bits):
+        assert pa.total_allocated_bytes() - seen["held"] < seen["size"] / 2
+        return fit_bits(examples, bits)
+
+    monkeypatch.setattr(type(docs), "toArrow", collected)
+    monkeypatch.setattr(language_id, "_fit_bits", fitted)
+    monkeypatch.setattr(
+        language_id, "release_memory", lambda: released.append(seen["sample"]()), raising=False
+    )
+    assert list(fit_language_model(docs, 200).languages) == sorted(SYLLABLES)
+    assert released == [None]
+
+
+@pytest.mark.parametrize("repeats", [1, 300, 70_000])
+def test_packed_examples_give_exactly_the_weights_of_their_text(repeats):
+    text = repeats * "ab "
+    ngrams, counts = language_id._unpacked(*map(pa.py_buffer, language_id._examples(text)[0]))
+    expected_ngrams, expected_weights = language_id.ngram_features(text)
+    assert np.array_equal(ngrams, expected_ngrams)
+    assert np.array_equal(language_id._weights(counts), expected_weights)

@@ -13,17 +13,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailkeep.llm.expressions import text_or_empty, with_fields
 from trailkeep.llm.hashing import run_hashes, scrambled
-from trailkeep.llm.tasks import broadcast, evaluated_once, text_udf
+from trailkeep.llm.tasks import broadcast, evaluated_once, release_memory, text_udf
 
 UNDETERMINED = "und"
 
 _LONGEST_NGRAM = 3
 _FEATURE_BITS = 16
+_NGRAM = np.min_scalar_type(2**_FEATURE_BITS - 1)
 _PHRASE_WORDS = 4
 _EPOCHS = 4
 _LEARNING_RATE = 2.0
@@ -33,6 +35,8 @@ _BLANK_OUT = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 
 # The hashed n-grams that a text has, and the weight of each.
 Features = tuple[np.ndarray, np.ndarray]
+# The same with counts for weights, which takes about half the memory.
+Counts = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,20 +70,28 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 6000) -> Language
 
     The sample is divided equally among the languages and does not depend on the order of the rows.
     Rows without a language or without a letter are ignored; if none is left, the model knows no
-    language. Only the sample's n-gram weights reach the process that does the fitting.
+    language. Only the sample's n-gram counts reach the process that does the fitting. It holds
+    them once, and gives their memory back afterwards.
     """
-    sample = _sampled_features(labelled, sample_rows)
+    model = _fitted(_sampled_features(labelled, sample_rows))
+    release_memory()
+    return model
+
+
+def _fitted(sample: pa.Table) -> LanguageModel:
+    order = pc.sort_indices(sample, [("lang", "ascending"), ("rank", "ascending")])
     languages = sorted(set(sample["lang"].to_pylist()))
-    labels = np.searchsorted(languages, sample["lang"].to_pylist())
+    labels = np.searchsorted(languages, sample["lang"].take(order).to_pylist())
+    # Views of the rows in their order: sorting the table itself would copy it.
     examples = [
-        (ngrams.values.to_numpy(), weights.values.to_numpy())
-        for ngrams, weights in zip(sample["ngrams"], sample["weights"])
+        _unpacked(sample["ngrams"][row].as_buffer(), sample["counts"][row].as_buffer())
+        for row in order.to_pylist()
     ]
     codewords = make_codewords(len(languages))
     classifiers = _fit_bits(examples, codewords[labels])
     right = np.ones(codewords.shape)
-    for label, (ngrams, weights) in zip(labels, examples):
-        right[label] += codewords[label] * (weights @ classifiers[ngrams]) > 0
+    for label, (ngrams, counts) in zip(labels, examples):
+        right[label] += codewords[label] * (_weights(counts) @ classifiers[ngrams]) > 0
     return LanguageModel(languages, codewords, right / right.sum(1, keepdims=True), classifiers)
 
 
@@ -103,6 +115,15 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
 
 def ngram_features(text: str) -> Features:
     """The n-grams of the lower-cased words, weighted by the root of their share of the text."""
+    ngrams, counts = _ngram_counts(text)
+    return ngrams, _weights(counts)
+
+
+def _weights(counts: np.ndarray) -> np.ndarray:
+    return np.sqrt(counts / int(counts.sum()), dtype=np.float32)
+
+
+def _ngram_counts(text: str) -> Counts:
     letters = f" {text.lower().encode().translate(_BLANK_OUT).decode()} "
     points = np.frombuffer(letters.encode("utf-32-le"), "<u4")
     kept = points != ord(" ")
@@ -110,8 +131,7 @@ def ngram_features(text: str) -> Features:
     kept[0] = True
     hashes = np.concatenate(run_hashes(scrambled(points[kept].astype(np.uint64)), _LONGEST_NGRAM))
     slots = (hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32)
-    ngrams, counts = np.unique(slots, return_counts=True)
-    return ngrams, np.sqrt(counts / len(slots), dtype=np.float32)
+    return np.unique(slots, return_counts=True)
 
 
 def make_codewords(languages: int) -> np.ndarray:
@@ -142,27 +162,37 @@ def _sampled_features(labelled: DataFrame, sample_rows: int) -> pa.Table:
     # Thinning by hash first leaves the window little more than the quota of each language.
     thinned = rows.where(F.col("hash") / 2.0**64 + 0.5 < shares[F.col("lang")]).distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    examples = text_udf(_examples, "array<struct<ngrams array<int>, weights array<float>>>")
+    examples = text_udf(_examples, "array<struct<ngrams binary, counts binary>>")
     sample = thinned.withColumn("rank", rank).where(F.col("rank") <= quota)
-    features = sample.select("lang", "rank", F.inline(examples("text"))).toArrow()
-    return features.sort_by([("lang", "ascending"), ("rank", "ascending")])
+    return sample.select("lang", "rank", F.inline(examples("text"))).toArrow()
 
 
-def _examples(text: str) -> list[Features]:
+def _examples(text: str) -> list[tuple[bytes, bytes]]:
     """The whole text, and a phrase from its middle that teaches what short texts look like."""
     words = text.split()
     phrase = " ".join(words[len(words) // 2 :][:_PHRASE_WORDS])
-    return [ngram_features(part) for part in (text, phrase) if any(map(str.isalpha, part))]
+    return [_packed(*_ngram_counts(part)) for part in (text, phrase) if any(map(str.isalpha, part))]
+
+
+def _packed(ngrams: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Both as unsigned integers that are just wide enough."""
+    narrow_counts = counts.astype(np.min_scalar_type(counts.max()))
+    return ngrams.astype(_NGRAM).tobytes(), narrow_counts.tobytes()
+
+
+def _unpacked(ngrams: pa.Buffer, counts: pa.Buffer) -> Counts:
+    slots = np.frombuffer(ngrams, _NGRAM)
+    return slots, np.frombuffer(counts, f"u{len(counts) // len(slots)}")
 
 
-def _fit_bits(examples: Sequence[Features], bits: np.ndarray) -> np.ndarray:
+def _fit_bits(examples: Sequence[Counts], bits: np.ndarray) -> np.ndarray:
     """Logistic regression by stochastic gradient descent, one independent column for each bit."""
     classifiers = np.zeros((1 << _FEATURE_BITS, bits.shape[1]), np.float32)
     random = np.random.default_rng(0)
     for epoch in range(1, _EPOCHS + 1):
         for example in random.permutation(len(examples)):
-            ngrams, weights = examples[example]
-            touched = classifiers[ngrams]
+            ngrams, counts = examples[example]
+            weights, touched = _weights(counts), classifiers[ngrams]
             errors = (bits[example] - np.tanh(weights @ touched / 2)) / 2
             classifiers[ngrams] = touched + np.outer(weights, _LEARNING_RATE / epoch * errors)
     return classifiers
