@@ -10,7 +10,7 @@ from tests.compare import bag, rows_of
 from tests.shuffles import shuffled
 from trailkeep import Store
 from trailkeep.models.anomalies import SessionBaseline
-from trailkeep.operators.audit.load import unarchived
+from trailkeep.operators.audit.load import backlog
 
 EVENTS = 1000
 NOISE_BYTES = 1000
@@ -41,7 +41,7 @@ def test_records_after_the_archive_are_new_without_a_shuffle(spark):
     archive = table(spark, "audit_archive", [record(day(2))])
     new = [record(day(1)), record(None), record(day(2), sequence_number=2), *wordy_records(3)]
     with shuffled(spark) as moved:
-        found = bag(unarchived(table(spark, "audit_log", [record(day(2)), *new]), archive))
+        found = bag(backlog(table(spark, "audit_log", [record(day(2)), *new]), archive))
     assert found == bag(table(spark, "audit_log", new))
     assert 0 < moved["bytes"] < EVENTS * NOISE_BYTES / 4
 
@@ -49,4 +49,4 @@ def test_records_after_the_archive_are_new_without_a_shuffle(spark):
 @pytest.mark.parametrize("archived", [[], [record(None)]])
 def test_all_records_are_new_to_an_archive_without_times(spark, archived):
     log = table(spark, "audit_log", 2 * [record(day(1)), record(None)])
-    assert bag(unarchived(log, table(spark, "audit_archive", archived))) == bag(log)
+    assert bag(backlog(log, table(spark, "audit_archive", archived))) == bag(log)

@@ -45,15 +45,19 @@ def new_records(stage: DataFrame, archived: DataFrame, keys: Sequence[str] = LOA
 
 
 def unarchived(records: DataFrame, archive: DataFrame) -> DataFrame:
-    """The ``new_records`` against a whole archive table, shuffling only its keys near in time.
+    """The ``new_records`` against a whole archive table, shuffling only its keys near in time."""
+    return new_records(records, near_in_time(archive, records))
+
+
+def backlog(records: DataFrame, archive: DataFrame) -> DataFrame:
+    """The ``unarchived`` records, of a frame that is cheap to read twice.
 
     Records after the archive's last event are new for certain, and are not shuffled.
     """
     (end,) = archive.agg(F.max("event_time").cast("string")).first()
     last_event = F.lit(end).cast(archive.schema["event_time"].dataType)
     is_later = (F.col("event_time") > last_event).eqNullSafe(True)
-    doubtful = records.where(~is_later)
-    return new_records(doubtful, near_in_time(archive, doubtful)).union(records.where(is_later))
+    return unarchived(records.where(~is_later), archive).union(records.where(is_later))
 
 
 @dataclass(frozen=True)

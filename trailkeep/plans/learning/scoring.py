@@ -8,7 +8,7 @@ from trailkeep.models import risk
 from trailkeep.models.anomalies import SessionBaseline
 from trailkeep.models.peers import find_peer_groups
 from trailkeep.models.roles import propose_roles
-from trailkeep.operators.audit.load import unarchived
+from trailkeep.operators.audit.load import backlog
 from trailkeep.operators.versioning.table import PERIOD
 from trailkeep.plans.common import PERSON_KEY
 from trailkeep.schemas import ARCHIVE_COLUMNS, RECORD_ID
@@ -48,7 +48,7 @@ def access_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, log = read_tables(spark, data_dir, "audit_archive", "audit_log")
     baseline = SessionBaseline.learn(archive, Store(spark, scratch_folder(spark, "baseline")))
     records = log.select(*RECORD_ID, *ARCHIVE_COLUMNS).drop("statement")
-    return baseline.rank(checkpointed(unarchived(records, archive).distinct()))
+    return baseline.rank(checkpointed(backlog(records, archive).distinct()))
 
 
 def login_peer_groups(spark: SparkSession, data_dir: str, groups: int = 12) -> DataFrame:
